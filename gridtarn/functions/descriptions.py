@@ -26,8 +26,9 @@ def attribute_name(line: Column) -> Column:
 
 def attribute_value(line: Column) -> Column:
     """The value of a trimmed attribute line, without one pair of enclosing double quotes."""
-    value = trimmed(F.regexp_extract(line, r"(?s)=(.*);\z", 1))
-    return F.regexp_replace(value, r'(?s)\A"(.*)"\z', "$1")
+    equals = F.instr(line, "=")
+    value = trimmed(F.substr(line, equals + 1, F.length(line) - equals - 1))
+    return F.when(value.like('"%"'), F.substr(value, F.lit(2), F.length(value) - 2)).otherwise(value)
 
 
 def package_parts(package: str | Column) -> dict[str, Column]:

@@ -67,13 +67,13 @@ def month_keys(epoch: str | Column, unit: str, zone: str = "UTC") -> dict[str, C
 
 
 def epoch_time(epoch: str | Column, unit: str) -> Column:
-    """The UTC wall-clock time of an epoch, in whole seconds, as a zone-less timestamp."""
+    """The UTC wall-clock time of an epoch, cut to whole seconds, as a zone-less timestamp."""
     return _unix_origin() + epoch_seconds(epoch, unit) * F.expr("INTERVAL '1' SECOND")
 
 
 def utc_micros(time: str | Column) -> Column:
     """Microseconds since 1970 of a zone-less timestamp that is meant as UTC."""
-    return ((column(time) - _unix_origin()).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", column(time) - _unix_origin(), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def utc_literal(time: datetime) -> Column:

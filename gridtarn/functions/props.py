@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column
 
+# JSON allows a member name twice, but without this a variant with such an object in it derails the parser.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: str | Column) -> Column:
     """Whether a text is exactly one valid JSON object.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is put inside another
-    object, ahead of a member that holds the text's hash: the parser only gets to that member if the text is
-    one complete value.
+    Spark's parser stops after the first value and ignores what follows. So the text is put in a list of
+    objects, ahead of a seal that holds its hash: only after one complete object does the seal come second.
     """
     text = column(text)
     seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"values":[{"v":'), text, F.lit('}],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(wrapped, "values array<map<string,string>>, seal bigint", _STRICT_JSON)
-    return text.rlike(r"\A[ \t\r\n]*\{") & parsed["seal"].eqNullSafe(seal)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_text_hash":'), seal.cast("string"), F.lit("}]"))
+    second = F.get(F.from_json(listed, "array<struct<_text_hash:bigint>>", _STRICT_JSON), 1)
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & second["_text_hash"].eqNullSafe(seal)
 
 
 def json_members(text: str | Column, members: str) -> Column:
@@ -29,7 +31,7 @@ def json_members(text: str | Column, members: str) -> Column:
 
 def json_string(member: Column) -> Column:
     """The text of a member read as ``variant``, if it is a JSON string. As ``string`` any value would pass."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.when(F.to_json(member).startswith('"'), member.cast("string"))
 
 
 def error_signature(message: Column) -> Column:

@@ -1,4 +1,4 @@
-"""A lake: tables under one root, in the zones ``raw`` and ``processed``, and a warehouse beside them."""
+"""A lake: tables under one root, sorted into zones, and a warehouse for managed tables beside them."""
 
 import uuid
 from dataclasses import dataclass
@@ -9,18 +9,21 @@ from gridtarn.datasets import DATASETS, Dataset
 from gridtarn.parallel import for_each
 from gridtarn.sources.catalog import TableName, create_schema
 from gridtarn.sources.inputs import read_dataset
+from gridtarn.sources.publishing import HISTORY_SUFFIX
 from gridtarn.sources.scratch import scratch_folder
 from gridtarn.sources.storage import Store, join
 from gridtarn.sources.tables import Table
 
+ZONES = ("raw", "processed", "quarantine")
+
 
 @dataclass(frozen=True)
 class Lake:
-    """The lake at ``root``. With a ``schema``, each table is registered there whenever it is written."""
+    """The lake at ``root``. Each table is registered in ``schema`` whenever it is written, unless that is None."""
 
     spark: SparkSession
     root: str
-    schema: str | None = None
+    schema: str | None = "default"
     format: str = "parquet"
 
     def __post_init__(self) -> None:
@@ -41,6 +44,18 @@ class Lake:
     def table_of(self, dataset: Dataset) -> Table:
         return self.table(dataset.zone, dataset.name)
 
+    def tables(self) -> list[Table]:
+        """The tables that the zones hold now."""
+        store = Store(self.spark, self.root)
+        folders = [(zone, e.name) for zone in ZONES for e in store.entries(join(self.root, zone)) if e.is_folder]
+        # A killed run can leave a table with nothing but its history, from which it is still readable.
+        names = dict.fromkeys((zone, name.removesuffix(HISTORY_SUFFIX)) for zone, name in folders)
+        return [table for zone, name in names if (table := self.table(zone, name)).exists()]
+
+    def register_all(self) -> None:
+        for table in self.tables():
+            table.register()
+
     def load(self, dataset: Dataset, data_dir: str) -> Table:
         """Replace a dataset's table by its rows in a data folder."""
         rows = read_dataset(self.spark, data_dir, dataset).drop("folder")

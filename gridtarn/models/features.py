@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtarn.errors import LakeError
-from gridtarn.functions.epochs import epoch_time, is_plausible, utc_literal
+from gridtarn.functions.epochs import is_plausible, utc_literal, utc_micros
 from gridtarn.sources.inputs import read_descriptions, read_jobs, read_traces
 from gridtarn.sources.publishing import EVERYTHING, LiveFolder
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import materialize
 from gridtarn.sources.storage import join
 
 TRAINING_CUTOFF = datetime(2024, 12, 1, tzinfo=UTC)
@@ -48,13 +48,13 @@ def submission_features(descriptions: DataFrame, jobs: DataFrame) -> DataFrame:
     )
     traits = F.concat(
         F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES)),
-        F.array(*(F.when(F.log(name).isNull(), f"no {name}") for name in _SIZES)),
+        F.array(*(F.when(F.col(name) > 0, name).otherwise(f"no {name}") for name in _SIZES)),
         F.coalesce("packages", F.array()),
     )
     return described.join(recorded.where(F.col("submitted").isNotNull()), "job_id").select(
         "job_id",
         "submitted",
-        F.array_compact(traits).alias("traits"),
+        traits.alias("traits"),
         *(F.coalesce(F.log(name), F.lit(0.0)).alias(f"log_{name}") for name in _SIZES),
     )
 
@@ -63,12 +63,13 @@ def job_history(spark: SparkSession, data_dir: str, outcome: Column, cutoff: dat
     """Join features to an ``outcome``, an aggregate of a job's traces. Jobs without one are not learned from."""
     outcomes = read_traces(spark, data_dir).groupBy("job_id").agg(outcome.alias("outcome"))
     features = submission_features(read_descriptions(spark, data_dir), read_jobs(spark, data_dir))
-    is_later = epoch_time("submitted", "s") >= utc_literal(cutoff)
-    is_lesson = ~is_later & F.col("outcome").isNotNull()
-    jobs = snapshot(features.join(outcomes, "job_id", "left"), lessons=F.count_if(is_lesson))
-    if not jobs.metrics["lessons"]:
+    jobs = materialize(features.join(outcomes, "job_id", "left"))
+    is_later = F.col("submitted") * 1_000_000 >= utc_micros(utc_literal(cutoff))
+    lessons = jobs.where(~is_later & F.col("outcome").isNotNull())
+    count = lessons.count()
+    if count == 0:
         raise LakeError(f"no job submitted before {cutoff:%Y-%m-%d} has an outcome to learn from")
-    return JobHistory(jobs.frame.where(is_lesson), jobs.metrics["lessons"], jobs.frame.where(is_later))
+    return JobHistory(lessons, count, jobs.where(is_later))
 
 
 def train_and_save(estimator: Estimator, lessons: DataFrame, path: str) -> None:
@@ -79,7 +80,8 @@ def train_and_save(estimator: Estimator, lessons: DataFrame, path: str) -> None:
         estimator,
     ]
     model = Pipeline(stages=stages).fit(lessons)
-    LiveFolder(lessons.sparkSession, path).publish(lambda staged: model.save(join(staged, "model")), replacing=EVERYTHING)
+    folder = LiveFolder(lessons.sparkSession, path)
+    folder.publish(lambda staged: model.save(join(staged, "model")), replacing=EVERYTHING)
 
 
 def load_model(path: str) -> PipelineModel:

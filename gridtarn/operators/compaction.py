@@ -15,13 +15,16 @@ from gridtarn.sources.tables import Table
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
+# Epochs in a wrong unit can make thousands of partitions below this size, too many for a scan each.
+_TINY_PARTITION_BYTES = 4 * 1024 * 1024
+
 
 def compact(table: Table, target: str | None = None, file_bytes: int = TARGET_FILE_BYTES) -> Table:
     """Rewrite a table into Snappy files of at most about ``file_bytes``, at ``target`` or else in place.
 
-    A partition larger than one file is not shuffled: its scan is told to pack ``file_bytes`` of input into
-    each task, and each task writes one file. That also keeps the rows' order, and with it their compression
-    and the ranges by which readers skip data. Smaller partitions are each gathered into a single file.
+    Partitions are not shuffled: the scan of each is told to pack ``file_bytes`` of input into a task, and a
+    task writes one file. That also keeps the rows' order, and with it their compression and the ranges by
+    which readers skip data. Only tiny partitions are read together and then gathered into a file each.
     """
     if file_bytes <= 0:
         raise ValueError("file_bytes must be positive")
@@ -32,9 +35,10 @@ def compact(table: Table, target: str | None = None, file_bytes: int = TARGET_FI
     partitions = _partition_sizes(table)
     source = Table(tuned_session(table.spark, _packing_settings(partitions, file_bytes)), table.path)
 
-    small = source.read_files([unquote(p.folder) for p in partitions if p.bytes <= file_bytes])
-    scans = [small.repartition(*layout.partition_by) if layout.partition_by else small]
-    scans += [source.read_files([unquote(p.folder)]) for p in partitions if p.bytes > file_bytes]
+    limit = min(file_bytes, _TINY_PARTITION_BYTES)
+    tiny = source.read_files([unquote(p.folder) for p in partitions if p.bytes <= limit])
+    scans = [tiny.repartition(*layout.partition_by) if layout.partition_by else tiny]
+    scans += [source.read_files([unquote(p.folder)]) for p in partitions if p.bytes > limit]
     destination = Table(table.spark, target) if target else table
     return destination.replace_fitted(stack(scans), layout, gather=False)
 

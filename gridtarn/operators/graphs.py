@@ -4,14 +4,12 @@ No step lists the pairs of a chain or group, every pass is stored in the shared
 lookups go through ``lookup_join``, as one node may be the parent or neighbour of a third of the others.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtarn.operators.joins import lookup_join
 from gridtarn.operators.union import stack
-from gridtarn.sources.scratch import Snapshot, snapshot
+from gridtarn.sources.scratch import Snapshot, materialize, snapshot
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -21,7 +19,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     node in or below a cycle. Only nodes that have children take part in the passes, in each of which a node's
     pointer jumps to its target's pointer. All nodes then get their answer from their parent.
     """
-    nodes = snapshot(links).frame
+    nodes = materialize(links)
     is_root = F.col("parent").isNull()
     state = _chain_state(
         _parents_only(nodes).select(
@@ -60,8 +58,8 @@ def subtree_totals(links: DataFrame) -> DataFrame:
     sums cover the descendants nearer than that; handing the sums to ``up`` doubles both distances. Sums that
     go around a cycle count nodes repeatedly, so a node on a cycle gets the totals of its whole group instead.
     """
-    nodes = snapshot(links).frame
-    start = snapshot(_with_leaves_folded_in(nodes)).frame
+    nodes = materialize(links)
+    start = materialize(_with_leaves_folded_in(nodes))
     state = snapshot(start.select("node", F.col("parent").alias("up"), F.col("node").alias("low"), "size", "total"))
     # The nodes that something is handed to become fewer with each pass, until only those on cycles are left.
     # By then ``low``, the least node between a node and its ``up``, must have settled, as it names the cycle.
@@ -94,25 +92,22 @@ def subtree_totals(links: DataFrame) -> DataFrame:
 def connected_groups(edges: DataFrame) -> DataFrame:
     """Label the nodes of ``edges(node, other)`` so that connected ones agree; gives ``(node, label)``.
 
-    A label is some node of the group. Nodes that are linked to no other node are left out. This is randomised
-    contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): in each pass
-    every node merges into the neighbour with the least hash, so the graph shrinks by a constant factor
-    whatever its shape, where passing labels along a chain would take as many passes as the chain is long.
+    A label is some node of the group. Nodes that are linked to no other node are left out. In each pass, every
+    node points to the least hash among itself and its neighbours, and merges into its target's target. As the
+    hashes are in random order, a chain shrinks to about a third and a hub soon swallows all its neighbours.
+    Passing labels along would take as many passes as a chain is long.
     """
     remaining = snapshot(_distinct_edges(edges))
     merges = []
-    for step in count():
-        if merges and remaining.rows == 0:
-            break
-        merge = snapshot(_choose_neighbours(remaining.frame, step))
+    while remaining.rows or not merges:
+        with remaining as graph, snapshot(_least_neighbours(graph.frame)) as targets:
+            onward = targets.viewed_as(targets.frame.toDF("target", "label"))
+            merge = snapshot(lookup_join(targets.frame, onward, ["target"]).drop("target"))
+            contracted = graph.frame
+            for end in ("node", "other"):
+                contracted = lookup_join(contracted, merge.viewed_as(merge.frame.toDF(end, f"new_{end}")), [end])
+            remaining = snapshot(_distinct_edges(contracted.select("new_node", "new_other").toDF("node", "other")))
         merges.append(merge)
-        contracted = remaining.frame
-        for end in ("node", "other"):
-            labels = merge.viewed_as(merge.frame.toDF(end, f"{end}_label"))
-            contracted = lookup_join(contracted, labels, [end])
-        previous = remaining
-        remaining = snapshot(_distinct_edges(contracted.select("node_label", "other_label").toDF("node", "other")))
-        previous.discard()
 
     # Unwinding from the last pass keeps each join as small as that pass was.
     labelled = merges.pop()
@@ -182,12 +177,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _choose_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the ``label`` with the least hash among itself and its neighbours."""
-    node_lot, other_lot = (F.xxhash64(F.lit(step), end) for end in ("node", "other"))
-    offers = edges.select(
-        F.explode(F.array("node", "other")).alias("end"),
-        F.when(node_lot <= other_lot, F.col("node")).otherwise(F.col("other")).alias("label"),
-        F.least(node_lot, other_lot).alias("lot"),
-    )
-    return offers.groupBy(F.col("end").alias("node")).agg(F.min_by("label", "lot").alias("label"))
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """For each node, the ``target`` with the least hash among itself and its neighbours."""
+    lesser = F.when(F.xxhash64("node") < F.xxhash64("other"), F.col("node")).otherwise(F.col("other"))
+    offers = edges.select(F.explode(F.array("node", "other")).alias("end"), lesser.alias("target"))
+    return offers.groupBy(F.col("end").alias("node")).agg(F.min_by("target", F.xxhash64("target")).alias("target"))

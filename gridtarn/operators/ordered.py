@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -30,7 +30,7 @@ class OrderedRows:
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "OrderedRows":
         # Ranges come from a sample. Storing the rows fixes their slices for all later reads and retries.
-        sliced = snapshot(rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())).frame
+        sliced = materialize(rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id()))
         # Only a slice's first and last key can go on in another slice. The struct lets null be such a key.
         boxed = F.struct(key)
         ends = sliced.groupBy(_SLICE).agg(F.array_distinct(F.array(F.min(boxed), F.max(boxed))).alias("ends"))

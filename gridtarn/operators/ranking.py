@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtarn.operators.joins import lookup_join
+from gridtarn.sources.scratch import snapshot
+
 
 def first_rows(rows: DataFrame, count: int, order: Sequence[str | Column] = ()) -> DataFrame:
     """The first ``count`` rows by ``order``, or any ``count`` rows without one. A count of 0 means all rows."""
@@ -38,9 +41,17 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all rows of a smaller group.
 
-    Every row has the same chance, each copy of a repeated row included. A row's lot is a hash of the seed,
-    its values and its place in its file, so it depends neither on the cluster nor on how the files are
-    split. ``rows`` must therefore come straight from Parquet files.
+    Every row has the same chance, each copy of a repeated row included. A row's lot is a hash of the seed and
+    its place in its file, so it depends neither on the cluster nor on how the files are split, and ``rows``
+    must come straight from Parquet files. The draw reads only the group columns; whole rows are then fetched
+    from the few files that hold a winner.
     """
-    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", F.struct("*").cast("string"))
-    return top_per_group(rows.withColumn("_lot", lot), group, [F.col("_lot")], size).drop("_lot", "position")
+    file, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    # One write gives the same name to a file in each partition, so the size helps to tell files apart.
+    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.file_size", index)
+    placed = rows.withColumns({"_file": file, "_index": index, "_lot": lot})
+    draw = top_per_group(placed, group, [F.col("_lot"), F.col("_file")], size).select("_file", "_index")
+    winners = snapshot(draw)
+    files = [row[0] for row in winners.frame.select("_file").distinct().collect()]
+    fetched = lookup_join(placed.where(F.col("_file").isin(files)), winners, ["_file", "_index"], "left_semi")
+    return fetched.drop("_file", "_index", "_lot")

@@ -53,16 +53,20 @@ def update_where(table: Table, where: str | Column, assignments: Mapping[str, st
     return table.rewrite(files, layout.fit(table.read_files(files).withColumns(values))) if files else table
 
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str], *, within: Column | None = None) -> Table:
-    """Replace all rows of each key in ``changes`` by its one row there, and add the keys that are new."""
-    fitted = snapshot(table.layout().fit(changes), table.spark)
-    sought = key_set(fitted.frame, keys)
-    if sought.rows != fitted.rows:
-        raise DuplicateKeyError(f"the changes have {fitted.rows} rows, but {sought.rows} values of {list(keys)}")
-    replace_keys(table, sought, fitted.frame, within=within)
-    for used in (fitted, sought):
-        used.discard()
-    return table
+def upsert(
+    table: Table, changes: DataFrame, keys: Sequence[str], *, within: Column | None = None, check_keys: bool = True
+) -> Table:
+    """Replace all rows of each key in ``changes`` by its one row there, and add the keys that are new.
+
+    Changes that have a key twice are refused. ``check_keys=False`` saves that check's shuffle where they were
+    just grouped by their keys.
+    """
+    fitted = table.layout().fit(changes)
+    with snapshot(fitted, table.spark, **_key_range(fitted, keys)) as stored:
+        sought = stored.select(*keys)
+        if check_keys and (distinct := sought.frame.distinct().count()) != stored.rows:
+            raise DuplicateKeyError(f"the changes have {stored.rows} rows, but {distinct} values of {list(keys)}")
+        return replace_keys(table, sought, stored.frame, within=within)
 
 
 def replace_keys(
@@ -98,20 +102,13 @@ def insert_unknown(table: Table, rows: DataFrame, keys: Sequence[str], *, within
 
     Only the table's key columns are read, and only the keys that both sides have are joined to ``rows``.
     """
-    offered = key_set(rows, keys)
-    known = keys_in_table(table, offered, within)
-    table.append(lookup_join(rows, known, keys, "left_anti", nulls_match=True))
-    for used in (offered, known):
-        used.discard()
-    return table
+    with key_set(rows, keys) as offered, keys_in_table(table, offered, within) as known:
+        return table.append(lookup_join(rows, known, keys, "left_anti", nulls_match=True))
 
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
-    """The distinct keys of ``rows``. Of a leading integer key the range is noted, for skipping row groups."""
-    first = column(keys[0])
-    bounds = {"least_key": F.min(first), "greatest_key": F.max(first)}
-    distinct = rows.select(*map(column, keys)).distinct()
-    return snapshot(distinct, **(bounds if isinstance(distinct.schema[0].dataType, IntegralType) else {}))
+    """The distinct keys of ``rows``."""
+    return snapshot(rows.select(*map(column, keys)).distinct(), **_key_range(rows, keys))
 
 
 def keys_in_table(table: Table, sought: Snapshot, within: Column | None = None) -> Snapshot:
@@ -121,6 +118,13 @@ def keys_in_table(table: Table, sought: Snapshot, within: Column | None = None)
     return key_set(lookup_join(candidates, sought, keys, "left_semi", nulls_match=True), keys)
 
 
+def _key_range(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+    """Aggregates for the range of a leading integer key, by which a search can skip row groups."""
+    if not isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        return {}
+    return {"least_key": F.min(column(keys[0])), "greatest_key": F.max(column(keys[0]))}
+
+
 def _candidates(table: Table, sought: Snapshot, within: Column | None) -> DataFrame:
     """The table's rows behind filters that no sought row fails and that let the scan skip data."""
     rows = table.read_for_change()

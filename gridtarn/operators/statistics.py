@@ -16,7 +16,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from gridtarn.errors import NoSuchTableError
 from gridtarn.functions.columns import column, row_digest
 from gridtarn.functions.epochs import utc_micros
 from gridtarn.sources.frames import metadata_frame
@@ -70,8 +69,7 @@ def append_with_statistics(table: Table, rows: DataFrame) -> Table:
     """
 
     def add_statistics(staged: Table) -> None:
-        earlier = _stored_sketches(table) if _has_statistics(table) else _column_sketches(table.read())
-        united = earlier.union(_column_sketches(staged.read())).groupBy("column_name").agg(
+        united = _table_sketches(table).union(_column_sketches(staged.read())).groupBy("column_name").agg(
             F.sum("row_count").alias("row_count"),
             F.sum("null_count").alias("null_count"),
             F.hll_union_agg("sketch").alias("sketch"),
@@ -81,12 +79,13 @@ def append_with_statistics(table: Table, rows: DataFrame) -> Table:
     return table.append(rows, before_swap=add_statistics)
 
 
-def stored_statistics(table: Table) -> DataFrame:
-    """Per column: rows, nulls and estimated distinct values, as kept by ``append_with_statistics``."""
-    if not _has_statistics(table):
-        raise NoSuchTableError(f"the table at {table.path} has no current statistics")
+def estimated_statistics(table: Table) -> DataFrame:
+    """Per column: rows, nulls and estimated distinct values.
+
+    They are looked up if ``append_with_statistics`` has kept them, and else take one scan of the table.
+    """
     estimate = F.hll_sketch_estimate("sketch").alias("distinct_estimate")
-    return _stored_sketches(table).select("column_name", "row_count", "null_count", estimate)
+    return _table_sketches(table).select("column_name", "row_count", "null_count", estimate)
 
 
 def file_statistics(table: Table, columns: Sequence[str] = ()) -> DataFrame:
@@ -147,9 +146,7 @@ def _sketch_path(table: Table) -> str:
     return join(table.path, STATISTICS_FOLDER, "columns")
 
 
-def _has_statistics(table: Table) -> bool:
-    return table.folder.store.exists(_sketch_path(table)) and table.folder.unfinished_swap() is None
-
-
-def _stored_sketches(table: Table) -> DataFrame:
-    return table.spark.read.schema(_SKETCH_COLUMNS).parquet(without_globs(_sketch_path(table)))
+def _table_sketches(table: Table) -> DataFrame:
+    if table.folder.store.exists(_sketch_path(table)) and table.folder.unfinished_swap() is None:
+        return table.spark.read.schema(_SKETCH_COLUMNS).parquet(without_globs(_sketch_path(table)))
+    return _column_sketches(table.read())

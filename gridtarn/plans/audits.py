@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtarn.datasets import DATASETS, Dataset
-from gridtarn.functions.columns import column, row_digest
+from gridtarn.functions.columns import column, row_digest, whole_div
 from gridtarn.functions.epochs import is_plausible
 from gridtarn.operators.union import stack
 from gridtarn.parallel import for_each
@@ -39,21 +39,10 @@ def epoch_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def folder_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and pair of its folders, the distinct ids and the distinct rows that both hold.
 
-    Nothing is joined. Each id and each row digest is reduced to the set of folders it is in, the equal sets
-    are counted, and only these few counts are spread over pairs of folders.
+    Nothing is joined. Each id and each row digest is reduced to a bit set of the folders it is in, equal sets
+    are counted, and only these few counts are spread over the pairs of folders.
     """
-    marks = stack(_marks(read_dataset(spark, data_dir, dataset), dataset) for dataset in DATASETS)
-    places = marks.groupBy("dataset", "kind", "id", "digest").agg(F.array_sort(F.collect_set("folder")).alias("folders"))
-    counts = places.groupBy("dataset", "folders").agg(
-        F.count_if(F.col("kind") == "id").alias("ids"), F.count_if(F.col("kind") == "row").alias("rows")
-    )
-    later_folders = F.filter("folders", lambda folder: folder > F.col("folder_a"))
-    return (
-        counts.withColumn("folder_a", F.explode("folders"))
-        .withColumn("folder_b", F.explode(later_folders))
-        .groupBy("dataset", "folder_a", "folder_b")
-        .agg(F.sum("ids").alias("shared_ids"), F.sum("rows").alias("shared_rows"))
-    )
+    return stack(for_each(spark, lambda dataset: _overlap(read_dataset(spark, data_dir, dataset), dataset), DATASETS))
 
 
 def dataset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,18 +99,31 @@ def _epoch_units(rows: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def _marks(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Three marks per row: its id, its digest, and one common to all, by which every pair of folders shows."""
+def _overlap(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    names = sorted(row.folder for row in rows.select("folder").dropna().distinct().collect())
+    folders = F.lit(names).cast("array<string>")
+    place = F.array_position(folders, F.col("folder")).cast("int") - 1
+    words = [f"folders_{number}" for number in range(len(names) // 64 + 1)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place"))
+    bit_set = [F.bit_or(F.when(whole_div("place", 64) == n, bit)).alias(word) for n, word in enumerate(words)]
+
+    # A row is entered twice: with its digest it stands for itself, and without for its id.
     digest = row_digest(field for field in rows.schema if field.name != "folder")
-    kind = F.col("kind")
+    entries = rows.select(dataset.id_column, place.alias("place"), F.explode(F.array(digest, F.lit(None))).alias("row"))
+    counts = (
+        entries.groupBy(dataset.id_column, "row")
+        .agg(*bit_set)
+        .groupBy(*words)
+        .agg(F.count_if(F.col("row").isNull()).alias("ids"), F.count("row").alias("rows"))
+    )
+    members = F.filter(folders, lambda _, at: F.bit_get(F.array(*words)[whole_div(at, 64)], at % 64) == 1)
+    # A set of all folders that counts nothing makes the pairs show that share nothing.
+    no_overlap = rows.sparkSession.range(1).select(folders, F.lit(0), F.lit(0))
     return (
-        rows.select("folder", F.col(dataset.id_column).alias("id"), digest.alias("digest"))
-        .withColumn("kind", F.explode(F.lit(["id", "row", "any"])))
-        .select(
-            F.lit(dataset.name).alias("dataset"),
-            "folder",
-            "kind",
-            F.when(kind == "id", F.col("id")).alias("id"),
-            F.when(kind == "row", F.col("digest")).alias("digest"),
-        )
+        counts.select(members.alias("members"), "ids", "rows")
+        .union(no_overlap)
+        .withColumn("folder_a", F.explode("members"))
+        .withColumn("folder_b", F.explode(F.filter("members", lambda name: name > F.col("folder_a"))))
+        .groupBy(F.lit(dataset.name).alias("dataset"), "folder_a", "folder_b")
+        .agg(F.sum("ids").alias("shared_ids"), F.sum("rows").alias("shared_rows"))
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gridtarn.functions.attempts import failed
 from gridtarn.functions.descriptions import attribute_name, attribute_value, is_attribute, trimmed
 from gridtarn.functions.epochs import is_plausible
-from gridtarn.functions.props import is_json_object, json_members, json_string
+from gridtarn.functions.props import JSON_SETTINGS, is_json_object, json_members, json_string
 from gridtarn.lake import Lake
+from gridtarn.session import tuned_session
 from gridtarn.sources.inputs import read_descriptions, read_jobs, read_traces
 
 # A job's current record is the greatest in this order. After the first two, the order only settles ties.
@@ -62,7 +63,9 @@ def job_overview_table(spark: SparkSession, data_dir: str, lake: Lake | None = N
     descriptions = read_descriptions(spark, data_dir).groupBy("job_id").agg(
         F.min("executable").alias("executable"), F.max("requirements.memory_mb").alias("memory_mb")
     )
-    places = traces.groupBy("job_id").agg(F.count_distinct("site").alias("sites"), F.max("max_rss_mb").alias("max_rss_mb"))
+    places = traces.groupBy("job_id").agg(
+        F.count_distinct("site").alias("sites"), F.max("max_rss_mb").alias("max_rss_mb")
+    )
     overview = (
         records.join(descriptions, "job_id", "full")
         .join(attempts_per_job(traces).join(places, "job_id"), "job_id", "full")
@@ -79,7 +82,7 @@ def flatten_trace_props(spark: SparkSession, data_dir: str, lake: Lake | None =
     """
     props = F.col("props")
     state = F.when(props.isNull(), "missing").when(is_json_object(props), "parsed").otherwise("malformed")
-    checked = read_traces(spark, data_dir).select("trace_id", props, state.alias("props_state"))
+    checked = read_traces(tuned_session(spark, JSON_SETTINGS), data_dir).withColumn("props_state", state)
     members = json_members(F.when(F.col("props_state") == "parsed", props), _PROPS)
     flat = checked.withColumn("members", members).select(
         "trace_id",

@@ -1,6 +1,7 @@
 """Giving tables names, and asking them questions in SQL."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,7 @@ def save_managed(rows: DataFrame, schema: str, name: str) -> DataFrame:
 def register_table_in_place(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the traces, register their files where they lie, and list the table's months by its name."""
     lake = lake or Lake.scratch(spark, registered=True)
-    files = Lake(spark, lake.root, format=lake.format).load(TRACE, data_dir)
+    files = replace(lake, schema=None).load(TRACE, data_dir)
     table = register_table(spark, lake.schema, TRACE.name, files.path, files.format)
     return spark.sql(TRACE_MONTHS, {"table": table.name.sql})
 

@@ -8,7 +8,7 @@ from gridtarn.operators.graphs import chain_roots, connected_groups, subtree_tot
 from gridtarn.operators.joins import lookup_join
 from gridtarn.operators.union import stack
 from gridtarn.sources.inputs import read_descriptions, read_jobs, read_traces
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import materialize, snapshot
 
 
 def job_lineage_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +52,11 @@ def shared_input_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         first_readers.frame.select(F.col("other").alias("node"), F.lit(True).alias("first_read")),
         connected_groups(lookup_join(reads, first_readers, ["file"])),
     ]
-    jobs = snapshot(
+    jobs = materialize(
         stack(facts)
         .groupBy("node")
         .agg(F.coalesce(F.max("label"), "node").alias("label"), F.count("first_read").alias("files"))
-    ).frame
+    )
     groups = jobs.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_jobs"), F.sum("files").alias("group_files")
     )

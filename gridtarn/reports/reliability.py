@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from gridtarn.functions.attempts import failed, has_end, has_span
 from gridtarn.functions.descriptions import package_parts
 from gridtarn.functions.epochs import DAY_MS, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, epoch_date, is_plausible, utc_micros
-from gridtarn.functions.props import error_signature, is_json_object, json_members, json_string
+from gridtarn.functions.props import JSON_SETTINGS, error_signature, is_json_object, json_members, json_string
 from gridtarn.operators.joins import overlap_join
 from gridtarn.operators.ordered import OrderedRows, exact_percentiles
 from gridtarn.plans.processed import attempts_per_job, submission_times
+from gridtarn.session import tuned_session
 from gridtarn.sources.inputs import read_descriptions, read_input, read_jobs, read_traces
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import materialize
 
 # Outages last from hours to days, so a bucket of a week holds about one of a site's outages.
 _OUTAGE_BUCKET_MICROS = 7 * DAY_MS * 1_000
@@ -131,11 +132,15 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error messages grouped by their first line with numbers masked, and how widespread each kind is."""
     props = F.col("props")
     # Most traces have no error. Only a text that spells the name, plainly or with escapes, is worth parsing.
-    candidates = read_traces(spark, data_dir).where(props.contains('"error"') | props.contains("\\u"))
+    may_have_error = props.contains('"error"') | props.contains("\\u")
     members = json_members(F.when(is_json_object(props), props), "error variant")
-    signature = error_signature(json_string(F.col("members.error"))).alias("signature")
-    parsed = snapshot(candidates.withColumn("members", members).select(signature, "trace_id", "job_id", "site"))
-    errors = parsed.frame.where(F.col("signature").isNotNull())
+    parsed = (
+        read_traces(tuned_session(spark, JSON_SETTINGS), data_dir)
+        .where(may_have_error)
+        .withColumn("members", members)
+        .select(error_signature(json_string(F.col("members.error"))).alias("signature"), "trace_id", "job_id", "site")
+    )
+    errors = materialize(parsed, spark).where(F.col("signature").isNotNull())
 
     spread = errors.groupBy("signature").agg(
         F.count_distinct("trace_id").alias("attempts"), F.count_distinct("job_id").alias("jobs")

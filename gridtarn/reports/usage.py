@@ -13,7 +13,7 @@ from gridtarn.operators.joins import period_lookup
 from gridtarn.operators.ordered import OrderedRows
 from gridtarn.operators.ranking import top_per_group
 from gridtarn.sources.inputs import read_descriptions, read_input, read_jobs, read_traces
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import materialize
 
 # Sites are rated a few times a year, so a bucket of 90 days holds about one rating.
 _RATING_BUCKET_MICROS = 90 * DAY_MS * 1_000
@@ -54,15 +54,16 @@ def top_owners_by_month(spark: SparkSession, data_dir: str, count: int = 10) ->
         .groupBy("job_id", *MONTH_KEYS)
         .agg(F.sum(core_seconds()).alias("core_seconds"))
     )
-    per_owner = snapshot(
+    per_owner = materialize(
         per_job.join(owners, "job_id")
         .groupBy(*MONTH_KEYS, "owner_id")
         .agg(F.count("*").alias("jobs"), F.sum("core_seconds").alias("core_seconds"))
-    ).frame
+    )
     totals = per_owner.groupBy(*MONTH_KEYS).agg(F.sum("core_seconds").alias("month_total"))
     leaders = top_per_group(per_owner, MONTH_KEYS, [F.desc("core_seconds"), F.asc("owner_id")], count)
     share = (F.col("core_seconds") / F.col("month_total")).alias("share")
-    return leaders.join(totals, list(MONTH_KEYS)).select(*MONTH_KEYS, "position", "owner_id", "jobs", "core_seconds", share)
+    ranked = leaders.join(totals, list(MONTH_KEYS))
+    return ranked.select(*MONTH_KEYS, "position", "owner_id", "jobs", "core_seconds", share)
 
 
 def site_peak_cores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +83,11 @@ def site_peak_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     # Busy time is the sum of the instants at which a site falls idle, less those at which it leaves idleness.
     instant = F.col("instant").cast("decimal(20,0)")
     busy = F.when(F.col("level") == 0, instant).when(F.col("level") == F.col("step"), -instant)
-    peak = F.max(F.struct("level", (-F.col("instant")).alias("earliness")))
-    return levels.groupBy("site").agg(
-        peak["level"].alias("peak_cores"),
-        (-peak["earliness"]).alias("peak_at"),
-        F.sum(busy).cast("bigint").alias("busy_ms"),
+    per_level = levels.groupBy("site", "level").agg(F.min("instant").alias("first_at"), F.sum(busy).alias("busy"))
+    return per_level.groupBy("site").agg(
+        F.max("level").alias("peak_cores"),
+        F.max_by("first_at", "level").alias("peak_at"),
+        F.sum("busy").cast("bigint").alias("busy_ms"),
     )
 
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from gridtarn.errors import CatalogError
 from gridtarn.functions.columns import quoted
@@ -91,6 +91,13 @@ def declare_table(
         spark.sql(f"MSCK REPAIR TABLE {name.sql} SYNC PARTITIONS")
 
 
+def analyze_table(spark: SparkSession, name: TableName) -> None:
+    """Store a table's size and the statistics of its plain columns in the catalog, for Spark's optimizer."""
+    plain = [quoted(field.name) for field in spark.table(name.sql).schema if isinstance(field.dataType, AtomicType)]
+    columns = f"FOR COLUMNS {', '.join(plain)}" if plain else ""
+    spark.sql(f"ANALYZE TABLE {name.sql} COMPUTE STATISTICS {columns}")
+
+
 def run_sql(
     spark: SparkSession,
     statement: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtarn.functions.epochs import epoch_time
 from gridtarn.sources.frames import metadata_frame
 from gridtarn.sources.storage import Store, without_globs
 from gridtarn.sources.tables import Table
@@ -19,11 +20,10 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     if not Store(spark, root).exists(root):
         return metadata_frame(spark, [], _LISTING_COLUMNS)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(without_globs(root))
-    since_1970 = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
     return files.select(
         F.regexp_replace("path", r"\A[^:]+:(//)?", "").alias("object_path"),
         F.col("length").alias("size_bytes"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970).alias("modified_at"),
+        epoch_time(F.unix_seconds("modificationTime"), "s").alias("modified_at"),
     )
 
 
@@ -33,12 +33,13 @@ def file_record(table: Table) -> DataFrame:
     Files moved aside by an unfinished change count as in use, because the next run moves them back.
     """
     spark = table.spark
-    changes = table.folder.finished_swaps().select("run", F.col("swapped_at").alias("removed_at"))
-    run = F.regexp_extract("object_path", r".*/(\d{8}T\d{6}-\w+)/retired/", 1)
+    changes = table.folder.finished_swaps().withColumnRenamed("swapped_at", "removed_at")
+    run = F.regexp_extract("object_path", r"/(\d{8}T\d{6}-\w+)/retired/", 1)
     retired = list_objects(spark, table.folder.history).withColumn("run", run).where(F.col("run") != "")
-    files = list_objects(spark, table.path).unionByName(retired.join(changes, "run", "left"), allowMissingColumns=True)
+    files = retired.join(changes, "run", "left").unionByName(list_objects(spark, table.path), allowMissingColumns=True)
+    scheme = table.path.partition(":")[0]
     return files.select(
-        F.concat(F.lit(table.path.partition(":")[0] + "://"), F.regexp_replace("object_path", "%", "%25")).alias("file_uri"),
+        F.concat(F.lit(f"{scheme}://"), F.regexp_replace("object_path", "%", "%25")).alias("file_uri"),
         F.lit(table.path.rpartition("/")[2]).alias("table_name"),
         "size_bytes",
         "removed_at",

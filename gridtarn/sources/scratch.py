@@ -15,20 +15,29 @@ from gridtarn.errors import LakeError
 from gridtarn.functions.columns import column
 from gridtarn.sources.storage import OwnFolder, join, without_globs
 
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Rows that were computed once and stored, with what was measured while writing them.
-
-    ``size_bytes`` is their uncompressed size, which is what a broadcast would have to hold.
-    """
+    """Rows that were computed once and stored, with what was measured while writing them."""
 
     frame: DataFrame
     rows: int
-    size_bytes: int
+    column_bytes: Mapping[str, int]
     metrics: Mapping[str, Any]
     folder: OwnFolder
 
+    @property
+    def size_bytes(self) -> int:
+        """The uncompressed size of the rows, which is what a broadcast would have to hold."""
+        return 8 * self.rows + sum(self.column_bytes.values())
+
+    def select(self, *names: str) -> "Snapshot":
+        """Some of the columns, with their smaller size."""
+        sizes = {name: self.column_bytes[name] for name in names}
+        return replace(self, frame=self.frame.select(*map(column, names)), column_bytes=sizes)
+
     def viewed_as(self, frame: DataFrame) -> "Snapshot":
         """The same measurements for a derived frame that has no more rows and is no wider."""
         return replace(self, frame=frame)
@@ -37,6 +46,12 @@ class Snapshot:
         """Free the storage early. No frame that reads the snapshot may be used afterwards."""
         self.folder.remove()
 
+    def __enter__(self) -> "Snapshot":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
@@ -45,28 +60,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-def snapshot(frame: DataFrame, spark: SparkSession | None = None, **metrics: Column) -> Snapshot:
-    """Compute a frame once and cut its lineage. ``metrics`` are aggregates taken in the same pass.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once and cut its lineage. It is read through ``spark``, by default its own session."""
+    spark = spark or frame.sparkSession
+    return _write_and_reopen(frame, spark, scratch_folder(spark, "rows"))
+
 
-    The stored rows are read through ``spark``, by default the frame's own session.
-    """
+def snapshot(frame: DataFrame, spark: SparkSession | None = None, **metrics: Column) -> Snapshot:
+    """Like ``materialize``, but measure the rows, their size and the aggregates ``metrics`` in the same pass."""
     spark = spark or frame.sparkSession
-    folder = scratch_folder(spark, "snapshot")
-    path = join(folder.path, "rows")
+    lengths = {
+        f"_bytes_{position}": F.sum(F.octet_length(column(field.name).cast("string")))
+        for position, field in enumerate(frame.schema)
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    }
+    measures = {"_rows": F.count("*"), **lengths, **metrics}
     observation = Observation()
-    measures = {**metrics, "_rows": F.count("*"), "_bytes": F.sum(_row_bytes(frame.schema))}
-    frame.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(path)
-    measured = dict(observation.get)
-    stored = spark.read.schema(frame.schema).parquet(without_globs(path))
-    return Snapshot(stored, measured.pop("_rows"), measured.pop("_bytes") or 0, measured, folder)
-
-
-def _row_bytes(schema: StructType) -> Column:
-    size = F.lit(8 * (len(schema) + 1)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
-            size += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
-    return size
+    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    folder = scratch_folder(spark, "rows")
+    stored = _write_and_reopen(observed, spark, folder)
+
+    found = observation.get
+    rows = found["_rows"]
+    sizes = {name: 8 * rows + (found.get(f"_bytes_{position}") or 0) for position, name in enumerate(frame.columns)}
+    return Snapshot(stored, rows, sizes, {name: found[name] for name in metrics}, folder)
+
+
+def _write_and_reopen(frame: DataFrame, spark: SparkSession, folder: OwnFolder) -> DataFrame:
+    frame.write.parquet(folder.path, "append")
+    return spark.read.schema(frame.schema).parquet(without_globs(folder.path))
 
 
 def _shared_root(spark: SparkSession) -> str:

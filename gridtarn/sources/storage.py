@@ -87,6 +87,7 @@ class OwnFolder(Store):
 
     def remove(self) -> None:
         self._files.delete(self._path(self.path), True)
+        self._files.cancelDeleteOnExit(self._path(self.path))
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path(self.path))

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridtarn.datasets import JOB_CHANGE_COLUMNS, JOB_INFO
 from gridtarn.functions.columns import whole_div
 from gridtarn.functions.epochs import MONTH_KEYS, MonthRule, is_plausible
-from gridtarn.operators.joins import lookup_join
-from gridtarn.operators.row_changes import key_set, replace_keys
+from gridtarn.operators.row_changes import replace_keys
 from gridtarn.plans.change_feed import latest_changes, records_of
 from gridtarn.sources.scratch import snapshot
 from gridtarn.sources.tables import Table
@@ -27,11 +26,8 @@ def apply_job_changes(inbox: str, table: Table, run: StreamRun) -> StreamingQuer
     table.create_if_missing(records_of(changes), JOB_INFO.months)
 
     def merge(batch: DataFrame, _: str) -> None:
-        latest = snapshot(batch, table.spark)
-        jobs = key_set(latest.frame, ["job_id"])
-        replace_keys(table, jobs, records_of(latest.frame))
-        for used in (latest, jobs):
-            used.discard()
+        with snapshot(batch, table.spark) as latest:
+            replace_keys(table, latest.select("job_id"), records_of(latest.frame))
 
     return run.start(latest_changes(changes), merge, "update")
 
@@ -43,31 +39,28 @@ def track_owner_bursts(inbox: str, table: Table, run: StreamRun, gap: int = BURS
     merged with the stored bursts of their accounts, where a late one may unite two. So a window holds two rows
     per slot of the calendar at most, however many jobs the account submits.
     """
-    time = F.col("job_submit_timestamp")
-    submissions = run.read(table.spark, inbox, JOB_INFO.columns).where(F.col("owner_id").isNotNull() & is_plausible(time, "s"))
-
-    def slots_of(rows: DataFrame) -> DataFrame:
-        measures = F.min(time).alias("first_submit"), F.max(time).alias("last_submit"), F.count("*").alias("records")
-        return rows.groupBy("owner_id", whole_div(time, gap).alias("slot")).agg(*measures).drop("slot")
+    submissions = (
+        run.read(table.spark, inbox, JOB_INFO.columns)
+        .where(F.col("owner_id").isNotNull() & is_plausible("job_submit_timestamp", "s"))
+        .select("owner_id", "job_submit_timestamp")
+    )
+    table.create_if_missing(_slots(submissions, gap), MonthRule("first_submit", "s"))
 
     def merge(batch: DataFrame, change_id: str) -> None:
-        slots = snapshot(slots_of(batch), table.spark)
-        owners = slots.viewed_as(slots.frame.select("owner_id").distinct())
-        stored = lookup_join(table.read_for_change().select(slots.frame.columns), owners, ["owner_id"], "left_semi")
-        pieces = stored.withColumn("is_new", F.lit(False)).union(slots.frame.withColumn("is_new", F.lit(True)))
-        touched = snapshot(_pieces_of_changed_bursts(pieces, gap))
-        replaced = touched.frame.where(~F.col("is_new")).select("owner_id", "first_submit")
-        bursts = touched.frame.groupBy("owner_id", "burst").agg(
-            F.min("first_submit").alias("first_submit"),
-            F.max("last_submit").alias("last_submit"),
-            F.sum("records").alias("records"),
-        )
-        replace_keys(table, touched.viewed_as(replaced), bursts.drop("burst"), change_id=change_id)
-        for used in (slots, touched):
-            used.discard()
-
-    table.create_if_missing(slots_of(submissions), MonthRule("first_submit", "s"))
-    return run.start(submissions.select("owner_id", time), merge)
+        with snapshot(_slots(batch, gap), table.spark) as slots:
+            stored = owner_bursts(table).join(slots.frame.select("owner_id").distinct(), "owner_id", "left_semi")
+            pieces = stored.withColumn("is_new", F.lit(False)).union(slots.frame.withColumn("is_new", F.lit(True)))
+            touched = snapshot(_pieces_of_changed_bursts(pieces, gap))
+        with touched:
+            replaced = touched.viewed_as(touched.frame.where(~F.col("is_new"))).select("owner_id", "first_submit")
+            bursts = touched.frame.groupBy("owner_id", "burst").agg(
+                F.min("first_submit").alias("first_submit"),
+                F.max("last_submit").alias("last_submit"),
+                F.sum("records").alias("records"),
+            )
+            replace_keys(table, replaced, bursts.drop("burst"), change_id=change_id)
+
+    return run.start(submissions, merge)
 
 
 def owner_bursts(table: Table) -> DataFrame:
@@ -75,6 +68,12 @@ def owner_bursts(table: Table) -> DataFrame:
     return table.read().drop(*MONTH_KEYS)
 
 
+def _slots(submissions: DataFrame, gap: int) -> DataFrame:
+    time = F.col("job_submit_timestamp")
+    measures = F.min(time).alias("first_submit"), F.max(time).alias("last_submit"), F.count("*").alias("records")
+    return submissions.groupBy("owner_id", whole_div(time, gap).alias("slot")).agg(*measures).drop("slot")
+
+
 def _pieces_of_changed_bursts(pieces: DataFrame, gap: int) -> DataFrame:
     """Number each piece's ``burst``, and keep the pieces of the bursts that have a new one."""
     in_time_order = Window.partitionBy("owner_id").orderBy("first_submit")

@@ -34,9 +34,9 @@ def deduplicate_traces(inbox: str, table: Table, run: StreamRun) -> StreamingQue
     table.create_if_missing(digested, TRACE.months)
 
     def add_new_reports(batch: DataFrame, _: str) -> None:
-        arrived = snapshot(batch.distinct(), table.spark, months=months_seen("finaltimestamp", "ms"))
-        insert_unknown(table, arrived.frame, ["trace_id", "report_digest"], within=in_months(arrived.metrics["months"]))
-        arrived.discard()
+        with snapshot(batch.distinct(), table.spark, months=months_seen("finaltimestamp", "ms")) as arrived:
+            their_months = in_months(arrived.metrics["months"])
+            insert_unknown(table, arrived.frame, ["trace_id", "report_digest"], within=their_months)
 
     return run.start(digested, add_new_reports)
 
@@ -64,7 +64,7 @@ def count_site_hours(inbox: str, table: Table, run: StreamRun) -> StreamingQuery
         )
     )
     table.create_if_missing(counts, MonthRule("hour_ms", "ms"))
-    return run.start(counts, lambda changed, _: upsert(table, changed, ["hour_ms", "site"]), "update")
+    return run.start(counts, lambda changed, _: upsert(table, changed, ["hour_ms", "site"], check_keys=False), "update")
 
 
 def site_hours(table: Table) -> DataFrame:

@@ -22,7 +22,6 @@ from gridtarn.functions.epochs import (
     MonthRule,
     is_plausible,
 )
-from gridtarn.operators.joins import lookup_join
 from gridtarn.operators.row_changes import upsert
 from gridtarn.operators.union import stack
 from gridtarn.sources.scratch import snapshot
@@ -38,22 +37,18 @@ def track_turnaround(job_inbox: str, trace_inbox: str, table: Table, moments: Ta
     ``moments`` is the stream's memory. A submission is overdue until a success for it is known.
     """
     spark = table.spark
-    events = stack(
-        [_submissions(run.read(spark, job_inbox, JOB_INFO.columns)), _successes(run.read(spark, trace_inbox, TRACE.columns))]
-    )
+    jobs, traces = run.read(spark, job_inbox, JOB_INFO.columns), run.read(spark, trace_inbox, TRACE.columns)
+    events = stack([_submissions(jobs), _successes(traces)])
     moments.create_if_missing(events, MonthRule("second", "s"))
     table.create_if_missing(_settled(_in_cells(moments.read())), JOB_INFO.months)
 
     def settle(batch: DataFrame, change_id: str) -> None:
         nearby = {f"months_{n}": months_seen(F.col("second") + (n - 1) * DAY_SECONDS, "s") for n in range(3)}
-        arrived = snapshot(_per_second(batch, "job_id"), spark, **nearby)
-        moments.append(arrived.frame, change_id=change_id)
-        cells = snapshot(_in_cells(arrived.frame).select(_CELL).distinct())
-        known = _in_cells(moments.read().where(in_months(*arrived.metrics.values())))
-        results = _settled(lookup_join(known, cells, _CELL, "left_semi"))
-        upsert(table, results, ["job_submit_timestamp", "job_id"], within=in_months(*arrived.metrics.values()))
-        for used in (arrived, cells):
-            used.discard()
+        with snapshot(_per_second(batch, "job_id"), spark, **nearby) as arrived:
+            moments.append(arrived.frame, change_id=change_id)
+            near = in_months(*arrived.metrics.values())
+            cells = _in_cells(moments.read().where(near)).join(_in_cells(arrived.frame), _CELL, "left_semi")
+            upsert(table, _settled(cells), ["job_submit_timestamp", "job_id"], within=near, check_keys=False)
 
     return run.start(events, settle)
 
@@ -71,12 +66,15 @@ def _submissions(jobs: DataFrame) -> DataFrame:
 def _successes(traces: DataFrame) -> DataFrame:
     end = F.col("finaltimestamp")
     can_match = F.col("job_id").isNotNull() & end.between(PLAUSIBLE_FROM * 1_000, PLAUSIBLE_UNTIL * 1_000 + DAY_MS)
-    return traces.where(succeeded() & can_match).select("job_id", whole_div(end, 1_000).alias("second"), end.alias("success_ms"))
+    second = whole_div(end, 1_000).alias("second")
+    return traces.where(succeeded() & can_match).select("job_id", second, end.alias("success_ms"))
 
 
 def _per_second(events: DataFrame, *keys: str) -> DataFrame:
     """Submissions fall on whole seconds, so of a second's successes only the first can be anyone's earliest."""
-    return events.groupBy(*keys, "second").agg(F.bool_or("submitted").alias("submitted"), F.min("success_ms").alias("success_ms"))
+    return events.groupBy(*keys, "second").agg(
+        F.bool_or("submitted").alias("submitted"), F.min("success_ms").alias("success_ms")
+    )
 
 
 def _in_cells(moments: DataFrame) -> DataFrame:
