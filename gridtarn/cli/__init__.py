@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtarn.cli import changing, jobs, loading, querying
@@ -31,7 +32,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
             Table(spark, options.output, options.format).replace(report)
         elif isinstance(report, DataFrame):
             report.show(options.show, truncate=False)
-    except (LakeError, ValueError) as error:
+    except (LakeError, AnalysisException, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

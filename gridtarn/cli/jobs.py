@@ -1,5 +1,6 @@
 """Commands that run the reports, models and streams."""
 
+import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,12 +103,12 @@ def add_commands(commands: Commands) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a report."""
-    return _JOBS[options.job](spark, options.data_dir, **dict(options.param))
+    return _JOBS[options.job](spark, options.data_dir, **_parameters(options))
 
 
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write a derived table, an export or a model into a lake."""
-    return _JOBS[options.job](spark, options.data_dir, _lake(spark, options), **dict(options.param))
+    return _JOBS[options.job](spark, options.data_dir, _lake(spark, options), **_parameters(options))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -126,5 +127,13 @@ def _start_stream(lake: Lake, options: Namespace, run: StreamRun) -> StreamingQu
     return track_turnaround(options.inbox, options.trace_inbox, *tables, run)
 
 
+def _parameters(options: Namespace) -> dict[str, object]:
+    known = set(inspect.signature(_JOBS[options.job]).parameters) - {"spark", "data_dir", "lake"}
+    for name, _ in options.param:
+        if name not in known:
+            raise ValueError(f"{options.job} has no parameter {name}; it has {', '.join(sorted(known)) or 'none'}")
+    return dict(options.param)
+
+
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
     return Lake(spark, options.lake, options.schema, options.format)

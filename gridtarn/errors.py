@@ -1,5 +1,8 @@
 """Errors that a job raises when it refuses its input."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class LakeError(Exception):
     """Base of all errors raised by this package."""
@@ -31,3 +34,19 @@ class CountMismatchError(LakeError):
 
 class CatalogError(LakeError):
     """The catalog lacks an expected entry or holds a conflicting one."""
+
+
+# What a job on one folder or table can raise when that input is at fault.
+JOB_FAILURES = (LakeError, PySparkException, Py4JJavaError, OSError)
+
+
+def describe_failure(error: Exception) -> str:
+    """One line that says why a job failed: the root cause, without the JVM's stack trace."""
+    if isinstance(error, Py4JJavaError):
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        message = cause.toString()
+    else:
+        message = str(error)
+    return message.strip().partition("\n")[0] or type(error).__name__

@@ -17,8 +17,12 @@ from gridtarn.sources.storage import join
 
 TRAINING_CUTOFF = datetime(2024, 12, 1, tzinfo=UTC)
 
-_SIZES = ("input_bytes", "cores", "memory_mb", "ttl_s")
-_CATEGORIES = ("executable", "site", "owner_id", "priority")
+# Sizes count as multiples of a typical one, which also stands in where a size is unknown.
+_SIZES = {"input_bytes": 2**30, "cores": 1, "memory_mb": 4_096, "ttl_s": 14_400}
+
+# A trait that is entered several times is held back less by the ridge penalty. Program and owner set a job's
+# fate; sites and packages mostly come along with them, and must prove themselves on more jobs.
+_TRAIT_WEIGHTS = {"executable": 3, "owner_id": 3, "site": 1, "priority": 1}
 
 # Hashing needs no vocabulary, so the model's size stays fixed as owners and packages multiply.
 _TRAIT_SLOTS = 2**14
@@ -47,15 +51,14 @@ def submission_features(descriptions: DataFrame, jobs: DataFrame) -> DataFrame:
         F.min(believable_time).alias("submitted"), *(F.min(name).alias(name) for name in ("owner_id", "priority"))
     )
     traits = F.concat(
-        F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES)),
-        F.array(*(F.when(F.col(name) > 0, name).otherwise(f"no {name}") for name in _SIZES)),
+        *(F.array_repeat(F.concat_ws("=", F.lit(name), name), weight) for name, weight in _TRAIT_WEIGHTS.items()),
         F.coalesce("packages", F.array()),
     )
     return described.join(recorded.where(F.col("submitted").isNotNull()), "job_id").select(
         "job_id",
         "submitted",
         traits.alias("traits"),
-        *(F.coalesce(F.log(name), F.lit(0.0)).alias(f"log_{name}") for name in _SIZES),
+        *(F.coalesce(F.log(F.col(name) / usual), F.lit(0.0)).alias(f"log_{name}") for name, usual in _SIZES.items()),
     )
 
 
@@ -75,7 +78,7 @@ def job_history(spark: SparkSession, data_dir: str, outcome: Column, cutoff: dat
 def train_and_save(estimator: Estimator, lessons: DataFrame, path: str) -> None:
     """Fit an estimator to features with a ``label``, and replace the model at ``path`` once it is saved whole."""
     stages = [
-        HashingTF(inputCol="traits", outputCol="trait_slots", numFeatures=_TRAIT_SLOTS, binary=True),
+        HashingTF(inputCol="traits", outputCol="trait_slots", numFeatures=_TRAIT_SLOTS),
         VectorAssembler(inputCols=["trait_slots", *(f"log_{name}" for name in _SIZES)], outputCol="features"),
         estimator,
     ]

@@ -37,7 +37,10 @@ def daily_attempts(traces: DataFrame) -> DataFrame:
     return (
         traces.where(has_end() & (site != ""))
         .groupBy(site.alias("site"), day.alias("day"))
-        .agg(F.count_distinct("trace_id").alias("attempts"), F.bool_or(F.to_date("received_at") >= day).alias("confirmed"))
+        .agg(
+            F.count_distinct("trace_id").alias("attempts"),
+            F.bool_or(F.to_date("received_at") >= day).alias("confirmed"),
+        )
     )
 
 
@@ -70,7 +73,8 @@ def forecast_site_load(spark: SparkSession, data_dir: str, days: int = 28, last_
     fitted = _with_weekday_factors(sites.join(history, "site", "full").fillna(0.0, history.columns[1:]))
 
     # Daily counts vary more than Poisson counts would. What the weekdays leave unexplained tells by how much.
-    explained = F.pow("level", 2) * F.aggregate("factors", F.lit(0.0), lambda total, factor: total + factor * factor) / 7
+    squared_factors = F.aggregate("factors", F.lit(0.0), lambda total, factor: total + factor * factor)
+    explained = F.pow("level", 2) * squared_factors / 7
     dispersion = F.greatest(F.try_divide(F.col("mean_square") - explained, "level"), F.lit(1.0))
     expected = F.col("level") * F.col("factors")[F.weekday("day")]
     margin = _INTERVAL_Z * F.sqrt(dispersion * expected)

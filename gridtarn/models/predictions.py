@@ -25,8 +25,8 @@ from gridtarn.sources.storage import join
 log = logging.getLogger(__name__)
 
 # Ridge penalties as a number of jobs, so that rare owners and packages need evidence before they count.
-_FAILURE_PRIOR = 10.0
-_WALL_TIME_PRIOR = 2.0
+_FAILURE_PRIOR = 100.0
+_WALL_TIME_PRIOR = 10.0
 
 _LONGEST_WALL_TIME = 2**31 - 1
 
@@ -50,7 +50,9 @@ def predict_job_failure(
     path = join(lake.root, "models", "job_failure")
     history = job_history(spark, data_dir, F.bool_or(failed()), cutoff)
     label = F.col("outcome").cast("double")
-    estimator = LogisticRegression(family="binomial", regParam=_FAILURE_PRIOR / history.earlier_count, standardization=False, maxIter=30)
+    estimator = LogisticRegression(
+        family="binomial", regParam=_FAILURE_PRIOR / history.earlier_count, standardization=False, maxIter=20
+    )
     train_and_save(estimator, history.earlier.withColumn("label", label), path)
 
     scored = with_failure_risk(load_model(path), history.later)
@@ -71,7 +73,7 @@ def predict_wall_time(
     path = join(lake.root, "models", "wall_time")
     longest_success = F.max(F.when(succeeded() & (F.col("wall_time") > 0), F.col("wall_time")))
     history = job_history(spark, data_dir, longest_success, cutoff)
-    estimator = LinearRegression(regParam=_WALL_TIME_PRIOR / history.earlier_count, standardization=False, maxIter=50)
+    estimator = LinearRegression(regParam=_WALL_TIME_PRIOR / history.earlier_count, standardization=False, maxIter=20)
     train_and_save(estimator, history.earlier.withColumn("label", F.log("outcome")), path)
 
     scored = with_predicted_seconds(load_model(path), history.later)

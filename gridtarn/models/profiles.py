@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtarn.functions.attempts import core_seconds, has_core_time, has_cpu_time, succeeded
-from gridtarn.parallel import for_each
 from gridtarn.sources.inputs import read_traces
 from gridtarn.sources.scratch import snapshot
 
 _FEATURES = ("log_wall", "log_memory", "efficiency")
 
-# K-means stops at a local optimum, so the best of several starts is kept.
-_STARTS = 3
-
 
 def cluster_resource_profiles(spark: SparkSession, data_dir: str, classes: int = 6, seed: int = 0) -> DataFrame:
     """Each successful attempt's run time, memory and CPU efficiency, and its k-means ``profile``.
@@ -28,11 +24,10 @@ def cluster_resource_profiles(spark: SparkSession, data_dir: str, classes: int =
     scaled = F.array(*(F.col(name) / (attempts.metrics[name] or 1.0) for name in _FEATURES))
     points = attempts.frame.withColumn("features", array_to_vector(scaled))
 
-    models = for_each(spark, lambda start: KMeans(k=classes, seed=start, tol=0.01).fit(points), range(seed, seed + _STARTS))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
+    model = KMeans(k=classes, seed=seed, tol=0.01).fit(points)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(points).select("trace_id", *_FEATURES, numbers[F.col("prediction")].alias("profile"))
+    return model.transform(points).select("trace_id", *_FEATURES, numbers[F.col("prediction")].alias("profile"))
 
 
 def _resource_use(traces: DataFrame) -> DataFrame:

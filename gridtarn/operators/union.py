@@ -9,9 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DatetimeType, NumericType, StringType
 
-from gridtarn.errors import SchemaMismatchError
+from gridtarn.errors import SchemaMismatchError, describe_failure
 from gridtarn.functions.columns import column
-from gridtarn.parallel import describe_failure
 
 Matching = Literal["position", "name"]
 

@@ -4,19 +4,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from gridtarn.errors import LakeError
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# What a job on one folder or table can raise when that input is at fault.
-JOB_FAILURES = (LakeError, PySparkException, Py4JJavaError, OSError)
-
 _CONCURRENT_JOBS = 8
 
 
@@ -25,9 +18,3 @@ def for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
-
-
-def describe_failure(error: Exception) -> str:
-    """One line that says why a job failed, without the JVM's stack trace."""
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.strip().partition("\n")[0] or type(error).__name__

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtarn.datasets import DESCRIPTIONS, TRACE, Dataset
-from gridtarn.errors import UnsafeTargetError
+from gridtarn.errors import JOB_FAILURES, UnsafeTargetError, describe_failure
 from gridtarn.lake import Lake
 from gridtarn.operators.ranking import first_rows, sample_per_group
-from gridtarn.parallel import JOB_FAILURES, describe_failure, for_each
+from gridtarn.parallel import for_each
 from gridtarn.sources.catalog import SESSION_CATALOG, TableName, list_tables
 from gridtarn.sources.csv_files import read_csv, write_csv
 from gridtarn.sources.frames import metadata_frame

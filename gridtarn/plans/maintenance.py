@@ -54,8 +54,12 @@ def find_stale_files(
     )
 
 
-def find_stale_table_files(tables: Sequence[Table], run_time: datetime, retention: timedelta = MIN_RETENTION) -> DataFrame:
+def find_stale_table_files(
+    tables: Sequence[Table], run_time: datetime, retention: timedelta = MIN_RETENTION
+) -> DataFrame:
     """The stale files in the folders of real tables: what changes retired, and what killed runs left behind."""
+    if not tables:
+        raise ValueError("there are no tables whose folders could be searched")
     folders = [(table.spark, folder) for table in tables for folder in (table.path, table.folder.history)]
     listing = stack(list_objects(spark, folder) for spark, folder in folders)
     return find_stale_files(listing, stack(map(file_record, tables)), run_time, retention)
@@ -86,7 +90,7 @@ def stale_files(
 
 def missing_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a table uses but that are ``absent`` from the store or have the ``wrong_size``."""
-    listing = read_input(spark, data_dir, "store_listing").select("object_path", F.col("size_bytes").alias("found_bytes"))
+    listing = read_input(spark, data_dir, "store_listing").withColumnRenamed("size_bytes", "found_bytes")
     return (
         _files_in_use(spark, data_dir)
         .join(listing, "object_path", "left")
@@ -121,7 +125,11 @@ def column_stats_exact(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def data_file_stats(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the traces into a lake and report the size, rows and range of end times of each file written."""
     table = (lake or Lake.scratch(spark)).load(TRACE, data_dir)
-    names = {"nulls_finaltimestamp": "null_finals", "min_finaltimestamp": "min_final", "max_finaltimestamp": "max_final"}
+    names = {
+        "nulls_finaltimestamp": "null_finals",
+        "min_finaltimestamp": "min_final",
+        "max_finaltimestamp": "max_final",
+    }
     return file_statistics(table, ["finaltimestamp"]).withColumnsRenamed(names)
 
 

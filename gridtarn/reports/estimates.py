@@ -16,11 +16,12 @@ _QUANTILE_ACCURACY = 2_000
 def approx_wall_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the estimated median, 90th and 99th percentile of run time. Each is a run time that occurred."""
     quantiles = F.percentile_approx("wall_time", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    named = (quantiles[place].alias(name) for place, name in enumerate(["p50", "p90", "p99"]))
     return (
         read_traces(spark, data_dir)
         .where(F.col("wall_time") >= 0)
         .groupBy("site")
-        .agg(F.count("*").alias("row_count"), *(quantiles[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])))
+        .agg(F.count("*").alias("row_count"), *named)
     )
 
 
@@ -64,6 +65,9 @@ def popular_input_files(spark: SparkSession, data_dir: str, min_share: float = 0
         .groupBy("input_file")
         .agg(F.count("*").alias("requests_estimate"))
     )
-    together = counts.agg(F.collect_list(F.struct("*")).alias("files"), F.sum("requests_estimate").alias("total_requests"))
+    # The counts are those of the candidates and one for all other files, so they fit into one row.
+    together = counts.agg(
+        F.collect_list(F.struct("*")).alias("files"), F.sum("requests_estimate").alias("total_requests")
+    )
     is_popular = F.col("requests_estimate") > F.col("total_requests") * min_share
     return together.select(F.inline("files"), "total_requests").where(F.col("input_file").isNotNull() & is_popular)

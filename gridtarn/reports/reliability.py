@@ -157,7 +157,8 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per software package and version: the jobs that load it, their attempts, and the share that failed."""
-    uses = read_descriptions(spark, data_dir).select("job_id", F.explode("packages").alias("package")).dropna().distinct()
+    listed = read_descriptions(spark, data_dir).select("job_id", F.explode("packages").alias("package"))
+    uses = listed.dropna().distinct()
     totals = (
         uses.join(attempts_per_job(read_traces(spark, data_dir)), "job_id", "left")
         .fillna(0, ["attempts", "failed_attempts"])

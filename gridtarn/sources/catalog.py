@@ -75,7 +75,8 @@ def declare_table(
         if location_of(spark, name) != location:
             raise CatalogError(f"{name.sql} is taken by a table that is not at {location}")
         spark.catalog.refreshTable(name.sql)
-        if spark.table(name.sql).dtypes != [(field.name, field.dataType.simpleString()) for field in columns]:
+        declared = spark.table(name.sql).schema.simpleString(), partition_columns(spark, name)
+        if declared != (columns.simpleString(), list(partition_by)):
             if is_managed(spark, name):
                 raise CatalogError(f"{name.sql} is a managed table with other columns")
             spark.sql(f"DROP TABLE {name.sql}")

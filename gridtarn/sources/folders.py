@@ -7,8 +7,8 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtarn.errors import SourceError
-from gridtarn.parallel import JOB_FAILURES, describe_failure, for_each
+from gridtarn.errors import JOB_FAILURES, SourceError, describe_failure
+from gridtarn.parallel import for_each
 from gridtarn.sources.frames import metadata_frame
 from gridtarn.sources.storage import Store, join, without_globs
 

@@ -12,12 +12,11 @@ from functools import reduce
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NullType, StructField, StructType
 
-from gridtarn.errors import LakeError, NoSuchTableError, SchemaMismatchError
+from gridtarn.errors import JOB_FAILURES, LakeError, NoSuchTableError, SchemaMismatchError, describe_failure
 from gridtarn.functions.columns import column
 from gridtarn.functions.epochs import MONTH_KEYS, MonthRule
 from gridtarn.sources import catalog
@@ -163,7 +162,7 @@ class Table:
         An existing table with other columns or partitioning is only replaced if ``new_schema`` is set.
         ``before_swap`` is shown the written rows while they are still aside, and may refuse them by raising.
         """
-        if not new_schema and self.exists() and str(existing := self.layout()) != str(layout):
+        if self.exists() and str(existing := self.layout()) != str(layout) and not new_schema:
             raise SchemaMismatchError(f"the table at {self.path} has the schema {existing}, not {layout}")
         rows = rows.select(*map(column, layout.schema.names))
         rows = layout.gather(rows) if gather and layout.partition_by else rows
@@ -289,8 +288,8 @@ class Table:
             raise NoSuchTableError(f"{self.path} is a Delta table; as plain Parquet it would show deleted rows")
         try:
             found = self.spark.read.format(self.format).load(without_globs(root)).schema
-        except AnalysisException as error:
-            raise NoSuchTableError(f"{self.path} holds files, but no table") from error
+        except JOB_FAILURES as error:
+            raise NoSuchTableError(f"{self.path} holds files, but no table: {describe_failure(error)}") from error
         folders = next(self._data_files(root), "").split("/")[:-1]
         fields = [
             StructField(field.name, IntegerType() if field.dataType == NullType() else field.dataType)

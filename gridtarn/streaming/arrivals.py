@@ -46,7 +46,9 @@ class StreamRun:
         }
         return spark.readStream.schema(columns).options(**options).parquet(without_globs(inbox))
 
-    def start(self, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``apply`` with each batch and a change id that is the same whenever that batch is tried again."""
 
         def apply_batch(batch: DataFrame, number: int) -> None:

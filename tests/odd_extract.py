@@ -121,16 +121,18 @@ class _Maker:
 
         names = ["jobid", "masterjob", "userid", "jobstate", "prio", "price", "submitted", "updated"]
         older = dict(zip(names, RECORD.values(), strict=True)) | {"userid": TEXT, "submitted": TEXT, "updated": INT}
-        epochs = [None, "", "x", "NaN", "-0.5", "+1706745600", " 1706745599.9 ", "1.7E9", "1e300", "1700000000d", "2024-01-05"]
+        epochs = ["-0.5", "+1706745600", " 1706745599.9 ", "1.7E9"]
+        epochs += [None, "", "x", "NaN", "1e300", "1700000000d", "2024-01-05"]
         self.write("job_info_legacy", older, [{"jobid": 1, "userid": "007", "submitted": text} for text in epochs])
 
     def write_change_feed(self) -> None:
         changes = []
         for change_id in range(300):
             op = self.one("insert", "update", "update", "delete", "DELETE")
-            record = {"job_id": self.job()} if op == "delete" else self.record() | {"job_id": self.job() + self.one(0, 0, 100)}
+            record = ({} if op == "delete" else self.record()) | {"job_id": self.job() + self.one(0, 0, 100)}
             changes.append(record | {"change_id": change_id, "op": op, "changed_at": _time(self.instant())})
-        self.write("job_changes", {"change_id": LONG, "op": TEXT, "changed_at": TIME} | RECORD, self.with_copies(changes))
+        columns = {"change_id": LONG, "op": TEXT, "changed_at": TIME} | RECORD
+        self.write("job_changes", columns, self.with_copies(changes))
 
     def write_registers(self) -> None:
         sites = [("ALFA", "north", 0), ("BETA", None, 1), ("\uff5e", "north", None), ("IDLE", "south", 3)]
@@ -143,7 +145,8 @@ class _Maker:
             outages.append((number, site, start, end, None))
             ratings.append((number, site, self.one(start, _time(MIDNIGHTS[2] * 1000)), self.one(None, 0, 90, 120)))
         outages.append((40, "BETA", datetime(1900, 1, 1), datetime(9999, 1, 1), "always"))
-        self.write("site_downtimes", {"downtime_id": LONG, "site": TEXT, "starts_at": TIME, "ends_at": TIME, "reason": TEXT}, outages)
+        columns = {"downtime_id": LONG, "site": TEXT, "starts_at": TIME, "ends_at": TIME, "reason": TEXT}
+        self.write("site_downtimes", columns, outages)
         self.write("site_ratings", {"rating_id": LONG, "site": TEXT, "valid_from": TIME, "core_score": INT}, ratings)
 
     def write_store_inventory(self) -> None:
@@ -165,7 +168,8 @@ class _Maker:
             encoded, plain = self.one(*spellings.items())
             for _ in range(self.one(0, 1, 1, 3)):
                 uri = f"{self.one('s3://', 's3a://')}{encoded}{number}"
-                record.add((uri, self.one("trace", "jobs"), self.one(0, 5, 2**29, 2**29 + 1), times[0], self.one(None, None, *times)))
+                size = self.one(0, 5, 2**29, 2**29 + 1)
+                record.add((uri, self.one("trace", "jobs"), size, times[0], self.one(None, None, *times)))
             if self.one(True, True, False):
                 listing.append((f"{plain}{number}", self.one(0, 5, 2**29), self.one(*times)))
         columns = {"file_uri": TEXT, "table_name": TEXT, "size_bytes": LONG, "added_at": TIME, "removed_at": TIME}

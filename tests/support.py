@@ -1,8 +1,10 @@
 """Building inputs and comparing results."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -47,6 +49,12 @@ def data_files(folder: Path) -> set[str]:
     return {str(file) for file in files if not file.parts[0].startswith("_")}
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
@@ -62,7 +70,7 @@ def assert_matches_its_sql(spark: SparkSession, query: Callable[[SparkSession, s
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows. Doubles may differ as much as the order of a sum makes them."""
-    assert [(f.name, _type_name(f.type)) for f in actual.schema] == [(f.name, _type_name(f.type)) for f in expected.schema]
+    assert _columns(actual) == _columns(expected)
     found, wanted = bag(actual), bag(expected)
     surplus, missing = (sorted(rows.elements(), key=_exact_parts) for rows in (found - wanted, wanted - found))
     assert len(surplus) == len(missing), f"surplus: {surplus[:3]}, missing: {missing[:3]}"
@@ -87,5 +95,9 @@ def _is_close(one: Any, other: Any) -> bool:
     return math.isclose(one, other, rel_tol=1e-11) if both_doubles else one == other
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
 def _type_name(kind: pa.DataType) -> str:
     return f"list<{_type_name(kind.value_type)}>" if pa.types.is_list(kind) else str(kind)
