@@ -30,7 +30,7 @@ def add_commands(commands: Commands) -> None:
     merge.add_argument("--keys", nargs="+", required=True, metavar="COLUMN")
 
     repair = commands.add_for_table("repair", _repair)
-    repair.add_argument("--wrong-unit", choices=list(TICKS_PER_SECOND), required=True)
+    repair.add_argument("--wrong-unit", nargs="+", choices=list(TICKS_PER_SECOND), required=True)
 
     purge = commands.add("purge", _purge)
     purge.add_argument("lake", help="the lake's root")
@@ -66,7 +66,7 @@ def _upsert(spark: SparkSession, options: Namespace) -> None:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Convert the partitioning epochs that are in a wrong unit."""
-    repair_epochs(chosen_table(spark, options), options.wrong_unit)
+    repair_epochs(chosen_table(spark, options), *options.wrong_unit)
 
 
 def _purge(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -22,6 +22,8 @@ _REPORTS = (
     audits.dataset_coverage,
     audits.epoch_unit_audit,
     audits.folder_overlap,
+    audits.trace_arrival_delays,
+    audits.trace_corrections,
     change_feed.job_version_diff,
     estimates.approx_wall_time_quantiles,
     estimates.popular_input_files,
@@ -43,6 +45,7 @@ _REPORTS = (
     reliability.retry_transitions,
     reliability.site_failure_trend,
     usage.cpu_efficiency_rollup,
+    usage.lost_core_time,
     usage.rated_core_accounting,
     usage.resource_request_fit,
     usage.site_daily_core_time,

@@ -37,7 +37,7 @@ def add_commands(commands: Commands) -> None:
 
 def _inspect(spark: SparkSession, options: Namespace) -> None:
     """Show a table's schema, its row count and five rows."""
-    inspect_table(spark, options.table, options.format).show()
+    print(inspect_table(spark, options.table, options.format))
 
 
 def _register(spark: SparkSession, options: Namespace) -> None:

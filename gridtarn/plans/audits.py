@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtarn.datasets import DATASETS, Dataset
-from gridtarn.functions.columns import column, row_digest, whole_div
-from gridtarn.functions.epochs import is_plausible
+from gridtarn.functions.attempts import has_end
+from gridtarn.functions.columns import column, floor_div, names_that_hold, row_digest, whole_div
+from gridtarn.functions.epochs import epoch_date, is_plausible, utc_micros
+from gridtarn.operators.ordered import exact_percentiles
 from gridtarn.operators.union import stack
 from gridtarn.parallel import for_each
 from gridtarn.sources.folders import read_folder
@@ -54,6 +56,46 @@ def dataset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_job.groupBy(*readers).agg(F.count("*").alias("jobs"))
 
 
+def trace_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, exact percentiles of the whole seconds from an attempt's end to the arrival of its reports.
+
+    They tell how long after its last day a month is complete enough to be exported or accounted.
+    """
+    delay = utc_micros("received_at") - F.col("finaltimestamp") * 1_000
+    delays = (
+        read_traces(spark, data_dir)
+        .where(has_end())
+        .select(
+            F.trunc(epoch_date("finaltimestamp", "ms"), "month").alias("month_start"),
+            F.when(has_end(), floor_div(delay, 1_000_000)).alias("delay"),
+        )
+    )
+    percentiles = exact_percentiles(delays, "month_start", "delay", [50, 95, 99, 100])
+    return percentiles.toDF("month_start", "row_count", "p50_seconds", "p95_seconds", "p99_seconds", "max_seconds")
+
+
+def trace_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many traces were sent again with other values, by the columns in which their versions differ.
+
+    These are the corrections that loading by ``trace_id`` would ignore. Arrival time and folder do not count.
+    """
+    traces = read_traces(spark, data_dir).drop("received_at", "folder")
+    differs = {
+        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        for name in traces.drop("trace_id").columns
+    }
+    # Only equality matters, so the texts are shuffled as hashes.
+    hashes = {name: F.xxhash64(name) for name, kind in traces.dtypes if kind == "string"}
+    return (
+        traces.withColumns(hashes)
+        .groupBy("trace_id")
+        .agg(names_that_hold(differs).alias("changed_columns"), F.count("*").alias("row_count"))
+        .dropna()
+        .groupBy("changed_columns")
+        .agg(F.count("*").alias("traces"), F.sum("row_count").alias("row_count"))
+    )
+
+
 def _places(schema: StructType) -> dict[str, tuple[int, str]]:
     return {field.name: (position, field.dataType.simpleString()) for position, field in enumerate(schema, 1)}
 

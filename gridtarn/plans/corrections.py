@@ -4,12 +4,15 @@ The functions that take a ``Table`` change it in place. Those that take a data f
 the same change to a scratch copy and give the outcome, to be examined before the real table is touched.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridtarn.datasets import JOB_INFO
+from gridtarn.datasets import JOB_INFO, TRACE
 from gridtarn.functions.columns import column, whole_div
 from gridtarn.functions.epochs import TICKS_PER_SECOND, is_plausible
 from gridtarn.lake import Lake
@@ -25,18 +28,22 @@ FAILED_JOBS = "status = 'FAILED'"
 REBILLING = MappingProxyType({"status": "'REBILLED'", "cost": "cost * 2"})
 
 
-def repair_epochs(table: Table, wrong_unit: str) -> Table:
-    """Convert the partitioning epochs that only make sense in ``wrong_unit``, and move their rows.
+def repair_epochs(table: Table, *wrong_units: str) -> Table:
+    """Convert the partitioning epochs that only make sense in one of ``wrong_units``, and move their rows.
 
-    The converted values are out of that unit's range, so repairing again changes nothing.
+    The converted values are out of those units' ranges, so repairing again changes nothing.
     """
     months = table.layout().months
-    if months is None or wrong_unit == months.unit:
-        raise ValueError(f"the table at {table.path} has no epochs for which {wrong_unit!r} is a wrong unit")
-    wrong, right = TICKS_PER_SECOND[wrong_unit], TICKS_PER_SECOND[months.unit]
-    epoch = column(months.column)
-    converted = whole_div(epoch, wrong // right) if wrong > right else epoch * (right // wrong)
-    return update_where(table, is_plausible(epoch, wrong_unit), {months.column: converted})
+    if months is None or not wrong_units or months.unit in wrong_units:
+        raise ValueError(f"the table at {table.path} has no epochs for which {list(wrong_units)} are wrong units")
+    epoch, right = column(months.column), TICKS_PER_SECOND[months.unit]
+    conditions = [is_plausible(epoch, unit) for unit in wrong_units]
+    conversions = [
+        whole_div(epoch, wrong // right) if wrong > right else epoch * (right // wrong)
+        for wrong in map(TICKS_PER_SECOND.get, wrong_units)
+    ]
+    converted = F.coalesce(*map(F.when, conditions, conversions))
+    return update_where(table, reduce(operator.or_, conditions), {months.column: converted})
 
 
 def merge_job_changes(table: Table, changes: DataFrame) -> Table:
@@ -79,6 +86,11 @@ def repair_submit_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_epochs(_job_table_copy(spark, data_dir), "ms").read()
 
 
+def repair_trace_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trace table after converting the end times that were recorded in seconds or microseconds."""
+    return repair_epochs(Lake.scratch(spark).load(TRACE, data_dir), "s", "us").read()
+
+
 def upsert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job table after merging the change feed's inserts and updates into it."""
     return merge_job_changes(_job_table_copy(spark, data_dir), read_job_changes(spark, data_dir)).read()

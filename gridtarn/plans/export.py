@@ -11,7 +11,7 @@ from gridtarn.lake import Lake
 from gridtarn.operators.ranking import first_rows, sample_per_group
 from gridtarn.parallel import for_each
 from gridtarn.sources.catalog import SESSION_CATALOG, TableName, list_tables
-from gridtarn.sources.csv_files import read_csv, write_csv
+from gridtarn.sources.csv_files import read_csv, read_header, write_csv
 from gridtarn.sources.frames import metadata_frame
 from gridtarn.sources.inputs import read_dataset, read_traces
 from gridtarn.sources.storage import Store, join
@@ -43,15 +43,15 @@ def export_schema(
 ) -> DataFrame:
     """Export each table of a schema to ``<output_dir>/<table>.csv`` and report on each.
 
-    A table that fails is reported as an ``error`` and does not stop the others. ``rows_written`` counts the
-    records read back, which also proves every file's header.
+    A table that fails is reported as an ``error`` and does not stop the others. ``rows_written`` and
+    ``header`` are read back from the files.
     """
 
     def export(name: TableName) -> tuple[str, str, int | None, str | None, str]:
         path = join(output_dir, f"{name.table}.csv")
         try:
             exported = export_rows(spark.table(name.sql), path, limit)
-            return name.table, "exported", exported.count(), ",".join(exported.columns), path
+            return name.table, "exported", exported.count(), read_header(spark, path), path
         except JOB_FAILURES as error:
             log.error("table %s was not exported: %s", name.table, describe_failure(error))
             return name.table, "error", None, None, path

@@ -1,12 +1,15 @@
 """Looking at tables: by path, and through the catalog."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtarn.datasets import TRACE
 from gridtarn.functions.attempts import has_end
+from gridtarn.functions.columns import MICROSECOND_FORMATS
 from gridtarn.functions.epochs import epoch_time
 from gridtarn.lake import Lake
 from gridtarn.operators.ranking import first_rows, numbered_first_rows
@@ -16,37 +19,35 @@ from gridtarn.sources.frames import metadata_frame
 from gridtarn.sources.inputs import read_traces
 from gridtarn.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 PREVIEW_ROWS = 5
 
 
 @dataclass(frozen=True)
 class Inspection:
-    """A table's row count and a few of its rows."""
+    """A table's schema, its row count, and a few of its rows as JSON."""
 
+    schema: StructType
     row_count: int
-    preview: DataFrame
-
-    def show(self) -> None:
-        self.preview.printSchema()
-        print(f"{self.row_count} rows")
-        self.preview.show(PREVIEW_ROWS)
+    preview: list[str]
 
-    def summary(self) -> DataFrame:
-        """One row per column, each with the table's row count and the number of rows in the preview."""
-        counts = {"row_count": F.lit(self.row_count).cast("bigint"), "preview_rows": F.lit(self.preview.count())}
-        return describe_columns(self.preview).withColumns(counts)
+    def __str__(self) -> str:
+        return "\n".join([self.schema.treeString(), f"{self.row_count} rows, among them:", *self.preview])
 
 
 def inspect_table(spark: SparkSession, path: str, format: str = "parquet") -> Inspection:
     """Open a table by its path alone. Counting reads only footers. Fails if the path holds no table."""
     rows = Table(spark, path, format).read()
-    return Inspection(rows.count(), first_rows(rows, PREVIEW_ROWS))
+    as_json = F.to_json(F.struct("*"), {**MICROSECOND_FORMATS, "ignoreNullFields": "false"})
+    preview = [text for (text,) in first_rows(rows.select(as_json), PREVIEW_ROWS).collect()]
+    return Inspection(rows.schema, rows.count(), preview)
 
 
-def describe_columns(rows: DataFrame) -> DataFrame:
+def describe_columns(spark: SparkSession, schema: StructType) -> DataFrame:
     """Position, name and SQL type of each column."""
-    records = [(position, name, kind) for position, (name, kind) in enumerate(rows.dtypes, 1)]
-    return metadata_frame(rows.sparkSession, records, "position int, column_name string, data_type string")
+    records = [(position, field.name, field.dataType.simpleString()) for position, field in enumerate(schema, 1)]
+    return metadata_frame(spark, records, "position int, column_name string, data_type string")
 
 
 def count_tables(spark: SparkSession, schema: str = "default", catalog: str = SESSION_CATALOG) -> DataFrame:
@@ -77,9 +78,12 @@ def data_dictionary(spark: SparkSession, schema: str = "default", catalog: str =
 
 
 def inspect_migrated_trace(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load the traces into a lake, then open the table by path and summarise what it holds."""
+    """Load the traces, log an inspection of the table, and list its columns with the inspection's counts."""
     table = (lake or Lake.scratch(spark)).load(TRACE, data_dir)
-    return inspect_table(spark, table.path, table.format).summary()
+    found = inspect_table(spark, table.path, table.format)
+    log.info("%s\n%s", table.path, found)
+    counts = {"row_count": F.lit(found.row_count).cast("bigint"), "preview_rows": F.lit(len(found.preview))}
+    return describe_columns(spark, found.schema).withColumns(counts)
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ Traces are sent again at times. Reports that charge for use therefore count each
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtarn.functions.attempts import core_seconds, has_core_time, has_cpu_time, has_end, has_span
+from gridtarn.functions.attempts import core_seconds, failed, has_core_time, has_cpu_time, has_end, has_span
 from gridtarn.functions.columns import whole_div
 from gridtarn.functions.epochs import DAY_MS, MONTH_KEYS, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, month_keys, utc_micros
 from gridtarn.operators.joins import period_lookup
@@ -150,6 +150,19 @@ def rated_core_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lost_core_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and month, the core time spent on attempts that failed, and its share of all core time.
+
+    Failure counts weigh a crash at the start like one after two days. This tells where failures cost the most.
+    """
+    lost = F.sum(F.when(F.col("failed"), core_seconds()).otherwise(0))
+    return _charged_attempts(spark, data_dir, "site").groupBy("site", *MONTH_KEYS).agg(
+        F.count_if("failed").alias("failed_attempts"),
+        lost.alias("lost_core_seconds"),
+        (lost / F.sum(core_seconds())).alias("lost_share"),
+    )
+
+
 def resource_request_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per executable, how much of the memory and lifetime that its jobs ask for they use, and how many exceed it."""
     asked = read_descriptions(spark, data_dir).groupBy("job_id").agg(
@@ -180,8 +193,8 @@ def _charged_attempts(spark: SparkSession, data_dir: str, account: str) -> DataF
     return (
         read_traces(spark, data_dir)
         .where(F.col(account).isNotNull() & has_core_time() & has_end())
-        .select("trace_id", account, "cores", "wall_time", "finaltimestamp")
-        .distinct()
+        .groupBy("trace_id", account, "cores", "wall_time", "finaltimestamp")
+        .agg(F.bool_or(failed()).alias("failed"))
         .withColumns(month_keys("finaltimestamp", "ms"))
     )
 

@@ -5,13 +5,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+FIXED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the call site of every column expression would more than double the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Used unless the cluster sets them. The size of a shuffled partition is also that of the file written from it,
+# and at Spark's 64 MB a large table would have millions of files.
+DEFAULT_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m"}
+
 # What Delta Lake needs besides its jars.
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -46,8 +50,11 @@ def build_session(
     name: str = "gridtarn", *, delta: bool = False, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session that can reach the store. Master and metastore come from Spark's own settings."""
-    chosen = {**DEFAULT_SETTINGS, **(DELTA_SETTINGS if delta else {}), **store_settings(), **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    chosen = {**FIXED_SETTINGS, **(DELTA_SETTINGS if delta else {}), **store_settings(), **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return spark
 
 
 def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

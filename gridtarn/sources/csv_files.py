@@ -53,6 +53,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return records.select(*(_from_field(field).alias(field.name) for field in schema))
 
 
+def read_header(spark: SparkSession, path: str) -> str:
+    """The first line of an export."""
+    return spark.read.text(without_globs(path)).first().value
+
+
 def _as_field(field: StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, _NESTED):

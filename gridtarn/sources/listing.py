@@ -30,13 +30,18 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 def file_record(table: Table) -> DataFrame:
     """The files that a table uses, and those that its changes retired with the time of the change.
 
-    Files moved aside by an unfinished change count as in use, because the next run moves them back.
+    All files of an unfinished change count as in use, because the next run needs them to undo it.
     """
-    spark = table.spark
-    changes = table.folder.finished_swaps().withColumnRenamed("swapped_at", "removed_at")
-    run = F.regexp_extract("object_path", r"/(\d{8}T\d{6}-\w+)/retired/", 1)
-    retired = list_objects(spark, table.folder.history).withColumn("run", run).where(F.col("run") != "")
-    files = retired.join(changes, "run", "left").unionByName(list_objects(spark, table.path), allowMissingColumns=True)
+    history = list_objects(table.spark, table.folder.history)
+    run_pattern = r"/(\d{8}T\d{6}-\w+)/(staged|retired)/"
+    run, side = (F.regexp_extract("object_path", run_pattern, group) for group in (1, 2))
+    unfinished = table.folder.unfinished_swap()
+    files = (
+        history.where((side == "retired") | (run == (unfinished.run if unfinished else None)))
+        .withColumn("run", run)
+        .join(table.folder.finished_swaps().withColumnRenamed("swapped_at", "removed_at"), "run", "left")
+        .unionByName(list_objects(table.spark, table.path), allowMissingColumns=True)
+    )
     scheme = table.path.partition(":")[0]
     return files.select(
         F.concat(F.lit(f"{scheme}://"), F.regexp_replace("object_path", "%", "%25")).alias("file_uri"),

@@ -65,6 +65,7 @@ class LiveFolder:
         if change_id and self.notes_of(change_id) is not None:
             return
         run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        run_folder = OwnFolder(self._spark, join(self.history, run))
         staged = OwnFolder(self._spark, self._staged(run))
         try:
             write(staged.path)
@@ -77,7 +78,7 @@ class LiveFolder:
             self.store.move(self._pending, self._receipt(change_id or run))
         finally:
             self.recover()
-            staged.remove()
+            (staged if self.store.exists(self.retired(run)) else run_folder).remove()
         self._spark.catalog.refreshByPath(self.path)
 
     def recover(self) -> None:

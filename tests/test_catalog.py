@@ -5,13 +5,8 @@ from pyspark.errors import AnalysisException
 
 from gridtarn.errors import CatalogError, SchemaMismatchError
 from gridtarn.functions.epochs import MonthRule
-from gridtarn.plans.inspection import (
-    catalog_inventory,
-    count_tables,
-    describe_schema_tables,
-    inspect_table,
-)
-from gridtarn.plans.querying import register_table, save_managed, site_month_report
+from gridtarn.plans.inspection import catalog_inventory, count_tables, describe_schema_tables, inspect_table
+from gridtarn.plans.querying import adhoc_sql, register_table, save_managed, site_month_report
 from gridtarn.sources.catalog import TableName, analyze_table, create_schema, is_managed, location_of, run_sql
 from gridtarn.sources.tables import Table
 from tests.support import FEB, JAN, MAR, bag, data_files, frame, plan_of, run_duckdb
@@ -117,9 +112,13 @@ def test_sql_has_joins_groups_windows_and_set_operations(spark, schema, location
         assert bag(run_sql(spark, statement, schema)) == bag(expected), statement
 
 
-def test_inspection_shows_schema_count_and_rows(spark, location, capsys):
-    inspect_table(spark, str(location)).show()
-    shown = capsys.readouterr().out
+def test_a_statement_of_ones_own_needs_no_parameters(spark, odd_extract):
+    statement = "SELECT count(DISTINCT job_id) FROM job_info"
+    assert bag(adhoc_sql(spark, odd_extract, statement=statement)) == bag(run_duckdb(odd_extract, statement))
+
+
+def test_inspection_shows_schema_count_and_rows(spark, location):
+    shown = str(inspect_table(spark, str(location)))
     assert "month: integer" in shown
     assert "3 rows" in shown
     assert str(FEB) in shown

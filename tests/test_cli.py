@@ -56,7 +56,8 @@ def test_changing_a_table(spark, gridtarn, jobs, tmp_path):
     gridtarn("upsert ~/lake/raw/job_info --changes ~/changes.parquet --keys job_id")
     gridtarn("delete ~/lake/raw/job_info --where 'job_id = 1'")
     gridtarn("compact ~/lake/raw/job_info")
-    assert bag(jobs.read().select("job_id", "status", "month")) == bag([(2, "failed", 2), (3, "DONE", 3), (4, "NEW", 3)])
+    expected = [(2, "failed", 2), (3, "DONE", 3), (4, "NEW", 3)]
+    assert bag(jobs.read().select("job_id", "status", "month")) == bag(expected)
     assert f"|1|DONE|{JAN}|1|0|" in gridtarn(f"reconcile ~/lake/raw/job_info {later}")
     assert "parquet" not in gridtarn("stale ~/lake")
 

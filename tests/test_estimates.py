@@ -32,7 +32,8 @@ def test_distinct_estimates_come_from_the_monthly_sketches(spark, extract):
 
 
 def test_a_file_just_above_the_share_is_found_among_many_rare_ones(spark, tmp_path):
-    path = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 900 = 1 THEN 'warm' WHEN id % 1200 = 2 THEN 'cool' ELSE id || '' END"
+    path = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 900 = 1 THEN 'warm' WHEN id % 1200 = 2 THEN 'cool'
+              ELSE string(id) END"""
     requests = spark.range(0, 90_000, numPartitions=8).selectExpr(f"array({path}) AS input_files")
     requests.write.parquet(str(tmp_path / "mon_jdls_parsed.parquet"))
     assert bag(popular_input_files(spark, str(tmp_path))) == bag([("hot", 30_000, 90_000), ("warm", 100, 90_000)])

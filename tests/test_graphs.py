@@ -85,7 +85,8 @@ def test_connected_groups(spark, shape):
 
 def test_shared_input_groups(spark, extract):
     rows = pq.read_table(f"{extract}/mon_jdls_parsed.parquet", columns=["job_id", "input_files"]).to_pylist()
-    edges = [(row["job_id"], to) for row in rows for to in [row["job_id"], *(row["input_files"] or [])] if to is not None]
+    edges = [(row["job_id"], row["job_id"]) for row in rows]
+    edges += [(row["job_id"], file) for row in rows for file in row["input_files"] or [] if file is not None]
     expected = []
     for group in groups_of(edges):
         jobs = sorted(member for member in group if isinstance(member, int))

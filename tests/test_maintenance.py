@@ -27,7 +27,8 @@ MONTHS = MonthRule("at", "s")
 def fragmented(spark, tmp_path):
     """A table of 36 files: a large January, a small February and a few rows without a month."""
     at = F.when(F.col("id") % 100 == 0, FEB).when(F.col("id") % 100 > 1, JAN)
-    rows = spark.range(0, 12_000, numPartitions=12).select("id", F.sha2(F.col("id").cast("string"), 512).alias("text"), at.alias("at"))
+    text = F.sha2(F.col("id").cast("string"), 512)
+    rows = spark.range(0, 12_000, numPartitions=12).withColumns({"text": text, "at": at})
     table = Table(spark, str(tmp_path / "jobs")).create_if_missing(rows, MONTHS)
     return table.rewrite([], table.layout().fit(rows))
 
@@ -95,7 +96,7 @@ def test_exact_statistics_of_all_kinds_of_columns(spark):
 def test_statistics_follow_appends_without_reading_earlier_rows(spark, tmp_path):
     def batch(start):
         text = F.when(F.col("id") % 2 == 0, "")
-        return spark.range(start, start + 50_000).select("id", text.alias("text"), F.lit(None).cast("int").alias("nothing"))
+        return spark.range(start, start + 50_000).withColumns({"text": text, "nothing": F.lit(None).cast("int")})
 
     table = Table(spark, str(tmp_path / "jobs")).replace(batch(0))
     append_with_statistics(table, batch(25_000))
@@ -123,7 +124,9 @@ def test_file_statistics_add_up_to_the_source(spark, odd_extract):
     end = F.col("finaltimestamp")
     expected = TRACE.months.apply(read_traces(spark, odd_extract)).groupBy("year", "month")
     files = data_file_stats(spark, odd_extract)
-    found = files.groupBy("year", "month").agg(F.sum("row_count"), F.sum("null_finals"), F.min("min_final"), F.max("max_final"))
+    found = files.groupBy("year", "month").agg(
+        F.sum("row_count"), F.sum("null_finals"), F.min("min_final"), F.max("max_final")
+    )
     assert bag(found) == bag(expected.agg(F.count("*"), F.count_if(end.isNull()), F.min(end), F.max(end)))
     for file in files.collect():
         assert Path(file.file_path.removeprefix("file:")).stat().st_size == file.size_bytes
@@ -161,4 +164,5 @@ def test_table_and_quarantine_together_hold_the_source(spark, odd_extract):
     quarantine = validate_trace_quarantine(spark, odd_extract, lake).drop("folder", "reasons")
     accepted = lake.table_of(TRACE)
     assert accepted.layout().partition_by == ("year", "month")
-    assert bag(quarantine) + bag(accepted.read().drop("year", "month")) == bag(read_traces(spark, odd_extract).drop("folder"))
+    source = read_traces(spark, odd_extract).drop("folder")
+    assert bag(quarantine) + bag(accepted.read().drop("year", "month")) == bag(source)

@@ -75,14 +75,17 @@ def test_wall_times_are_far_better_than_the_median(spark, sample_extract):
     ("predict", "outcome", "lowest", "highest"),
     [(predict_job_failure, "had_failure", 0, 1), (predict_wall_time, "actual_seconds", 1, 2**31)],
 )
-def test_odd_jobs_are_scored_without_a_look_at_how_they_ended(spark, odd_extract, tmp_path, predict, outcome, lowest, highest):
+def test_odd_jobs_are_scored_without_a_look_at_how_they_ended(
+    spark, odd_extract, tmp_path, predict, outcome, lowest, highest
+):
     scored = predict(spark, odd_extract).toArrow()
     assert_same_table(scored.select(["job_id", outcome]), later_outcomes(odd_extract, outcome))
     assert all(lowest <= score <= highest for score in scored[2].to_pylist())
 
     is_scored = F.col("job_id").isin(scored["job_id"].to_pylist())
     write_file(read_traces(spark, odd_extract).where(~is_scored), tmp_path / "job_trace.parquet")
-    write_file(read_jobs(spark, odd_extract).drop("status", "cost", "last_update_timestamp"), tmp_path / "job_info.parquet")
+    at_submission = read_jobs(spark, odd_extract).drop("status", "cost", "last_update_timestamp")
+    write_file(at_submission, tmp_path / "job_info.parquet")
     write_file(read_descriptions(spark, odd_extract), tmp_path / "mon_jdls_parsed.parquet")
     blind = {job: score for job, _, score in bag(predict(spark, str(tmp_path)))}
     assert blind == pytest.approx({job: score for job, _, score in bag(scored)})

@@ -27,7 +27,8 @@ def largest_share(rows, group):
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, how, nulls_match):
-    lookup = frame(spark, "key int, name string", [(7, "hot"), (7, "twice"), (None, "null"), (1, "cold"), (-1, "unused")])
+    names = [(7, "hot"), (7, "twice"), (None, "null"), (1, "cold"), (-1, "unused")]
+    lookup = frame(spark, "key int, name string", names)
     same = skewed["key"].eqNullSafe(lookup["key"]) if nulls_match else skewed["key"] == lookup["key"]
     expected = skewed.join(lookup, same, how).drop(lookup["key"])
     assert bag(lookup_join(skewed, snapshot(lookup), ["key"], how, nulls_match=nulls_match)) == bag(expected)
@@ -52,7 +53,7 @@ def test_overlap_join_finds_each_pair_once(spark):
     chance = random.Random(5)
 
     def spans():
-        return [(n, chance.choice("ab"), start, start + chance.randint(-2, 25)) for n, start in enumerate(range(-30, 30))]
+        return [(start, chance.choice("ab"), start, start + chance.randint(-2, 25)) for start in range(-30, 30)]
 
     rows, periods = spans(), spans()
     expected = [(r[0], p[0]) for r in rows for p in periods if r[1] == p[1] and max(r[2], p[2]) < min(r[3], p[3])]

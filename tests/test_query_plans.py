@@ -35,7 +35,8 @@ def test_a_job_stays_in_the_jvm_and_shuffles_sparingly(spark, sample_extract, jo
 
 
 def test_time_filters_reach_the_scan(spark, sample_extract):
-    assert "GreaterThanOrEqual(finaltimestamp,946684800000)" in plan_of(reliability.site_failure_trend(spark, sample_extract))
+    plan = plan_of(reliability.site_failure_trend(spark, sample_extract))
+    assert "GreaterThanOrEqual(finaltimestamp,946684800000)" in plan
 
 
 def test_only_the_needed_fields_of_a_struct_are_read(spark, sample_extract):

@@ -51,7 +51,8 @@ def deliver(request, spark, tmp_path, monkeypatch):
             inbox.mkdir()
 
         def catch_up():
-            start(*map(str, inboxes.values()), StreamRun(str(tmp_path / "progress"), files_per_batch=1)).awaitTermination()
+            run = StreamRun(str(tmp_path / "progress"), files_per_batch=1)
+            start(*map(str, inboxes.values()), run).awaitTermination()
 
         catch_up()
         for delivery in reversed(deliveries) if is_rough else deliveries:
@@ -84,9 +85,9 @@ def test_deduplication_drops_copies_and_keeps_corrections(table, deliver):
     ]
     deliver(lambda inbox, run: deduplicate_traces(inbox, table, run), [{TRACE.columns: rows} for rows in files])
     assert len(distinct_reports(table).columns) == 12
-    assert bag(distinct_reports(table).select("trace_id", "status", "finaltimestamp")) == bag(
-        [(1, "DONE", JAN * 1000), (1, "done", JAN * 1000), (1, "DONE", MAR * 1000), (2, None, None), (3, None, 2**63 - 1)]
-    )
+    versions = [(1, "DONE", JAN * 1000), (1, "done", JAN * 1000), (1, "DONE", MAR * 1000)]
+    expected = [*versions, (2, None, None), (3, None, 2**63 - 1)]
+    assert bag(distinct_reports(table).select("trace_id", "status", "finaltimestamp")) == bag(expected)
 
 
 def test_hourly_counts_set_late_reports_apart(table, deliver):
@@ -131,7 +132,8 @@ def test_bursts_equal_a_walk_over_the_sorted_submissions(table, deliver):
         expected += [(owner, burst[0], burst[-1], len(burst)) for burst in bursts]
 
     rows = [{"job_id": 1, "owner_id": o, "job_submit_timestamp": t} for o, t in [*submissions, (None, FEB), (1, 0)]]
-    deliver(lambda inbox, run: track_owner_bursts(inbox, table, run), [{JOB_INFO.columns: rows[n::3]} for n in range(3)])
+    deliveries = [{JOB_INFO.columns: rows[n::3]} for n in range(3)]
+    deliver(lambda inbox, run: track_owner_bursts(inbox, table, run), deliveries)
     assert bag(owner_bursts(table)) == bag(expected)
 
 
