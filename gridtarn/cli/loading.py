@@ -22,6 +22,7 @@ def add_commands(commands: Commands) -> None:
     migration = _with_dataset(commands.add_for_table("migrate", _migrate))
     migration.add_argument("--by", choices=["position", "name"], default="position", help="how to match columns")
     migration.add_argument("--new-schema", action="store_true", help="replace a table that has other columns")
+    migration.add_argument("--no-shuffle", dest="gather", action="store_false", help="for dumps in time order")
     _with_dataset(commands.add("scan", _scan))
 
     refresh = commands.add("refresh", _refresh)
@@ -44,7 +45,7 @@ def add_commands(commands: Commands) -> None:
 def _migrate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace a table by all rows of a dataset's source folders."""
     table = chosen_table(spark, options)
-    flags = {name: getattr(options, name) for name in ("by", "adopt_names", "strict", "new_schema")}
+    flags = {name: getattr(options, name) for name in ("by", "adopt_names", "strict", "new_schema", "gather")}
     return migrate(spark, options.source_root, _folders(spark, options), table, _months(options), **flags).report()
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtarn.datasets import DATASETS, Dataset
+from gridtarn.functions.epochs import MonthRule
 from gridtarn.parallel import for_each
 from gridtarn.sources.catalog import TableName, create_schema
 from gridtarn.sources.inputs import read_dataset
@@ -37,12 +38,12 @@ class Lake:
         schema = f"scratch_{uuid.uuid4().hex[:12]}" if registered else None
         return cls(spark, scratch_folder(spark, "lake").path, schema)
 
-    def table(self, zone: str, name: str) -> Table:
+    def table(self, zone: str, name: str, assumed_months: MonthRule | None = None) -> Table:
         registered_as = TableName(self.schema, name) if self.schema else None
-        return Table(self.spark, join(self.root, zone, name), self.format, registered_as)
+        return Table(self.spark, join(self.root, zone, name), self.format, registered_as, assumed_months)
 
     def table_of(self, dataset: Dataset) -> Table:
-        return self.table(dataset.zone, dataset.name)
+        return self.table(dataset.zone, dataset.name, dataset.months)
 
     def tables(self) -> list[Table]:
         """The tables that the zones hold now."""

@@ -13,8 +13,10 @@ from gridtarn.sources.scratch import Snapshot, snapshot
 BROADCAST_LIMIT_SETTING = "spark.gridtarn.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# A key is salted if it may hold this share of the rows, so there are at most 1,000 such keys.
-_HOT_SHARE = 0.001
+# Hot keys are looked for in a sample. One that the sample misses, or that is not among the thousand most
+# frequent, is too small to unbalance the join. Either way it is joined exactly, only without a salt.
+_SAMPLED_SHARE = 0.01
+_SALTED_KEYS = 1_000
 
 
 def lookup_join(
@@ -109,7 +111,9 @@ def in_buckets(spans: DataFrame, start: Column, end: Column, width: int) -> Data
 def _salted(rows: DataFrame, right: DataFrame, sought: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     row_hash = F.xxhash64(*map(column, sought))
     right_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[key].dataType) for key, name in sought.items()))
-    hot = rows.select(row_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
+    sampled = rows.select(row_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0).groupBy("hash").count()
+    frequent = sampled.where(F.col("count") >= 10).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    hot = [row.hash for row in frequent]
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The task's number spreads even identical rows, and unlike a random number it is the same on a retry.
     salt = F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)

@@ -37,6 +37,11 @@ def distinct_sketch(value: str | Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
 
 
+def sketch_group() -> Column:
+    """An extra grouping key for a first merge of sketches, so that no task has to merge those of all tasks."""
+    return (F.spark_partition_id() % 1_000).alias("_sketch_group")
+
+
 def exact_column_statistics(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, and the least and greatest value as a number or as text.
 
@@ -69,12 +74,7 @@ def append_with_statistics(table: Table, rows: DataFrame) -> Table:
     """
 
     def add_statistics(staged: Table) -> None:
-        united = _table_sketches(table).union(_column_sketches(staged.read())).groupBy("column_name").agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("null_count").alias("null_count"),
-            F.hll_union_agg("sketch").alias("sketch"),
-        )
-        united.write.parquet(_sketch_path(staged))
+        _united(_table_sketches(table).union(_column_sketches(staged.read()))).write.parquet(_sketch_path(staged))
 
     return table.append(rows, before_swap=add_statistics)
 
@@ -84,8 +84,8 @@ def estimated_statistics(table: Table) -> DataFrame:
 
     They are looked up if ``append_with_statistics`` has kept them, and else take one scan of the table.
     """
-    estimate = F.hll_sketch_estimate("sketch").alias("distinct_estimate")
-    return _table_sketches(table).select("column_name", "row_count", "null_count", estimate)
+    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("distinct_estimate")
+    return _united(_table_sketches(table)).select("column_name", "row_count", "null_count", estimate)
 
 
 def file_statistics(table: Table, columns: Sequence[str] = ()) -> DataFrame:
@@ -129,6 +129,8 @@ def _digest_unless_null(field: StructField) -> Column:
 
 
 def _column_sketches(rows: DataFrame) -> DataFrame:
+    """Partial sketches of each column, among them an empty one that keeps the column if there are no rows."""
+
     def sketch(field: StructField) -> Column:
         value = column(field.name)
         is_hashable = "map<" not in field.dataType.simpleString()
@@ -139,7 +141,16 @@ def _column_sketches(rows: DataFrame) -> DataFrame:
             distinct_sketch(value if is_hashable else _digest_unless_null(field)).alias("sketch"),
         )
 
-    return rows.agg(F.array(*map(sketch, rows.schema)).alias("columns")).select(F.inline("columns"))
+    partial = rows.groupBy(sketch_group()).agg(F.array(*map(sketch, rows.schema)).alias("columns"))
+    empty = metadata_frame(rows.sparkSession, [(name, 0, 0, None) for name in rows.columns], _SKETCH_COLUMNS)
+    return partial.select(F.inline("columns")).union(empty)
+
+
+def _united(sketches: DataFrame) -> DataFrame:
+    # Without any sketch the union has Spark's default size, and would shrink every sketch that it later meets.
+    sketch = F.when(F.count("sketch") > 0, F.hll_union_agg("sketch"))
+    counts = (F.sum(name).alias(name) for name in ("row_count", "null_count"))
+    return sketches.groupBy("column_name").agg(*counts, sketch.alias("sketch"))
 
 
 def _sketch_path(table: Table) -> str:

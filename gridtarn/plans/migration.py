@@ -63,6 +63,7 @@ def migrate(
     adopt_names: bool = False,
     strict: bool = False,
     new_schema: bool = False,
+    gather: bool = True,
     change_id: str | None = None,
 ) -> Migration:
     """Replace the table ``target`` by all rows of ``<source_root>/<folder>/data/*.parquet``.
@@ -74,6 +75,9 @@ def migrate(
     ``strict``, any of these but an empty one fails the run. So do folders that cannot be combined, and a
     result unlike the existing table unless ``new_schema`` is set. The old table stays as it is if the run
     fails, is stopped or finds no usable folder.
+
+    Rows are shuffled once so that each month gets few files. ``gather=False`` saves that shuffle, at the price
+    of one file per task and month; it suits dumps that are already in time order.
     """
     table = target if isinstance(target, Table) else Table(spark, target)
     for folder in folders:
@@ -87,7 +91,8 @@ def migrate(
         return Migration(table, scans, written=False)
 
     rows = union_all(dumps, by)
-    table.replace_fitted(rows, Layout.of(rows, months), new_schema=new_schema, change_id=change_id, notes=tally(scans))
+    layout = Layout.of(rows, months)
+    table.replace_fitted(rows, layout, gather=gather, new_schema=new_schema, change_id=change_id, notes=tally(scans))
     log.info("wrote %s", table.path)
     return Migration(table, scans, written=True)
 

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from gridtarn.functions.attempts import has_end
 from gridtarn.functions.epochs import MONTH_KEYS, month_keys
 from gridtarn.lake import Lake
-from gridtarn.operators.statistics import distinct_sketch
+from gridtarn.operators.statistics import distinct_sketch, sketch_group
 from gridtarn.sources.inputs import read_descriptions, read_traces
 
 # Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
+
+# So many counters that those without a popular file stay far below a popular file's share.
+_REQUEST_COUNTERS = 2**13
 
 
 def approx_wall_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +33,14 @@ def monthly_sketches(traces: DataFrame) -> DataFrame:
     return (
         traces.where(has_end())
         .withColumns(month_keys("finaltimestamp", "ms"))
-        .groupBy(*MONTH_KEYS)
+        .groupBy(*MONTH_KEYS, sketch_group())
         .agg(
             F.count("*").alias("row_count"),
             distinct_sketch("job_id").alias("jobs"),
             distinct_sketch("host").alias("hosts"),
         )
+        .groupBy(*MONTH_KEYS)
+        .agg(F.sum("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in ("jobs", "hosts")))
     )
 
 
@@ -54,20 +59,17 @@ def approx_distinct_jobs(spark: SparkSession, data_dir: str, lake: Lake | None =
 def popular_input_files(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     """The input files with more than ``min_share`` of all requests: the candidates for more replicas.
 
-    A first pass keeps ``1 / min_share`` counters, among which every such file is sure to be. A second pass
-    counts only those candidates, so the many rare paths are never shuffled and the counts come out exact.
+    A first pass adds the requests up in a fixed number of counters, by the hash of their path. A popular file
+    must be in a counter that is itself above the share, so a second pass counts only the paths of those. The
+    many rare paths are never shuffled, and the counts come out exact.
     """
-    requests = read_descriptions(spark, data_dir).select(F.explode("input_files").alias("path")).dropna()
-    frequent = requests.freqItems(["path"], min_share)
-    candidates = frequent.select(F.explode("path_freqItems").alias("input_file"))
-    counts = (
-        requests.join(F.broadcast(candidates), F.col("path") == F.col("input_file"), "left")
+    requests = read_descriptions(spark, data_dir).select(F.explode("input_files").alias("input_file")).dropna()
+    counter = F.pmod(F.xxhash64("input_file"), F.lit(_REQUEST_COUNTERS))
+    counts = dict(requests.groupBy(counter).count().collect())
+    total = sum(counts.values())
+    return (
+        requests.where(counter.isin([number for number, count in counts.items() if count > total * min_share]))
         .groupBy("input_file")
-        .agg(F.count("*").alias("requests_estimate"))
-    )
-    # The counts are those of the candidates and one for all other files, so they fit into one row.
-    together = counts.agg(
-        F.collect_list(F.struct("*")).alias("files"), F.sum("requests_estimate").alias("total_requests")
+        .agg(F.count("*").alias("requests_estimate"), F.lit(total).cast("bigint").alias("total_requests"))
+        .where(F.col("requests_estimate") > total * min_share)
     )
-    is_popular = F.col("requests_estimate") > F.col("total_requests") * min_share
-    return together.select(F.inline("files"), "total_requests").where(F.col("input_file").isNotNull() & is_popular)

@@ -102,14 +102,23 @@ class Table:
 
     Each change takes effect in full or not at all, and a change with a ``change_id`` at most once. With
     ``format="delta"`` reading, replacing and appending are left to Delta Lake, whose jars must be installed.
+    ``assumed_months`` is the month rule of a table that records none, because Delta or another tool wrote it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, format: str = "parquet", name: TableName | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        format: str = "parquet",
+        name: TableName | None = None,
+        assumed_months: MonthRule | None = None,
+    ):
         if format not in FORMATS:
             raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {format!r}")
         self.spark = spark
         self.format = format
         self.name = name
+        self.assumed_months = assumed_months
         self.folder = LiveFolder(spark, path)
         self.path = self.folder.path
 
@@ -295,7 +304,9 @@ class Table:
             StructField(field.name, IntegerType() if field.dataType == NullType() else field.dataType)
             for field in found
         ]
-        return Layout(StructType(fields), tuple(name.partition("=")[0] for name in folders if "=" in name))
+        partition_by = tuple(name.partition("=")[0] for name in folders if "=" in name)
+        months = self.assumed_months if set(MONTH_KEYS) <= set(found.names) else None
+        return Layout(StructType(fields), partition_by, months)
 
 
 def _is_data(name: str) -> bool:

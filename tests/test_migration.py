@@ -78,6 +78,12 @@ def test_rows_are_partitioned_by_month_and_repeats_stay(site):
     assert bag(site.spark.read.parquet(str(site.target))) == bag(site.rows())
 
 
+def test_without_the_shuffle_the_rows_are_the_same_in_more_files(site):
+    site.migrate(site.add("a", [(1, JAN)]), site.add("b", [(2, JAN)]), gather=False)
+    assert bag(site.rows()) == bag([(1, JAN, 2024, 1), (2, JAN, 2024, 1)])
+    assert len(data_files(site.target)) == 2
+
+
 def test_each_folder_is_reported_and_bad_ones_are_skipped(site):
     (site.root / "damaged" / "data").mkdir(parents=True)
     (site.root / "damaged" / "data" / "part.parquet").write_text("made up for the test, and not Parquet")

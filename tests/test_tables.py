@@ -36,6 +36,12 @@ def test_a_table_of_another_tool_can_be_read_and_changed(spark, tmp_path):
     assert bag(delete_where(table, "id < 3").read()) == bag([(3, "100%", 2024)])
 
 
+def test_a_table_of_another_tool_derives_months_by_the_assumed_rule(spark, tmp_path):
+    MONTHS.apply(frame(spark, COLUMNS, [(1, JAN)])).write.partitionBy("year", "month").parquet(str(tmp_path / "jobs"))
+    table = Table(spark, str(tmp_path / "jobs"), assumed_months=MONTHS).append(frame(spark, COLUMNS, [(2, FEB)]))
+    assert bag(table.read()) == bag([(1, JAN, 2024, 1), (2, FEB, 2024, 2)])
+
+
 def test_a_path_without_a_table_is_an_error(spark, tmp_path):
     with pytest.raises(NoSuchTableError):
         Table(spark, str(tmp_path / "nothing")).read()
