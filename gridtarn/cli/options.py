@@ -34,7 +34,7 @@ class Commands:
         """A command whose first argument is a table, to be opened with ``chosen_table``."""
         command = self.add(name, action)
         command.add_argument("table", help="the table's path")
-        command.add_argument("--name", type=table_name, metavar="SCHEMA.TABLE", help="keep it registered by this name")
+        command.add_argument("--name", type=table_name, metavar="SCHEMA.TABLE", help="also register it by this name")
         return command
 
 

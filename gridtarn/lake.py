@@ -10,7 +10,7 @@ from gridtarn.functions.epochs import MonthRule
 from gridtarn.parallel import for_each
 from gridtarn.sources.catalog import TableName, create_schema
 from gridtarn.sources.inputs import read_dataset
-from gridtarn.sources.publishing import HISTORY_SUFFIX
+from gridtarn.sources.publishing import HISTORY_FOLDER
 from gridtarn.sources.scratch import scratch_folder
 from gridtarn.sources.storage import Store, join
 from gridtarn.sources.tables import Table
@@ -48,10 +48,15 @@ class Lake:
     def tables(self) -> list[Table]:
         """The tables that the zones hold now."""
         store = Store(self.spark, self.root)
-        folders = [(zone, e.name) for zone in ZONES for e in store.entries(join(self.root, zone)) if e.is_folder]
         # A killed run can leave a table with nothing but its history, from which it is still readable.
-        names = dict.fromkeys((zone, name.removesuffix(HISTORY_SUFFIX)) for zone, name in folders)
-        return [table for zone, name in names if (table := self.table(zone, name)).exists()]
+        names = {
+            (zone, entry.name)
+            for zone in ZONES
+            for folder in (zone, join(zone, HISTORY_FOLDER))
+            for entry in store.entries(join(self.root, folder))
+            if entry.is_folder and not entry.name.startswith(("_", "."))
+        }
+        return [table for zone, name in sorted(names) if (table := self.table(zone, name)).exists()]
 
     def register_all(self) -> None:
         for table in self.tables():

@@ -63,7 +63,7 @@ def purge_jobs(tables: Sequence[Table], changes: DataFrame) -> DataFrame:
         rows_before = table.read().count()
         present = keys_in_table(table, deleted)
         rows_after = replace_keys(table, present).read().count()
-        return table.path.rpartition("/")[2], rows_before, rows_after, present.rows
+        return table.folder.name, rows_before, rows_after, present.rows
 
     columns = "table_name string, rows_before bigint, rows_after bigint, jobs_removed bigint"
     return metadata_frame(changes.sparkSession, for_each(changes.sparkSession, purge, tables), columns)

@@ -32,8 +32,8 @@ def find_stale_files(
 ) -> DataFrame:
     """The objects older than the retention that no table has used within it.
 
-    ``reason`` is ``removed`` if a table once used the object, else ``never_used``. Bookkeeping files are
-    never stale.
+    ``reason`` is ``removed`` if a table once used the object, else ``never_used``. The listing must leave out
+    bookkeeping files, which tables need without recording them.
     """
     if retention < MIN_RETENTION:
         raise ValueError(f"the retention must be at least {MIN_RETENTION.days} days")
@@ -42,7 +42,7 @@ def find_stale_files(
         F.bool_or(F.col("removed_at").isNull() | (F.col("removed_at") >= cutoff)).alias("protected")
     )
     return (
-        listing.where((F.col("modified_at") < cutoff) & ~is_bookkeeping("object_path"))
+        listing.where(F.col("modified_at") < cutoff)
         .join(uses, "object_path", "left")
         .where(~F.col("protected").eqNullSafe(True))
         .select(
@@ -83,9 +83,9 @@ def stale_files(
     run_time: datetime = datetime(2025, 3, 1),
     retention: timedelta = MIN_RETENTION,
 ) -> DataFrame:
-    """The stale objects of an inventory. ``run_time`` should be when its listing was taken."""
+    """The stale objects of an inventory, bookkeeping aside. ``run_time`` should be when its listing was taken."""
     listing, record = (read_input(spark, data_dir, name) for name in ("store_listing", "table_files"))
-    return find_stale_files(listing, record, run_time, retention)
+    return find_stale_files(listing.where(~is_bookkeeping("object_path")), record, run_time, retention)
 
 
 def missing_table_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,8 @@ CORE_HOURS_BY_EXECUTABLE = """
 def register_table(spark: SparkSession, schema: str, name: str, location: str, format: str = "parquet") -> Table:
     """Make the files at ``location`` queryable as ``schema.name`` without copying or changing any.
 
-    All partitions are visible at once. Changes made through the returned table keep the entry current; after
-    a change made any other way, register again.
+    All partitions are visible at once, and every later change made with this package keeps the entry current,
+    even one that is given only the path. After a change made by another tool, register again.
     """
     return Table(spark, location, format, TableName(schema, name)).register()
 

@@ -57,6 +57,11 @@ def location_of(spark: SparkSession, name: TableName) -> str | None:
     return _details(spark, name).get("Location")
 
 
+def points_to(spark: SparkSession, name: TableName, location: str) -> bool:
+    """Whether this session's catalog has a table of this name at ``location``."""
+    return spark.catalog.tableExists(name.sql) and location_of(spark, name) == location
+
+
 def is_managed(spark: SparkSession, name: TableName) -> bool:
     """Whether the catalog owns a table's files and would delete them with the table."""
     return _details(spark, name).get("Type") == "MANAGED"

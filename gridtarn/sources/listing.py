@@ -45,7 +45,7 @@ def file_record(table: Table) -> DataFrame:
     scheme = table.path.partition(":")[0]
     return files.select(
         F.concat(F.lit(f"{scheme}://"), F.regexp_replace("object_path", "%", "%25")).alias("file_uri"),
-        F.lit(table.path.rpartition("/")[2]).alias("table_name"),
+        F.lit(table.folder.name).alias("table_name"),
         "size_bytes",
         "removed_at",
     )

@@ -1,9 +1,10 @@
 """Write aside, then swap: changing a folder of plain files so that a stopped run does no harm.
 
-Spark's own overwrite deletes the old files before it writes the new ones. Here new files are first written
-in full to ``<folder>.history/<run>/staged`` and only then renamed into place, while the files that they
-replace are kept in ``<folder>.history/<run>/retired``. A note lists the renames for as long as they take, so
-that the next run can undo them if this one is killed in between. A folder may have one writer at a time.
+Spark's own overwrite deletes the old files before it writes the new ones. Here a folder has a history beside
+it, at ``_history/<folder>``. New files are first written in full to ``<run>/staged`` there and only then renamed
+into place, while the files that they replace are kept in ``<run>/retired``. A note lists the renames for as long
+as they take, so that the next run can undo them if this one is killed in between. A folder may have one writer
+at a time.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtarn.sources.storage import OwnFolder, Store, join, without_globs
 
-HISTORY_SUFFIX = ".history"
+HISTORY_FOLDER = "_history"
 EVERYTHING = ("",)
 
 _PARALLEL_RENAMES = 16
@@ -45,7 +46,8 @@ class LiveFolder:
         self._spark = spark
         self.store = Store(spark, path)
         self.path = self.store.absolute(path)
-        self.history = self.path + HISTORY_SUFFIX
+        parent, self.name = posixpath.split(self.path)
+        self.history = join(parent, HISTORY_FOLDER, self.name)
         self._pending = join(self.history, "_swaps", "pending.json")
         self._receipts = join(self.history, "_swaps", "finished")
 

@@ -6,11 +6,12 @@ rule by which ``year`` and ``month`` are derived.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,14 @@ from gridtarn.sources.catalog import TableName
 from gridtarn.sources.publishing import EVERYTHING, LiveFolder, Swap
 from gridtarn.sources.storage import join, without_globs
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "delta")
 FILE_COLUMN = "_file"
 STATISTICS_FOLDER = "_statistics"
 
 _LAYOUT_FILE = "_layout.json"
+_NAMES_FOLDER = "_names"
 
 # The types into which a value can be put without loss, besides its own.
 _WIDER_TYPES = {
@@ -98,7 +102,7 @@ class Layout:
 
 
 class Table:
-    """A table at ``path``. If it has a ``name``, every change also updates that entry of the catalog.
+    """A table at ``path``. Every change also updates its entries in the catalog, among them ``name`` if given.
 
     Each change takes effect in full or not at all, and a change with a ``change_id`` at most once. With
     ``format="delta"`` reading, replacing and appending are left to Delta Lake, whose jars must be installed.
@@ -171,7 +175,9 @@ class Table:
         An existing table with other columns or partitioning is only replaced if ``new_schema`` is set.
         ``before_swap`` is shown the written rows while they are still aside, and may refuse them by raising.
         """
-        if self.exists() and str(existing := self.layout()) != str(layout) and not new_schema:
+        # Reading the layout also refuses a folder that holds something other than a table.
+        existing = self.layout() if self.exists() else layout
+        if str(existing) != str(layout) and not new_schema:
             raise SchemaMismatchError(f"the table at {self.path} has the schema {existing}, not {layout}")
         rows = rows.select(*map(column, layout.schema.names))
         rows = layout.gather(rows) if gather and layout.partition_by else rows
@@ -228,13 +234,31 @@ class Table:
         return self._publish(rows, self.layout(), [*files, STATISTICS_FOLDER], change_id=change_id)
 
     def register(self) -> "Table":
-        """Bring the table's entry in the catalog up to date, if it has a name."""
+        """Declare the table under its ``name``, and update the entries by which it was registered before."""
+        noted = self._noted_names()
+        names = {name for name in noted - {self.name} if catalog.points_to(self.spark, name, self.path)}
         if self.name:
-            layout = self.layout()
             catalog.create_schema(self.spark, self.name.schema, catalog=self.name.catalog)
-            catalog.declare_table(self.spark, self.name, self.path, self.format, layout.schema, layout.partition_by)
+            names.add(self.name)
+        for name in names:
+            layout = self.layout()
+            catalog.declare_table(self.spark, name, self.path, self.format, layout.schema, layout.partition_by)
+        if self.name and self.name not in noted:
+            self._note_name(self.name)
         return self
 
+    def _noted_names(self) -> set[TableName]:
+        notes = self.folder.store.entries(join(self.folder.history, _NAMES_FOLDER))
+        return {TableName(*map(unquote, note.name.split(","))) for note in notes}
+
+    def _note_name(self, name: TableName) -> None:
+        """Leave the name in the history, for writers that know the table by its path only."""
+        note = ",".join(quote(part, safe="") for part in name)
+        try:
+            self.folder.store.create_text(join(self.folder.history, _NAMES_FOLDER, note), "")
+        except JOB_FAILURES as error:
+            log.warning("register %s again after each change: %s", name.sql, describe_failure(error))
+
     def _publish(
         self,
         rows: DataFrame,

@@ -38,9 +38,9 @@ def test_registering_shows_all_partitions_and_touches_no_file(spark, schema, loc
 
 
 def test_a_registered_table_follows_its_replacement(spark, schema, location):
-    table = register_table(spark, schema, "jobs", str(location))
+    register_table(spark, schema, "jobs", str(location))
     assert spark.table(f"{schema}.jobs").count() == 3
-    table.replace(frame(spark, COLUMNS, [(4, FEB), (5, MAR)]), MONTHS)
+    table = Table(spark, str(location)).replace(frame(spark, COLUMNS, [(4, FEB), (5, MAR)]), MONTHS)
     assert bag(spark.sql(f"SELECT id FROM {schema}.jobs")) == bag([(4,), (5,)])
     assert spark.sql(f"SHOW PARTITIONS {schema}.jobs").count() == 2
 
@@ -50,6 +50,13 @@ def test_a_registered_table_follows_its_replacement(spark, schema, location):
     assert bag(spark.table(f"{schema}.jobs")) == bag([("new",)])
 
 
+def test_a_dropped_name_is_not_brought_back(spark, schema, location):
+    register_table(spark, schema, "jobs", str(location))
+    spark.sql(f"DROP SCHEMA {schema} CASCADE")
+    assert Table(spark, str(location)).append(frame(spark, COLUMNS, [(4, MAR)])).read().count() == 4
+    assert not spark.catalog.databaseExists(schema)
+
+
 def test_a_name_that_is_taken_is_not_repointed(spark, schema, location):
     save_managed(spark.range(2), schema, "jobs")
     with pytest.raises(CatalogError):

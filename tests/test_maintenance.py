@@ -136,13 +136,13 @@ def test_retired_files_become_stale_a_week_after_their_removal(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "50%25 réseau+lake"), schema=None)
     folder = Path(lake.root) / "raw"
     table = lake.table("raw", "jobs").replace(frame(spark, "id bigint, at bigint", [(1, JAN), (2, FEB)]), MONTHS)
-    leftover = folder / "jobs.history/20240101T000000-killed/staged/part.parquet"
+    leftover = folder / "_history/jobs/20240101T000000-killed/staged/part.parquet"
     leftover.parent.mkdir(parents=True)
     leftover.write_text("made up: what a killed run left behind")
     for file in folder.rglob("*.parquet"):
         os.utime(file, (JAN, JAN))
     delete_where(table, "id = 2")
-    retired = next(folder.glob("jobs.history/*/retired/**/*.parquet"))
+    retired = next(folder.glob("_history/jobs/*/retired/**/*.parquet"))
 
     def stale_after(days):
         report = find_stale_table_files(lake.tables(), datetime.now(UTC) + timedelta(days=days))

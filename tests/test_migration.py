@@ -187,7 +187,7 @@ def test_damage_that_shows_only_while_writing_leaves_the_old_table(migrated):
     file.write_bytes(b"PAR1" + b"\xff" * 200 + file.read_bytes()[204:])
     with pytest.raises(JOB_FAILURES):
         migrated.migrate("first", "torn")
-    assert not data_files(migrated.target.with_name("jobs.history"))
+    assert not data_files(migrated.target.with_name("_history"))
 
 
 def test_schema_drift(spark, site):

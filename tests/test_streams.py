@@ -148,6 +148,9 @@ def test_turnarounds_equal_a_search_through_all_pairs(spark, table, tmp_path, de
         (job, second * 1000 + chance.randint(-1, 1), chance.choice(["DONE", "DONE", "done"]))
         for job, second in submissions[:15] + [near_the_turn_of_the_month() for _ in range(60)]
     ]
+    for job, wait in enumerate([-1, 0, DAY * 1000, DAY * 1000 + 1], start=100):
+        submissions.append((job, FEB - 1))
+        ends.append((job, (FEB - 1) * 1000 + wait, "DONE"))
     expected = []
     for job, second in set(submissions):
         waits = [end - second * 1000 for other, end, status in ends if (other, status) == (job, "DONE")]
@@ -160,6 +163,6 @@ def test_turnarounds_equal_a_search_through_all_pairs(spark, table, tmp_path, de
     moments = Table(spark, str(tmp_path / "moments"))
     deliver(
         lambda job_inbox, trace_inbox, run: track_turnaround(job_inbox, trace_inbox, table, moments, run),
-        [{JOB_INFO.columns: jobs[n::3], TRACE.columns: traces[n::3]} for n in range(3)],
+        [{JOB_INFO.columns: jobs[n::3], TRACE.columns: traces[2 - n :: 3]} for n in range(3)],
     )
     assert bag(turnarounds(table)) == bag(expected)

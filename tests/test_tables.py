@@ -99,7 +99,7 @@ def test_a_change_with_an_id_is_made_once(spark, table):
 def test_replaced_files_are_kept_and_not_deleted(spark, table, tmp_path):
     files = data_files(tmp_path / "jobs")
     table.replace(table.read().where("id = 1"), MONTHS)
-    assert {file.partition("/retired/")[2] for file in data_files(tmp_path / "jobs.history")} == files
+    assert {file.partition("/retired/")[2] for file in data_files(tmp_path / "_history/jobs")} == files
 
 
 class Killed(BaseException):
