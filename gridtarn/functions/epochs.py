@@ -76,6 +76,12 @@ def utc_micros(time: str | Column) -> Column:
     return F.call_function("div", column(time) - _unix_origin(), F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def plausible_span(start: str | Column, end: str | Column) -> tuple[Column, Column]:
+    """The part of a span of UTC times that lies in the years 2000 to 2099, in microseconds. A null end is open."""
+    first, last = F.lit(PLAUSIBLE_FROM * 1_000_000), F.lit(PLAUSIBLE_UNTIL * 1_000_000)
+    return F.greatest(utc_micros(start), first), F.least(utc_micros(end), last)
+
+
 def utc_literal(time: datetime) -> Column:
     """A time as a zone-less UTC timestamp. A naive ``time`` is taken to be UTC already."""
     if time.utcoffset() not in (None, timedelta(0)):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.attempts import failed, has_end, has_span
 from gridtarn.functions.descriptions import package_parts
-from gridtarn.functions.epochs import DAY_MS, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, epoch_date, is_plausible, utc_micros
+from gridtarn.functions.epochs import DAY_MS, epoch_date, is_plausible, plausible_span
 from gridtarn.functions.props import JSON_SETTINGS, error_signature, is_json_object, json_members, json_string
 from gridtarn.operators.joins import overlap_join
 from gridtarn.operators.ordered import OrderedRows, exact_percentiles
@@ -111,12 +111,8 @@ def host_failure_streaks(spark: SparkSession, data_dir: str, min_failures: int =
 def downtime_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per announced outage: the attempts that ran at its site during it, their failures and their jobs."""
     outages = read_input(spark, data_dir, "site_downtimes")
-    periods = outages.select(
-        "downtime_id",
-        "site",
-        F.greatest(utc_micros("starts_at"), F.lit(PLAUSIBLE_FROM * 1_000_000)).alias("down_from"),
-        F.least(utc_micros("ends_at"), F.lit(PLAUSIBLE_UNTIL * 1_000_000)).alias("down_until"),
-    )
+    start, end = plausible_span("starts_at", "ends_at")
+    periods = outages.select("downtime_id", "site", start.alias("down_from"), end.alias("down_until"))
     span = F.col("startedtimestamp") * 1_000, F.col("finaltimestamp") * 1_000
     attempts = read_traces(spark, data_dir).where(has_span())
     touched = overlap_join(attempts, periods, "site", span, ("down_from", "down_until"), _OUTAGE_BUCKET_MICROS)

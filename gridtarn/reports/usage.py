@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.attempts import core_seconds, failed, has_core_time, has_cpu_time, has_end, has_span
 from gridtarn.functions.columns import whole_div
-from gridtarn.functions.epochs import DAY_MS, MONTH_KEYS, PLAUSIBLE_FROM, PLAUSIBLE_UNTIL, month_keys, utc_micros
+from gridtarn.functions.epochs import DAY_MS, HOUR_MS, MONTH_KEYS, month_keys, plausible_span
 from gridtarn.operators.joins import period_lookup
-from gridtarn.operators.ordered import OrderedRows
 from gridtarn.operators.ranking import top_per_group
 from gridtarn.sources.inputs import read_descriptions, read_input, read_jobs, read_traces
 from gridtarn.sources.scratch import materialize
@@ -69,7 +68,8 @@ def top_owners_by_month(spark: SparkSession, data_dir: str, count: int = 10) ->
 def site_peak_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: the most cores in use at once, when that was first reached, and how long any were in use.
 
-    Starts and ends are netted per instant and summed up in time order, in slices that split a busy site.
+    Starts and ends are netted per millisecond and summed up in time order, first within each hour and then
+    over the hours. The calendar bounds both windows, so a busy site is spread over many tasks.
     """
     held = F.col("cores").cast("bigint")
     steps = (
@@ -79,15 +79,18 @@ def site_peak_cores(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
     )
-    levels = OrderedRows.of(steps, "site", ["instant"]).with_running_sum("level", F.col("step")).rows
-    # Busy time is the sum of the instants at which a site falls idle, less those at which it leaves idleness.
-    instant = F.col("instant").cast("decimal(20,0)")
-    busy = F.when(F.col("level") == 0, instant).when(F.col("level") == F.col("step"), -instant)
-    per_level = levels.groupBy("site", "level").agg(F.min("instant").alias("first_at"), F.sum(busy).alias("busy"))
-    return per_level.groupBy("site").agg(
-        F.max("level").alias("peak_cores"),
-        F.max_by("first_at", "level").alias("peak_at"),
-        F.sum("busy").cast("bigint").alias("busy_ms"),
+    over_hours = Window.partitionBy("site").orderBy("hour")
+    level_before = F.sum("step").over(over_hours) - F.col("step")
+    # Cores in use are never negative, so within an hour the site can only be idle at that hour's lowest level.
+    idle_within = F.when(level_before + F.col("lowest") == 0, F.col("ms_at_lowest")).otherwise(0)
+    idle_before = F.when(level_before == 0, F.col("first_at") - F.lag("last_at").over(over_hours))
+    hours = _hourly_courses(steps).withColumns(
+        {"peak": level_before + F.col("highest"), "idle_ms": idle_within + F.coalesce(idle_before, F.lit(0))}
+    )
+    return hours.groupBy("site").agg(
+        F.max("peak").alias("peak_cores"),
+        F.max_by("highest_at", F.struct("peak", -F.col("hour"))).alias("peak_at"),
+        (F.max("last_at") - F.min("first_at") - F.sum("idle_ms")).alias("busy_ms"),
     )
 
 
@@ -209,11 +212,34 @@ def _running_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _hourly_courses(steps: DataFrame) -> DataFrame:
+    """Per site and hour, how the cores in use went from its first step to its last, counted from 0."""
+    in_hour = Window.partitionBy("site", "hour").orderBy("instant")
+    per_level = (
+        steps.withColumn("hour", whole_div("instant", HOUR_MS))
+        .withColumns({"level": F.sum("step").over(in_hour), "until": F.lead("instant").over(in_hour)})
+        .groupBy("site", "hour", "level")
+        .agg(
+            F.sum("step").alias("step"),
+            F.min("instant").alias("first_at"),
+            F.max("instant").alias("last_at"),
+            F.sum(F.coalesce("until", "instant") - F.col("instant")).alias("ms"),
+        )
+    )
+    return per_level.groupBy("site", "hour").agg(
+        F.sum("step").alias("step"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.max("level").alias("highest"),
+        F.max_by("first_at", "level").alias("highest_at"),
+        F.min("level").alias("lowest"),
+        F.min_by("ms", "level").alias("ms_at_lowest"),
+    )
+
+
 def _rating_periods(ratings: DataFrame) -> DataFrame:
     """When each rating was in force, in microseconds. One that was corrected gets an empty period."""
-    first, last = F.lit(PLAUSIBLE_FROM * 1_000_000), F.lit(PLAUSIBLE_UNTIL * 1_000_000)
-    start = utc_micros("valid_from")
-    end = F.lead(start).over(Window.partitionBy("site").orderBy("valid_from", "rating_id"))
-    return ratings.where(F.col("core_score").isNotNull()).select(
-        "site", "core_score", F.greatest(start, first).alias("rated_from"), F.least(end, last).alias("rated_until")
-    )
+    replaced_at = F.lead("valid_from").over(Window.partitionBy("site").orderBy("valid_from", "rating_id"))
+    start, end = plausible_span("valid_from", replaced_at)
+    scored = ratings.where(F.col("core_score").isNotNull())
+    return scored.select("site", "core_score", start.alias("rated_from"), end.alias("rated_until"))

@@ -60,9 +60,11 @@ class StreamRun:
         return writer.trigger(**trigger).foreachBatch(apply_batch).start()
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A session whose streams keep their state in RocksDB."""
-    return tuned_session(spark, _STATE_ON_DISK)
+def with_state_on_disk(spark: SparkSession, max_stores: int | None = None) -> SparkSession:
+    """A session whose streams keep their state in RocksDB: one store per shuffle partition, up to ``max_stores``."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stores = min(partitions, max_stores or partitions)
+    return tuned_session(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)})
 
 
 def months_seen(epoch: str | Column, unit: str) -> Column:

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridtarn.sources.frames import metadata_frame
 
@@ -23,6 +24,12 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> D
     return metadata_frame(spark, rows, columns)
 
 
+def records(spark: SparkSession, columns: str, rows: Iterable[dict[str, Any]]) -> DataFrame:
+    """A frame from rows that name only the columns that are not null."""
+    names = StructType.fromDDL(columns).names
+    return frame(spark, columns, [[row.get(name) for name in names] for row in rows])
+
+
 def write_file(rows: DataFrame, path: Path) -> None:
     """Write a small frame as the single Parquet file ``path``."""
     path.parent.mkdir(parents=True, exist_ok=True)

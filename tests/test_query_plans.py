@@ -22,6 +22,7 @@ SHUFFLES = {
     usage.cpu_efficiency_rollup: 3,
     usage.resource_request_fit: 3,
     usage.site_daily_core_time: 3,
+    usage.site_peak_cores: 4,
 }
 
 

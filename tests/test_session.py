@@ -1,8 +1,11 @@
+from types import SimpleNamespace
+
 import pytest
 
+from gridtarn.errors import LakeError
 from gridtarn.operators.joins import BROADCAST_LIMIT_SETTING
 from gridtarn.session import store_settings, tuned_session
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import scratch_folder, snapshot
 from gridtarn.sources.storage import OwnFolder
 
 
@@ -44,6 +47,13 @@ def test_snapshots_lie_in_the_shared_checkpoint_folder(spark):
     assert not stored.folder.exists(stored.folder.path)
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(LakeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "rows")
+
+
 def test_an_existing_folder_never_becomes_removable(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))

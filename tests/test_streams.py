@@ -6,7 +6,6 @@ from itertools import count, groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
 from gridtarn.datasets import JOB_CHANGE_COLUMNS, JOB_INFO, TRACE
 from gridtarn.sources.publishing import LiveFolder
@@ -15,17 +14,11 @@ from gridtarn.streaming.arrivals import StreamRun
 from gridtarn.streaming.jobs import apply_job_changes, owner_bursts, track_owner_bursts
 from gridtarn.streaming.traces import count_site_hours, deduplicate_traces, distinct_reports, ingest_traces, site_hours
 from gridtarn.streaming.turnaround import track_turnaround, turnarounds
-from tests.support import FEB, JAN, MAR, bag, frame, write_file
+from tests.support import FEB, JAN, MAR, bag, records, write_file
 
 DAY = 86_400
 
 
-def records(spark, columns, rows):
-    """A frame from rows that name only the columns that are not null."""
-    names = StructType.fromDDL(columns).names
-    return frame(spark, columns, [[row.get(name) for name in names] for row in rows])
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"))
