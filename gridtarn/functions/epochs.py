@@ -43,6 +43,11 @@ def epoch_seconds(epoch: str | Column, unit: str) -> Column:
     return F.when(seconds.between(-MAX_SECONDS, MAX_SECONDS), seconds)
 
 
+def epoch_micros(epoch: str | Column, unit: str) -> Column:
+    """An epoch in microseconds. One that overflows gives null, as Spark may compute this ahead of a filter."""
+    return F.try_multiply(column(epoch).cast("bigint"), F.lit(TICKS_PER_SECOND["us"] // TICKS_PER_SECOND[unit]))
+
+
 def parse_epoch(text: str | Column) -> Column:
     """An epoch written as a decimal number, cut toward zero; null for any other text."""
     text = column(text)

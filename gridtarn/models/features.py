@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtarn.errors import LakeError
-from gridtarn.functions.epochs import is_plausible, utc_literal, utc_micros
+from gridtarn.functions.epochs import epoch_micros, is_plausible, utc_literal, utc_micros
 from gridtarn.sources.inputs import read_descriptions, read_jobs, read_traces
 from gridtarn.sources.publishing import EVERYTHING, LiveFolder
 from gridtarn.sources.scratch import materialize
@@ -67,7 +67,7 @@ def job_history(spark: SparkSession, data_dir: str, outcome: Column, cutoff: dat
     outcomes = read_traces(spark, data_dir).groupBy("job_id").agg(outcome.alias("outcome"))
     features = submission_features(read_descriptions(spark, data_dir), read_jobs(spark, data_dir))
     jobs = materialize(features.join(outcomes, "job_id", "left"))
-    is_later = F.col("submitted") * 1_000_000 >= utc_micros(utc_literal(cutoff))
+    is_later = epoch_micros("submitted", "s") >= utc_micros(utc_literal(cutoff))
     lessons = jobs.where(~is_later & F.col("outcome").isNotNull())
     count = lessons.count()
     if count == 0:

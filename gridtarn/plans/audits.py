@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from gridtarn.datasets import DATASETS, Dataset
 from gridtarn.functions.attempts import has_end
 from gridtarn.functions.columns import column, floor_div, names_that_hold, row_digest, whole_div
-from gridtarn.functions.epochs import epoch_date, is_plausible, utc_micros
+from gridtarn.functions.epochs import epoch_date, epoch_micros, is_plausible, utc_micros
 from gridtarn.operators.ordered import exact_percentiles
 from gridtarn.operators.union import stack
 from gridtarn.parallel import for_each
@@ -61,15 +61,9 @@ def trace_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They tell how long after its last day a month is complete enough to be exported or accounted.
     """
-    delay = utc_micros("received_at") - F.col("finaltimestamp") * 1_000
-    delays = (
-        read_traces(spark, data_dir)
-        .where(has_end())
-        .select(
-            F.trunc(epoch_date("finaltimestamp", "ms"), "month").alias("month_start"),
-            F.when(has_end(), floor_div(delay, 1_000_000)).alias("delay"),
-        )
-    )
+    delay = floor_div(utc_micros("received_at") - epoch_micros("finaltimestamp", "ms"), 1_000_000)
+    month = F.trunc(epoch_date("finaltimestamp", "ms"), "month")
+    delays = read_traces(spark, data_dir).where(has_end()).select(month.alias("month_start"), delay.alias("delay"))
     percentiles = exact_percentiles(delays, "month_start", "delay", [50, 95, 99, 100])
     return percentiles.toDF("month_start", "row_count", "p50_seconds", "p95_seconds", "p99_seconds", "max_seconds")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.attempts import failed, has_end, has_span
 from gridtarn.functions.descriptions import package_parts
-from gridtarn.functions.epochs import DAY_MS, epoch_date, is_plausible, plausible_span
+from gridtarn.functions.epochs import DAY_MS, epoch_date, epoch_micros, is_plausible, plausible_span
 from gridtarn.functions.props import JSON_SETTINGS, error_signature, is_json_object, json_members, json_string
 from gridtarn.operators.joins import overlap_join
 from gridtarn.operators.ordered import OrderedRows, exact_percentiles
@@ -113,7 +113,7 @@ def downtime_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     outages = read_input(spark, data_dir, "site_downtimes")
     start, end = plausible_span("starts_at", "ends_at")
     periods = outages.select("downtime_id", "site", start.alias("down_from"), end.alias("down_until"))
-    span = F.col("startedtimestamp") * 1_000, F.col("finaltimestamp") * 1_000
+    span = epoch_micros("startedtimestamp", "ms"), epoch_micros("finaltimestamp", "ms")
     attempts = read_traces(spark, data_dir).where(has_span())
     touched = overlap_join(attempts, periods, "site", span, ("down_from", "down_until"), _OUTAGE_BUCKET_MICROS)
     impact = touched.groupBy("downtime_id").agg(

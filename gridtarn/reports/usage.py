@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.attempts import core_seconds, failed, has_core_time, has_cpu_time, has_end, has_span
 from gridtarn.functions.columns import whole_div
-from gridtarn.functions.epochs import DAY_MS, HOUR_MS, MONTH_KEYS, month_keys, plausible_span
+from gridtarn.functions.epochs import DAY_MS, HOUR_MS, MONTH_KEYS, epoch_micros, month_keys, plausible_span
 from gridtarn.operators.joins import period_lookup
 from gridtarn.operators.ranking import top_per_group
 from gridtarn.sources.inputs import read_descriptions, read_input, read_jobs, read_traces
@@ -141,7 +141,7 @@ def rated_core_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
         _charged_attempts(spark, data_dir, "site"),
         _rating_periods(read_input(spark, data_dir, "site_ratings")),
         "site",
-        F.col("finaltimestamp") * 1_000,
+        epoch_micros("finaltimestamp", "ms"),
         ("rated_from", "rated_until"),
         _RATING_BUCKET_MICROS,
     )
