@@ -2,19 +2,25 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtarn.operators.joins import lookup_join
 from gridtarn.sources.scratch import snapshot
 
+_PREVIEW_SIZE = 100_000
+
 
 def first_rows(rows: DataFrame, count: int, order: Sequence[str | Column] = ()) -> DataFrame:
     """The first ``count`` rows by ``order``, or any ``count`` rows without one. A count of 0 means all rows."""
     if count < 0:
         raise ValueError("the number of rows cannot be negative")
-    ordered = rows.orderBy(*order) if order else rows
-    return ordered.limit(count) if count else ordered
+    if order:
+        rows = rows.orderBy(*order)
+    elif 0 < count <= _PREVIEW_SIZE:
+        rows = _leading_files(rows, count)
+    return rows.limit(count) if count else rows
 
 
 def numbered_first_rows(rows: DataFrame, count: int, order: Sequence[Column]) -> DataFrame:
@@ -55,3 +61,15 @@ def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int
     files = [row[0] for row in winners.frame.select("_file").distinct().collect()]
     fetched = lookup_join(placed.where(F.col("_file").isin(files)), winners, ["_file", "_index"], "left_semi")
     return fetched.drop("_file", "_index", "_lot")
+
+
+def _leading_files(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow a scan to files that hold ``count`` rows. A frame that is not a scan of files stays as it is.
+
+    When a limit is written rather than collected, Spark takes that many rows from every file of the table.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return rows
+    return rows.where(file.isin(sorted({path for (path,) in rows.select(file).take(count)})))

@@ -12,7 +12,7 @@ from gridtarn.functions.attempts import has_end
 from gridtarn.functions.columns import MICROSECOND_FORMATS
 from gridtarn.functions.epochs import epoch_time
 from gridtarn.lake import Lake
-from gridtarn.operators.ranking import first_rows, numbered_first_rows
+from gridtarn.operators.ranking import numbered_first_rows
 from gridtarn.operators.union import stack
 from gridtarn.sources.catalog import SESSION_CATALOG, list_tables, partition_columns, require_catalog
 from gridtarn.sources.frames import metadata_frame
@@ -40,7 +40,7 @@ def inspect_table(spark: SparkSession, path: str, format: str = "parquet") -> In
     """Open a table by its path alone. Counting reads only footers. Fails if the path holds no table."""
     rows = Table(spark, path, format).read()
     as_json = F.to_json(F.struct("*"), {**MICROSECOND_FORMATS, "ignoreNullFields": "false"})
-    preview = [text for (text,) in first_rows(rows.select(as_json), PREVIEW_ROWS).collect()]
+    preview = [text for (text,) in rows.select(as_json).take(PREVIEW_ROWS)]
     return Inspection(rows.schema, rows.count(), preview)
 
 

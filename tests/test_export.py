@@ -82,6 +82,14 @@ def test_limits_and_exporting_again(spark, tmp_path):
     assert export_rows(spark.range(0), path).count() == 0
 
 
+def test_a_short_export_opens_only_the_files_it_needs(spark, tmp_path):
+    lake = Lake.scratch(spark, registered=True)
+    table = lake.table("raw", "numbers").replace(spark.range(0, 8_000, numPartitions=8))
+    for file in sorted(table.read().inputFiles())[1:]:
+        Path(file.removeprefix("file://")).write_text("spoiled on purpose, so that opening it would fail")
+    assert export_rows(spark.table(table.name.sql), str(tmp_path / "out.csv")).count() == 10
+
+
 def test_an_export_does_not_displace_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(UnsafeTargetError):
