@@ -1,15 +1,13 @@
 """Rewriting a table of many small files into few large ones."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from gridtarn.errors import UnsafeTargetError
 from gridtarn.functions.paths import directory_of
-from gridtarn.operators.statistics import file_statistics
 from gridtarn.operators.union import stack
 from gridtarn.session import tuned_session
+from gridtarn.sources.listing import list_objects
 from gridtarn.sources.storage import overlap
 from gridtarn.sources.tables import Table
 
@@ -24,45 +22,55 @@ def compact(table: Table, target: str | None = None, file_bytes: int = TARGET_FI
 
     Partitions are not shuffled: the scan of each is told to pack ``file_bytes`` of input into a task, and a
     task writes one file. That also keeps the rows' order, and with it their compression and the ranges by
-    which readers skip data. Only tiny partitions are read together and then gathered into a file each.
+    which readers skip data. Only tiny partitions are read together and then gathered into a file each. In place,
+    partitions that are already compact are left alone.
     """
     if file_bytes <= 0:
         raise ValueError("file_bytes must be positive")
     if target and overlap(table.spark, table.path, target):
         raise UnsafeTargetError(f"the target {target} overlaps the table {table.path}")
-    table.folder.recover()
+    table.prepare_change()
     layout = table.layout()
-    partitions = _partition_sizes(table)
-    source = Table(tuned_session(table.spark, _packing_settings(partitions, file_bytes)), table.path)
+    partitions = [p for p in _partition_sizes(table) if target or _is_due(p, file_bytes)]
+    if not (target or partitions):
+        return table
+    source = Table(tuned_session(table.spark, _packing_settings(table, partitions, file_bytes)), table.path)
 
     limit = min(file_bytes, _TINY_PARTITION_BYTES)
-    tiny = source.read_files([unquote(p.folder) for p in partitions if p.bytes <= limit])
+    tiny = source.read_files([p.folder for p in partitions if p.bytes <= limit])
     scans = [tiny.repartition(*layout.partition_by) if layout.partition_by else tiny]
-    scans += [source.read_files([unquote(p.folder)]) for p in partitions if p.bytes > limit]
-    destination = Table(table.spark, target) if target else table
-    return destination.replace_fitted(stack(scans), layout, gather=False)
+    scans += [source.read_files([p.folder]) for p in partitions if p.bytes > limit]
+    if target:
+        return Table(table.spark, target).replace_fitted(stack(scans), layout, gather=False)
+    return table.rewrite([p.folder for p in partitions], stack(scans))
+
+
+def _is_due(partition: Row, file_bytes: int) -> bool:
+    """Whether packing is sure to save a file, or a file is clearly too large."""
+    return partition.files // 2 * file_bytes >= partition.bytes or partition.largest_file[0] > 1.25 * file_bytes
 
 
 def _partition_sizes(table: Table) -> list[Row]:
-    depth = len(table.layout().partition_by)
-    folder = F.substring_index(directory_of("file_path"), "/", -depth).alias("folder")
+    file = F.substring_index("object_path", "/", -len(table.layout().partition_by) - 1)
     return (
-        file_statistics(table)
-        .groupBy(folder)
+        list_objects(table.spark, table.path)
+        .groupBy(directory_of(file).alias("folder"))
         .agg(
+            F.count("*").alias("files"),
             F.sum("size_bytes").alias("bytes"),
-            F.max(F.struct("size_bytes", "row_count")).alias("largest_file"),
+            F.max(F.struct("size_bytes", file)).alias("largest_file"),
         )
         .collect()
     )
 
 
-def _packing_settings(partitions: list[Row], file_bytes: int) -> dict[str, str]:
+def _packing_settings(table: Table, partitions: list[Row], file_bytes: int) -> dict[str, str]:
     # A scan cannot split a row group, so input files above the target are also cut by their number of rows.
-    size, rows = max((partition.largest_file for partition in partitions), default=(0, 0))
+    size, file = max((partition.largest_file for partition in partitions), default=(0, None))
+    row_limit = max(1, table.read_files([file]).count() * file_bytes // size) if size > file_bytes else 0
     return {
         "spark.sql.files.maxPartitionBytes": str(file_bytes),
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",
-        "spark.sql.files.maxRecordsPerFile": str(max(1, rows * file_bytes // size) if size > file_bytes else 0),
+        "spark.sql.files.maxRecordsPerFile": str(row_limit),
     }

@@ -1,7 +1,8 @@
 """DELETE, UPDATE and MERGE for Parquet tables, on which Spark SQL refuses them.
 
 Each change first finds the files that hold affected rows, reading only the columns and partitions that this
-takes, and then rewrites those files alone. Rows that stay are not shuffled unless a large key set forces it.
+takes, and then rewrites those files alone. Rows that stay are shuffled only if they are few, or if a key set
+is too large to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,9 @@ from gridtarn.operators.joins import can_broadcast, lookup_join
 from gridtarn.sources.scratch import Snapshot, snapshot
 from gridtarn.sources.tables import FILE_COLUMN, Table
 
+# Up to this size, rewritten files are gathered with the added rows, so that frequent merges pile up no small files.
+_CHEAP_TO_GATHER_BYTES = 64 * 1024 * 1024
+
 
 def delete_where(table: Table, where: str | Column) -> Table:
     """Delete the rows that match. As in SQL, a row stays if nulls leave the condition unknown."""
@@ -25,7 +29,7 @@ def delete_where(table: Table, where: str | Column) -> Table:
 def replace_where(table: Table, where: str | Column, rows: DataFrame | None) -> Table:
     """Replace the table's rows that match by those of ``rows`` that match. Repeating it changes nothing."""
     condition = expression(where)
-    files = table.files_holding(table.read_for_change().where(condition))
+    files, _ = table.files_holding(table.read_for_change().where(condition))
     kept = table.read_files(files).where(~condition.eqNullSafe(True))
     if rows is None:
         return table.rewrite(files, kept) if files else table
@@ -49,7 +53,7 @@ def update_where(table: Table, where: str | Column, assignments: Mapping[str, st
         name: F.when(condition, expression(value).cast(layout.schema[name].dataType)).otherwise(column(name))
         for name, value in assignments.items()
     }
-    files = table.files_holding(current.where(condition))
+    files, _ = table.files_holding(current.where(condition))
     return table.rewrite(files, layout.fit(table.read_files(files).withColumns(values))) if files else table
 
 
@@ -84,17 +88,15 @@ def replace_keys(
     """
     keys = sought.frame.columns
     candidates = _candidates(table, sought, within).select(*map(column, keys), FILE_COLUMN)
-    files = table.files_holding(lookup_join(candidates, sought, keys, "left_semi", nulls_match=True))
+    files, size = table.files_holding(lookup_join(candidates, sought, keys, "left_semi", nulls_match=True))
     if not files:
         return table if rows is None else table.append(rows, change_id=change_id)
     layout = table.layout()
-    result = lookup_join(table.read_files(files), sought, keys, "left_anti", nulls_match=True)
-    if rows is not None:
-        # Gathering the added rows with the kept ones stops repeated merges from piling up small files.
-        result = layout.gather(result.union(layout.fit(rows)))
-    elif not can_broadcast(table.spark, sought):
-        result = layout.gather(result)
-    return table.rewrite(files, result, change_id=change_id)
+    kept = lookup_join(table.read_files(files), sought, keys, "left_anti", nulls_match=True)
+    added = table.read_files([]) if rows is None else layout.fit(rows)
+    if not can_broadcast(table.spark, sought) or (rows is not None and size <= _CHEAP_TO_GATHER_BYTES):
+        return table.rewrite(files, layout.gather(kept.union(added)), change_id=change_id)
+    return table.rewrite(files, kept.union(layout.gather(added)), change_id=change_id)
 
 
 def insert_unknown(table: Table, rows: DataFrame, keys: Sequence[str], *, within: Column | None = None) -> Table:

@@ -129,6 +129,8 @@ class LiveFolder:
     def _plan(self, run: str, replacing: Iterable[str], notes: Mapping[str, Any]) -> Swap:
         """Choose the fewest renames: whole folders where possible, so that no emptied folder stays behind."""
         outgoing = {path for path in self.whole_folders(replacing) if self.store.exists(join(self.path, path))}
+        if "" in outgoing:
+            outgoing = set(EVERYTHING)
         incoming = []
         unvisited = [("", True)]
         while unvisited:

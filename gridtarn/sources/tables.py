@@ -213,17 +213,22 @@ class Table:
             return self
         return self._publish(rows, layout, [STATISTICS_FOLDER], before_swap, change_id=change_id)
 
-    def read_for_change(self) -> DataFrame:
-        """The table's rows with the file of each in ``FILE_COLUMN``, for finding the files to rewrite."""
+    def prepare_change(self) -> None:
+        """Make sure that the table's files can be rewritten one by one, and that they are all in place."""
         self._require_plain_files()
         self.folder.recover()
-        return self.read().withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
 
-    def files_holding(self, rows: DataFrame) -> list[str]:
-        """The files or whole partitions in which some rows of ``read_for_change`` lie."""
+    def read_for_change(self) -> DataFrame:
+        """The table's rows with the file of each in ``FILE_COLUMN``, for finding the files to rewrite."""
+        self.prepare_change()
+        return self.read().withColumn(FILE_COLUMN, F.struct("_metadata.file_path", "_metadata.file_size"))
+
+    def files_holding(self, rows: DataFrame) -> tuple[list[str], int]:
+        """The files or whole partitions in which some rows of ``read_for_change`` lie, and their bytes."""
         depth = len(self.layout().partition_by) + 1
-        files = rows.select(F.substring_index(FILE_COLUMN, "/", -depth)).distinct().collect()
-        return self.folder.whole_folders(unquote(file) for (file,) in files)
+        files = rows.select(f"{FILE_COLUMN}.*").distinct()
+        sizes = dict(files.select(F.substring_index("file_path", "/", -depth), "file_size").collect())
+        return self.folder.whole_folders(map(unquote, sizes)), sum(sizes.values())
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         """The rows of some files or partitions, named relative to the table."""

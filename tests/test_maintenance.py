@@ -57,13 +57,28 @@ def test_compaction_bounds_the_file_size(fragmented, tmp_path, start_with_one_fi
     assert bag(fragmented.read()) == rows
 
 
+def test_compaction_in_place_leaves_compact_partitions_alone(fragmented, tmp_path):
+    compact(fragmented)
+    files = data_files(tmp_path / "jobs")
+    compact(fragmented.append(fragmented.read().where("month = 2")))
+    after = data_files(tmp_path / "jobs")
+    assert len(after) == 3
+    assert [Path(file).parent.name for file in after - files] == ["month=2"]
+
+
 @pytest.mark.parametrize("count", [0, 1_000])
 def test_compaction_of_an_unpartitioned_table(spark, tmp_path, count):
-    table = compact(Table(spark, str(tmp_path / "plain")).replace(spark.range(0, count, numPartitions=6)))
+    table = Table(spark, str(tmp_path / "plain")).replace(spark.range(0, count, numPartitions=6))
+    compact(append_with_statistics(table, spark.range(0)))
     assert table.read().count() == count
     assert len(data_files(tmp_path / "plain")) == 1
 
 
+def test_compaction_of_a_table_without_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "jobs")).create_if_missing(frame(spark, "id bigint, at bigint", []), MONTHS)
+    assert compact(table, str(tmp_path / "compacted")).read().columns == ["id", "at", "year", "month"]
+
+
 def test_compaction_refuses_a_target_inside_the_table(fragmented):
     with pytest.raises(UnsafeTargetError):
         compact(fragmented, f"{fragmented.path}/compacted")

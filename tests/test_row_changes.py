@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.errors import JOB_FAILURES, DuplicateKeyError, SchemaMismatchError, SourceError
 from gridtarn.functions.epochs import MonthRule
+from gridtarn.operators import row_changes
 from gridtarn.operators.compare import count_changes, partition_counts
 from gridtarn.operators.row_changes import delete_where, update_where, upsert
 from gridtarn.plans.corrections import purge_jobs, repair_epochs
@@ -84,6 +85,14 @@ def test_upsert_replaces_all_rows_of_a_key_and_can_be_repeated(spark, table):
         assert content(table) == bag([*changes, (2, None, JAN), (3, "KILLED", FEB)])
 
 
+@pytest.mark.parametrize(("limit", "january_files"), [(2**20, 1), (0, 2)])
+def test_upsert_shuffles_kept_rows_only_if_they_are_few(spark, table, path, monkeypatch, limit, january_files):
+    monkeypatch.setattr(row_changes, "_CHEAP_TO_GATHER_BYTES", limit)
+    upsert(table, frame(spark, COLUMNS, [(1, "NEW", JAN)]), ["job_id"])
+    assert content(table) == bag([(1, "NEW", JAN), *ROWS[2:]])
+    assert len(data_files(path / "year=2024" / "month=1")) == january_files
+
+
 def test_upsert_refuses_a_key_twice(spark, table):
     with pytest.raises(DuplicateKeyError):
         upsert(table, frame(spark, COLUMNS, [(1, "A", JAN), (1, "A", JAN)]), ["job_id"])
