@@ -44,6 +44,8 @@ def add_commands(commands: Commands) -> None:
     commands.add_for_table("stats", _stats).add_argument("--exact", action="store_true", help="also gives ranges")
     commands.add_for_table("files", _files).add_argument("--columns", nargs="+", default=[], metavar="COLUMN")
 
+    commands.add_for_table("recover", _recover)
+
     stale = commands.add("stale", _stale)
     stale.add_argument("lake", help="the lake's root")
     stale.add_argument("--retention-days", type=int, default=MIN_RETENTION.days)
@@ -80,6 +82,11 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compact(chosen_table(spark, options), options.target, options.file_mib * _MIB)
 
 
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Put a table's files back after a run that was killed among its renames. No writer may be running."""
+    chosen_table(spark, options).prepare_change()
+
+
 def _stats(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the nulls and distinct values of each column."""
     table = chosen_table(spark, options)

@@ -215,9 +215,10 @@ def _running_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _hourly_courses(steps: DataFrame) -> DataFrame:
     """Per site and hour, how the cores in use went from its first step to its last, counted from 0."""
     in_hour = Window.partitionBy("site", "hour").orderBy("instant")
+    level = F.sum("step").over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     per_level = (
         steps.withColumn("hour", whole_div("instant", HOUR_MS))
-        .withColumns({"level": F.sum("step").over(in_hour), "until": F.lead("instant").over(in_hour)})
+        .withColumns({"level": level, "until": F.lead("instant").over(in_hour)})
         .groupBy("site", "hour", "level")
         .agg(
             F.sum("step").alias("step"),

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 FIXED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the call site of every column expression would more than double the time to build a plan.
+    # Recording the call site of a column expression takes several more calls to the JVM for each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

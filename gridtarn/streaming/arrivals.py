@@ -61,9 +61,15 @@ class StreamRun:
 
 
 def with_state_on_disk(spark: SparkSession, max_stores: int | None = None) -> SparkSession:
-    """A session whose streams keep their state in RocksDB: one store per shuffle partition, up to ``max_stores``."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stores = min(partitions, max_stores or partitions)
+    """A session whose streams keep their state in RocksDB. A stream keeps the number of stores it began with.
+
+    Spark opens a store per shuffle partition and commits each one per batch, so there are no more of them than
+    ``max_stores``, or than a cluster of fixed size has cores.
+    """
+    limits = [int(spark.conf.get("spark.sql.shuffle.partitions")), max_stores]
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        limits.append(spark.sparkContext.defaultParallelism)
+    stores = min(filter(None, limits))
     return tuned_session(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)})
 
 

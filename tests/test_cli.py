@@ -56,6 +56,7 @@ def test_changing_a_table(spark, gridtarn, jobs, tmp_path):
     gridtarn("upsert ~/lake/raw/job_info --changes ~/changes.parquet --keys job_id")
     gridtarn("delete ~/lake/raw/job_info --where 'job_id = 1'")
     gridtarn("compact ~/lake/raw/job_info")
+    gridtarn("recover ~/lake/raw/job_info")
     expected = [(2, "failed", 2), (3, "DONE", 3), (4, "NEW", 3)]
     assert bag(jobs.read().select("job_id", "status", "month")) == bag(expected)
     assert f"|1|DONE|{JAN}|1|0|" in gridtarn(f"reconcile ~/lake/raw/job_info {later}")
@@ -81,6 +82,20 @@ def test_a_refusal_gives_a_failing_status(gridtarn, line):
     gridtarn(line, status=1)
 
 
+def test_refreshing_purging_and_registering(spark, gridtarn, tmp_path):
+    rows = frame(spark, "job_id bigint, finaltimestamp bigint, job_submit_timestamp bigint", [(1, 0, 0), (2, 0, 0)])
+    for folder in ("trace_1", "job_info_1", "mon_jdls_parsed"):
+        write_folder(rows, tmp_path / "dumps", folder)
+    feed = frame(spark, "change_id bigint, job_id bigint, op string", [(1, 2, "delete")])
+    write_file(feed, tmp_path / "feed.parquet")
+    schema = f"test_{uuid.uuid4().hex}"
+    assert "|job_info_1|job_id|1|bigint|2|same|" in gridtarn("drift --source-root ~/dumps --folders trace_1 job_info_1")
+    assert "|raw/trace|1|2|2|1|" in gridtarn(f"refresh ~/lake --source-root ~/dumps --run-id 1 --schema {schema}")
+    gridtarn(f"register {schema} attempts ~/lake/raw/trace --analyze")
+    assert "|trace|2|1|1|" in gridtarn(f"purge ~/lake --changes ~/feed.parquet --schema {schema}")
+    assert "|attempts|1|" in gridtarn(f"inventory --schema {schema}")
+
+
 def test_reports_and_builds(spark, gridtarn, odd_extract, tmp_path):
     gridtarn(f"report latest_traces_preview {odd_extract} --param count=3 --output ~/preview")
     assert Table(spark, str(tmp_path / "preview")).read().count() == 3

@@ -1,5 +1,6 @@
 """Each stream gets the same rows in several orders and batches, is stopped at a bad moment, and must agree."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from itertools import count, groupby
@@ -68,6 +69,23 @@ def test_ingest_appends_each_row_once(table, deliver):
     assert bag(table.read().select("trace_id", "month")) == bag([(1, 1), (1, 1), (1, 1), (2, 3), (3, None)])
 
 
+def test_a_running_stream_takes_a_file_that_is_months_older_than_the_last(spark, table, tmp_path):
+    traces = records(spark, TRACE.columns, [{"trace_id": 1}])
+    write_file(traces, tmp_path / "inbox" / "fresh.parquet")
+    write_file(traces, tmp_path / "late.parquet")
+    os.utime(tmp_path / "late.parquet", (JAN, JAN))
+    query = ingest_traces(str(tmp_path / "inbox"), table, StreamRun(str(tmp_path / "progress"), interval="1 second"))
+    try:
+        query.processAllAvailable()
+        (tmp_path / "late.parquet").rename(tmp_path / "inbox" / "late.parquet")
+        # The first wait may end with a look into the inbox that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert table.read().count() == 2
+
+
 def test_deduplication_drops_copies_and_keeps_corrections(table, deliver):
     report = {"trace_id": 1, "status": "DONE", "cpu_time": float("nan"), "finaltimestamp": JAN * 1000}
     timeless, absurd = {"trace_id": 2}, {"trace_id": 3, "finaltimestamp": 2**63 - 1}
