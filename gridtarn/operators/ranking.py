@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridtarn.operators.joins import lookup_join
 from gridtarn.sources.scratch import snapshot
 
+# Up to this many rows, the files that hold them are looked up first, which takes one path per row.
 _PREVIEW_SIZE = 100_000
 
 

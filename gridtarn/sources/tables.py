@@ -325,7 +325,8 @@ class Table:
         if self.format == "parquet" and self.folder.store.exists(join(root, "_delta_log")):
             raise NoSuchTableError(f"{self.path} is a Delta table; as plain Parquet it would show deleted rows")
         try:
-            found = self.spark.read.format(self.format).load(without_globs(root)).schema
+            # With the schema of one file only, a rewrite would drop the columns that others have.
+            found = self.spark.read.load(without_globs(root), self.format, mergeSchema=True).schema
         except JOB_FAILURES as error:
             raise NoSuchTableError(f"{self.path} holds files, but no table: {describe_failure(error)}") from error
         folders = next(self._data_files(root), "").split("/")[:-1]

@@ -8,7 +8,7 @@ from gridtarn.functions.epochs import MonthRule
 from gridtarn.operators.row_changes import delete_where, update_where
 from gridtarn.sources.storage import Store
 from gridtarn.sources.tables import Table
-from tests.support import FEB, JAN, MAR, bag, data_files, frame
+from tests.support import FEB, JAN, MAR, bag, data_files, frame, write_file
 
 COLUMNS = "id bigint, at bigint"
 MONTHS = MonthRule("at", "s")
@@ -42,6 +42,12 @@ def test_a_table_of_another_tool_derives_months_by_the_assumed_rule(spark, tmp_p
     assert bag(table.read()) == bag([(1, JAN, 2024, 1), (2, FEB, 2024, 2)])
 
 
+def test_a_rewrite_keeps_columns_that_only_some_files_of_another_tool_have(spark, tmp_path):
+    write_file(frame(spark, "id bigint", [(1,)]), tmp_path / "jobs" / "a.parquet")
+    write_file(frame(spark, "id bigint, note string", [(2, "kept"), (3, "gone")]), tmp_path / "jobs" / "b.parquet")
+    assert bag(delete_where(Table(spark, str(tmp_path / "jobs")), "id = 3").read()) == bag([(1, None), (2, "kept")])
+
+
 def test_a_path_without_a_table_is_an_error(spark, tmp_path):
     with pytest.raises(NoSuchTableError):
         Table(spark, str(tmp_path / "nothing")).read()
