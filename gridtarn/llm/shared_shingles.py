@@ -1,0 +1,96 @@
+"""How many of each text's shingles also occur in another row, counted over the whole corpus.
+
+This is the one step of the Jaccard join that shuffles every shingle, so they travel as packed arrays of
+32-bit fingerprints, in buckets chosen by the other bits of their hashes. A clash of fingerprints can only
+raise a count, and so never loses a link.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridtarn.llm.arrays import unpack
+from gridtarn.llm.shingles import ShingleSets
+from gridtarn.llm.words import text_chunks
+
+_BUCKET_SHINGLES = 2_000_000
+
+# A block gives each of its ``owners`` a ``credit`` of shingles known to be shared, and a run of ``fingerprints``
+# still to be looked up. The fingerprints after the last run belong to several rows, which have their credit.
+_BLOCK = "bucket bigint, owners binary, credits binary, runs binary, fingerprints binary"
+
+
+def count_shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
+    """For ``texts(text_hash, text)``, give ``(text_hash, shared)``: no less than the shingles found elsewhere too.
+
+    A shingle is sent once per chunk of texts however many of them hold it, so none can overload its bucket.
+    """
+    buckets = max(total_shingles // _BUCKET_SHINGLES + 1, min(8, total_shingles // 10_000))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            sets = ShingleSets.of(chunk["text"], width)
+            if len(sets.tokens):
+                yield _blocks(sets, chunk["text_hash"].to_numpy(), buckets)
+
+    counted = texts.mapInArrow(pack, _BLOCK).groupBy("bucket").applyInArrow(_tally, "text_hash bigint, shared bigint")
+    return counted.groupBy("text_hash").agg(F.sum("shared").alias("shared"))
+
+
+def _blocks(sets: ShingleSets, text_hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    order = np.argsort(sets.tokens)
+    tokens, rows = sets.tokens[order], np.repeat(np.arange(len(text_hashes)), sets.sizes)[order]
+    follows, has_equal = _equal_neighbours(tokens)
+    bucket_of = ((tokens >> 32) + 2**31) * buckets >> 32
+    # Within a bucket, lone shingles are listed by row; one of each repeated shingle comes after them.
+    places = len(text_hashes) + 1
+    cells, credits_at = np.unique(bucket_of * places + rows, return_inverse=True)
+    credits = np.bincount(credits_at[has_equal], minlength=len(cells)).astype(np.int32)
+    runs = np.bincount(credits_at[~has_equal], minlength=len(cells)).astype(np.int32)
+    sent = (bucket_of * places + np.where(has_equal, places - 1, rows))[~follows]
+    fingerprints = tokens[~follows][np.argsort(sent)].astype(np.uint32)
+
+    used, first_cells = np.unique(cells // places, return_index=True)
+    first_fingerprints = np.searchsorted(bucket_of[~follows], used)
+    return pa.record_batch(
+        {
+            "bucket": used,
+            "owners": _packed(text_hashes[cells % places], first_cells),
+            "credits": _packed(credits, first_cells),
+            "runs": _packed(runs, first_cells),
+            "fingerprints": _packed(fingerprints, first_fingerprints),
+        }
+    )
+
+
+def _tally(blocks: pa.Table) -> pa.Table:
+    owners, credits = unpack(blocks["owners"], np.int64), unpack(blocks["credits"], np.int32)
+    runs, fingerprints = unpack(blocks["runs"], np.int32), unpack(blocks["fingerprints"], np.uint32)
+    run_ends, fingerprint_ends = (_ends(blocks[name]) for name in ("runs", "fingerprints"))
+    ownerless = np.diff(fingerprint_ends - np.cumsum(runs)[run_ends - 1], prepend=0)
+    nobody = len(owners)
+    holders = np.repeat(np.insert(np.arange(nobody), run_ends, nobody), np.insert(runs, run_ends, ownerless))
+    entries = np.sort(fingerprints.astype(np.int64) << 32 | holders)
+    _, has_equal = _equal_neighbours(entries >> 32)
+    shared = credits + np.bincount(entries[has_equal] & 0xFFFFFFFF, minlength=nobody + 1)[:nobody]
+    return pa.table({"text_hash": owners[shared > 0], "shared": shared[shared > 0]})
+
+
+def _equal_neighbours(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value equals the one before it, and whether it equals either neighbour."""
+    same = np.concatenate([[False], ordered[1:] == ordered[:-1], [False]])
+    return same[:-1], same[:-1] | same[1:]
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    borders = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(values)])
+
+
+def _ends(column: pa.ChunkedArray) -> np.ndarray:
+    """Where each row's 32-bit numbers end among those of all rows."""
+    return np.cumsum(pc.binary_length(column).to_numpy() // 4)
