@@ -12,13 +12,12 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from gridtarn.functions.columns import MICROSECOND_FORMATS, column
+from gridtarn.functions.columns import column
 from gridtarn.llm.columns import Carried
 from gridtarn.llm.ranks import LOTS, lot_of
 from gridtarn.sources.frames import metadata_frame
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import materialize, snapshot
 
 _RANGES_PER_SHARD = 128
 _SAMPLES_PER_RANGE = 8
@@ -56,9 +55,8 @@ def assign_shards(
         splitters, ranges = _split(points.frame, total, max(1, min(range_bytes, total // (shards * _RANGES_PER_SHARD))))
 
     plan = metadata_frame(records.sparkSession, _deal(ranges, shards), "range int, shard int, first_slot bigint")
-    located = rows.withColumn("range", _range_of(splitters, rows.schema["point"].dataType))
     place = F.row_number().over(Window.partitionBy("range").orderBy("point", "size")) - 1
-    placed = located.withColumn("place", place).join(F.broadcast(plan), "range", "left")
+    placed = _with_range(rows, splitters).withColumn("place", place).join(F.broadcast(plan), "range", "left")
     return carried.restore(placed, shard=F.col("shard"), slot=F.col("first_slot") + F.col("place"))
 
 
@@ -68,20 +66,20 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _split(points: DataFrame, total: int, target: int) -> tuple[str, list[Row]]:
-    """Splitters, as JSON, that cut ``points(point, size)`` into ranges of about ``target``, and those ranges."""
-    kind = points.schema["point"].dataType
-    splitters, ranges, overfull = "[]", [], [0] if total else []
+def _split(points: DataFrame, total: int, target: int) -> tuple[DataFrame, list[Row]]:
+    """One row with the ``splitters`` that cut ``points(point, size)`` into ranges of about ``target``, and those."""
+    in_one_row = F.array_sort(F.collect_set("point")).alias("splitters")
+    splitters, ranges, overfull = points.limit(0).agg(in_one_row), [], [0] if total else []
     for attempt in range(_SAMPLING_PASSES):
         if not overfull:
             break
         stride = max(1, target // (_SAMPLES_PER_RANGE << attempt))
         drawn = points.where(lot_of("point", F.lit(attempt)) / LOTS * stride < F.col("size"))
-        sample = drawn.groupBy("point").agg(F.sum(F.greatest("size", F.lit(stride))).alias("weight"))
-        sample = sample.withColumn("range", _range_of(splitters, kind)).where(F.col("range").isin(overfull))
-        merged = F.array_sort(F.concat(_parsed(splitters, kind), F.collect_set("point")))
-        splitters = _quantiles(sample, target).agg(F.to_json(merged, MICROSECOND_FORMATS)).first()[0]
-        ranges = _weigh(points, _range_of(splitters, kind))
+        candidates = _with_range(drawn, splitters).where(F.col("range").isin(overfull))
+        sample = candidates.groupBy("range", "point").agg(F.sum(F.greatest("size", F.lit(stride))).alias("weight"))
+        chosen = _quantiles(sample, target).union(splitters.select(F.explode("splitters")))
+        splitters = materialize(chosen.agg(in_one_row))
+        ranges = _weigh(_with_range(points, splitters))
         overfull = [found.range for found in ranges if found.bytes > 2 * target and found.divisible]
     return splitters, ranges
 
@@ -98,8 +96,8 @@ def _quantiles(sample: DataFrame, target: int) -> DataFrame:
     return starts.select(F.explode(F.array_compact(F.array(before_key, within_key))).alias("point"))
 
 
-def _weigh(points: DataFrame, range_number: Column) -> list[Row]:
-    measured = points.groupBy(range_number.alias("range")).agg(
+def _weigh(points: DataFrame) -> list[Row]:
+    measured = points.groupBy("range").agg(
         F.sum("size").alias("bytes"),
         F.count("*").alias("rows"),
         (F.min("point") < F.max("point")).alias("divisible"),
@@ -109,19 +107,16 @@ def _weigh(points: DataFrame, range_number: Column) -> list[Row]:
     return sorted(measured.collect())
 
 
-def _range_of(splitters: str, kind: DataType) -> Column:
-    """The number of splitters at or below ``point``, by binary search."""
-    bounds = _parsed(splitters, kind)
+def _with_range(rows: DataFrame, splitters: DataFrame) -> DataFrame:
+    """Add ``range``: the number of splitters at or below ``point``, by binary search."""
+    bounds = F.col("bounds")
     steps = F.transform(F.sequence(F.ceil(F.log2(F.size(bounds) + 1)), F.lit(0)), lambda n: F.pow(2, n).cast("int"))
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(bounds, passed + step - 1) <= F.col("point"), passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
-
-
-def _parsed(splitters: str, kind: DataType) -> Column:
-    return F.from_json(F.lit(splitters), ArrayType(kind), MICROSECOND_FORMATS)
+    searched = rows.withColumn("bounds", splitters.scalar()).withColumn("range", F.aggregate(steps, F.lit(0), advance))
+    return searched.drop("bounds")
 
 
 def _deal(ranges: Sequence[Row], shards: int) -> list[tuple[int, int, int]]:
