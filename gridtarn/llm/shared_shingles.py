@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridtarn.llm.arrays import unpack
 from gridtarn.llm.shingles import ShingleSets
@@ -22,6 +21,7 @@ _BUCKET_SHINGLES = 2_000_000
 # A block gives each of its ``owners`` a ``credit`` of shingles known to be shared, and a run of ``fingerprints``
 # still to be looked up. The fingerprints after the last run belong to several rows, which have their credit.
 _BLOCK = "bucket bigint, owners binary, credits binary, runs binary, fingerprints binary"
+_COUNTS = "home bigint, owners binary, shared binary"
 
 
 def count_shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
@@ -37,8 +37,15 @@ def count_shared_shingles(texts: DataFrame, width: int, total_shingles: int) ->
             if len(sets.tokens):
                 yield _blocks(sets, chunk["text_hash"].to_numpy(), buckets)
 
-    counted = texts.mapInArrow(pack, _BLOCK).groupBy("bucket").applyInArrow(_tally, "text_hash bigint, shared bigint")
-    return counted.groupBy("text_hash").agg(F.sum("shared").alias("shared"))
+    def tally(blocks: pa.Table) -> pa.Table:
+        owners, shared = _tally(blocks)
+        order = np.argsort(owners % buckets)
+        homes, starts = np.unique(owners[order] % buckets, return_index=True)
+        return pa.table({"home": homes, "owners": _packed(owners[order], starts), "shared": _packed(shared[order], starts)})
+
+    # A text's counts lie in as many buckets as it has shared shingles, so they travel home as packed arrays too.
+    partial = texts.mapInArrow(pack, _BLOCK).groupBy("bucket").applyInArrow(tally, _COUNTS)
+    return partial.groupBy("home").applyInArrow(_add_up, "text_hash bigint, shared bigint")
 
 
 def _blocks(sets: ShingleSets, text_hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -67,7 +74,8 @@ def _blocks(sets: ShingleSets, text_hashes: np.ndarray, buckets: int) -> pa.Reco
     )
 
 
-def _tally(blocks: pa.Table) -> pa.Table:
+def _tally(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owners of a bucket's shared shingles, and how many each has there."""
     owners, credits = unpack(blocks["owners"], np.int64), unpack(blocks["credits"], np.int32)
     runs, fingerprints = unpack(blocks["runs"], np.int32), unpack(blocks["fingerprints"], np.uint32)
     run_ends, fingerprint_ends = (_ends(blocks[name]) for name in ("runs", "fingerprints"))
@@ -77,7 +85,12 @@ def _tally(blocks: pa.Table) -> pa.Table:
     entries = np.sort(fingerprints.astype(np.int64) << 32 | holders)
     _, has_equal = _equal_neighbours(entries >> 32)
     shared = credits + np.bincount(entries[has_equal] & 0xFFFFFFFF, minlength=nobody + 1)[:nobody]
-    return pa.table({"text_hash": owners[shared > 0], "shared": shared[shared > 0]})
+    return owners[shared > 0], shared[shared > 0].astype(np.int32)
+
+
+def _add_up(counts: pa.Table) -> pa.Table:
+    texts, places = np.unique(unpack(counts["owners"], np.int64), return_inverse=True)
+    return pa.table({"text_hash": texts, "shared": np.bincount(places, unpack(counts["shared"], np.int32)).astype(np.int64)})
 
 
 def _equal_neighbours(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
