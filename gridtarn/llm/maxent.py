@@ -15,7 +15,7 @@ from gridtarn.llm.arrays import ranges
 # The features, as distances back from the predicted symbol: bigram, trigram and two skip-grams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-_BATCH = 4096
+_BATCH = 2048
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -52,7 +52,7 @@ class MaxEnt:
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability. ``offsets`` are the borders of the texts."""
         logs = np.zeros(len(symbols))
-        for level in self._levels(symbols, offsets):
+        for level in self._levels(symbols, offsets, slice(None)):
             for start in range(0, len(symbols), _BATCH):
                 batch = level[start : start + _BATCH]
                 odds, totals = self._odds(batch)
@@ -65,24 +65,27 @@ class MaxEnt:
         A row's steps shrink with the root of its uses. They are also held below the inverse of its uses in one
         batch, beyond which their sum would overshoot.
         """
-        levels, batches = self._levels(symbols, offsets), len(symbols) // _BATCH + 1
+        batches = len(symbols) // _BATCH + 1
+        # Tokens at a stride come from all texts, so that no single text dominates a batch.
+        order = np.arange(batches * _BATCH).reshape(_BATCH, batches).T.ravel()
+        levels = self._levels(symbols, offsets, order[order < len(symbols)])
         uses = sum(np.bincount(level.rows.ravel(), minlength=len(seen)) for level in levels)
         seen += uses
         steps = (1 / (np.sqrt(seen + 100) / (10 * rate) + len(TEMPLATES) * uses / (2 * batches))).astype(np.float32)
         # Adding two weights at a time, as one complex number, halves the cost of the scattered updates.
         pairs = self.weights.view(np.complex64)
-        within_row = np.arange(pairs.shape[1])
-        for first in range(batches):
+        within_row = np.tile(np.arange(pairs.shape[1]), _BATCH)
+        for start in range(0, len(symbols), _BATCH):
             for level in levels:
-                # Tokens at a stride come from all texts, so that no single text dominates a batch.
-                batch = level[first::batches]
+                batch = level[start : start + _BATCH]
                 gradient, totals = self._odds(batch)
-                gradient /= -totals[:, None]
+                gradient *= -1 / totals[:, None]
                 gradient[np.arange(len(gradient)), batch.outcomes] += 1
                 for rows in batch.rows:
-                    cells = (rows * pairs.shape[1])[:, None] + within_row
-                    change = gradient * steps[rows, None]
-                    np.add.at(pairs.ravel(), cells.ravel(), change.view(np.complex64).ravel())
+                    cells = np.repeat(rows * pairs.shape[1], pairs.shape[1])
+                    cells += within_row[: len(cells)]
+                    change = np.einsum("ij,i->ij", gradient, steps.take(rows))
+                    np.add.at(pairs.ravel(), cells, change.view(np.complex64).ravel())
 
     def _odds(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
         logits = self.biases.take(level.bias_rows, axis=0)
@@ -91,15 +94,15 @@ class MaxEnt:
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def _levels(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[Level, Level]:
+    def _levels(self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray | slice) -> tuple[Level, Level]:
         size, width = self.weights.shape
-        history = {back: _earlier(symbols, offsets, back) for back in set(sum(TEMPLATES, ()))}
+        history = {back: _earlier(symbols, offsets, back)[order] for back in set(sum(TEMPLATES, ()))}
         features = np.empty((len(TEMPLATES), len(symbols)), np.uint32)
         for number, template in enumerate(TEMPLATES):
             features[number] = _stir(np.array([number + 1], np.uint32))
             for back in template:
                 features[number] = _stir(features[number] + history[back])
-        classes, members = np.divmod(symbols, width)
+        classes, members = np.divmod(symbols[order], width)
         in_class = _stir(features + classes.astype(np.uint32))
         return (
             Level((features & size - 1).astype(np.intp), np.full(len(symbols), width), classes),
