@@ -67,7 +67,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches, 3 * CHUNK_BYTES):
+        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             encoder = encoder or TextEncoder(definition.value)
             yield _pieces(chunk["doc_id"], encoder.encode(chunk["text"]), capacity, end_id)
 

@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gridtarn.llm.arrays import list_array
+from gridtarn.llm.arrays import list_array, slices_by_weight
 from gridtarn.llm.words import Words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -16,7 +17,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Latin letters, then ASCII punctuation other than the apostrophe, which would start a contraction.
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-&(-/:-@]*)$"
 _PROBE = "The  quick,\tbrown Fox's ÉLAN!!\nStraße 12b -- naïve... the end?"
-_STEMS_PER_CALL = 64
+_STEMS_PER_TEXT = 64
+# The tokenizer takes hundreds of bytes for each token of a call.
+_BYTES_PER_CALL = 64 * 1024
 _IDS = pa.list_(pa.uint32())
 
 
@@ -36,38 +39,37 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._stems, self._rests = _Memo(self._encode_stems), _Memo(self._encode_whole)
-        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._word_ends = [number for token, number in self._tokenizer.get_vocab().items() if mark and token.endswith(mark)]
+        self._tokenizer, self._word_ends = _load(definition)
+        self._stems, self._rests = _Memo(), _Memo()
         probe = pa.array([_PROBE])
-        self._by_word = bool(mark) and self._encode_by_word(probe).equals(self._encode_whole(probe))
+        self._by_word = self._word_ends.any() and self._encode_by_word(probe).equals(self._encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        decoded = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
-        return pa.array([found.ids for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)], _IDS)
+        parts = [pa.array([], _IDS)]
+        for rows in slices_by_weight(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+            decoded = [text.decode(errors="replace") for text in texts[rows].cast(pa.binary()).to_pylist()]
+            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(parts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts.cast(pa.string()), lower=False)
         stems, rests = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
-        halves = pa.concat_arrays(
-            [self._stems.get(pc.utf8_lower(stems).fill_null("")), self._rests.get(pc.coalesce(rests, words.vocabulary))]
-        )
+        stem_ids = self._stems.get(pc.utf8_lower(stems).fill_null(""), self._encode_stems)
+        halves = pa.concat_arrays([stem_ids, self._rests.get(pc.coalesce(rests, words.vocabulary), self._encode_whole)])
         spellings = len(words.vocabulary)
         in_turn = np.arange(2 * spellings).reshape(2, spellings).T.ravel()
         by_spelling = _chain(halves, in_turn, np.arange(0, 2 * spellings + 1, 2))
         return _chain(by_spelling, words.codes, words.offsets)
 
     def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
-        """Encode runs of letters many to a call, and part their ids again at the word ends."""
-        borders = np.append(np.arange(0, len(stems), _STEMS_PER_CALL), len(stems))
+        """Encode runs of letters many to a text, and part their ids again at the word ends."""
+        borders = np.append(np.arange(0, len(stems), _STEMS_PER_TEXT), len(stems))
         ids = self._encode_whole(pc.binary_join(list_array(stems, borders), " ")).flatten()
-        return list_array(ids, np.append(0, np.flatnonzero(np.isin(ids.to_numpy(), self._word_ends)) + 1))
+        return list_array(ids, np.append(0, np.flatnonzero(self._word_ends[ids.to_numpy()]) + 1))
 
 
 class _Memo:
@@ -75,24 +77,37 @@ class _Memo:
 
     _LIMIT = 1_000_000
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
-        self._encode = encode
+    def __init__(self) -> None:
         self._forget()
 
-    def get(self, strings: pa.Array) -> pa.ListArray:
+    def get(self, strings: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         if len(self._strings) > self._LIMIT:
             self._forget()
         known = len(self._strings)
         # Dictionary codes follow first appearance, so the known strings keep their places.
         encoded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
         self._strings = encoded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._strings[known:])])
+        self._ids = pa.concat_arrays([self._ids, encode(self._strings[known:])])
         return self._ids.take(encoded.indices[known:])
 
     def _forget(self) -> None:
         self._strings, self._ids = pa.array([""]), pa.array([[]], _IDS)
 
 
+@lru_cache(maxsize=1)
+def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer and, by id, whether a token ends a word. A worker's tasks share them."""
+    # A task has one core. The library would start a thread, with memory of its own, for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    mark, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    word_ends[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+    return tokenizer, word_ends
+
+
 def _chain(lists: pa.ListArray, picks: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """For each run of ``picks``, the picked lists joined into one."""
     picked = lists.take(picks)
