@@ -75,18 +75,22 @@ def job_history(spark: SparkSession, data_dir: str, outcome: Column, cutoff: dat
     return JobHistory(lessons, count, jobs.where(is_later))
 
 
-def train_and_save(estimator: Estimator, lessons: DataFrame, path: str) -> None:
-    """Fit an estimator to features with a ``label``, and replace the model at ``path`` once it is saved whole."""
+def train_and_save(estimator: Estimator, lessons: DataFrame, path: str) -> PipelineModel:
+    """Fit an estimator to submission features with a ``label``, and save the model."""
     stages = [
         HashingTF(inputCol="traits", outputCol="trait_slots", numFeatures=_TRAIT_SLOTS),
         VectorAssembler(inputCols=["trait_slots", *(f"log_{name}" for name in _SIZES)], outputCol="features"),
         estimator,
     ]
-    model = Pipeline(stages=stages).fit(lessons)
-    folder = LiveFolder(lessons.sparkSession, path)
-    folder.publish(lambda staged: model.save(join(staged, "model")), replacing=EVERYTHING)
+    return save_model(lessons.sparkSession, Pipeline(stages=stages).fit(lessons), path)
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
+    """Replace the model at ``path`` once the new one is saved whole."""
+    LiveFolder(spark, path).publish(lambda staged: model.save(join(staged, "model")), replacing=EVERYTHING)
+    return model
 
 
 def load_model(path: str) -> PipelineModel:
-    """A model saved by ``train_and_save``. It takes the rows of ``submission_features``."""
+    """A saved model. Those of ``train_and_save`` take the rows of ``submission_features``."""
     return PipelineModel.load(join(path, "model"))

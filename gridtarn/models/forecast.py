@@ -1,11 +1,12 @@
 """Forecasting each site's daily attempts, for capacity planning.
 
 A forecast is a level times a weekday factor. The level is an exponentially weighted mean of the past weeks,
-quiet days included. The factors come from the past year and lean on the site's region, so that a small site
+quiet days included. The factors come from all history and lean on the site's region, so that a small site
 does not take its noise for a weekly rhythm. All of it is grouped sums over daily counts.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from gridtarn.functions.attempts import has_end
 from gridtarn.functions.epochs import epoch_date
 from gridtarn.sources.inputs import read_input, read_traces
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import materialize
 
-_HISTORY_WEEKS = 52
+# A day has substantial traffic if it, and the week up to it, reach these shares of a usual day and week.
+_SUBSTANTIAL_DAY, _SUBSTANTIAL_WEEK = 0.05, 0.25
 
 # A week counts this much of the week after it: a half-life of about four weeks.
 _WEEKLY_DECAY = 0.85
@@ -48,11 +50,11 @@ def forecast_site_load(spark: SparkSession, data_dir: str, days: int = 28, last_
     """``expected_attempts`` per site on each of the ``days`` after ``last_day``, with an 80% interval.
 
     Only history up to ``last_day`` is used, so an earlier date gives a backtest. By default it is the last
-    confirmed day. Registered sites without recent attempts are forecast to have none.
+    day with substantial traffic, so that stray dates do not move it. Registered sites without any
+    attempts are forecast to have none.
     """
-    latest = F.coalesce(F.max(F.when(F.col("confirmed"), F.col("day"))), F.max("day"))
-    daily = snapshot(daily_attempts(read_traces(spark, data_dir)), last_day=latest.cast("string"))
-    origin = F.lit(last_day or daily.metrics["last_day"]).cast("date")
+    daily = materialize(daily_attempts(read_traces(spark, data_dir)))
+    origin = F.lit(last_day or _last_busy_day(daily)).cast("date")
 
     age = F.date_diff(origin, "day")
     week = F.floor(age / 7)
@@ -60,7 +62,7 @@ def forecast_site_load(spark: SparkSession, data_dir: str, days: int = 28, last_
     total_weight = 7 * (1 - F.pow(F.lit(_WEEKLY_DECAY), F.max(week) + 1)) / (1 - _WEEKLY_DECAY)
     attempts = F.col("attempts").cast("double")
     history = (
-        daily.frame.where(age.between(0, 7 * _HISTORY_WEEKS - 1))
+        daily.where(age >= 0)
         .groupBy("site")
         .agg(
             (F.sum(weight * attempts) / total_weight).alias("level"),
@@ -89,6 +91,20 @@ def forecast_site_load(spark: SparkSession, data_dir: str, days: int = 28, last_
     )
 
 
+def _last_busy_day(daily: DataFrame) -> date | None:
+    """The last confirmed day with substantial traffic. The calendar bounds the totals that it looks through."""
+    days = daily.groupBy("day").agg(F.sum("attempts"), F.bool_or("confirmed")).collect()
+    totals = {day: attempts for day, attempts, _ in days}
+    usual = median(totals.values() or [0])
+
+    def standing(day: date, attempts: int, confirmed: bool | None) -> tuple[bool, bool, date]:
+        week = sum(totals.get(day - timedelta(back), 0) for back in range(7))
+        is_busy = attempts > max(1, _SUBSTANTIAL_DAY * usual) and week >= _SUBSTANTIAL_WEEK * 7 * usual
+        return is_busy, bool(confirmed), day
+
+    return max((standing(*day) for day in days), default=[None])[-1]
+
+
 def _with_weekday_factors(sites: DataFrame) -> DataFrame:
     """Add ``factors``: seven numbers from Monday on, with a mean of 1."""
     region = Window.partitionBy("grid_region")

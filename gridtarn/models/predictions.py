@@ -4,13 +4,11 @@ Both models learn from the jobs submitted before a cutoff, are saved under ``mod
 judged on the later jobs. The verdict is logged and kept as a table beside the model.
 """
 
-import logging
 import math
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +17,9 @@ from pyspark.sql import functions as F
 from gridtarn.functions.attempts import failed, succeeded
 from gridtarn.lake import Lake
 from gridtarn.models.features import TRAINING_CUTOFF, job_history, load_model, train_and_save
-from gridtarn.sources.frames import metadata_frame
+from gridtarn.models.quality import MAX_ITERATIONS, TOLERANCE, area_under_roc, keep_quality
 from gridtarn.sources.storage import join
 
-log = logging.getLogger(__name__)
-
 # Ridge penalties as a number of jobs, so that rare owners and packages need evidence before they count.
 _FAILURE_PRIOR = 100.0
 _WALL_TIME_PRIOR = 10.0
@@ -43,27 +39,34 @@ def with_predicted_seconds(model: PipelineModel, features: DataFrame) -> DataFra
 
 
 def predict_job_failure(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    cutoff: datetime = TRAINING_CUTOFF,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """The ``risk`` of each later job by logistic regression, beside whether it ``had_failure``."""
     lake = lake or Lake.scratch(spark)
     path = join(lake.root, "models", "job_failure")
     history = job_history(spark, data_dir, F.bool_or(failed()), cutoff)
     label = F.col("outcome").cast("double")
-    estimator = LogisticRegression(
-        family="binomial", regParam=_FAILURE_PRIOR / history.earlier_count, standardization=False, maxIter=20
-    )
-    train_and_save(estimator, history.earlier.withColumn("label", label), path)
+    estimator = LogisticRegression(family="binomial", standardization=False, maxIter=max_iterations, tol=tolerance)
+    estimator.setRegParam(_FAILURE_PRIOR / history.earlier_count)
+    model = train_and_save(estimator, history.earlier.withColumn("label", label), path)
 
     scored = with_failure_risk(load_model(path), history.later)
-    known = scored.select("risk", label.alias("label")).dropna()
-    area = None if known.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(known)
-    _keep_quality(lake, "job_failure", {"area_under_roc": area})
+    keep_quality(lake, "job_failure", model, {"area_under_roc": area_under_roc(scored, "risk", "outcome")})
     return scored.select("job_id", F.col("outcome").alias("had_failure"), "risk")
 
 
 def predict_wall_time(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    cutoff: datetime = TRAINING_CUTOFF,
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """The ``predicted_seconds`` of each later job, beside the ``actual_seconds`` of its longest success.
 
@@ -73,18 +76,13 @@ def predict_wall_time(
     path = join(lake.root, "models", "wall_time")
     longest_success = F.max(F.when(succeeded() & (F.col("wall_time") > 0), F.col("wall_time")))
     history = job_history(spark, data_dir, longest_success, cutoff)
-    estimator = LinearRegression(regParam=_WALL_TIME_PRIOR / history.earlier_count, standardization=False, maxIter=20)
-    train_and_save(estimator, history.earlier.withColumn("label", F.log("outcome")), path)
+    estimator = LinearRegression(standardization=False, maxIter=max_iterations, tol=tolerance)
+    estimator.setRegParam(_WALL_TIME_PRIOR / history.earlier_count)
+    model = train_and_save(estimator, history.earlier.withColumn("label", F.log("outcome")), path)
 
     scored = with_predicted_seconds(load_model(path), history.later)
     median = history.earlier.agg(F.percentile_approx("outcome", 0.5)).first()[0]
     guesses = {"mean_log_error": F.col("predicted_seconds"), "mean_log_error_of_median": F.lit(median)}
     errors = scored.agg(*(F.avg(F.abs(F.log(guess / F.col("outcome")))).alias(name) for name, guess in guesses.items()))
-    _keep_quality(lake, "wall_time", errors.first().asDict())
+    keep_quality(lake, "wall_time", model, errors.first().asDict())
     return scored.select("job_id", F.col("outcome").alias("actual_seconds"), "predicted_seconds")
-
-
-def _keep_quality(lake: Lake, model: str, measures: dict[str, float | None]) -> None:
-    log.info("quality of the %s model on later jobs: %s", model, measures)
-    rows = metadata_frame(lake.spark, measures.items(), "measure string, value double")
-    lake.table("models", f"{model}_quality").replace(rows)
