@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtarn.datasets import DATASETS, Dataset
+from gridtarn.errors import SourceError
 from gridtarn.functions.attempts import has_end
 from gridtarn.functions.columns import column, floor_div, names_that_hold, row_digest, whole_div
 from gridtarn.functions.epochs import epoch_date, epoch_micros, is_plausible, utc_micros
@@ -136,8 +137,10 @@ def _epoch_units(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _overlap(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    names = sorted(row.folder for row in rows.select("folder").dropna().distinct().collect())
-    folders = F.lit(names).cast("array<string>")
+    names = [row.folder for row in rows.select("folder").distinct().collect()]
+    if None in names:
+        raise SourceError(f"the rows of {dataset.name} do not tell their folders; give the source folders, not a lake")
+    folders = F.lit(sorted(names)).cast("array<string>")
     place = F.array_position(folders, F.col("folder")).cast("int") - 1
     words = [f"folders_{number}" for number in range(len(names) // 64 + 1)]
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place"))

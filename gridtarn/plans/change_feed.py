@@ -2,13 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import names_that_hold
 from gridtarn.functions.epochs import utc_literal
 from gridtarn.lake import Lake
-from gridtarn.operators.ordered import OrderedRows
 from gridtarn.sources.inputs import read_job_changes
 
 _FEED_COLUMNS = ("change_id", "op", "changed_at")
@@ -31,34 +30,33 @@ def records_of(changes: DataFrame) -> DataFrame:
     return changes.where(~is_delete()).drop(*_FEED_COLUMNS)
 
 
-def job_status_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Write ``processed/job_status_history``: the periods during which each job kept one status.
+def status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods during which each job kept one status.
 
     A period ends with the job's next change of status or with a delete, and is open (``valid_to`` is null)
     if nothing follows. Deletes start no period.
+
+    The feed is cut into ranges of job and change, so that a busy job spans many tasks. Changes are folded into
+    periods within each range, and only a job's first and last period in a range meet those of the other ranges.
     """
     changes = read_job_changes(spark, data_dir).select(
-        "job_id", "change_id", "changed_at", "status", is_delete().alias("deletes")
-    )
-    goes_on = ~F.col("deletes") & ~F.col("next.deletes") & F.col("status").eqNullSafe(F.col("next.status"))
-    ends = F.when(goes_on, 0).otherwise(1)
-    numbered = (
-        OrderedRows.of(changes.distinct(), "job_id", ["change_id"])
-        .with_next("next", "status", "deletes", "changed_at")
-        .with_running_sum("ends_so_far", ends)
-    )
-    periods = (
-        numbered.rows.where(~F.col("deletes"))
-        .groupBy("job_id", "status", (F.col("ends_so_far") - ends).alias("period"))
-        .agg(
-            F.min("change_id").alias("first_change_id"),
-            F.min_by("changed_at", "change_id").alias("valid_from"),
-            F.max_by("next.changed_at", "change_id").alias("valid_to"),
-            F.count("*").alias("change_count"),
-        )
-        .select("job_id", "first_change_id", "status", "valid_from", "valid_to", "change_count")
+        "job_id",
+        F.col("change_id").alias("first_change_id"),
+        F.struct(is_delete().alias("deleted"), "status").alias("state"),
+        F.col("changed_at").alias("valid_from"),
     )
-    return (lake or Lake.scratch(spark)).save_processed("job_status_history", periods)
+    ranged = changes.repartitionByRange("job_id", "first_change_id").distinct()
+    single = {"slice": F.spark_partition_id(), "valid_to": F.lit(None), "change_count": F.lit(1)}
+    within = _folded(ranged.withColumns(single), "slice")
+    is_inner = (F.col("period") > 1) & F.col("valid_to").isNotNull()
+    periods = _folded(within.withColumn("inner", F.when(is_inner, F.col("first_change_id"))), "inner")
+    columns = ("job_id", "first_change_id", "state.status", "valid_from", "valid_to", "change_count")
+    return periods.where(~F.col("state.deleted")).select(*columns)
+
+
+def job_status_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Write the ``status_periods`` as ``processed/job_status_history``."""
+    return (lake or Lake.scratch(spark)).save_processed("job_status_history", status_periods(spark, data_dir))
 
 
 def job_version_diff(
@@ -97,3 +95,21 @@ def job_version_diff(
         old["status"].alias("old_status"),
         new["status"].alias("new_status"),
     )
+
+
+def _folded(periods: DataFrame, part: str) -> DataFrame:
+    """Within each job and ``part``, merge an open period with the next of the same state, and end it at another."""
+    in_order = Window.partitionBy("job_id", part).orderBy("first_change_id")
+    goes_on = F.col("state").eqNullSafe(F.lag("state").over(in_order)) & F.lag("valid_to").over(in_order).isNull()
+    end = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
+    return (
+        periods.withColumns({"starts": ~goes_on, "end": end})
+        .withColumn("period", F.count_if("starts").over(in_order))
+        .groupBy("job_id", part, "period", "state")
+        .agg(
+            F.min("first_change_id").alias("first_change_id"),
+            F.min_by("valid_from", "first_change_id").alias("valid_from"),
+            F.max_by("end", "first_change_id").alias("valid_to"),
+            F.sum("change_count").alias("change_count"),
+        )
+    )

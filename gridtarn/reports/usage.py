@@ -38,8 +38,11 @@ def cpu_efficiency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = F.when(F.grouping("grid_region") == 1, "total").when(F.grouping("site") == 1, "region").otherwise("site")
     return (
         per_site.join(read_input(spark, data_dir, "grid_sites"), "site", "left")
+        # A rollup of no rows would have no total. This row counts nothing and shows only there.
+        .unionByName(spark.range(1).toDF("row_count"), allowMissingColumns=True)
         .rollup("grid_region", "site")
         .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in measures))
+        .where((F.col("row_count") > 0) | (F.col("grain") == "total"))
         .select("grain", "grid_region", "site", *measures)
         .withColumn("efficiency", F.col("cpu_seconds") / F.col("core_seconds"))
     )

@@ -42,3 +42,9 @@ def test_time_filters_reach_the_scan(spark, sample_extract):
 
 def test_only_the_needed_fields_of_a_struct_are_read(spark, sample_extract):
     assert "requirements:struct<memory_mb:int,ttl_s:int>" in plan_of(usage.resource_request_fit(spark, sample_extract))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_status_periods_take_one_scan(spark, sample_extract):
+    plan = plan_of(change_feed.status_periods(spark, sample_extract))
+    assert [len(re.findall(rf"\(\d+\) {step}", plan)) for step in ("Scan", "Exchange", r"\w*Join")] == [1, 3, 0]
