@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from gridtarn.sources.catalog import TableName
+from gridtarn.sources.named import table_named
 from gridtarn.sources.tables import FORMATS, Table
 
 Action = Callable[[SparkSession, argparse.Namespace], object]
@@ -33,13 +34,17 @@ class Commands:
     def add_for_table(self, name: str, action: Action) -> argparse.ArgumentParser:
         """A command whose first argument is a table, to be opened with ``chosen_table``."""
         command = self.add(name, action)
-        command.add_argument("table", help="the table's path")
-        command.add_argument("--name", type=table_name, metavar="SCHEMA.TABLE", help="also register it by this name")
+        command.add_argument("table", nargs="?", help="the table's path; a registered table needs only --name")
+        command.add_argument("--name", type=table_name, metavar="SCHEMA.TABLE", help="its name in the catalog")
         return command
 
 
 def chosen_table(spark: SparkSession, options: argparse.Namespace) -> Table:
-    return Table(spark, options.table, options.format, options.name)
+    if options.table:
+        return Table(spark, options.table, options.format, options.name)
+    if not options.name:
+        raise ValueError("give the table's path or its --name")
+    return table_named(spark, options.name)
 
 
 def table_name(text: str) -> TableName:

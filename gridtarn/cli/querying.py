@@ -9,7 +9,8 @@ from gridtarn.lake import Lake
 from gridtarn.plans.export import DEFAULT_ROW_LIMIT, export_schema
 from gridtarn.plans.inspection import count_tables, data_dictionary, inspect_table
 from gridtarn.plans.querying import register_table, save_managed
-from gridtarn.sources.catalog import SESSION_CATALOG, analyze_table, run_sql
+from gridtarn.sources.catalog import SESSION_CATALOG, analyze_table
+from gridtarn.sources.named import run_sql
 
 
 def add_commands(commands: Commands) -> None:
@@ -33,6 +34,7 @@ def add_commands(commands: Commands) -> None:
     export = _with_schema(commands.add("export", _export))
     export.add_argument("output_dir", help="a folder that all executors can reach")
     export.add_argument("--limit", type=int, default=DEFAULT_ROW_LIMIT, help="rows per table; 0 means all")
+    export.add_argument("--null-marker", metavar="TEXT", help="write this for null, in place of an empty field")
 
 
 def _inspect(spark: SparkSession, options: Namespace) -> None:
@@ -43,6 +45,8 @@ def _inspect(spark: SparkSession, options: Namespace) -> None:
 def _register(spark: SparkSession, options: Namespace) -> None:
     """Make existing files queryable by name."""
     table = register_table(spark, options.schema, options.name, options.location, options.format)
+    if table.half_swap():
+        raise table.unfinished_error()
     if options.analyze:
         analyze_table(spark, table.name)
 
@@ -65,7 +69,8 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, options: Namespace) -> DataFrame:
     """Export every table of a schema as CSV."""
-    return export_schema(spark, options.output_dir, _schema(spark, options), options.limit, options.catalog)
+    schema = _schema(spark, options)
+    return export_schema(spark, options.output_dir, schema, options.limit, options.catalog, options.null_marker)
 
 
 def _with_schema(command: ArgumentParser) -> ArgumentParser:

@@ -24,6 +24,14 @@ class UnsafeTargetError(LakeError):
     """Writing to a location would displace the job's own input."""
 
 
+class UnfinishedChangeError(LakeError):
+    """A table's files are being swapped, or a killed run left them so."""
+
+
+class CopyMismatchError(LakeError):
+    """A copy does not have the rows of its source."""
+
+
 class DuplicateKeyError(LakeError):
     """A change set has more than one row for a key."""
 

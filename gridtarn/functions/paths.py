@@ -20,6 +20,11 @@ def uri_to_path(uri: str | Column) -> Column:
     return F.when(is_encoded & is_utf8, decoded).otherwise(path)
 
 
+def last_segments(uri: str | Column, count: int) -> Column:
+    """The end of a URI that Spark gives for a file, decoded."""
+    return F.url_decode(F.replace(F.substring_index(column(uri), "/", -count), F.lit("+"), F.lit("%2B")))
+
+
 def directory_of(path: str | Column) -> Column:
     """A path up to its last slash; empty if it has none."""
     return F.regexp_extract(column(path), r"(?s)\A(.*)/", 1)

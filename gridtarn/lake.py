@@ -9,7 +9,7 @@ from gridtarn.datasets import DATASETS, Dataset
 from gridtarn.functions.epochs import MonthRule
 from gridtarn.parallel import for_each
 from gridtarn.sources.catalog import TableName, create_schema
-from gridtarn.sources.inputs import read_dataset
+from gridtarn.sources.inputs import read_dataset, table_at
 from gridtarn.sources.publishing import HISTORY_FOLDER
 from gridtarn.sources.scratch import scratch_folder
 from gridtarn.sources.storage import Store, join
@@ -70,6 +70,18 @@ class Lake:
     def load_all(self, data_dir: str) -> list[Table]:
         return for_each(self.spark, lambda dataset: self.load(dataset, data_dir), DATASETS)
 
+    def attach(self, dataset: Dataset, data_dir: str) -> Table:
+        """Make a dataset readable by its name. If the data folder is a lake, nothing is written; else it is loaded."""
+        table = table_at(self.spark, join(data_dir, dataset.target))
+        if not table.exists():
+            return self.load(dataset, data_dir)
+        if self.schema:
+            table.declare(TableName(self.schema, dataset.name))
+        return table
+
+    def attach_all(self, data_dir: str) -> list[Table]:
+        return for_each(self.spark, lambda dataset: self.attach(dataset, data_dir), DATASETS)
+
     def save_processed(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table in the processed zone and read it back."""
         return self.table("processed", name).replace(rows, new_schema=True).read()

@@ -1,29 +1,34 @@
 """Rewriting a table of many small files into few large ones."""
 
-from pyspark.sql import Row
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gridtarn.errors import UnsafeTargetError
-from gridtarn.functions.paths import directory_of
-from gridtarn.operators.union import stack
-from gridtarn.session import tuned_session
-from gridtarn.sources.listing import list_objects
+from gridtarn.functions.columns import column
+from gridtarn.functions.paths import directory_of, last_segments
+from gridtarn.operators.joins import lookup_join
+from gridtarn.sources.frames import metadata_frame
+from gridtarn.sources.scratch import Snapshot, snapshot
 from gridtarn.sources.storage import overlap
 from gridtarn.sources.tables import Table
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
-# Epochs in a wrong unit can make thousands of partitions below this size, too many for a scan each.
-_TINY_PARTITION_BYTES = 4 * 1024 * 1024
+# So much of each large partition is written on trial.
+_TRIAL_BYTES = 32 * 1024 * 1024
 
 
 def compact(table: Table, target: str | None = None, file_bytes: int = TARGET_FILE_BYTES) -> Table:
     """Rewrite a table into Snappy files of at most about ``file_bytes``, at ``target`` or else in place.
 
-    Partitions are not shuffled: the scan of each is told to pack ``file_bytes`` of input into a task, and a
-    task writes one file. That also keeps the rows' order, and with it their compression and the ranges by
-    which readers skip data. Only tiny partitions are read together and then gathered into a file each. In place,
-    partitions that are already compact are left alone.
+    Small files are mostly overhead, so their bytes do not tell how large the new files will be. A trial write
+    measures each large partition's bytes per row, and its rows are then cut into equal runs, one per file. All
+    partitions share one scan and one shuffle. The rows keep their order, and with it their compression and the
+    ranges by which readers skip data. In place, partitions that are already compact are left alone.
     """
     if file_bytes <= 0:
         raise ValueError("file_bytes must be positive")
@@ -34,43 +39,80 @@ def compact(table: Table, target: str | None = None, file_bytes: int = TARGET_FI
     partitions = [p for p in _partition_sizes(table) if target or _is_due(p, file_bytes)]
     if not (target or partitions):
         return table
-    source = Table(tuned_session(table.spark, _packing_settings(table, partitions, file_bytes)), table.path)
-
-    limit = min(file_bytes, _TINY_PARTITION_BYTES)
-    tiny = source.read_files([p.folder for p in partitions if p.bytes <= limit])
-    scans = [tiny.repartition(*layout.partition_by) if layout.partition_by else tiny]
-    scans += [source.read_files([p.folder]) for p in partitions if p.bytes > limit]
+    rows = _in_new_files(table, partitions, file_bytes) if partitions else table.read_files([])
     if target:
-        return Table(table.spark, target).replace_fitted(stack(scans), layout, gather=False)
-    return table.rewrite([p.folder for p in partitions], stack(scans))
+        options = {"gather": False, "statistics": table.keeps_statistics()}
+        return Table(table.spark, target).replace_fitted(rows, layout, **options)
+    return table.rewrite([p.folder for p in partitions], rows)
+
+
+def _partition_sizes(table: Table) -> list[Row]:
+    sizes = F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"), F.max("size_bytes").alias("largest")
+    return table.files().groupBy(directory_of("file").alias("folder")).agg(*sizes).collect()
 
 
 def _is_due(partition: Row, file_bytes: int) -> bool:
-    """Whether packing is sure to save a file, or a file is clearly too large."""
-    return partition.files // 2 * file_bytes >= partition.bytes or partition.largest_file[0] > 1.25 * file_bytes
+    """Whether at least half of the files would go, or a file is clearly too large."""
+    return partition.files // 2 * file_bytes >= partition.bytes or partition.largest > 1.25 * file_bytes
 
 
-def _partition_sizes(table: Table) -> list[Row]:
-    file = F.substring_index("object_path", "/", -len(table.layout().partition_by) - 1)
-    return (
-        list_objects(table.spark, table.path)
-        .groupBy(directory_of(file).alias("folder"))
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("size_bytes").alias("bytes"),
-            F.max(F.struct("size_bytes", file)).alias("largest_file"),
+def _in_new_files(table: Table, partitions: Sequence[Row], file_bytes: int) -> DataFrame:
+    """The partitions' rows with one task for each file to write."""
+    folders = [p.folder for p in partitions]
+    places = _file_places(table, folders)
+    expected = _expected_bytes(table, places, [p.folder for p in partitions if p.bytes > file_bytes])
+    counts = [math.ceil(expected.get(folder, 1) / file_bytes) for folder in folders]
+    plan = zip(folders, counts, accumulate(counts, initial=0))
+    planned = places.frame.join(metadata_frame(table.spark, plan, "_folder string, _files int, _first_task int"), "_folder")
+    rows = _numbered(table, folders, places.viewed_as(planned.drop("_bytes_before")))
+    task = F.col("_first_task") + F.call_function("div", F.col("_row") * F.col("_files"), F.col("_folder_rows"))
+    dealt = _dealt(table, rows.withColumn("_task", task.cast("int")), sum(counts))
+    return dealt.select(*map(column, table.layout().schema.names))
+
+
+def _file_places(table: Table, folders: Sequence[str]) -> Snapshot:
+    """For each file, its partition's rows, and the rows and bytes that come before it there. It reads footers."""
+    file = last_segments("_uri", len(table.layout().partition_by) + 1)
+    files = _with_file(table, folders).groupBy("_uri", "_size").count()
+    files = files.withColumns({"_file": file, "_folder": directory_of(file)})
+    in_order = Window.partitionBy("_folder").orderBy("_file")
+    return snapshot(
+        files.select(
+            "_uri",
+            "_file",
+            "_folder",
+            F.sum("count").over(Window.partitionBy("_folder")).alias("_folder_rows"),
+            (F.sum("count").over(in_order) - F.col("count")).alias("_rows_before"),
+            (F.sum("_size").over(in_order) - F.col("_size")).alias("_bytes_before"),
+            (F.col("_size") / F.col("count")).alias("_row_bytes"),
         )
-        .collect()
     )
 
 
-def _packing_settings(table: Table, partitions: list[Row], file_bytes: int) -> dict[str, str]:
-    # A scan cannot split a row group, so input files above the target are also cut by their number of rows.
-    size, file = max((partition.largest_file for partition in partitions), default=(0, None))
-    row_limit = max(1, table.read_files([file]).count() * file_bytes // size) if size > file_bytes else 0
-    return {
-        "spark.sql.files.maxPartitionBytes": str(file_bytes),
-        "spark.sql.files.openCostInBytes": "0",
-        "spark.sql.files.minPartitionNum": "1",
-        "spark.sql.files.maxRecordsPerFile": str(row_limit),
-    }
+def _expected_bytes(table: Table, places: Snapshot, folders: Sequence[str]) -> Mapping[str, float]:
+    """The size that each of some partitions will have, from writing its first rows as one file."""
+    leading = places.frame.where(F.col("_folder").isin(folders) & (F.col("_bytes_before") < _TRIAL_BYTES))
+    files = [file for (file,) in leading.select("_file").collect()] if folders else []
+    if not files:
+        return {}
+    rows = _numbered(table, files, places).where(F.col("_bytes_before") + F.col("_index") * F.col("_row_bytes") < _TRIAL_BYTES)
+    task = F.array_position(F.lit(list(folders)), F.col("_folder")).cast("int") - 1
+    trial = _dealt(table, rows.withColumn("_task", task), len(folders))
+    with snapshot(trial.select(*map(column, table.layout().schema.names), "_folder", "_folder_rows")) as written:
+        sizes = written.frame.groupBy("_folder", "_folder_rows").agg(F.max("_metadata.file_size") / F.count("*"))
+        return {folder: folder_rows * row_bytes for folder, folder_rows, row_bytes in sizes.collect()}
+
+
+def _with_file(table: Table, parts: Sequence[str]) -> DataFrame:
+    details = {"_uri": "file_path", "_size": "file_size", "_index": "row_index"}
+    return table.read_files(parts).withColumns({name: F.col("_metadata")[field] for name, field in details.items()})
+
+
+def _numbered(table: Table, parts: Sequence[str], places: Snapshot) -> DataFrame:
+    """Rows with ``_row``, their place in their partition."""
+    rows = lookup_join(_with_file(table, parts), places, ["_uri"])
+    return rows.withColumn("_row", F.col("_rows_before") + F.col("_index"))
+
+
+def _dealt(table: Table, rows: DataFrame, tasks: int) -> DataFrame:
+    return rows.repartitionById(tasks, "_task").sortWithinPartitions(*map(column, table.layout().partition_by), "_row")

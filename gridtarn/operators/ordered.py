@@ -6,7 +6,7 @@ The window runs within each slice, and a second, tiny window carries its result
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -51,20 +51,29 @@ class OrderedRows:
 
     def with_running_sum(self, name: str, value: Column, total: str | None = None) -> "OrderedRows":
         """Add the sum of a non-null ``value`` up to and including each row, and the key's ``total`` if named."""
-        across, within = self._across_slices(), self._within_slice()
-        carried = self._border_summary(F.sum(value).alias("_sum")).select(
-            _SLICE,
-            self.key,
-            (F.sum("_sum").over(across) - F.col("_sum")).alias("_before"),
-            (F.sum("_sum").over(Window.partitionBy(self.key)) - F.col("_sum")).alias("_elsewhere"),
-        )
-        local = {name: F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
-        whole = {name: F.col(name) + F.coalesce("_before", F.lit(0))}
-        if total:
-            local[total] = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            whole[total] = F.col(total) + F.coalesce("_elsewhere", F.lit(0))
+        return self.with_running_sums({name: value}, {total: name} if total else {})
+
+    def with_running_sums(self, values: Mapping[str, Column], totals: Mapping[str, str] | None = None) -> "OrderedRows":
+        """Several running sums in one pass. ``totals`` maps further columns to the sums whose totals they get."""
+        across, within, totals = self._across_slices(), self._within_slice(), totals or {}
+        sums = {name: F.col(f"_sum_{name}") for name in values}
+        before = {name: F.sum(own).over(across) - own for name, own in sums.items()}
+        elsewhere = {total: F.sum(sums[of]).over(Window.partitionBy(self.key)) - sums[of] for total, of in totals.items()}
+        outside = {f"_outside_{name}": amount for name, amount in (before | elsewhere).items()}
+        summary = self._border_summary(*(F.sum(value).alias(f"_sum_{name}") for name, value in values.items()))
+        carried = summary.withColumns(outside).select(_SLICE, self.key, *outside)
+
+        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        all_rows = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        local = {name: F.sum(value).over(so_far) for name, value in values.items()}
+        local |= {total: F.sum(values[of]).over(all_rows) for total, of in totals.items()}
+        whole = {name: F.col(name) + F.coalesce(f"_outside_{name}", F.lit(0)) for name in local}
         joined = self._join_by_slice(self.sliced.withColumns(local), carried, "left")
-        return replace(self, sliced=joined.withColumns(whole).drop("_before", "_elsewhere"))
+        return replace(self, sliced=joined.withColumns(whole).drop(*outside))
+
+    def stored(self) -> "OrderedRows":
+        """Compute the columns added so far once, where a further step would do so for its borders too."""
+        return replace(self, sliced=materialize(self.sliced))
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, self.key).orderBy(*self.order)
@@ -72,8 +81,8 @@ class OrderedRows:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(_SLICE)
 
-    def _border_summary(self, aggregate: Column) -> DataFrame:
-        return self._join_by_slice(self.sliced, self.borders, "left_semi").groupBy(_SLICE, self.key).agg(aggregate)
+    def _border_summary(self, *aggregates: Column) -> DataFrame:
+        return self._join_by_slice(self.sliced, self.borders, "left_semi").groupBy(_SLICE, self.key).agg(*aggregates)
 
     def _join_by_slice(self, rows: DataFrame, per_border: DataFrame, how: str) -> DataFrame:
         """Join a frame that has at most two rows per slice, and so is small enough to broadcast."""

@@ -1,27 +1,41 @@
 """The first rows of a frame or of each of its groups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtarn.functions.columns import column, row_digest
 from gridtarn.operators.joins import lookup_join
-from gridtarn.sources.scratch import snapshot
-
-# Up to this many rows, the files that hold them are looked up first, which takes one path per row.
-_PREVIEW_SIZE = 100_000
+from gridtarn.sources.scratch import materialize, snapshot
+from gridtarn.sources.storage import SCHEME, input_files
 
 
 def first_rows(rows: DataFrame, count: int, order: Sequence[str | Column] = ()) -> DataFrame:
-    """The first ``count`` rows by ``order``, or any ``count`` rows without one. A count of 0 means all rows."""
+    """The first ``count`` rows by ``order``, or any ``count`` rows without one. A count of 0 means all rows.
+
+    Spark's own limit takes that many rows from every file and sends them all to one task. Without an order, this
+    takes the leading files whole and a part of the next, each in its own tasks, and opens few others. A frame
+    that is not a scan of files is stored first, with no more than ``count`` rows from each task.
+    """
     if count < 0:
         raise ValueError("the number of rows cannot be negative")
     if order:
-        rows = rows.orderBy(*order)
-    elif 0 < count <= _PREVIEW_SIZE:
-        rows = _leading_files(rows, count)
-    return rows.limit(count) if count else rows
+        return rows.orderBy(*order).limit(count) if count else rows.orderBy(*order)
+    if not count:
+        return rows
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        place_in_task = F.monotonically_increasing_id() % 2**33
+        rows = materialize(rows.where(place_in_task < count))
+    file = F.regexp_replace(rows.metadataColumn("_metadata")["file_path"], SCHEME, "")
+    for path, file_rows in _rows_per_file(rows, file):
+        if file_rows >= count:
+            return rows.where(file < path).union(rows.where(file == path).limit(count))
+        count -= file_rows
+    return rows
 
 
 def numbered_first_rows(rows: DataFrame, count: int, order: Sequence[Column]) -> DataFrame:
@@ -48,29 +62,27 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 def sample_per_group(rows: DataFrame, group: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all rows of a smaller group.
 
-    Every row has the same chance, each copy of a repeated row included. A row's lot is a hash of the seed and
-    its place in its file, so it depends neither on the cluster nor on how the files are split, and ``rows``
-    must come straight from Parquet files. The draw reads only the group columns; whole rows are then fetched
-    from the few files that hold a winner.
+    Every row has the same chance, each copy of a repeated row included. A copy's lot comes from the seed, the
+    row's digest and the copy's number, so the sample depends neither on files nor on the order of the rows. Only
+    digests are shuffled; the winners are then fetched in a second scan.
     """
-    file, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    # One write gives the same name to a file in each partition, so the size helps to tell files apart.
-    lot = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.file_size", index)
-    placed = rows.withColumns({"_file": file, "_index": index, "_lot": lot})
-    draw = top_per_group(placed, group, [F.col("_lot"), F.col("_file")], size).select("_file", "_index")
-    winners = snapshot(draw)
-    files = [row[0] for row in winners.frame.select("_file").distinct().collect()]
-    fetched = lookup_join(placed.where(F.col("_file").isin(files)), winners, ["_file", "_index"], "left_semi")
-    return fetched.drop("_file", "_index", "_lot")
-
-
-def _leading_files(rows: DataFrame, count: int) -> DataFrame:
-    """Narrow a scan to files that hold ``count`` rows. A frame that is not a scan of files stays as it is.
-
-    When a limit is written rather than collected, Spark takes that many rows from every file of the table.
-    """
-    try:
-        file = rows.metadataColumn("_metadata")["file_path"]
-    except AnalysisException:
-        return rows
-    return rows.where(file.isin(sorted({path for (path,) in rows.select(file).take(count)})))
+    digested = rows.withColumn("_digest", row_digest(rows.schema))
+    copies = digested.groupBy(*map(column, group), "_digest").agg(F.count("*").alias("_copies"))
+    # Of a row's copies, only those with the ``size`` least lots can win. With exponential lots these can be drawn
+    # directly: each lies above the one before by a new draw divided by the number of copies left.
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_digest", "_copy"), 11) + 1) / 2**53
+    gap = -F.log(uniform) / (F.col("_copies") - F.col("_copy") + 1)
+    entries = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
+    lots = entries.withColumn("_lot", F.sum(gap).over(Window.partitionBy(*group, "_digest").orderBy("_copy")))
+    drawn = top_per_group(lots, group, [F.col("_lot"), F.col("_digest")], size)
+    winners = snapshot(drawn.groupBy("_digest").agg(F.count("*").alias("_drawn")))
+    fetched = lookup_join(digested, winners, ["_digest"]).dropDuplicates(["_digest"])
+    return fetched.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn"))).select(*map(column, rows.columns))
+
+
+def _rows_per_file(rows: DataFrame, file: Column) -> Iterator[tuple[str, int]]:
+    """The files in the order of their paths, with their rows. They are counted on demand, in growing waves."""
+    unread, wave = input_files(rows), 1
+    while unread:
+        paths, unread, wave = unread[:wave], unread[wave:], 16 * wave
+        yield from sorted(rows.where(file.between(paths[0], paths[-1])).groupBy(file).count().collect())

@@ -1,11 +1,12 @@
 """DELETE, UPDATE and MERGE for Parquet tables, on which Spark SQL refuses them.
 
 Each change first finds the files that hold affected rows, reading only the columns and partitions that this
-takes, and then rewrites those files alone. Rows that stay are shuffled only if they are few, or if a key set
-is too large to broadcast.
+takes, and then rewrites those files alone. Rows that stay are shuffled only if they are few, or if the keys
+that the table has are too many to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def upsert(
     just grouped by their keys.
     """
     fitted = table.layout().fit(changes)
-    with snapshot(fitted, table.spark, **_key_range(fitted, keys)) as stored:
+    with snapshot(fitted, table.spark, **key_range(fitted, keys)) as stored:
         sought = stored.select(*keys)
         if check_keys and (distinct := sought.frame.distinct().count()) != stored.rows:
             raise DuplicateKeyError(f"the changes have {stored.rows} rows, but {distinct} values of {list(keys)}")
@@ -79,24 +80,33 @@ def replace_keys(
     rows: DataFrame | None = None,
     *,
     within: Column | None = None,
+    in_key_order: bool = False,
     change_id: str | None = None,
 ) -> Table:
     """Delete the rows whose key is in ``sought`` and add ``rows``, as one change.
 
     ``sought`` has the key columns only and each key once; null is a key like any other. ``within`` is a
     promise that all rows of those keys match it, and narrows the search, usually to some partitions.
+    ``in_key_order`` gives the new files narrow ranges of the first key, so that later changes hit fewer of them.
     """
     keys = sought.frame.columns
+    order_by = keys[0] if in_key_order else None
     candidates = _candidates(table, sought, within).select(*map(column, keys), FILE_COLUMN)
-    files, size = table.files_holding(lookup_join(candidates, sought, keys, "left_semi", nulls_match=True))
-    if not files:
-        return table if rows is None else table.append(rows, change_id=change_id)
-    layout = table.layout()
-    kept = lookup_join(table.read_files(files), sought, keys, "left_anti", nulls_match=True)
-    added = table.read_files([]) if rows is None else layout.fit(rows)
-    if not can_broadcast(table.spark, sought) or (rows is not None and size <= _CHEAP_TO_GATHER_BYTES):
-        return table.rewrite(files, layout.gather(kept.union(added)), change_id=change_id)
-    return table.rewrite(files, kept.union(layout.gather(added)), change_id=change_id)
+    hits = lookup_join(candidates, sought, keys, "left_semi", nulls_match=True)
+    with ExitStack() as stored:
+        if not can_broadcast(table.spark, sought):
+            # Most keys of a large change tend to be new. Without those, the rest may spare the kept rows a shuffle.
+            hits = stored.enter_context(snapshot(hits.distinct())).frame
+            sought = stored.enter_context(key_set(hits, keys))
+        files, size = table.files_holding(hits)
+        if not files:
+            return table if rows is None else table.append(rows, order_by=order_by, change_id=change_id)
+        layout = table.layout()
+        kept = lookup_join(table.read_files(files), sought, keys, "left_anti", nulls_match=True)
+        added = table.read_files([]) if rows is None else layout.fit(rows)
+        if not can_broadcast(table.spark, sought) or (rows is not None and size <= _CHEAP_TO_GATHER_BYTES):
+            return table.rewrite(files, layout.gather(kept.union(added), order_by), change_id=change_id)
+        return table.rewrite(files, kept.union(layout.gather(added, order_by)), change_id=change_id)
 
 
 def insert_unknown(table: Table, rows: DataFrame, keys: Sequence[str], *, within: Column | None = None) -> Table:
@@ -110,7 +120,7 @@ def insert_unknown(table: Table, rows: DataFrame, keys: Sequence[str], *, within
 
 def key_set(rows: DataFrame, keys: Sequence[str]) -> Snapshot:
     """The distinct keys of ``rows``."""
-    return snapshot(rows.select(*map(column, keys)).distinct(), **_key_range(rows, keys))
+    return snapshot(rows.select(*map(column, keys)).distinct(), **key_range(rows, keys))
 
 
 def keys_in_table(table: Table, sought: Snapshot, within: Column | None = None) -> Snapshot:
@@ -120,7 +130,7 @@ def keys_in_table(table: Table, sought: Snapshot, within: Column | None = None)
     return key_set(lookup_join(candidates, sought, keys, "left_semi", nulls_match=True), keys)
 
 
-def _key_range(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
+def key_range(rows: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
     """Aggregates for the range of a leading integer key, by which a search can skip row groups."""
     if not isinstance(rows.schema[keys[0]].dataType, IntegralType):
         return {}

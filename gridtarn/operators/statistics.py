@@ -16,32 +16,17 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from gridtarn.functions.columns import column, row_digest
+from gridtarn.functions.columns import column
 from gridtarn.functions.epochs import utc_micros
+from gridtarn.operators.union import stack
 from gridtarn.sources.frames import metadata_frame
+from gridtarn.sources.sketches import SKETCH_COLUMNS, digest_unless_null, file_sketches, sketch_group
 from gridtarn.sources.storage import join, without_globs
-from gridtarn.sources.tables import STATISTICS_FOLDER, Table
+from gridtarn.sources.tables import FILE_STATISTICS, Table
 
-# A sketch of 2^14 buckets takes up to 16 KiB and has a standard error of 0.8%.
-_SKETCH_BITS = 14
-_SKETCH_COLUMNS = "column_name string, row_count bigint, null_count bigint, sketch binary"
 _VALUE_SLOTS = {"whole": "bigint", "fraction": "double", "text": "string", "digest": "binary"}
 
 
-def distinct_sketch(value: str | Column) -> Column:
-    """An aggregate that sketches the distinct non-null values. Sketches of different rows can be united.
-
-    Hashing first lets it take any type, and makes it count the empty text, which the sketch would skip.
-    """
-    value = column(value)
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-
-
-def sketch_group() -> Column:
-    """An extra grouping key for a first merge of sketches, so that no task has to merge those of all tasks."""
-    return (F.spark_partition_id() % 1_000).alias("_sketch_group")
-
-
 def exact_column_statistics(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, and the least and greatest value as a number or as text.
 
@@ -66,26 +51,30 @@ def exact_column_statistics(rows: DataFrame) -> DataFrame:
     return names.join(measured, "position", "left").drop("position").fillna(0, counts)
 
 
-def append_with_statistics(table: Table, rows: DataFrame) -> Table:
-    """Append rows and update the statistics that lie with the table, in one change.
-
-    Only the new files are read, and their sketches are united with the stored ones. Any other kind of change
-    withdraws the statistics; the next call then starts them again from the whole table.
-    """
-
-    def add_statistics(staged: Table) -> None:
-        _united(_table_sketches(table).union(_column_sketches(staged.read()))).write.parquet(_sketch_path(staged))
-
-    return table.append(rows, before_swap=add_statistics)
+def keep_statistics(table: Table) -> Table:
+    """Store the statistics of the files that have none. From then on, every write stores those of its own files."""
+    table.prepare_change()
+    _, measured = _table_sketches(table)
+    table.folder.publish(lambda staged: measured.write.parquet(join(staged, FILE_STATISTICS)))
+    return table
 
 
 def estimated_statistics(table: Table) -> DataFrame:
-    """Per column: rows, nulls and estimated distinct values.
+    """Per column: rows, nulls, the least and greatest number, and estimated distinct values.
 
-    They are looked up if ``append_with_statistics`` has kept them, and else take one scan of the table.
+    The stored statistics of the table's present files are added up. Only files that have none are read.
     """
-    estimate = F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("distinct_estimate")
-    return _united(_table_sketches(table)).select("column_name", "row_count", "null_count", estimate)
+    merged = (
+        *(F.sum(name).alias(name) for name in ("row_count", "null_count")),
+        F.min("min_number").alias("min_number"),
+        F.max("max_number").alias("max_number"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+    partial = stack(_table_sketches(table)).groupBy("column_name", sketch_group()).agg(*merged)
+    totals = partial.groupBy("column_name").agg(*merged).withColumn("distinct_estimate", F.hll_sketch_estimate("sketch"))
+    names = metadata_frame(table.spark, zip(table.layout().schema.names), "column_name string")
+    counts = ["row_count", "null_count", "distinct_estimate"]
+    return names.join(totals.drop("sketch"), "column_name", "left").fillna(0, counts)
 
 
 def file_statistics(table: Table, columns: Sequence[str] = ()) -> DataFrame:
@@ -119,45 +108,20 @@ def _cell(position: int, field: StructField) -> Column:
         case StringType():
             slots = {"text": value}
         case _:
-            slots = {"digest": _digest_unless_null(field)}
+            slots = {"digest": digest_unless_null(field)}
     filled = (slots.get(slot, F.lit(None)).cast(kind).alias(slot) for slot, kind in _VALUE_SLOTS.items())
     return F.struct(F.lit(position).alias("position"), *filled)
 
 
-def _digest_unless_null(field: StructField) -> Column:
-    return F.when(column(field.name).isNotNull(), row_digest([field]))
-
-
-def _column_sketches(rows: DataFrame) -> DataFrame:
-    """Partial sketches of each column, among them an empty one that keeps the column if there are no rows."""
-
-    def sketch(field: StructField) -> Column:
-        value = column(field.name)
-        is_hashable = "map<" not in field.dataType.simpleString()
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            distinct_sketch(value if is_hashable else _digest_unless_null(field)).alias("sketch"),
-        )
-
-    partial = rows.groupBy(sketch_group()).agg(F.array(*map(sketch, rows.schema)).alias("columns"))
-    empty = metadata_frame(rows.sparkSession, [(name, 0, 0, None) for name in rows.columns], _SKETCH_COLUMNS)
-    return partial.select(F.inline("columns")).union(empty)
-
-
-def _united(sketches: DataFrame) -> DataFrame:
-    # Without any sketch the union has Spark's default size, and would shrink every sketch that it later meets.
-    sketch = F.when(F.count("sketch") > 0, F.hll_union_agg("sketch"))
-    counts = (F.sum(name).alias(name) for name in ("row_count", "null_count"))
-    return sketches.groupBy("column_name").agg(*counts, sketch.alias("sketch"))
-
-
-def _sketch_path(table: Table) -> str:
-    return join(table.path, STATISTICS_FOLDER, "columns")
-
-
-def _table_sketches(table: Table) -> DataFrame:
-    if table.folder.store.exists(_sketch_path(table)) and table.folder.unfinished_swap() is None:
-        return table.spark.read.schema(_SKETCH_COLUMNS).parquet(without_globs(_sketch_path(table)))
-    return _column_sketches(table.read())
+def _table_sketches(table: Table) -> tuple[DataFrame, DataFrame]:
+    """The stored sketches of a table's files, and those that must be computed because another tool wrote the file."""
+    levels = len(table.layout().partition_by)
+    if table.half_swap():
+        raise table.unfinished_error()
+    if not table.keeps_statistics():
+        return metadata_frame(table.spark, [], SKETCH_COLUMNS), file_sketches(table.read(), levels)
+    stored = table.spark.read.schema(SKETCH_COLUMNS).parquet(without_globs(join(table.folder.location(), FILE_STATISTICS)))
+    files = table.files()
+    unmeasured = [row.file for row in files.join(stored, files.columns, "left_anti").collect()]
+    computed = file_sketches(table.read_files(unmeasured), levels) if unmeasured else stored.limit(0)
+    return stored.join(files, files.columns, "left_semi"), computed

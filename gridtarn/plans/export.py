@@ -14,6 +14,7 @@ from gridtarn.sources.catalog import SESSION_CATALOG, TableName, list_tables
 from gridtarn.sources.csv_files import read_csv, read_header, write_csv
 from gridtarn.sources.frames import metadata_frame
 from gridtarn.sources.inputs import read_dataset, read_traces
+from gridtarn.sources.named import read_named
 from gridtarn.sources.storage import Store, join
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,9 @@ log = logging.getLogger(__name__)
 DEFAULT_ROW_LIMIT = 10
 
 
-def export_rows(rows: DataFrame, path: str, limit: int = DEFAULT_ROW_LIMIT, order: Sequence[str] = ()) -> DataFrame:
+def export_rows(
+    rows: DataFrame, path: str, limit: int = DEFAULT_ROW_LIMIT, order: Sequence[str] = (), null_marker: str | None = None
+) -> DataFrame:
     """Export ``limit`` rows, or all of them if it is 0, and give the export as read back from its files.
 
     An earlier export at ``path`` is replaced; a folder with any other content is refused.
@@ -30,8 +33,8 @@ def export_rows(rows: DataFrame, path: str, limit: int = DEFAULT_ROW_LIMIT, orde
     for entry in Store(spark, path).entries(path):
         if entry.is_folder or not entry.name.endswith((".csv", "_SUCCESS")):
             raise UnsafeTargetError(f"{path} holds {entry.name}, so it is not an earlier export")
-    write_csv(first_rows(rows, limit, order), path)
-    return read_csv(spark, path, rows.schema)
+    write_csv(first_rows(rows, limit, order), path, null_marker)
+    return read_csv(spark, path, rows.schema, null_marker)
 
 
 def export_schema(
@@ -40,6 +43,7 @@ def export_schema(
     schema: str = "default",
     limit: int = DEFAULT_ROW_LIMIT,
     catalog: str = SESSION_CATALOG,
+    null_marker: str | None = None,
 ) -> DataFrame:
     """Export each table of a schema to ``<output_dir>/<table>.csv`` and report on each.
 
@@ -50,7 +54,7 @@ def export_schema(
     def export(name: TableName) -> tuple[str, str, int | None, str | None, str]:
         path = join(output_dir, f"{name.table}.csv")
         try:
-            exported = export_rows(spark.table(name.sql), path, limit)
+            exported = export_rows(read_named(spark, name), path, limit, null_marker=null_marker)
             return name.table, "exported", exported.count(), read_header(spark, path), path
         except JOB_FAILURES as error:
             log.error("table %s was not exported: %s", name.table, describe_failure(error))
@@ -64,9 +68,9 @@ def export_schema(
 def export_schema_csv(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, limit: int = DEFAULT_ROW_LIMIT
 ) -> DataFrame:
-    """Load and register all datasets, then export the lake's schema to its ``exports`` folder."""
+    """Attach all datasets, then export the lake's schema to its ``exports`` folder."""
     lake = lake or Lake.scratch(spark, registered=True)
-    lake.load_all(data_dir)
+    lake.attach_all(data_dir)
     return export_schema(spark, join(lake.root, "exports"), lake.schema, limit)
 
 
@@ -83,10 +87,7 @@ def export_descriptions_csv(spark: SparkSession, data_dir: str, lake: Lake | Non
 def export_site_sample(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, size: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Export ``size`` random traces of every site, where a plain limit would show one site's oldest rows.
-
-    ``data_dir`` must be an extract or a lake.
-    """
+    """Export ``size`` random traces of every site, where a plain limit would show one site's oldest rows."""
     sample = sample_per_group(read_traces(spark, data_dir).drop("folder"), ["site"], size, seed)
     return export_rows(sample, _export_path(spark, lake, "site_sample"), limit=0)
 

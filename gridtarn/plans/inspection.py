@@ -17,6 +17,7 @@ from gridtarn.operators.union import stack
 from gridtarn.sources.catalog import SESSION_CATALOG, list_tables, partition_columns, require_catalog
 from gridtarn.sources.frames import metadata_frame
 from gridtarn.sources.inputs import read_traces
+from gridtarn.sources.named import read_named
 from gridtarn.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def count_tables(spark: SparkSession, schema: str = "default", catalog: str = SE
     require_catalog(spark, catalog)
     columns = "catalog_name string, schema_name string, table_name string, row_count bigint"
     counts = [
-        spark.table(name.sql).select(
+        read_named(spark, name).select(
             F.lit(catalog).alias("catalog_name"),
             F.lit(schema).alias("schema_name"),
             F.lit(name.table).alias("table_name"),
@@ -78,8 +79,8 @@ def data_dictionary(spark: SparkSession, schema: str = "default", catalog: str =
 
 
 def inspect_migrated_trace(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load the traces, log an inspection of the table, and list its columns with the inspection's counts."""
-    table = (lake or Lake.scratch(spark)).load(TRACE, data_dir)
+    """Attach the traces, log an inspection of the table, and list its columns with the inspection's counts."""
+    table = (lake or Lake.scratch(spark)).attach(TRACE, data_dir)
     found = inspect_table(spark, table.path, table.format)
     log.info("%s\n%s", table.path, found)
     counts = {"row_count": F.lit(found.row_count).cast("bigint"), "preview_rows": F.lit(len(found.preview))}
@@ -87,16 +88,16 @@ def inspect_migrated_trace(spark: SparkSession, data_dir: str, lake: Lake | None
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load and register all datasets, then count the tables that the catalog lists."""
+    """Attach all datasets, then count the tables that the catalog lists."""
     lake = lake or Lake.scratch(spark, registered=True)
-    lake.load_all(data_dir)
+    lake.attach_all(data_dir)
     return count_tables(spark, lake.schema)
 
 
 def describe_schema_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load and register all datasets, then list their columns as the catalog knows them."""
+    """Attach all datasets, then list their columns as the catalog knows them."""
     lake = lake or Lake.scratch(spark, registered=True)
-    lake.load_all(data_dir)
+    lake.attach_all(data_dir)
     return data_dictionary(spark, lake.schema)
 
 

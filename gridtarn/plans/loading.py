@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.operators.compare import bag_difference
 from gridtarn.operators.row_changes import insert_unknown, replace_where
-from gridtarn.operators.statistics import append_with_statistics
+from gridtarn.operators.statistics import keep_statistics
 from gridtarn.operators.union import stack
 from gridtarn.parallel import for_each
 from gridtarn.sources.folders import read_folder
@@ -15,9 +15,11 @@ from gridtarn.sources.tables import Table
 
 
 def append_folders(table: Table, source_root: str, folders: Sequence[str], *, statistics: bool = False) -> Table:
-    """Add all rows of some folders, also those the table has. ``statistics`` keeps its statistics current."""
+    """Add all rows of some folders, also those the table has. ``statistics`` makes it begin to keep them."""
     rows = _read_fitted(table, source_root, folders)
-    return append_with_statistics(table, rows) if statistics else table.append(rows)
+    if statistics and not table.keeps_statistics():
+        keep_statistics(table)
+    return table.append(rows)
 
 
 def merge_folders(table: Table, source_root: str, folders: Sequence[str], id_column: str) -> Table:

@@ -20,7 +20,7 @@ from gridtarn.operators.compaction import TARGET_FILE_BYTES
 from gridtarn.operators.statistics import exact_column_statistics, file_statistics
 from gridtarn.operators.union import stack
 from gridtarn.sources.inputs import read_input, read_traces
-from gridtarn.sources.listing import file_record, list_objects
+from gridtarn.sources.table_files import file_record, table_listing
 from gridtarn.sources.tables import Table
 
 # A reader may still be using a removed file, and a writer an uncommitted one, so no less is accepted.
@@ -57,12 +57,11 @@ def find_stale_files(
 def find_stale_table_files(
     tables: Sequence[Table], run_time: datetime, retention: timedelta = MIN_RETENTION
 ) -> DataFrame:
-    """The stale files in the folders of real tables: what changes retired, and what killed runs left behind."""
+    """The stale files in the folders of real tables: what changes retired, leftovers of killed runs, strays."""
     if not tables:
         raise ValueError("there are no tables whose folders could be searched")
-    folders = [(table.spark, folder) for table in tables for folder in (table.path, table.folder.history)]
-    listing = stack(list_objects(spark, folder) for spark, folder in folders)
-    return find_stale_files(listing, stack(map(file_record, tables)), run_time, retention)
+    listings = list(map(table_listing, tables))
+    return find_stale_files(stack(listings), stack(map(file_record, tables, listings)), run_time, retention)
 
 
 def compaction_report(before: Table, after: Table, id_column: str) -> DataFrame:

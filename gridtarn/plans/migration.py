@@ -64,6 +64,7 @@ def migrate(
     strict: bool = False,
     new_schema: bool = False,
     gather: bool = True,
+    statistics: bool = True,
     change_id: str | None = None,
 ) -> Migration:
     """Replace the table ``target`` by all rows of ``<source_root>/<folder>/data/*.parquet``.
@@ -78,6 +79,9 @@ def migrate(
 
     Rows are shuffled once so that each month gets few files. ``gather=False`` saves that shuffle, at the price
     of one file per task and month; it suits dumps that are already in time order.
+
+    The new files are read once more for their statistics, which every later write then keeps current.
+    ``statistics=False`` saves that pass for a table that has none yet.
     """
     table = target if isinstance(target, Table) else Table(spark, target)
     for folder in folders:
@@ -92,7 +96,8 @@ def migrate(
 
     rows = union_all(dumps, by)
     layout = Layout.of(rows, months)
-    table.replace_fitted(rows, layout, gather=gather, new_schema=new_schema, change_id=change_id, notes=tally(scans))
+    options = {"gather": gather, "new_schema": new_schema, "statistics": statistics}
+    table.replace_fitted(rows, layout, **options, change_id=change_id, notes=tally(scans))
     log.info("wrote %s", table.path)
     return Migration(table, scans, written=True)
 

@@ -12,8 +12,9 @@ from gridtarn.errors import CatalogError
 from gridtarn.functions.attempts import failed, has_end
 from gridtarn.functions.epochs import epoch_date
 from gridtarn.lake import Lake
-from gridtarn.sources.catalog import TableName, create_schema, is_managed, location_of, run_sql
+from gridtarn.sources.catalog import TableName, create_schema, is_managed, partition_columns, path_of
 from gridtarn.sources.inputs import read_traces
+from gridtarn.sources.named import run_sql
 from gridtarn.sources.tables import Table
 
 TRACE_MONTHS = """
@@ -51,7 +52,8 @@ def register_table(spark: SparkSession, schema: str, name: str, location: str, f
     """Make the files at ``location`` queryable as ``schema.name`` without copying or changing any.
 
     All partitions are visible at once, and every later change made with this package keeps the entry current,
-    even one that is given only the path. After a change made by another tool, register again.
+    even one that is given only the path. After a change made by another tool, register again. While a change
+    is unfinished, this package reads the old rows under the name, and other readers get an error.
     """
     return Table(spark, location, format, TableName(schema, name)).register()
 
@@ -59,34 +61,34 @@ def register_table(spark: SparkSession, schema: str, name: str, location: str, f
 def save_managed(rows: DataFrame, schema: str, name: str) -> DataFrame:
     """Save rows as a managed table, in a folder of its own in the warehouse, and read it by name.
 
-    Saving again replaces the rows. Unlike Spark's overwrite, that keeps the old ones until the new are whole.
+    Saving again replaces rows and columns. Unlike Spark's overwrite, it keeps the old ones until the new are whole.
     """
     spark = rows.sparkSession
     table_name = TableName(schema, name)
     create_schema(spark, schema)
     if not spark.catalog.tableExists(table_name.sql):
         rows.write.saveAsTable(table_name.sql, format="parquet")
-    elif is_managed(spark, table_name):
-        Table(spark, location_of(spark, table_name), name=table_name).replace(rows)
+    elif is_managed(spark, table_name) and not partition_columns(spark, table_name):
+        Table(spark, path_of(spark, table_name), name=table_name).replace(rows, new_schema=True)
     else:
-        raise CatalogError(f"{table_name.sql} exists and is not a managed table")
+        raise CatalogError(f"{table_name.sql} exists and is not an unpartitioned managed table")
     return spark.table(table_name.sql)
 
 
 def register_table_in_place(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load the traces, register their files where they lie, and list the table's months by its name."""
+    """Register the trace table's files where they lie, and list the table's months by its name."""
     lake = lake or Lake.scratch(spark, registered=True)
-    files = replace(lake, schema=None).load(TRACE, data_dir)
+    files = replace(lake, schema=None).attach(TRACE, data_dir)
     table = register_table(spark, lake.schema, TRACE.name, files.path, files.format)
-    return spark.sql(TRACE_MONTHS, {"table": table.name.sql})
+    return run_sql(spark, TRACE_MONTHS, lake.schema, {"table": table.name.table})
 
 
 def site_month_report(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, year: int = 2024, month: int = 9
 ) -> DataFrame:
-    """Load the traces and report one month's attempts per site and status, reading that month's files only."""
+    """Attach the traces and report one month's attempts per site and status, reading that month's files only."""
     lake = lake or Lake.scratch(spark, registered=True)
-    lake.load(TRACE, data_dir)
+    lake.attach(TRACE, data_dir)
     return run_sql(spark, SITE_MONTH_REPORT, lake.schema, {"year": year, "month": month})
 
 
@@ -97,12 +99,12 @@ def adhoc_sql(
     statement: str = CORE_HOURS_BY_EXECUTABLE,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Load and register all datasets, then run a statement on ``trace``, ``job_info`` and ``mon_jdls_parsed``.
+    """Attach all datasets, then run a statement on ``trace``, ``job_info`` and ``mon_jdls_parsed``.
 
     The default statement tells which programs used the grid's cores in 2024, and at which priority.
     """
     lake = lake or Lake.scratch(spark, registered=True)
-    lake.load_all(data_dir)
+    lake.attach_all(data_dir)
     return run_sql(spark, statement, lake.schema, {"year": 2024} if parameters is None else parameters)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtarn.datasets import TRACE
-from gridtarn.errors import CountMismatchError
+from gridtarn.errors import CountMismatchError, UnsafeTargetError
 from gridtarn.functions.attempts import has_end
 from gridtarn.functions.columns import names_that_hold
 from gridtarn.lake import Lake
@@ -12,6 +12,7 @@ from gridtarn.operators.joins import lookup_join
 from gridtarn.parallel import for_each
 from gridtarn.sources.inputs import read_input, read_traces
 from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.storage import reads_from
 from gridtarn.sources.tables import Layout, Table
 
 
@@ -25,8 +26,13 @@ def with_reasons(traces: DataFrame, sites: DataFrame) -> DataFrame:
 def migrate_with_quarantine(traces: DataFrame, sites: DataFrame, table: Table, quarantine: Table) -> None:
     """Replace ``table`` by the sound traces and ``quarantine`` by the others, with their folder and reasons.
 
-    Neither table changes unless both were written in full and their rows add up to the source's.
+    Neither table changes unless both were written in full and their rows add up to the source's. That takes
+    Parquet tables. Neither may be the source, as a second run would then empty the quarantine.
     """
+    for target in (table, quarantine):
+        if reads_from(traces, target.path) or reads_from(traces, target.folder.history):
+            raise UnsafeTargetError(f"the traces are read from the target {target.path}; validate into another lake")
+        target.prepare_change()
     checked = with_reasons(traces, sites)
     sound = TRACE.months.apply(checked.where(F.col("reasons").isNull()).drop("reasons", "folder"))
     faulty = checked.where(F.col("reasons").isNotNull())

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gridtarn.functions.attempts import has_end
 from gridtarn.functions.epochs import MONTH_KEYS, month_keys
 from gridtarn.lake import Lake
-from gridtarn.operators.statistics import distinct_sketch, sketch_group
+from gridtarn.operators.union import stack
 from gridtarn.sources.inputs import read_descriptions, read_traces
+from gridtarn.sources.sketches import distinct_sketch, sketch_group
 
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
@@ -46,8 +47,11 @@ def monthly_sketches(traces: DataFrame) -> DataFrame:
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Estimates per month, per year (null month) and overall (null year), from monthly sketches alone."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("jobs", "hosts"))
-    return sketches.rollup(*MONTH_KEYS).agg(F.sum("row_count").alias("row_count"), *estimates)
+    measures = [F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count")]
+    measures += [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("jobs", "hosts")]
+    # A rollup of no rows would have no overall row.
+    periods = sketches.groupingSets([MONTH_KEYS, ["year"]], *MONTH_KEYS).agg(*measures)
+    return stack([periods, sketches.agg(*measures)])
 
 
 def approx_distinct_jobs(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -54,6 +54,10 @@ def build_session(
     spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
     for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
         spark.conf.set(key, DEFAULT_SETTINGS[key])
+    # Spark hands the prefixed settings to Hadoop only when it starts. The bare ones also reach a running session.
+    for key, value in chosen.items():
+        if key.startswith("spark.hadoop."):
+            spark.conf.set(key.removeprefix("spark.hadoop."), value)
     return spark
 
 

@@ -1,16 +1,24 @@
 """Tables by name, in whatever catalog the session is connected to."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import AtomicType, StructType
 
 from gridtarn.errors import CatalogError
 from gridtarn.functions.columns import quoted
+from gridtarn.sources.publishing import without_version
+from gridtarn.sources.storage import join
 
 SESSION_CATALOG = "spark_catalog"
 
+_DRAFT_SUFFIX = "__gridtarn_draft"
+_STAND_IN_NOTE = "gridtarn stand-in for "
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class TableName(NamedTuple):
     schema: str
@@ -44,7 +52,8 @@ def create_schema(
 def list_tables(spark: SparkSession, schema: str, catalog: str = SESSION_CATALOG) -> list[TableName]:
     """The tables of a schema by name, without the session's temporary views."""
     listed = spark.sql(f"SHOW TABLES IN {_schema_sql(schema, catalog)}").collect()
-    return sorted(TableName(schema, row.tableName, catalog) for row in listed if not row.isTemporary)
+    names = (row.tableName for row in listed if not row.isTemporary)
+    return sorted(TableName(schema, name, catalog) for name in names if not name.endswith(_DRAFT_SUFFIX))
 
 
 def partition_columns(spark: SparkSession, name: TableName) -> list[str]:
@@ -57,9 +66,12 @@ def location_of(spark: SparkSession, name: TableName) -> str | None:
     return _details(spark, name).get("Location")
 
 
-def points_to(spark: SparkSession, name: TableName, location: str) -> bool:
-    """Whether this session's catalog has a table of this name at ``location``."""
-    return spark.catalog.tableExists(name.sql) and location_of(spark, name) == location
+def path_of(spark: SparkSession, name: TableName) -> str | None:
+    """The path of the table that an entry or its stand-in means, whichever version it is at; else None."""
+    details = _details(spark, name) if spark.catalog.tableExists(name.sql) else {}
+    if details.get("Comment", "").startswith(_STAND_IN_NOTE):
+        return details["Comment"].removeprefix(_STAND_IN_NOTE)
+    return without_version(details["Location"]) if "Location" in details else None
 
 
 def is_managed(spark: SparkSession, name: TableName) -> bool:
@@ -75,26 +87,63 @@ def declare_table(
     columns: StructType,
     partition_by: Sequence[str],
 ) -> None:
-    """Point a name at existing files, or bring its columns and partitions up to date. No file is touched."""
-    if spark.catalog.tableExists(name.sql):
-        if location_of(spark, name) != location:
-            raise CatalogError(f"{name.sql} is taken by a table that is not at {location}")
+    """Point a name at existing files, or bring its place, columns and partitions up to date. No file is touched."""
+    kind = _own_entry(spark, name, without_version(location))
+    if kind in ("MANAGED", "EXTERNAL") and format != "delta":
         spark.catalog.refreshTable(name.sql)
-        declared = spark.table(name.sql).schema.simpleString(), partition_columns(spark, name)
-        if declared != (columns.simpleString(), list(partition_by)):
-            if is_managed(spark, name):
-                raise CatalogError(f"{name.sql} is a managed table with other columns")
-            spark.sql(f"DROP TABLE {name.sql}")
+        same_columns = spark.table(name.sql).schema.simpleString() == columns.simpleString()
+        same_place = location_of(spark, name) == location
+        declared_partitions = partition_columns(spark, name)
+        if not (partition_by or declared_partitions):
+            if not same_columns:
+                _set_columns(spark, name, columns)
+            if not same_place:
+                spark.sql(f"ALTER TABLE {name.sql} SET LOCATION {_text_sql(location)}")
+            return
+        if same_columns and same_place and declared_partitions == list(partition_by):
+            spark.sql(f"MSCK REPAIR TABLE {name.sql} SYNC PARTITIONS")
+            return
+        if kind == "MANAGED":
+            raise CatalogError(f"{name.sql} is a managed table that is partitioned otherwise or elsewhere")
     if format == "delta":
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name.sql} USING delta LOCATION {_text_sql(location)}")
         return
+    # A new entry has no partitions at first, so it takes the name only once it has them all.
+    draft = name._replace(table=name.table + _DRAFT_SUFFIX) if partition_by else name
+    _drop(spark, draft, _own_entry(spark, draft, without_version(location)))
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name.sql} ({columns.toDDL()}) "
-        f"USING {format} {partitioning} LOCATION {_text_sql(location)}"
-    )
+    placement = f"USING {format} {partitioning} LOCATION {_text_sql(location)}"
+    spark.sql(f"CREATE TABLE {draft.sql} ({columns.toDDL()}) {placement}")
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name.sql} SYNC PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {draft.sql}")
+        _drop(spark, name, kind)
+        spark.sql(f"ALTER TABLE {draft.sql} RENAME TO {quoted(name.schema)}.{quoted(name.table)}")
+
+
+def declare_stand_in(spark: SparkSession, name: TableName, path: str, columns: StructType, message: str) -> bool:
+    """Put a view in a table's place that has its columns and fails with ``message`` when it is read.
+
+    The entry of a managed table cannot be taken away without its files; then nothing is done and the result is false.
+    """
+    kind = _own_entry(spark, name, path)
+    if kind == "MANAGED":
+        return False
+    _drop(spark, name, kind)
+    failure = f"raise_error({_text_sql(message)})"
+    rows = f"SELECT CAST({failure} AS STRUCT<{columns.toDDL()}>) AS row FROM range(1) WHERE CAST({failure} AS BOOLEAN)"
+    spark.sql(f"CREATE VIEW {name.sql} COMMENT {_text_sql(_STAND_IN_NOTE + path)} AS SELECT row.* FROM ({rows})")
+    return True
+
+
+def change_partitions(
+    spark: SparkSession, name: TableName, location: str, added: Iterable[str], dropped: Iterable[str]
+) -> None:
+    """Add and drop partitions, given as folders below ``location``, without a look at the table's others."""
+    if additions := " ".join(f"{_partition_sql(f)} LOCATION {_text_sql(join(location, f))}" for f in added):
+        spark.sql(f"ALTER TABLE {name.sql} ADD IF NOT EXISTS {additions}")
+    if removals := ", ".join(map(_partition_sql, dropped)):
+        spark.sql(f"ALTER TABLE {name.sql} DROP IF EXISTS {removals}")
+    spark.catalog.refreshTable(name.sql)
 
 
 def analyze_table(spark: SparkSession, name: TableName) -> None:
@@ -104,26 +153,46 @@ def analyze_table(spark: SparkSession, name: TableName) -> None:
     spark.sql(f"ANALYZE TABLE {name.sql} COMPUTE STATISTICS {columns}")
 
 
-def run_sql(
-    spark: SparkSession,
-    statement: str,
-    schema: str = "default",
-    parameters: Mapping[str, Any] | None = None,
-    catalog: str = SESSION_CATALOG,
-) -> DataFrame:
-    """Run Spark SQL whose bare table names mean tables of ``schema``.
-
-    ``:name`` markers are bound to ``parameters`` as values, never pasted in as text. The session's current
-    schema is the same afterwards.
-    """
+@contextmanager
+def current_schema(spark: SparkSession, schema: str, catalog: str = SESSION_CATALOG) -> Iterator[None]:
+    """Let bare table names mean tables of ``schema`` for a while."""
     before = _schema_sql(spark.catalog.currentDatabase().strip("`"), spark.catalog.currentCatalog())
     spark.sql(f"USE {_schema_sql(schema, catalog)}")
     try:
-        return spark.sql(statement, args=dict(parameters or {}))
+        yield
     finally:
         spark.sql(f"USE {before}")
 
 
+def _own_entry(spark: SparkSession, name: TableName, path: str) -> str | None:
+    """The type of the entry ``name`` if there is one, which must then be that of the table at ``path``."""
+    if not spark.catalog.tableExists(name.sql):
+        return None
+    if path_of(spark, name) != path:
+        raise CatalogError(f"{name.sql} is taken by a table that is not at {path}")
+    return _details(spark, name)["Type"]
+
+
+def _drop(spark: SparkSession, name: TableName, kind: str | None) -> None:
+    """Drop an entry that owns no files."""
+    if kind in ("VIEW", "EXTERNAL"):
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name.sql}")
+
+
+def _set_columns(spark: SparkSession, name: TableName, columns: StructType) -> None:
+    # SQL cannot drop or retype a column of a Parquet table, and dropping a managed table would delete its files.
+    session = spark._jsparkSession
+    stored = session.sharedState().externalCatalog()
+    stored.alterTableSchema(name.schema.lower(), name.table.lower(), session.parseDataType(columns.json()))
+    spark.catalog.refreshTable(name.sql)
+
+
+def _partition_sql(folder: str) -> str:
+    pairs = (map(unquote, level.split("=", 1)) for level in folder.split("/"))
+    terms = (f"{quoted(key)} = {'NULL' if value == _NULL_PARTITION else _text_sql(value)}" for key, value in pairs)
+    return f"PARTITION ({', '.join(terms)})"
+
+
 def _description(spark: SparkSession, name: TableName) -> dict[str, dict[str, str]]:
     """The output of ``DESCRIBE EXTENDED`` by section heading."""
     section: dict[str, str] = {}

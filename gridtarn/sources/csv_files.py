@@ -3,6 +3,9 @@
 The dialect is RFC 4180 in UTF-8: a header, quotes doubled inside fields, line breaks and padding kept. Null
 is an empty field and the empty text is ``""``, so no text is reserved. Lists, maps and structs are JSON,
 binary values are Base64, and times keep their microseconds.
+
+A table of a single text column is the exception, as its null would be a blank line. It needs a ``null_marker``,
+a text that then stands for null, to tell null from the empty text.
 """
 
 import uuid
@@ -28,26 +31,33 @@ _DIALECT = {
 _NESTED = (ArrayType, MapType, StructType)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a folder of CSV files, one per task. An earlier export stays until this one is whole."""
-    options = dict(_DIALECT)
-    if len(rows.columns) == 1:
+def write_csv(rows: DataFrame, path: str, null_marker: str | None = None) -> None:
+    """Write ``rows`` as a folder of CSV files, one per task. An earlier export stays until this one is whole.
+
+    A value that equals the ``null_marker`` fails the export.
+    """
+    options, fields = dict(_DIALECT), list(map(_as_field, rows.schema))
+    if null_marker:
+        options["nullValue"] = null_marker
+        refusal = F.raise_error(f"a value equals the null marker {null_marker}")
+        fields = [F.when(field.cast("string") == null_marker, refusal).otherwise(field) for field in fields]
+    elif len(fields) == 1:
         # A lone null would be a blank line, which CSV readers skip. Quoting it keeps the row.
         options["nullValue"] = '""'
-    flat = rows.select(*(_as_field(field).alias(field.name) for field in rows.schema))
+    flat = rows.select(*fields).toDF(*rows.columns)
     writer = flat.write.options(**options).mode("append")
     LiveFolder(rows.sparkSession, path).publish(writer.csv, replacing=EVERYTHING)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, null_marker: str | None = None) -> DataFrame:
     """Read an export back into the types of ``schema``. A wrong header or a malformed record is an error."""
     is_text = (*_NESTED, BinaryType)
     flat = [StructField(f.name, StringType() if isinstance(f.dataType, is_text) else f.dataType) for f in schema]
     # By default Spark reads "" as null too. With a marker that no field holds, only empty fields are null.
     reader = spark.read.options(
-        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=uuid.uuid4().hex
+        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue=null_marker or uuid.uuid4().hex
     )
-    if len(flat) == 1 and schema[0].dataType != StringType():
+    if len(flat) == 1 and schema[0].dataType != StringType() and not null_marker:
         reader = reader.option("nullValue", "")
     records = reader.schema(StructType(flat)).csv(without_globs(path))
     return records.select(*(_from_field(field).alias(field.name) for field in schema))

@@ -18,17 +18,20 @@ from gridtarn.sources.tables import Table
 
 def read_input(spark: SparkSession, data_dir: str, name: str, target: str | None = None) -> DataFrame:
     """The input ``name`` of an extract, or else a lake's table at ``target``, by default ``raw/<name>``."""
-    store = Store(spark, data_dir)
     extract = join(data_dir, f"{name}.parquet")
-    if store.exists(extract):
+    if Store(spark, data_dir).exists(extract):
         return spark.read.parquet(without_globs(extract))
-    path = join(data_dir, target or f"raw/{name}")
-    table = Table(spark, path, "delta" if store.exists(join(path, "_delta_log")) else "parquet")
+    table = table_at(spark, join(data_dir, target or f"raw/{name}"))
     if not table.exists():
-        raise NoSuchTableError(f"the input {name} is neither at {extract} nor at {path}")
+        raise NoSuchTableError(f"the input {name} is neither at {extract} nor at {table.path}")
     return table.read()
 
 
+def table_at(spark: SparkSession, path: str) -> Table:
+    """The table at a path, in the format that its files show."""
+    return Table(spark, path, "delta" if Store(spark, path).exists(join(path, "_delta_log")) else "parquet")
+
+
 def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """A dataset's source columns and ``folder``."""
     try:

@@ -1,51 +1,47 @@
 """Real folders as an inventory of the store would describe them. No file is opened."""
 
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtarn.functions.epochs import epoch_time
+from gridtarn.parallel import for_each
 from gridtarn.sources.frames import metadata_frame
-from gridtarn.sources.storage import Store, without_globs
-from gridtarn.sources.tables import Table
-
-_LISTING_COLUMNS = "object_path string, size_bytes bigint, modified_at timestamp_ntz"
+from gridtarn.sources.storage import SCHEME, Store, input_files, without_globs, without_scheme
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root``, with paths that have no scheme and times in UTC.
+def list_files(spark: SparkSession, *roots: str) -> DataFrame:
+    """``(object_path, size_bytes, modified_at)`` below some folders of one store, without scheme and in UTC.
 
     Spark lists large folders in parallel. It leaves out empty files, and bookkeeping files and folders whose
     names start with ``_`` or ``.``.
     """
-    if not Store(spark, root).exists(root):
-        return metadata_frame(spark, [], _LISTING_COLUMNS)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(without_globs(root))
+    present = list(filter(Store(spark, roots[0]).exists, roots))
+    if not present:
+        return _listing(spark, [])
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(map(without_globs, present)))
     return files.select(
-        F.regexp_replace("path", r"\A[^:]+:(//)?", "").alias("object_path"),
+        F.regexp_replace("path", SCHEME, "").alias("object_path"),
         F.col("length").alias("size_bytes"),
         epoch_time(F.unix_seconds("modificationTime"), "s").alias("modified_at"),
     )
 
 
-def file_record(table: Table) -> DataFrame:
-    """The files that a table uses, and those that its changes retired with the time of the change.
+def list_objects(spark: SparkSession, *roots: str) -> DataFrame:
+    """Like ``list_files``, but with the empty files too: those that Spark's listing has and its scan lacks."""
+    files, store = list_files(spark, *roots), Store(spark, roots[0])
+    scheme = store.absolute(roots[0]).removesuffix(without_scheme(store.absolute(roots[0])))
+    empty = [row.object_path for row in paths_read_by(files).join(files, "object_path", "left_anti").collect()]
+    return files.union(_listing(spark, for_each(spark, lambda p: (p, 0, store.modified_seconds(scheme + p)), empty)))
 
-    All files of an unfinished change count as in use, because the next run needs them to undo it.
-    """
-    history = list_objects(table.spark, table.folder.history)
-    run_pattern = r"/(\d{8}T\d{6}-\w+)/(staged|retired)/"
-    run, side = (F.regexp_extract("object_path", run_pattern, group) for group in (1, 2))
-    unfinished = table.folder.unfinished_swap()
-    files = (
-        history.where((side == "retired") | (run == (unfinished.run if unfinished else None)))
-        .withColumn("run", run)
-        .join(table.folder.finished_swaps().withColumnRenamed("swapped_at", "removed_at"), "run", "left")
-        .unionByName(list_objects(table.spark, table.path), allowMissingColumns=True)
-    )
-    scheme = table.path.partition(":")[0]
-    return files.select(
-        F.concat(F.lit(f"{scheme}://"), F.regexp_replace("object_path", "%", "%25")).alias("file_uri"),
-        F.lit(table.folder.name).alias("table_name"),
-        "size_bytes",
-        "removed_at",
-    )
+
+def paths_read_by(rows: DataFrame) -> DataFrame:
+    """The ``object_path`` of each file that a frame reads."""
+    return metadata_frame(rows.sparkSession, ((unquote(file),) for file in input_files(rows)), "object_path string")
+
+
+def _listing(spark: SparkSession, files: Iterable[tuple[str, int, int]]) -> DataFrame:
+    listed = metadata_frame(spark, files, "object_path string, size_bytes bigint, modified_at bigint")
+    return listed.withColumn("modified_at", epoch_time("modified_at", "s"))

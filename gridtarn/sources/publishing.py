@@ -5,6 +5,10 @@ it, at ``_history/<folder>``. New files are first written in full to ``<run>/sta
 into place, while the files that they replace are kept in ``<run>/retired``. A note lists the renames for as long
 as they take, so that the next run can undo them if this one is killed in between. A folder may have one writer
 at a time.
+
+On a store where a rename is a copy, a table's whole content is replaced without moving any of it: the new files
+are written once to ``_versions/<run>`` in the folder, and a small pointer ``<number>.current`` is swapped in last.
+The pointer is not hidden, so that an engine which reads the folder itself fails rather than shows old rows.
 """
 
 import json
@@ -23,20 +27,35 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtarn.sources.storage import OwnFolder, Store, join, without_globs
 
 HISTORY_FOLDER = "_history"
+VERSIONS_FOLDER = "_versions"
+POINTER_SUFFIX = ".current"
 EVERYTHING = ("",)
+RENAMES_COPY_SETTING = "spark.gridtarn.renamesCopy"
 
+# The schemes of stores on which a rename copies the data.
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss")
 _PARALLEL_RENAMES = 16
 
 
 @dataclass(frozen=True)
 class Swap:
-    """The renames of one run. Paths are relative to the live folder, and ``""`` is that folder itself."""
+    """The renames of one run. Paths are relative to ``within`` in the live folder, and ``""`` is that itself.
+
+    ``superseded`` is the version, or ``""`` for the live folder's own files, that a new version took over from.
+    """
 
     run: str
     swapped_at: str
     outgoing: list[str]
     incoming: list[str]
     notes: Mapping[str, Any]
+    within: str = ""
+    superseded: str | None = None
+
+
+def without_version(location: str) -> str:
+    """The live folder to which a ``LiveFolder.location`` belongs."""
+    return location.partition(f"/{VERSIONS_FOLDER}/")[0]
 
 
 class LiveFolder:
@@ -51,46 +70,70 @@ class LiveFolder:
         self._pending = join(self.history, "_swaps", "pending.json")
         self._receipts = join(self.history, "_swaps", "finished")
 
+    def version(self) -> str:
+        """The subfolder that holds the content, or ``""`` if that is the folder itself."""
+        pointers = self._pointers()
+        if pointers and (swap := self.unfinished_swap()):
+            pointers -= set(swap.incoming)
+        return join(VERSIONS_FOLDER, self.store.read_text(join(self.path, max(pointers)))) if pointers else ""
+
+    def location(self) -> str:
+        return join(self.path, self.version())
+
+    def keeps_versions(self) -> bool:
+        """Whether renames are copies here, by the setting or else by the scheme, or it has versions already."""
+        by_scheme = str(self.path.partition(":")[0] in _OBJECT_STORES)
+        return self._spark.conf.get(RENAMES_COPY_SETTING, by_scheme).lower() == "true" or bool(self.version())
+
     def publish(
         self,
         write: Callable[[str], None],
         *,
         replacing: Iterable[str] = (),
+        as_version: bool = False,
         change_id: str | None = None,
         notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Have ``write`` fill a staging folder, then swap its content in for the paths in ``replacing``.
+    ) -> Swap | None:
+        """Have ``write`` fill a new folder, then swap its content in for the paths in ``replacing``.
 
-        A change that has a ``change_id`` is made at most once, however often it is tried.
+        With ``as_version`` the new folder stays where it is and becomes the whole content. A change that has a
+        ``change_id`` is made at most once, however often it is tried; after that, there is no swap to return.
         """
         self.recover()
         if change_id and self.notes_of(change_id) is not None:
-            return
-        run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+            return None
+        run = _new_run()
+        receipt = self._receipt(change_id or run)
         run_folder = OwnFolder(self._spark, join(self.history, run))
         staged = OwnFolder(self._spark, self._staged(run))
+        version = OwnFolder(self._spark, join(self.path, VERSIONS_FOLDER, run)) if as_version else None
         try:
-            write(staged.path)
-            swap = self._plan(run, replacing, notes or {})
-            draft = join(self.history, run, "_swap.json")
-            self.store.create_text(draft, json.dumps(asdict(swap)))
-            self.store.move(draft, self._pending)
-            self._move_all(swap.outgoing, self.path, self.retired(run))
-            self._move_all(swap.incoming, staged.path, self.path)
-            self.store.move(self._pending, self._receipt(change_id or run))
+            write((version or staged).path)
+            swap = self._plan_switch(run, notes or {}) if version else self._plan(run, replacing, notes or {})
+            self._note(swap, self._pending)
+            self._move_all(swap.outgoing, join(self.path, swap.within), self.retired(run))
+            self._move_all(swap.incoming, staged.path, join(self.path, swap.within))
+            self.store.move(self._pending, receipt)
         finally:
             self.recover()
             (staged if self.store.exists(self.retired(run)) else run_folder).remove()
+            if version and not self.store.exists(receipt):
+                version.remove()
         self._spark.catalog.refreshByPath(self.path)
+        return swap
+
+    def record(self, change_id: str, notes: Mapping[str, Any] | None = None) -> None:
+        """Leave the receipt of a change that another engine has made."""
+        self._note(Swap(_new_run(), _now(), [], [], notes or {}), self._receipt(change_id))
 
     def recover(self) -> None:
         """Undo the renames of a run that did not finish them. Safe to repeat, also if it is stopped itself."""
         swap = self.unfinished_swap()
         if swap is None:
             return
-        retired = self.retired(swap.run)
-        self._move_all(self.arrived(swap), self.path, self._staged(swap.run))
-        self._move_all([p for p in swap.outgoing if self.store.exists(join(retired, p))], retired, self.path)
+        live, retired = join(self.path, swap.within), self.retired(swap.run)
+        self._move_all(self.arrived(swap), live, self._staged(swap.run))
+        self._move_all([p for p in swap.outgoing if self.store.exists(join(retired, p))], retired, live)
         self.store.move(self._pending, join(self.history, swap.run, "_undone.json"))
 
     def unfinished_swap(self) -> Swap | None:
@@ -109,41 +152,59 @@ class LiveFolder:
         return None if swap is None else swap.notes
 
     def finished_swaps(self) -> DataFrame:
-        """The ``run`` and the UTC time ``swapped_at`` of each finished change."""
+        """The ``run``, the UTC time ``swapped_at`` and the ``superseded`` version of each finished change."""
         receipts = [without_globs(self._receipts)] if self.store.exists(self._receipts) else []
-        return self._spark.read.schema("run string, swapped_at timestamp_ntz").json(receipts)
+        return self._spark.read.schema("run string, swapped_at timestamp_ntz, superseded string").json(receipts)
 
-    def whole_folders(self, paths: Iterable[str]) -> list[str]:
-        """Name a subfolder in place of its entries wherever ``paths`` holds all of them."""
+    def _present(self, live: str, paths: Iterable[str]) -> set[str]:
+        """Those of ``paths`` that exist, with a subfolder in place of its entries wherever all are among them."""
         by_parent = defaultdict(set)
         for path in paths:
             by_parent[posixpath.dirname(path)].add(path)
-        complete = {
-            parent
-            for parent, members in by_parent.items()
-            if parent and members >= {join(parent, e.name) for e in self.store.entries(join(self.path, parent))}
-        }
-        rest = [path for parent, members in by_parent.items() if parent not in complete for path in members]
-        return self.whole_folders([*rest, *complete]) if complete else sorted(rest)
+        complete, rest = set(), set()
+        for parent, members in by_parent.items():
+            entries = {join(parent, name) for name in self.store.names(join(live, parent))}
+            if parent and entries and members >= entries:
+                complete.add(parent)
+            else:
+                rest |= members & entries
+        return self._present(live, rest | complete) if complete else rest
 
     def _plan(self, run: str, replacing: Iterable[str], notes: Mapping[str, Any]) -> Swap:
         """Choose the fewest renames: whole folders where possible, so that no emptied folder stays behind."""
-        outgoing = {path for path in self.whole_folders(replacing) if self.store.exists(join(self.path, path))}
-        if "" in outgoing:
-            outgoing = set(EVERYTHING)
-        incoming = []
-        unvisited = [("", True)]
+        within, replacing = self.version(), set(replacing)
+        live = join(self.path, within)
+        if "" in replacing or not self.store.exists(live):
+            return Swap(run, _now(), [""] if self.store.exists(live) else [], [""], notes, within)
+        outgoing, incoming, unvisited = self._present(live, replacing), [], [""]
         while unvisited:
-            path, is_folder = unvisited.pop()
-            taken = path not in outgoing and self.store.exists(join(self.path, path))
-            if taken and is_folder:
-                entries = self.store.entries(join(self._staged(run), path))
-                unvisited += [(join(path, entry.name), entry.is_folder) for entry in entries]
-            elif not taken:
-                incoming.append(path)
-            elif not posixpath.basename(path).startswith("_"):
-                raise FileExistsError(join(self.path, path))
-        return Swap(run, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S}", sorted(outgoing), sorted(incoming), notes)
+            folder = unvisited.pop()
+            taken = {join(folder, name) for name in self.store.names(join(live, folder))} - outgoing
+            for name in self.store.names(join(self._staged(run), folder)):
+                path = join(folder, name)
+                if path not in taken:
+                    incoming.append(path)
+                elif self.store.is_folder(join(live, path)):
+                    unvisited.append(path)
+                elif not name.startswith("_"):
+                    raise FileExistsError(join(live, path))
+        return Swap(run, _now(), sorted(outgoing), sorted(incoming), notes, within)
+
+    def _plan_switch(self, run: str, notes: Mapping[str, Any]) -> Swap:
+        """Stage a pointer to the run's version, with a number above those of all earlier ones."""
+        numbers = [int(name.removesuffix(POINTER_SUFFIX)) for name in self._pointers()]
+        pointer = f"{max(numbers, default=0) + 1:09}{POINTER_SUFFIX}"
+        self.store.create_text(join(self._staged(run), pointer), run)
+        return Swap(run, _now(), [], [pointer], notes, superseded=self.version())
+
+    def _pointers(self) -> set[str]:
+        names = self.store.names(self.path) if self.store.exists(join(self.path, VERSIONS_FOLDER)) else ()
+        return {name for name in names if name.endswith(POINTER_SUFFIX)}
+
+    def _note(self, swap: Swap, path: str) -> None:
+        draft = join(self.history, swap.run, "_swap.json")
+        self.store.create_text(draft, json.dumps(asdict(swap)))
+        self.store.move(draft, path)
 
     def _move_all(self, paths: list[str], source: str, target: str) -> None:
         with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
@@ -157,3 +218,11 @@ class LiveFolder:
 
     def _receipt(self, change_id: str) -> str:
         return join(self._receipts, f"{quote(change_id, safe='')}.json")
+
+
+def _new_run() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S}"

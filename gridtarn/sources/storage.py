@@ -2,8 +2,11 @@
 
 import re
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SCHEME = r"\A[^:/]+:(//)?"
 
 
 class Entry(NamedTuple):
@@ -27,10 +30,32 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return one.startswith(other) or other.startswith(one)
 
 
+def without_scheme(location: str) -> str:
+    return re.sub(SCHEME, "", location)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The percent-encoded paths, without scheme, of the files that a frame reads. Empty files are among them."""
+    uris = _in_one_call(rows.sparkSession, rows._jdf.inputFiles())
+    return sorted(map(without_scheme, uris))
+
+
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether a frame reads any file below the absolute path ``folder``."""
+    return any(unquote(file).startswith(without_scheme(folder) + "/") for file in input_files(rows))
+
+
+def _in_one_call(spark: SparkSession, array: object) -> list[str]:
+    """The texts of a Java array's elements, which would otherwise take a call to the JVM each."""
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 class Store:
     """The file system that holds ``location``, with the session's endpoints and credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -47,6 +72,28 @@ class Store:
         listed = self._files.listStatus(self._path(folder))
         return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in listed)
 
+    def names(self, folder: str) -> set[str]:
+        """The names of a folder's ``entries``, in a fixed number of calls however many there are."""
+        if not self.exists(folder):
+            return set()
+        listed = self._files.listStatus(self._path(folder))
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        return {path.rpartition("/")[2] for path in _in_one_call(self._spark, paths)}
+
+    def is_folder(self, path: str) -> bool:
+        return self._files.getFileStatus(self._path(path)).isDirectory()
+
+    def modified_seconds(self, path: str) -> int:
+        return self._files.getFileStatus(self._path(path)).getModificationTime() // 1_000
+
+    def read_bytes(self, path: str, start: int, count: int) -> bytes:
+        stream = self._files.open(self._path(path))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

@@ -17,19 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NullType, StructField, StructType
 
-from gridtarn.errors import JOB_FAILURES, LakeError, NoSuchTableError, SchemaMismatchError, describe_failure
+from gridtarn.errors import (
+    JOB_FAILURES,
+    LakeError,
+    NoSuchTableError,
+    SchemaMismatchError,
+    UnfinishedChangeError,
+    describe_failure,
+)
 from gridtarn.functions.columns import column
 from gridtarn.functions.epochs import MONTH_KEYS, MonthRule
+from gridtarn.functions.paths import directory_of, last_segments
 from gridtarn.sources import catalog
 from gridtarn.sources.catalog import TableName
+from gridtarn.sources.listing import list_files
 from gridtarn.sources.publishing import EVERYTHING, LiveFolder, Swap
+from gridtarn.sources.sketches import file_sketches
 from gridtarn.sources.storage import join, without_globs
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "delta")
 FILE_COLUMN = "_file"
-STATISTICS_FOLDER = "_statistics"
+FILE_STATISTICS = "_statistics/files"
 
 _LAYOUT_FILE = "_layout.json"
 _NAMES_FOLDER = "_names"
@@ -93,11 +103,14 @@ class Layout:
             raise SchemaMismatchError(f"the rows do not fit the table: {'; '.join(faults)}")
         return rows.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in self.schema))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` so that they are written as few, evenly sized files.
+    def gather(self, rows: DataFrame, order_by: str | None = None) -> DataFrame:
+        """Shuffle ``rows`` so that they are written as few, evenly sized files, each with a range of ``order_by``.
 
-        Unlike ``repartition``, the hint lets Spark split a busy month over as many tasks as it needs.
+        Unlike ``repartition``, both the hint and the ranges split a busy month over as many tasks as it needs.
         """
+        if order_by:
+            order = [*map(column, self.partition_by), column(order_by)]
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         return rows.hint("rebalance", *map(column, self.partition_by))
 
 
@@ -105,7 +118,8 @@ class Table:
     """A table at ``path``. Every change also updates its entries in the catalog, among them ``name`` if given.
 
     Each change takes effect in full or not at all, and a change with a ``change_id`` at most once. With
-    ``format="delta"`` reading, replacing and appending are left to Delta Lake, whose jars must be installed.
+    ``format="delta"`` reading, replacing and appending are left to Delta Lake, whose jars must be installed, and
+    anything else is refused before it writes.
     ``assumed_months`` is the month rule of a table that records none, because Delta or another tool wrote it.
     """
 
@@ -125,13 +139,23 @@ class Table:
         self.assumed_months = assumed_months
         self.folder = LiveFolder(spark, path)
         self.path = self.folder.path
+        self._current_names: set[TableName] = set()
 
     def exists(self) -> bool:
-        entries = self.folder.store.entries(self._root(self.folder.unfinished_swap()))
-        return any(entry.name in (_LAYOUT_FILE, "_delta_log") or _is_data(entry.name) for entry in entries)
+        names = self.folder.store.names(self._root(self.half_swap()))
+        return any(name in (_LAYOUT_FILE, "_delta_log") or _is_data(name) for name in names)
+
+    def half_swap(self) -> Swap | None:
+        """The unfinished swap, if there is one that moves data files. Until it ends, the folder is not whole."""
+        swap = self.folder.unfinished_swap()
+        return swap if swap and swap.superseded is None else None
+
+    def keeps_statistics(self) -> bool:
+        """Whether each write stores the statistics of its files. Once begun, that goes on by itself."""
+        return self.folder.store.exists(join(self._root(self.half_swap()), FILE_STATISTICS))
 
     def layout(self) -> Layout:
-        root = self._root(self.folder.unfinished_swap())
+        root = self._root(self.half_swap())
         if self.folder.store.exists(join(root, _LAYOUT_FILE)):
             return Layout.from_json(self.folder.store.read_text(join(root, _LAYOUT_FILE)))
         if not self.exists():
@@ -143,8 +167,8 @@ class Table:
         layout = self.layout()
         if self.format == "delta":
             return self.spark.read.format("delta").load(self.path)
-        swap = self.folder.unfinished_swap()
-        return self._scan(layout, self.path, EVERYTHING) if swap is None else self._read_before(swap, layout)
+        swap = self.half_swap()
+        return self._read_before(swap, layout) if swap else self._scan(layout, self.folder.location(), EVERYTHING)
 
     def replace(
         self,
@@ -165,6 +189,7 @@ class Table:
         *,
         gather: bool = True,
         new_schema: bool = False,
+        statistics: bool = False,
         before_swap: Callable[["Table"], None] | None = None,
         change_id: str | None = None,
         notes: Mapping[str, Any] | None = None,
@@ -174,6 +199,7 @@ class Table:
         Rows that already lie together by partition need no shuffle; pass ``gather=False`` for them.
         An existing table with other columns or partitioning is only replaced if ``new_schema`` is set.
         ``before_swap`` is shown the written rows while they are still aside, and may refuse them by raising.
+        ``statistics`` makes a Parquet table keep them from now on; Delta has its own.
         """
         # Reading the layout also refuses a folder that holds something other than a table.
         existing = self.layout() if self.exists() else layout
@@ -181,17 +207,21 @@ class Table:
             raise SchemaMismatchError(f"the table at {self.path} has the schema {existing}, not {layout}")
         rows = rows.select(*map(column, layout.schema.names))
         rows = layout.gather(rows) if gather and layout.partition_by else rows
-        if self.format == "delta":
+        if self.format == "parquet" or before_swap:
+            return self._publish(rows, layout, EVERYTHING, before_swap, statistics, change_id=change_id, notes=notes)
+        if not change_id or self.folder.notes_of(change_id) is None:
             options = {"overwriteSchema": new_schema, "partitionOverwriteMode": "static"}
             rows.write.save(self.path, "delta", "overwrite", list(layout.partition_by), **options)
-            return self.register()
-        return self._publish(rows, layout, EVERYTHING, before_swap, change_id=change_id, notes=notes)
+            # A stop just here makes the next start replace the table again, which does no harm.
+            if change_id:
+                self.folder.record(change_id, notes)
+        return self.register()
 
     def create_if_missing(self, like: DataFrame, months: MonthRule | None = None) -> "Table":
         """Start the table without rows and with the columns of ``like``, unless it exists."""
         self.folder.recover()
         if self.exists():
-            return self
+            return self.register()
         if self.format == "delta":
             return self.replace(self._no_rows(like.schema), months)
         layout = Layout.of(like, months)
@@ -202,59 +232,122 @@ class Table:
         self,
         rows: DataFrame,
         *,
-        before_swap: Callable[["Table"], None] | None = None,
+        order_by: str | None = None,
         change_id: str | None = None,
     ) -> "Table":
         """Add rows, matched to the table's columns by name. No existing data file is rewritten."""
         layout = self.layout()
-        rows = layout.gather(layout.fit(rows))
-        if self.format == "delta" and not (change_id or before_swap):
+        rows = layout.gather(layout.fit(rows), order_by)
+        if self.format == "delta" and not change_id:
             rows.write.save(self.path, "delta", "append")
             return self
-        return self._publish(rows, layout, [STATISTICS_FOLDER], before_swap, change_id=change_id)
+        return self._publish(rows, layout, [], change_id=change_id)
 
     def prepare_change(self) -> None:
         """Make sure that the table's files can be rewritten one by one, and that they are all in place."""
         self._require_plain_files()
-        self.folder.recover()
+        if self.folder.unfinished_swap():
+            self.folder.recover()
+            if self.exists():
+                self.register()
 
     def read_for_change(self) -> DataFrame:
         """The table's rows with the file of each in ``FILE_COLUMN``, for finding the files to rewrite."""
         self.prepare_change()
         return self.read().withColumn(FILE_COLUMN, F.struct("_metadata.file_path", "_metadata.file_size"))
 
+    def files(self) -> DataFrame:
+        """The ``file``, relative to the table, and ``size_bytes`` of each data file. None is opened."""
+        file = F.substring_index("object_path", "/", -len(self.layout().partition_by) - 1)
+        return list_files(self.spark, self.folder.location()).select(file.alias("file"), "size_bytes")
+
     def files_holding(self, rows: DataFrame) -> tuple[list[str], int]:
-        """The files or whole partitions in which some rows of ``read_for_change`` lie, and their bytes."""
-        depth = len(self.layout().partition_by) + 1
-        files = rows.select(f"{FILE_COLUMN}.*").distinct()
-        sizes = dict(files.select(F.substring_index("file_path", "/", -depth), "file_size").collect())
-        return self.folder.whole_folders(map(unquote, sizes)), sum(sizes.values())
+        """The files in which some rows of ``read_for_change`` lie, and their bytes.
+
+        A partition all of whose files are hit is named in their place, so a large change has a short list.
+        """
+        file = last_segments(F.col(FILE_COLUMN)["file_path"], len(self.layout().partition_by) + 1)
+        hit = rows.select(FILE_COLUMN).distinct().select(file.alias("file"), F.col(FILE_COLUMN)["file_size"].alias("hit"))
+        listed = self.files().unionByName(hit, allowMissingColumns=True).groupBy(directory_of("file").alias("folder"))
+        is_whole = (F.count("hit") == F.count("size_bytes")) & (F.col("folder") != "")
+        named = F.when(is_whole, F.array("folder")).otherwise(F.collect_list(F.when(F.col("hit") > 0, F.col("file"))))
+        found = listed.agg(named.alias("paths"), F.sum("hit").alias("bytes")).where(F.col("bytes") > 0).collect()
+        return sorted(path for row in found for path in row.paths), sum(row.bytes for row in found)
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         """The rows of some files or partitions, named relative to the table."""
-        return self._scan(self.layout(), self.path, files)
+        return self._scan(self.layout(), self.folder.location(), files)
 
-    def rewrite(self, files: Sequence[str], rows: DataFrame, *, change_id: str | None = None) -> "Table":
+    def rewrite(
+        self,
+        files: Sequence[str],
+        rows: DataFrame,
+        *,
+        before_swap: Callable[["Table"], None] | None = None,
+        change_id: str | None = None,
+    ) -> "Table":
         """Exchange some files for fitted ``rows``, which are written as they are spread over tasks."""
-        return self._publish(rows, self.layout(), [*files, STATISTICS_FOLDER], change_id=change_id)
+        return self._publish(rows, self.layout(), files, before_swap, change_id=change_id)
 
     def register(self) -> "Table":
         """Declare the table under its ``name``, and update the entries by which it was registered before."""
+        return self._update_entries(None)
+
+    def declare(self, name: TableName) -> None:
+        """Give the table a name in this session's catalog, and leave no note of it with the table.
+
+        While files are half swapped, the name goes to a stand-in. ``sources.named`` reads the old rows through
+        it, and any other reader gets an error instead of a part of the table. The swap is left to its writer.
+        """
+        layout = self.layout()
+        catalog.create_schema(self.spark, name.schema, catalog=name.catalog)
+        if self.half_swap():
+            if not catalog.declare_stand_in(self.spark, name, self.path, layout.schema, str(self.unfinished_error())):
+                raise self.unfinished_error()
+        # A live writer may have finished meanwhile, and would then not come back for the stand-in.
+        if not self.half_swap():
+            location = self.folder.location()
+            catalog.declare_table(self.spark, name, location, self.format, layout.schema, layout.partition_by)
+
+    def unfinished_error(self) -> UnfinishedChangeError:
+        return UnfinishedChangeError(f"a change of {self.path} is unfinished; if its writer has died, run recover")
+
+    def _update_entries(self, swap: Swap | None, current: Iterable[TableName] = ()) -> "Table":
+        """Declare all names afresh, except that those which were ``current`` before ``swap`` just follow it."""
         noted = self._noted_names()
-        names = {name for name in noted - {self.name} if catalog.points_to(self.spark, name, self.path)}
-        if self.name:
-            catalog.create_schema(self.spark, self.name.schema, catalog=self.name.catalog)
-            names.add(self.name)
-        for name in names:
-            layout = self.layout()
-            catalog.declare_table(self.spark, name, self.path, self.format, layout.schema, layout.partition_by)
+        names = {name for name in noted if catalog.path_of(self.spark, name) == self.path}
+        following = {name for name in names.intersection(current) if swap and catalog.location_of(self.spark, name)}
+        if following:
+            location, depth = self.folder.location(), len(self.layout().partition_by)
+            added = self._partitions_below(location, swap.incoming, depth)
+            dropped = self._partitions_below(self.folder.retired(swap.run), swap.outgoing, depth) - added
+            for name in following:
+                catalog.change_partitions(self.spark, name, location, sorted(added), sorted(dropped))
+        names |= {self.name} - {None}
+        for name in names - following:
+            self.declare(name)
         if self.name and self.name not in noted:
             self._note_name(self.name)
+        self._current_names = names
         return self
 
+    def _partitions_below(self, root: str, paths: Iterable[str], depth: int) -> set[str]:
+        """The partitions that were moved as a whole with some paths."""
+        found = set()
+        for path in paths:
+            levels = path.split("/")
+            if "=" not in levels[-1]:
+                continue
+            if len(levels) == depth:
+                found.add(path)
+            elif len(levels) < depth:
+                inner = (join(path, name) for name in self.folder.store.names(join(root, path)))
+                found |= self._partitions_below(root, inner, depth)
+        return found
+
     def _noted_names(self) -> set[TableName]:
-        notes = self.folder.store.entries(join(self.folder.history, _NAMES_FOLDER))
-        return {TableName(*map(unquote, note.name.split(","))) for note in notes}
+        notes = self.folder.store.names(join(self.folder.history, _NAMES_FOLDER))
+        return {TableName(*map(unquote, note.split(","))) for note in notes}
 
     def _note_name(self, name: TableName) -> None:
         """Leave the name in the history, for writers that know the table by its path only."""
@@ -268,8 +361,9 @@ class Table:
         self,
         rows: DataFrame,
         layout: Layout,
-        replacing: Iterable[str],
+        replacing: Sequence[str],
         before_swap: Callable[["Table"], None] | None = None,
+        statistics: bool = False,
         *,
         change_id: str | None = None,
         notes: Mapping[str, Any] | None = None,
@@ -279,10 +373,17 @@ class Table:
             self._write_layout(layout, staged)
             if before_swap:
                 before_swap(Table(self.spark, staged))
+            if statistics or self.keeps_statistics():
+                sketches = file_sketches(self._scan(layout, staged, EVERYTHING), len(layout.partition_by))
+                sketches.write.parquet(join(staged, FILE_STATISTICS))
 
         self._require_plain_files()
-        self.folder.publish(write, replacing=replacing, change_id=change_id, notes=notes)
-        return self.register()
+        is_whole = "" in replacing
+        # If this change is stopped, the next one cannot trust the entries.
+        current, self._current_names = self._current_names, set()
+        as_version = is_whole and self.folder.keeps_versions()
+        swap = self.folder.publish(write, replacing=replacing, as_version=as_version, change_id=change_id, notes=notes)
+        return self._update_entries(None if is_whole else swap, current)
 
     def _write_layout(self, layout: Layout, folder: str) -> None:
         self.folder.store.create_text(join(folder, _LAYOUT_FILE), layout.to_json())
@@ -295,7 +396,7 @@ class Table:
         """The folder that holds the table, which a killed run may have left moved aside."""
         if swap and "" in swap.outgoing and self.folder.store.exists(self.folder.retired(swap.run)):
             return self.folder.retired(swap.run)
-        return self.path
+        return self.folder.location()
 
     def _scan(self, layout: Layout, root: str, parts: Sequence[str]) -> DataFrame:
         if not parts:
@@ -307,9 +408,10 @@ class Table:
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
     def _read_before(self, swap: Swap, layout: Layout) -> DataFrame:
-        arrived = tuple(join(self.path, path) + "/" for path in self.folder.arrived(swap))
+        live = self.folder.location()
+        arrived = tuple(join(live, path) + "/" for path in self.folder.arrived(swap))
         scans = []
-        for root in (self.path, self.folder.retired(swap.run)):
+        for root in (live, self.folder.retired(swap.run)):
             files = [file for file in self._data_files(root) if not f"{root}/{file}/".startswith(arrived)]
             scans.append(self._scan(layout, root, files))
         return reduce(DataFrame.union, scans)

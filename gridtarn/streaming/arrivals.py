@@ -29,11 +29,20 @@ class StreamRun:
 
     Without an ``interval``, such as ``"1 minute"``, it works off what has arrived and then stops. Started again
     with the same ``checkpoint``, it goes on where it was.
+
+    A stream with state spreads it over ``state_stores`` stores, by default one per shuffle partition of the
+    session. Each is committed with every batch, and their number is fixed at the first start.
     """
 
     checkpoint: str
     files_per_batch: int = 1_000
     interval: str | None = None
+    state_stores: int | None = None
+
+    def with_state_on_disk(self, spark: SparkSession) -> SparkSession:
+        """A session whose streams keep their state in RocksDB."""
+        stores = {} if self.state_stores is None else {"spark.sql.shuffle.partitions": str(self.state_stores)}
+        return tuned_session(spark, {**_STATE_ON_DISK, **stores})
 
     def read(self, spark: SparkSession, inbox: str, columns: str) -> DataFrame:
         """The rows of the Parquet files that appear anywhere below ``inbox``. Files must appear whole."""
@@ -60,19 +69,6 @@ class StreamRun:
         return writer.trigger(**trigger).foreachBatch(apply_batch).start()
 
 
-def with_state_on_disk(spark: SparkSession, max_stores: int | None = None) -> SparkSession:
-    """A session whose streams keep their state in RocksDB. A stream keeps the number of stores it began with.
-
-    Spark opens a store per shuffle partition and commits each one per batch, so there are no more of them than
-    ``max_stores``, or than a cluster of fixed size has cores.
-    """
-    limits = [int(spark.conf.get("spark.sql.shuffle.partitions")), max_stores]
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
-        limits.append(spark.sparkContext.defaultParallelism)
-    stores = min(filter(None, limits))
-    return tuned_session(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)})
-
-
 def months_seen(epoch: str | Column, unit: str) -> Column:
     """An aggregate that lists the months of an epoch, for ``in_months``."""
     return F.concat_ws(",", F.collect_set(_month_number(**month_keys(epoch, unit))).cast("array<string>"))

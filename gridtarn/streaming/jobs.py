@@ -1,17 +1,17 @@
 """Streams over arriving job records. Neither arrival order, batch sizes nor restarts change their results."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtarn.datasets import JOB_CHANGE_COLUMNS, JOB_INFO
 from gridtarn.functions.columns import whole_div
 from gridtarn.functions.epochs import MONTH_KEYS, MonthRule, is_plausible
-from gridtarn.operators.row_changes import replace_keys
+from gridtarn.operators.row_changes import key_range, replace_keys
 from gridtarn.plans.change_feed import latest_changes, records_of
 from gridtarn.sources.scratch import snapshot
 from gridtarn.sources.tables import Table
-from gridtarn.streaming.arrivals import StreamRun, with_state_on_disk
+from gridtarn.streaming.arrivals import StreamRun, in_months, months_seen
 
 BURST_GAP_SECONDS = 1_800
 
@@ -20,14 +20,15 @@ def apply_job_changes(inbox: str, table: Table, run: StreamRun) -> StreamingQuer
     """Keep the job table current from inserts, updates and deletes that arrive out of order.
 
     The state holds each job's latest change, deletes included, so an older or repeated change undoes nothing.
-    A batch replaces all rows of the jobs it touches, wherever they lie, which makes it safe to repeat.
+    A batch replaces all rows of the jobs it touches, wherever they lie, which makes it safe to repeat. Files
+    are written in the order of ``job_id``, so the search skips those outside the batch's range of ids.
     """
-    changes = run.read(with_state_on_disk(table.spark), inbox, JOB_CHANGE_COLUMNS)
+    changes = run.read(run.with_state_on_disk(table.spark), inbox, JOB_CHANGE_COLUMNS)
     table.create_if_missing(records_of(changes), JOB_INFO.months)
 
     def merge(batch: DataFrame, _: str) -> None:
-        with snapshot(batch, table.spark) as latest:
-            replace_keys(table, latest.select("job_id"), records_of(latest.frame))
+        with snapshot(batch, table.spark, **key_range(batch, ["job_id"])) as latest:
+            replace_keys(table, latest.select("job_id"), records_of(latest.frame), in_key_order=True)
 
     return run.start(latest_changes(changes), merge, "update")
 
@@ -36,8 +37,8 @@ def track_owner_bursts(inbox: str, table: Table, run: StreamRun, gap: int = BURS
     """Keep each account's bursts: its runs of submissions with no pause of more than ``gap`` seconds.
 
     A batch is first folded into slots of the gap's length, inside which no burst can end. The slots are then
-    merged with the stored bursts of their accounts, where a late one may unite two. So a window holds two rows
-    per slot of the calendar at most, however many jobs the account submits.
+    merged with the stored bursts that lie within a gap of them, where a late one may unite two. So a window holds
+    two rows per slot of the time that the batch spans at most, however many jobs the account submits.
     """
     submissions = (
         run.read(table.spark, inbox, JOB_INFO.columns)
@@ -47,10 +48,15 @@ def track_owner_bursts(inbox: str, table: Table, run: StreamRun, gap: int = BURS
     table.create_if_missing(_slots(submissions, gap), MonthRule("first_submit", "s"))
 
     def merge(batch: DataFrame, change_id: str) -> None:
-        with snapshot(_slots(batch, gap), table.spark) as slots:
-            stored = owner_bursts(table).join(slots.frame.select("owner_id").distinct(), "owner_id", "left_semi")
+        span = {"since": F.min("first_submit") - gap, "until": F.max("last_submit") + gap}
+        with snapshot(_slots(batch, gap), table.spark, **span) as slots:
+            if not slots.rows:
+                return
+            spans = slots.frame.groupBy("owner_id").agg(*(bound.alias(name) for name, bound in span.items()))
+            nearby = bursts_during(table, slots.metrics["since"], slots.metrics["until"]).join(spans, "owner_id")
+            stored = nearby.where(_reaches_into(F.col("since"), F.col("until"))).drop(*span)
             pieces = stored.withColumn("is_new", F.lit(False)).union(slots.frame.withColumn("is_new", F.lit(True)))
-            touched = snapshot(_pieces_of_changed_bursts(pieces, gap))
+            touched = snapshot(_pieces_of_changed_bursts(pieces, gap), months=months_seen("first_submit", "s"))
         with touched:
             replaced = touched.viewed_as(touched.frame.where(~F.col("is_new"))).select("owner_id", "first_submit")
             bursts = touched.frame.groupBy("owner_id", "burst").agg(
@@ -58,7 +64,8 @@ def track_owner_bursts(inbox: str, table: Table, run: StreamRun, gap: int = BURS
                 F.max("last_submit").alias("last_submit"),
                 F.sum("records").alias("records"),
             )
-            replace_keys(table, replaced, bursts.drop("burst"), change_id=change_id)
+            their_months = in_months(touched.metrics["months"])
+            replace_keys(table, replaced, bursts.drop("burst"), within=their_months, change_id=change_id)
 
     return run.start(submissions, merge)
 
@@ -68,6 +75,15 @@ def owner_bursts(table: Table) -> DataFrame:
     return table.read().drop(*MONTH_KEYS)
 
 
+def bursts_during(table: Table, since: int, until: int) -> DataFrame:
+    """The stored bursts that reach into a span of epoch seconds. The scan skips the files of all others."""
+    return owner_bursts(table).where(_reaches_into(since, until))
+
+
+def _reaches_into(since: int | Column, until: int | Column) -> Column:
+    return (F.col("last_submit") >= since) & (F.col("first_submit") <= until)
+
+
 def _slots(submissions: DataFrame, gap: int) -> DataFrame:
     time = F.col("job_submit_timestamp")
     measures = F.min(time).alias("first_submit"), F.max(time).alias("last_submit"), F.count("*").alias("records")

@@ -11,13 +11,10 @@ from gridtarn.functions.epochs import DAY_MS, HOUR_MS, MONTH_KEYS, MonthRule, ep
 from gridtarn.operators.row_changes import insert_unknown, upsert
 from gridtarn.sources.scratch import snapshot
 from gridtarn.sources.tables import Table
-from gridtarn.streaming.arrivals import StreamRun, in_months, months_seen, with_state_on_disk
+from gridtarn.streaming.arrivals import StreamRun, in_months, months_seen
 
 LATE_AFTER_MS = DAY_MS
 
-# A year of hourly counts for a hundred sites is under a million rows, and every store is committed per batch.
-_SITE_HOUR_STORES = 8
-
 
 def ingest_traces(inbox: str, table: Table, run: StreamRun) -> StreamingQuery:
     """Append each arriving row to the month it belongs to, once. The table may be one that a migration wrote."""
@@ -57,7 +54,7 @@ def count_site_hours(inbox: str, table: Table, run: StreamRun) -> StreamingQuery
     """
     late = (utc_micros("received_at") > (F.col("finaltimestamp") + LATE_AFTER_MS) * 1_000).eqNullSafe(True)
     counts = (
-        run.read(with_state_on_disk(table.spark, _SITE_HOUR_STORES), inbox, TRACE.columns)
+        run.read(run.with_state_on_disk(table.spark), inbox, TRACE.columns)
         .where(has_end())
         .groupBy((whole_div("finaltimestamp", HOUR_MS) * HOUR_MS).alias("hour_ms"), "site")
         .agg(

@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gridtarn.operators.joins import BROADCAST_LIMIT_SETTING
+from gridtarn.sources.publishing import RENAMES_COPY_SETTING
 from tests.odd_extract import write_odd_extract
 
 
@@ -64,8 +66,25 @@ def any_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def renames_copy(configure: Callable[[str, object], None]) -> None:
+    """Treat the local disk as an object store."""
+    configure(RENAMES_COPY_SETTING, True)
+
+
+@pytest.fixture
+def second_store(configure: Callable[[str, object], None], tmp_path: Path) -> str:
+    """A folder of another Hadoop file system, which needs no server. Its files lie in ``tmp_path / "mounted"``."""
+    mount = f"store{uuid.uuid4().hex}"
+    (tmp_path / "mounted").mkdir()
+    configure(f"fs.viewfs.mounttable.{mount}.link./bucket", (tmp_path / "mounted").as_uri())
+    return f"viewfs://{mount}/bucket"
+
+
 @pytest.fixture(scope="session")
 def sample_extract() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample extract sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -3,11 +3,14 @@ import uuid
 import pytest
 from pyspark.errors import AnalysisException
 
-from gridtarn.errors import CatalogError, SchemaMismatchError
+from gridtarn.errors import JOB_FAILURES, CatalogError
 from gridtarn.functions.epochs import MonthRule
+from gridtarn.lake import Lake
+from gridtarn.operators.row_changes import delete_where
 from gridtarn.plans.inspection import catalog_inventory, count_tables, describe_schema_tables, inspect_table
 from gridtarn.plans.querying import adhoc_sql, register_table, save_managed, site_month_report
-from gridtarn.sources.catalog import TableName, analyze_table, create_schema, is_managed, location_of, run_sql
+from gridtarn.sources.catalog import TableName, analyze_table, create_schema, is_managed, location_of
+from gridtarn.sources.named import run_sql
 from gridtarn.sources.tables import Table
 from tests.support import FEB, JAN, MAR, bag, data_files, frame, plan_of, run_duckdb
 
@@ -71,8 +74,11 @@ def test_a_managed_table_lies_in_the_warehouse_and_is_replaced(spark, schema):
     name = TableName(schema, "summary")
     assert is_managed(spark, name)
     assert location_of(spark, name) == f"{spark.conf.get('spark.sql.warehouse.dir')}/{schema}.db/summary"
-    with pytest.raises(SchemaMismatchError):
-        save_managed(frame(spark, "note string", []), schema, "summary")
+    other_columns = save_managed(frame(spark, "note string, id double", [("new", 0.5)]), schema, "summary")
+    assert (other_columns.columns, bag(other_columns)) == (["note", "id"], bag([("new", 0.5)]))
+    with pytest.raises(JOB_FAILURES):
+        save_managed(spark.range(1).selectExpr("CAST(raise_error('stop') AS INT) AS n"), schema, "summary")
+    assert is_managed(spark, name) and bag(spark.table(name.sql)) == bag([("new", 0.5)])
 
 
 def test_saving_does_not_overwrite_a_registered_table(spark, schema, location):
@@ -158,3 +164,23 @@ def test_the_data_dictionary_of_the_datasets(spark, odd_extract):
     }
     assert ("trace", 13, "received_at", "timestamp_ntz", False) in columns
     assert ("mon_jdls_parsed", 8, "requirements", "struct<cores:int,memory_mb:int,ttl_s:int>", False) in columns
+
+
+def test_small_changes_touch_only_their_own_partitions_in_the_catalog(spark, schema, location, monkeypatch):
+    table, statements, sql = register_table(spark, schema, "jobs", str(location)), [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement, *more: statements.append(statement) or sql(statement, *more))
+    delete_where(table, "id > 1")
+    assert bag(sql(f"SHOW PARTITIONS {schema}.jobs")) == bag([("year=2024/month=1",)])
+    delete_where(table.append(frame(spark, COLUMNS, [(4, MAR), (5, None), (6, 0), (7, JAN)])), "id = 1")
+    assert bag(sql(f"SELECT id, year FROM {schema}.jobs")) == bag([(4, 2024), (5, None), (6, 1970), (7, 2024)])
+    assert not any("MSCK" in statement for statement in statements)
+
+
+def test_questions_to_a_lake_write_nothing(spark, odd_extract, tmp_path, monkeypatch):
+    Lake(spark, str(tmp_path), schema=None).load_all(odd_extract)
+    files, expected = set(tmp_path.rglob("*")), bag(catalog_inventory(spark, odd_extract).drop("schema_name"))
+    monkeypatch.delattr(Table, "replace_fitted")
+    assert bag(catalog_inventory(spark, str(tmp_path)).drop("schema_name")) == expected
+    for question in (adhoc_sql, describe_schema_tables, site_month_report):
+        assert question(spark, str(tmp_path)).count() > 0
+    assert set(tmp_path.rglob("*")) == files

@@ -10,11 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridtarn.errors import UnsafeTargetError
+from gridtarn.datasets import TRACE
+from gridtarn.errors import JOB_FAILURES, UnsafeTargetError
 from gridtarn.lake import Lake
-from gridtarn.operators.ranking import sample_per_group
+from gridtarn.operators.ranking import first_rows, sample_per_group
 from gridtarn.plans.export import export_rows, export_schema, export_schema_csv, export_site_sample
-from tests.support import bag, frame, write_file
+from gridtarn.sources.inputs import read_traces
+from gridtarn.sources.scratch import materialize
+from tests.support import bag, frame, write_file, write_folder
 
 # Made-up texts that CSV dialects tend to lose.
 AWKWARD = st.lists(st.sampled_from([*'",\\\n\r\t #a\u00e9\U0001f600\ufeff\x00', "\r\n", "NULL", "\\N"]), max_size=5)
@@ -132,3 +135,28 @@ def test_each_copy_of_a_row_has_its_own_chance(spark, tmp_path):
     sample = sample_per_group(spark.read.parquet(str(tmp_path / "rows.parquet")), ["group"], 1, seed=3)
     assert sample.count() == 1_000
     assert 640 < sample.where("common").count() < 760
+
+
+def test_the_sample_is_the_same_from_an_extract_two_lakes_and_source_folders(spark, odd_extract, tmp_path):
+    traces = read_traces(spark, odd_extract).drop("folder")
+    for half in (0, 1):
+        Lake(spark, str(tmp_path / f"lake{half}"), schema=None).load(TRACE, odd_extract)
+        write_folder(traces.where(f"pmod(trace_id, 2) = {half}"), tmp_path / "dumps", f"trace_{half}")
+    expected = bag(export_site_sample(spark, odd_extract, size=3))
+    assert all(bag(export_site_sample(spark, str(folder), size=3)) == expected for folder in tmp_path.iterdir())
+
+
+def test_a_long_export_is_exact_and_written_by_several_tasks(spark, tmp_path):
+    stored = materialize(spark.range(0, 400_000, numPartitions=20))
+    exported = export_rows(stored, str(tmp_path / "out.csv"), 150_000)
+    assert exported.count() == exported.distinct().count() == 150_000
+    assert max(row["count"] for row in exported.groupBy("_metadata.file_name").count().collect()) <= 60_000
+    assert first_rows(stored.where("id % 1000 = 7"), 30).count() == 30
+    assert first_rows(stored, 10**7).count() == 400_000
+
+
+def test_a_null_marker_tells_a_lone_null_from_empty_text(spark, tmp_path):
+    path, rows = str(tmp_path / "out.csv"), [(None,), ("",), ("a",)]
+    assert bag(export_rows(frame(spark, "text string", rows), path, 0, null_marker="<null>")) == bag(rows)
+    with pytest.raises(JOB_FAILURES, match="equals the null marker"):
+        export_rows(frame(spark, "text string", rows), path, 0, null_marker="a")

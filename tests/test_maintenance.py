@@ -3,22 +3,23 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridtarn.datasets import TRACE
-from gridtarn.errors import UnsafeTargetError
+from gridtarn.errors import LakeError, UnsafeTargetError
 from gridtarn.functions.epochs import MonthRule
 from gridtarn.lake import Lake
 from gridtarn.operators.compaction import compact
 from gridtarn.operators.row_changes import delete_where
-from gridtarn.operators.statistics import append_with_statistics, estimated_statistics, exact_column_statistics
+from gridtarn.operators.statistics import estimated_statistics, exact_column_statistics, keep_statistics
 from gridtarn.plans.maintenance import compaction_report, data_file_stats, find_stale_table_files, stale_files
 from gridtarn.plans.validation import validate_trace_quarantine
 from gridtarn.sources.inputs import read_traces
 from gridtarn.sources.tables import Table
-from tests.support import FEB, JAN, bag, data_files, frame
+from tests.support import FEB, JAN, bag, data_files, frame, write_file
 
 MONTHS = MonthRule("at", "s")
 
@@ -69,7 +70,7 @@ def test_compaction_in_place_leaves_compact_partitions_alone(fragmented, tmp_pat
 @pytest.mark.parametrize("count", [0, 1_000])
 def test_compaction_of_an_unpartitioned_table(spark, tmp_path, count):
     table = Table(spark, str(tmp_path / "plain")).replace(spark.range(0, count, numPartitions=6))
-    compact(append_with_statistics(table, spark.range(0)))
+    compact(keep_statistics(table).append(spark.range(0)))
     assert table.read().count() == count
     assert len(data_files(tmp_path / "plain")) == 1
 
@@ -108,31 +109,42 @@ def test_exact_statistics_of_all_kinds_of_columns(spark):
     assert bag(exact_column_statistics(spark.range(0))) == bag([("id", 0, 0, 0, None, None, None, None)])
 
 
+def spoil(folder):
+    """Corrupt a table's files on purpose, so that reading one again would fail."""
+    for file in data_files(folder):
+        (folder / file).write_bytes(bytes((folder / file).stat().st_size))
+
+
 def test_statistics_follow_appends_without_reading_earlier_rows(spark, tmp_path):
     def batch(start):
         text = F.when(F.col("id") % 2 == 0, "")
         return spark.range(start, start + 50_000).withColumns({"text": text, "nothing": F.lit(None).cast("int")})
 
     table = Table(spark, str(tmp_path / "jobs")).replace(batch(0))
-    append_with_statistics(table, batch(25_000))
-    for file in data_files(tmp_path / "jobs"):
-        (tmp_path / "jobs" / file).write_text("spoiled on purpose, so that reading it again would fail")
-    append_with_statistics(table, batch(50_000))
+    keep_statistics(table).append(batch(25_000))
+    spoil(tmp_path / "jobs")
+    table.append(batch(50_000))
+    spoil(tmp_path / "jobs")
 
     found = {row.column_name: tuple(row)[1:] for row in estimated_statistics(table).collect()}
     assert found == {
-        "id": (150_000, 0, pytest.approx(100_000, rel=0.05)),
-        "text": (150_000, 75_000, 1),
-        "nothing": (150_000, 150_000, 0),
+        "id": (150_000, 0, 0, 99_999, pytest.approx(100_000, rel=0.05)),
+        "text": (150_000, 75_000, None, None, 1),
+        "nothing": (150_000, 150_000, None, None, 0),
     }
 
 
 def test_other_changes_do_not_leave_outdated_statistics(spark, tmp_path):
     table = Table(spark, str(tmp_path / "jobs")).create_if_missing(spark.range(0))
-    delete_where(append_with_statistics(table, spark.range(10)), "id < 4")
-    assert bag(estimated_statistics(table)) == bag([("id", 6, 0, 6)])
-    append_with_statistics(table, spark.range(1)).append(spark.range(2))
-    assert bag(estimated_statistics(table)) == bag([("id", 9, 0, 8)])
+    delete_where(keep_statistics(table).append(spark.range(10)), "id < 4")
+    assert bag(estimated_statistics(table)) == bag([("id", 6, 0, 4, 9, 6)])
+    table.append(spark.range(1)).append(spark.range(2))
+    assert bag(estimated_statistics(table)) == bag([("id", 9, 0, 0, 9, 8)])
+    write_file(spark.range(20, 21), tmp_path / "jobs" / "of another tool.parquet")
+    assert bag(estimated_statistics(table)) == bag([("id", 10, 0, 0, 20, 9)])
+    table.replace(spark.range(1, numPartitions=1))
+    spoil(tmp_path / "jobs")
+    assert bag(estimated_statistics(table)) == bag([("id", 1, 0, 0, 0, 1)])
 
 
 def test_file_statistics_add_up_to_the_source(spark, odd_extract):
@@ -181,3 +193,43 @@ def test_table_and_quarantine_together_hold_the_source(spark, odd_extract):
     assert accepted.layout().partition_by == ("year", "month")
     source = read_traces(spark, odd_extract).drop("folder")
     assert bag(quarantine) + bag(accepted.read().drop("year", "month")) == bag(source)
+
+
+def test_validation_refuses_its_own_source_and_delta_before_writing(spark, odd_extract, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), schema=None)
+    before = bag(lake.load(TRACE, odd_extract).read())
+    write_file(frame(spark, "site string", [("ALFA",)]), tmp_path / "lake" / "grid_sites.parquet")
+    with pytest.raises(UnsafeTargetError):
+        validate_trace_quarantine(spark, lake.root, lake)
+    assert bag(lake.table_of(TRACE).read()) == before
+    with pytest.raises(LakeError, match="Delta"):
+        validate_trace_quarantine(spark, odd_extract, Lake(spark, str(tmp_path / "delta"), None, "delta"))
+    assert not (tmp_path / "delta").exists()
+
+
+def test_tiny_files_are_packed_by_what_they_will_take(spark, tmp_path):
+    for number in range(200):
+        columns = {f"column_{place}": [number, place] for place in range(12)}
+        (tmp_path / "jobs").mkdir(exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / "jobs" / f"{number:03}.parquet")
+    assert sum(file.stat().st_size for file in (tmp_path / "jobs").iterdir()) > 2 * 2**18
+    compacted = compact(Table(spark, str(tmp_path / "jobs")), file_bytes=2**18)
+    assert len(data_files(tmp_path / "jobs")) == 1
+    assert [row.column_3 for row in compacted.read().collect()][::2] == list(range(200))
+
+
+def test_empty_files_strays_and_old_versions_become_stale(spark, tmp_path, request):
+    table = Table(spark, str(tmp_path / "jobs")).replace(spark.range(1, numPartitions=1))
+    request.getfixturevalue("renames_copy")
+    table.replace(spark.range(2, numPartitions=1))
+    superseded = [(str(file), "removed") for file in tmp_path.rglob("*.parquet")]
+    live = Path(table.replace(spark.range(3)).folder.location().removeprefix("file:"))
+    write_file(spark.range(1), live / "000000_0")
+    (live / "empty.parquet").touch()
+    (live / "orphan.tmp").write_text("made up: not Parquet")
+    for file in tmp_path.rglob("*"):
+        os.utime(file, (JAN, JAN))
+    strays = [(str(live / name), "never_used") for name in ("empty.parquet", "orphan.tmp")]
+    for days, expected in ((6, strays), (8, strays + superseded)):
+        report = find_stale_table_files([table], datetime.now(UTC) + timedelta(days=days))
+        assert bag(report.select("object_path", "reason")) == bag(expected)

@@ -238,3 +238,15 @@ def test_jobs_read_an_extract_source_folders_or_a_lake_alike(spark, sample_extra
     refresh_lake(lake, sample_dumps, "first")
     lake.table("raw", "grid_sites").replace(spark.read.parquet(f"{sample_extract}/grid_sites.parquet"))
     assert_same_table(*(cpu_efficiency_rollup(spark, folder).toArrow() for folder in (lake.root, sample_extract)))
+
+
+def test_a_migration_goes_from_one_file_system_to_another_and_back(spark, site, second_store, tmp_path):
+    site.add("first", [(1, JAN), (2, FEB)])
+    write_folder(frame(spark, "id bigint, at bigint", [(3, MAR)]), tmp_path / "mounted" / "dumps", "remote")
+    for _ in range(2):
+        table = migrate(spark, site.root.as_uri(), ["first"], f"{second_store}/lake/jobs", MONTHS).table
+    assert all(file.startswith("viewfs://") for file in table.read().inputFiles())
+    assert bag(table.read()) == bag([(1, JAN, 2024, 1), (2, FEB, 2024, 2)])
+    assert table.keeps_statistics() and len(data_files(tmp_path / "mounted" / "lake" / "jobs")) == 2
+    migrate(spark, f"{second_store}/dumps", ["remote"], site.target.as_uri(), MONTHS)
+    assert bag(site.rows()) == bag([(3, MAR, 2024, 3)])

@@ -4,7 +4,7 @@ import pytest
 
 from gridtarn.errors import LakeError
 from gridtarn.operators.joins import BROADCAST_LIMIT_SETTING
-from gridtarn.session import store_settings, tuned_session
+from gridtarn.session import build_session, store_settings, tuned_session
 from gridtarn.sources.scratch import scratch_folder, snapshot
 from gridtarn.sources.storage import OwnFolder
 
@@ -30,6 +30,16 @@ def test_store_settings_come_from_the_environment():
         store_settings({"AWS_ACCESS_KEY": "made-up-key"})
 
 
+def test_the_endpoint_reaches_a_session_that_is_already_running(spark, configure, monkeypatch):
+    # The address is made up for the test.
+    monkeypatch.setenv("AWS_ENDPOINT", "http://store.example")
+    configure("spark.sql.session.timeZone", "UTC")
+    configure("fs.s3a.endpoint", "")
+    hadoop = build_session()._jsparkSession.sessionState().newHadoopConf()
+    assert hadoop.get("fs.s3a.endpoint") == "http://store.example"
+    assert hadoop.get("fs.s3a.connection.ssl.enabled") == "false"
+
+
 def test_a_tuned_session_inherits_settings_and_leaks_none(spark, configure):
     configure("spark.sql.shuffle.partitions", 3)
     configure(BROADCAST_LIMIT_SETTING, 5)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from datetime import datetime, timedelta
 from itertools import count, groupby
 
@@ -12,10 +13,10 @@ from gridtarn.datasets import JOB_CHANGE_COLUMNS, JOB_INFO, TRACE
 from gridtarn.sources.publishing import LiveFolder
 from gridtarn.sources.tables import Table
 from gridtarn.streaming.arrivals import StreamRun
-from gridtarn.streaming.jobs import apply_job_changes, owner_bursts, track_owner_bursts
+from gridtarn.streaming.jobs import apply_job_changes, bursts_during, owner_bursts, track_owner_bursts
 from gridtarn.streaming.traces import count_site_hours, deduplicate_traces, distinct_reports, ingest_traces, site_hours
 from gridtarn.streaming.turnaround import track_turnaround, turnarounds
-from tests.support import FEB, JAN, MAR, bag, records, write_file
+from tests.support import FEB, JAN, MAR, bag, data_files, plan_of, records, write_file
 
 DAY = 86_400
 
@@ -177,3 +178,41 @@ def test_turnarounds_equal_a_search_through_all_pairs(spark, table, tmp_path, de
         [{JOB_INFO.columns: jobs[n::3], TRACE.columns: traces[2 - n :: 3]} for n in range(3)],
     )
     assert bag(turnarounds(table)) == bag(expected)
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """The plans by which changes look for the files to rewrite."""
+    plans, files_holding = [], Table.files_holding
+    monkeypatch.setattr(Table, "files_holding", lambda table, rows: plans.append(plan_of(rows)) or files_holding(table, rows))
+    return plans
+
+
+@pytest.mark.parametrize(("state_stores", "expected"), [(None, 11), (2, 2)])
+def test_a_merge_costs_what_its_batch_holds(spark, table, tmp_path, configure, searches, state_stores, expected):
+    configure("spark.sql.shuffle.partitions", 11)
+    jobs = [{"job_id": job, "job_submit_timestamp": JAN if job < 50 else FEB} for job in range(100, 0, -1)]
+    table.replace(records(spark, JOB_INFO.columns, jobs), JOB_INFO.months)
+    january = {file for file in data_files(tmp_path / "table") if "month=1" in file}
+    changes = [{"change_id": job, "op": "update", "job_id": job, "job_submit_timestamp": FEB} for job in (60, 70)]
+    write_file(records(spark, JOB_CHANGE_COLUMNS, changes), tmp_path / "inbox" / "changes.parquet")
+    run = StreamRun(str(tmp_path / "progress"), state_stores=state_stores)
+    query = apply_job_changes(str(tmp_path / "inbox"), table, run)
+    query.awaitTermination()
+
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == expected
+    assert "GreaterThanOrEqual(job_id,60),LessThanOrEqual(job_id,70)" in searches[0]
+    assert january < data_files(tmp_path / "table")
+    assert [row.job_id for row in table.read().where("month = 2").collect()] == list(range(50, 101))
+
+
+def test_a_batch_of_submissions_meets_only_the_bursts_near_it(spark, table, tmp_path, searches):
+    for number, times in enumerate([[JAN, MAR], [MAR + 60]]):
+        january = {file for file in data_files(tmp_path / "table") if "month=1" in file}
+        jobs = [{"job_id": 1, "owner_id": 1, "job_submit_timestamp": time} for time in times]
+        write_file(records(spark, JOB_INFO.columns, jobs), tmp_path / "inbox" / f"{number}.parquet")
+        track_owner_bursts(str(tmp_path / "inbox"), table, StreamRun(str(tmp_path / "progress"))).awaitTermination()
+    assert bag(owner_bursts(table)) == bag([(1, JAN, JAN, 1), (1, MAR, MAR + 60, 2)])
+    assert january and january < data_files(tmp_path / "table")
+    assert re.search(r"PartitionFilters: .*202403", searches[-1])
+    assert f"GreaterThanOrEqual(last_submit,{MAR})" in plan_of(bursts_during(table, MAR, MAR + 1))

@@ -1,13 +1,19 @@
 import threading
+from contextlib import suppress
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from gridtarn.errors import LakeError, NoSuchTableError, SchemaMismatchError
+from gridtarn.errors import JOB_FAILURES, LakeError, NoSuchTableError, SchemaMismatchError, UnfinishedChangeError
 from gridtarn.functions.epochs import MonthRule
+from gridtarn.lake import Lake
 from gridtarn.operators.row_changes import delete_where, update_where
+from gridtarn.plans.export import export_schema
+from gridtarn.plans.inspection import count_tables
+from gridtarn.sources.named import run_sql
 from gridtarn.sources.storage import Store
-from gridtarn.sources.tables import Table
+from gridtarn.sources.tables import Layout, Table
 from tests.support import FEB, JAN, MAR, bag, data_files, frame, write_file
 
 COLUMNS = "id bigint, at bigint"
@@ -126,31 +132,93 @@ def stop_at_rename(monkeypatch, number, *, for_good):
     monkeypatch.setattr(Store, "move", failing_move)
 
 
-@pytest.mark.parametrize("for_good", [True, False], ids=["killed", "failed"])
-@pytest.mark.parametrize(
-    ("change", "expected"),
-    [
-        (lambda table, rows: table.replace(rows, MONTHS), [(3, JAN), (4, MAR)]),
-        (lambda table, rows: table.append(rows, change_id="once"), [(1, JAN), (2, FEB), (3, JAN), (4, MAR)]),
-        (lambda table, _: update_where(table, "true", {"at": f"at + {FEB - JAN}"}), [(1, FEB), (2, 2 * FEB - JAN)]),
-    ],
-    ids=["replace", "append", "update"],
-)
-def test_a_stop_at_any_rename_leaves_the_old_rows(spark, table, monkeypatch, change, expected, for_good):
+def assert_whole_by_name(spark, lake, before, folder):
+    """Every reader by name sees the old rows, or is told to recover, and none undoes the swap."""
+    (table,) = lake.tables()
+    swap = table.folder.unfinished_swap()
+    assert bag(run_sql(spark, "SELECT * FROM jobs", lake.schema)) == before
+    lake.register_all()
+    assert bag(run_sql(spark, "SELECT * FROM jobs", lake.schema)) == before
+    assert count_tables(spark, lake.schema).first().row_count == before.total()
+    if table.half_swap():
+        with pytest.raises(UnfinishedChangeError, match="run recover"):
+            run_sql(spark, f"SELECT * FROM {lake.schema}.jobs")
+        for rows in (spark.table(table.name.sql), spark.table(table.name.sql).where("month = 1")):
+            with pytest.raises(JOB_FAILURES, match="run recover"):
+                rows.count()
+        assert export_schema(spark, str(folder), lake.schema).first().rows_written == before.total()
+    else:
+        assert bag(spark.table(table.name.sql)) == before
+    assert table.folder.unfinished_swap() == swap
+
+
+def replace_all(table, rows):
+    return table.replace(rows, MONTHS), [(3, JAN), (4, MAR)]
+
+
+def append_once(table, rows):
+    return table.append(rows, change_id="once"), [(1, JAN), (2, FEB), (3, JAN), (4, MAR)]
+
+
+def postpone(table, _):
+    return update_where(table, "true", {"at": f"at + {FEB - JAN}"}), [(1, FEB), (2, 2 * FEB - JAN)]
+
+
+@pytest.mark.parametrize("stop", ["killed", "failed", "killed on an object store"])
+@pytest.mark.parametrize("change", [replace_all, append_once, postpone])
+def test_a_stop_at_any_rename_leaves_the_old_rows(spark, tmp_path, request, monkeypatch, change, stop):
+    if "object store" in stop:
+        request.getfixturevalue("renames_copy")
+    lake = Lake.scratch(spark, registered=True)
+    table = lake.table("raw", "jobs").replace(frame(spark, COLUMNS, [(1, JAN), (2, FEB)]), MONTHS)
     before, rows = bag(table.read()), frame(spark, COLUMNS, [(3, JAN), (4, MAR)])
     for number in count():
-        with monkeypatch.context() as patch:
-            stop_at_rename(patch, number, for_good=for_good)
-            try:
-                change(table, rows)
-                break
-            except Killed:
-                assert bag(table.read()) == before
-        if for_good:
-            table.folder.recover()
-        assert bag(spark.read.parquet(table.path)) == before
-    assert number >= 4
-    assert bag(table.read().select("id", "at")) == bag(expected)
+        with monkeypatch.context() as patch, suppress(Killed):
+            stop_at_rename(patch, number, for_good=stop != "failed")
+            _, expected = change(table, rows)
+            break
+        assert bag(table.read()) == before
+        if stop != "failed":
+            assert_whole_by_name(spark, lake, before, tmp_path)
+            table.prepare_change()
+        assert bag(spark.read.parquet(table.folder.location())) == bag(spark.table(table.name.sql)) == before
+    assert number >= (3 if "object store" in stop else 4)
+    assert bag(table.read().select("id", "at")) == bag(spark.table(table.name.sql).select("id", "at")) == bag(expected)
+
+
+@pytest.mark.parametrize("months", [MONTHS, None])
+def test_on_an_object_store_a_replacement_moves_no_data(spark, request, monkeypatch, months):
+    table = Lake.scratch(spark, registered=True).table("raw", "jobs").replace(frame(spark, COLUMNS, [(0, JAN)]), months)
+    request.getfixturevalue("renames_copy")
+    moved, move = [], Store.move
+
+    def watched_move(store, source, target):
+        assert not store.is_folder(source)
+        moved.append((source.rpartition(".")[2], table.read().first().id, spark.table(table.name.sql).first().id))
+        move(store, source, target)
+
+    monkeypatch.setattr(Store, "move", watched_move)
+    for number in (1, 2):
+        running = table.read()
+        table.replace(frame(spark, COLUMNS, [(number, FEB)]), months)
+        assert moved[-3:] == [(suffix, number - 1, number - 1) for suffix in ("json", "current", "json")]
+        assert bag(table.read().select("id")) == bag(spark.table(table.name.sql).select("id")) == bag([(number,)])
+        assert number == 1 or running.first().id == number - 1
+    assert len(moved) == 6
+    with pytest.raises(JOB_FAILURES):
+        spark.read.parquet(table.path).collect()
+
+
+def test_a_delta_replacement_keeps_its_receipt_and_refuses_what_it_cannot_honour(spark, tmp_path, monkeypatch):
+    saves = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _, *arguments, **options: saves.append(arguments[1:3]))
+    table, rows = Table(spark, str(tmp_path / "jobs"), "delta"), spark.range(1)
+    with pytest.raises(LakeError, match="Delta"):
+        table.replace_fitted(rows, Layout.of(rows), before_swap=lambda written: None)
+    assert saves == []
+    for _ in range(2):
+        table.replace_fitted(rows, Layout.of(rows), change_id="nightly", notes={"source_rows": 1})
+    assert (saves, table.folder.notes_of("nightly")) == ([("delta", "overwrite")], {"source_rows": 1})
 
 
 def test_the_next_change_recovers_from_a_killed_run_by_itself(spark, table, monkeypatch, tmp_path):
