@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gridtarn.cli.options import Commands, parameter
 from gridtarn.datasets import JOB_INFO, TRACE
 from gridtarn.lake import Lake
-from gridtarn.models import forecast, predictions, profiles
+from gridtarn.models import forecast, outages, predictions, profiles
 from gridtarn.plans import audits, change_feed, export, inspection, maintenance, processed, querying, validation
-from gridtarn.reports import estimates, lineage, reliability, usage
+from gridtarn.reports import estimates, lineage, reliability, sites, usage
 from gridtarn.streaming.arrivals import StreamRun
 from gridtarn.streaming.jobs import apply_job_changes, track_owner_bursts
 from gridtarn.streaming.traces import count_site_hours, deduplicate_traces, ingest_traces
@@ -44,6 +44,9 @@ _REPORTS = (
     reliability.queue_wait_percentiles,
     reliability.retry_transitions,
     reliability.site_failure_trend,
+    sites.site_availability,
+    sites.site_cache_sizing,
+    sites.slow_hosts,
     usage.cpu_efficiency_rollup,
     usage.lost_core_time,
     usage.rated_core_accounting,
@@ -61,6 +64,7 @@ _BUILDERS = (
     export.export_site_sample,
     export.export_trace_csv,
     maintenance.column_stats_exact,
+    outages.detect_site_outages,
     predictions.predict_job_failure,
     predictions.predict_wall_time,
     processed.current_job_records,
@@ -99,6 +103,7 @@ def add_commands(commands: Commands) -> None:
     stream.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
     stream.add_argument("--interval", help="keep running at this pace, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=StreamRun.files_per_batch)
+    stream.add_argument("--state-stores", type=int, help="fixed at the first start; by default the shuffle partitions")
     for command in (build, stream):
         command.add_argument("--lake", required=True, metavar="ROOT", help="the lake to write to")
         command.add_argument("--schema", default="default")
@@ -116,7 +121,7 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a lake's table current from arriving files."""
-    run = StreamRun(options.checkpoint, options.files_per_batch, options.interval)
+    run = StreamRun(options.checkpoint, options.files_per_batch, options.interval, options.state_stores)
     _start_stream(_lake(spark, options), options, run).awaitTermination()
 
 

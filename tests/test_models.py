@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridtarn.errors import LakeError
 from gridtarn.lake import Lake
 from gridtarn.models.forecast import daily_attempts, forecast_site_load
+from gridtarn.models.outages import detect_site_outages
 from gridtarn.models.predictions import predict_job_failure, predict_wall_time
 from gridtarn.models.profiles import cluster_resource_profiles
 from gridtarn.sources.inputs import read_descriptions, read_jobs, read_traces
@@ -56,7 +57,11 @@ def test_failure_risk_ranks_later_failures_higher(spark, sample_extract):
     failures, others = known.had_failure.sum(), (~known.had_failure).sum()
     area = (known.risk.rank()[known.had_failure].sum() - failures * (failures + 1) / 2) / (failures * others)
     assert area >= 0.6
-    assert quality(lake, "job_failure") == {"area_under_roc": pytest.approx(area, abs=0.005)}
+    measures = quality(lake, "job_failure")
+    assert measures.pop("iterations") > 2
+    assert measures == {"area_under_roc": pytest.approx(area, abs=0.005), "converged": 1}
+    predict_job_failure(spark, sample_extract, lake, max_iterations=2)
+    assert quality(lake, "job_failure").items() >= {"iterations": 2, "converged": 0}.items()
 
 
 def test_wall_times_are_far_better_than_the_median(spark, sample_extract):
@@ -131,7 +136,8 @@ def test_the_forecast_continues_a_steady_weekly_rhythm(spark, tmp_path):
     week = [700] * 5 + [70] * 2
     ends = [(JAN + day * 86_400) * 1000 for day in range(28) for _ in range(week[day % 7])]
     traces = [(number, " alfa", end, received) for number, end in enumerate(ends)]
-    traces.append((-1, "ALFA", 4_000_000_000_000, received))
+    traces += [(-1, "ALFA", 4_000_000_000_000, received), (-2, "ALFA", 1_780_000_000_000, datetime(2026, 7, 1))]
+    traces.append((-3, "ALFA", (JAN + 29 * 86_400) * 1000, received))
     columns = "trace_id bigint, site string, finaltimestamp bigint, received_at timestamp_ntz"
     write_file(frame(spark, columns, traces * 2), tmp_path / "job_trace.parquet")
     sites = [("ALFA", "north", 0), ("IDLE", "north", 1)]
@@ -140,3 +146,38 @@ def test_the_forecast_continues_a_steady_weekly_rhythm(spark, tmp_path):
     forecast = forecast_site_load(spark, str(tmp_path)).orderBy("site", "day").collect()
     assert [row.day for row in forecast] == [date(2024, 1, 29) + timedelta(days=day) for day in range(28)] * 2
     assert [row.expected_attempts for row in forecast] == pytest.approx(week * 4 + [0] * 28, rel=0.01)
+
+
+def test_history_older_than_a_year_shapes_the_forecast(spark, tmp_path):
+    # Twenty attempts a day, and in the first ten of seventy weeks many more on Mondays.
+    days = [day for day in range(490) for _ in range(400 if day < 70 and day % 7 == 0 else 20)]
+    traces = [(number, "ALFA", (JAN + day * 86_400) * 1000, None) for number, day in enumerate(days)]
+    columns = "trace_id bigint, site string, finaltimestamp bigint, received_at timestamp_ntz"
+    write_file(frame(spark, columns, traces), tmp_path / "job_trace.parquet")
+    write_file(frame(spark, "site string, grid_region string, tier int", []), tmp_path / "grid_sites.parquet")
+    expected = {row.day.weekday(): row.expected_attempts for row in forecast_site_load(spark, str(tmp_path)).collect()}
+    assert expected[0] > 3 * expected[1]
+
+
+def test_outages_are_recognised_without_a_look_at_later_announcements(spark, tmp_path):
+    first, cutoff = datetime(2024, 1, 1), datetime(2024, 1, 21)
+    # Ten hours of failures begin every hundredth hour. The last outage has no end.
+    traces = [(hour, site, "KILLED" if hour % 100 < 10 else "DONE", (JAN + hour * 3_600) * 1000) for hour in range(905) for site in "AX"]
+    starts = [first + timedelta(hours=hour) for hour in range(0, 1000, 100)]
+    outages = [("A", start, start + timedelta(hours=10)) for start in starts[:-1]] + [("A", starts[-1], None)]
+    columns = "trace_id bigint, site string, status string, startedtimestamp bigint"
+    write_file(frame(spark, columns, traces * 2), tmp_path / "job_trace.parquet")
+    write_file(frame(spark, "site string", [("A",)]), tmp_path / "grid_sites.parquet")
+
+    def detect(announced, lake):
+        columns = "site string, starts_at timestamp_ntz, ends_at timestamp_ntz"
+        write_file(frame(spark, columns, announced), tmp_path / "site_downtimes.parquet")
+        return detect_site_outages(spark, str(tmp_path), lake, cutoff).orderBy("hour_start").collect()
+
+    lake = Lake.scratch(spark)
+    scored = detect(outages, lake)
+    expected = [("A", first + timedelta(hours=n), 1, None if n >= 900 else n % 100 < 10) for n in range(480, 905)]
+    assert [row[:4] for row in scored] == expected
+    assert all((row.outage_score > 0.5) == (row.announced is not False) for row in scored)
+    assert quality(lake, "site_outages")["area_under_roc"] == pytest.approx(1)
+    assert [row.outage_score for row in detect(outages[:5], None)] == pytest.approx([row.outage_score for row in scored])
