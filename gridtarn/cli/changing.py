@@ -14,6 +14,7 @@ from gridtarn.operators.row_changes import delete_where, update_where, upsert
 from gridtarn.operators.statistics import estimated_statistics, exact_column_statistics, file_statistics
 from gridtarn.plans.corrections import purge_jobs, repair_epochs
 from gridtarn.plans.maintenance import MIN_RETENTION, find_stale_table_files
+from gridtarn.plans.mirror import mirror_lake
 
 _MIB = 1024 * 1024
 
@@ -46,6 +47,10 @@ def add_commands(commands: Commands) -> None:
 
     commands.add_for_table("recover", _recover)
 
+    mirror = commands.add("mirror", _mirror)
+    mirror.add_argument("lake", help="the lake's root")
+    mirror.add_argument("copy", help="the root of the copy, on any store")
+
     stale = commands.add("stale", _stale)
     stale.add_argument("lake", help="the lake's root")
     stale.add_argument("--retention-days", type=int, default=MIN_RETENTION.days)
@@ -98,6 +103,11 @@ def _files(spark: SparkSession, options: Namespace) -> DataFrame:
     return file_statistics(chosen_table(spark, options), options.columns)
 
 
+def _mirror(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep a verified copy of a lake's tables, rewriting only the partitions that differ."""
+    return mirror_lake(spark, options.lake, options.copy)
+
+
 def _stale(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the files of a lake that are unused and past the retention. Nothing is deleted."""
     tables = Lake(spark, options.lake, None, options.format).tables()

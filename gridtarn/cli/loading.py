@@ -9,6 +9,7 @@ from gridtarn.cli.options import Commands, chosen_table
 from gridtarn.datasets import DATASETS
 from gridtarn.functions.epochs import TICKS_PER_SECOND, MonthRule
 from gridtarn.lake import Lake
+from gridtarn.plans.accounting import refresh_accounting
 from gridtarn.plans.audits import schema_drift
 from gridtarn.plans.loading import append_folders, merge_folders, reconcile, reload_month
 from gridtarn.plans.migration import migrate, scan_sources
@@ -23,6 +24,7 @@ def add_commands(commands: Commands) -> None:
     migration.add_argument("--by", choices=["position", "name"], default="position", help="how to match columns")
     migration.add_argument("--new-schema", action="store_true", help="replace a table that has other columns")
     migration.add_argument("--no-shuffle", dest="gather", action="store_false", help="for dumps in time order")
+    migration.add_argument("--no-statistics", dest="statistics", action="store_false", help="save a pass over the table")
     _with_dataset(commands.add("scan", _scan))
 
     refresh = commands.add("refresh", _refresh)
@@ -31,10 +33,15 @@ def add_commands(commands: Commands) -> None:
     refresh.add_argument("--run-id", required=True, help="give the same id again to resume a stopped run")
     refresh.add_argument("--schema", default="default")
 
+    accounting = commands.add("account", _account)
+    accounting.add_argument("lake", help="the lake's root")
+    accounting.add_argument("--source-root", required=True)
+    accounting.add_argument("--schema", default="default")
+
     _with_folders(commands.add("drift", _drift))
     _with_folders(commands.add_for_table("reconcile", _reconcile))
     append = _with_folders(commands.add_for_table("append", _append))
-    append.add_argument("--statistics", action="store_true", help="keep the table's column statistics current")
+    append.add_argument("--statistics", action="store_true", help="begin to keep column statistics, if it does not")
     merge = _with_folders(commands.add_for_table("merge", _merge))
     merge.add_argument("--id-column", required=True)
     reload = _with_folders(commands.add_for_table("reload", _reload))
@@ -45,7 +52,8 @@ def add_commands(commands: Commands) -> None:
 def _migrate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace a table by all rows of a dataset's source folders."""
     table = chosen_table(spark, options)
-    flags = {name: getattr(options, name) for name in ("by", "adopt_names", "strict", "new_schema", "gather")}
+    names = ("by", "adopt_names", "strict", "new_schema", "gather", "statistics")
+    flags = {name: getattr(options, name) for name in names}
     return migrate(spark, options.source_root, _folders(spark, options), table, _months(options), **flags).report()
 
 
@@ -62,6 +70,11 @@ def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return refresh_lake(Lake(spark, options.lake, options.schema, options.format), options.source_root, options.run_id)
 
 
+def _account(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring the daily accounting per site up to date with the trace folders that are new."""
+    return refresh_accounting(Lake(spark, options.lake, options.schema, options.format), options.source_root)
+
+
 def _drift(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show how the columns of folders differ from those of the first."""
     return schema_drift(spark, options.source_root, options.folders)
