@@ -43,6 +43,19 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column with the bytes of each run of ``values``, which are not copied."""
+    borders = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(borders), pa.py_buffer(values)])
+
+
+def pack_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """One row per distinct key below 2**31, with that key's values of each column packed in their order."""
+    order = np.sort(keys << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+    distinct, counts = np.unique(keys, return_counts=True)
+    return {name: distinct, **{own: packed(values[order], offsets_of(counts)) for own, values in columns.items()}}
+
+
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
     """The numbers packed in the values of a binary column, one row after the other."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)

@@ -22,8 +22,8 @@ from gridtarn.functions.columns import column, row_digest, whole_div
 from gridtarn.llm.arrays import list_array
 from gridtarn.llm.columns import Carried, text_key, text_of
 from gridtarn.llm.prefix_filter import Similarity, Tile
-from gridtarn.llm.shared_shingles import count_shared_shingles
 from gridtarn.llm.shingles import ShingleSets
+from gridtarn.llm.unique_shingles import count_unique_shingles
 from gridtarn.llm.words import text_chunks
 from gridtarn.operators.graphs import connected_groups
 from gridtarn.operators.joins import lookup_join
@@ -130,13 +130,18 @@ class JaccardJoin:
         return _Profile(texts, snapshot(measured, shingles=F.sum("n_shingles")))
 
     def _suspects(self, profile: "_Profile") -> DataFrame:
-        """One text for each set whose prefix under the rarest-first order holds a shingle of another row."""
+        """One text for each set, unless its prefix under the rarest-first order is known to be all its own."""
         text_hash = F.xxhash64("text_key").alias("text_hash")
         total = profile.rows.metrics["shingles"] or 0
-        shared = count_shared_shingles(profile.texts.select(text_hash, "text"), self.width, total)
-        classes = profile.with_words().groupBy("set_key", "n_shingles").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
-        counted = classes.select("one.*", "n_shingles").select("*", text_hash).join(shared, "text_hash")
-        open_sets = counted.where(Similarity(self.percent).within_reach(F.col("shared"), F.col("n_shingles")))
+        counts = count_unique_shingles(profile.texts.select(text_hash, "text"), self.width, total)
+        # A text with copies has nothing unique, and different texts with one hash would share a count.
+        hashes = profile.with_words().groupBy(text_hash).count()
+        trusted = counts.join(hashes.where(F.col("count") == 1), "text_hash")
+        one = F.min(F.struct("text_key", "doc_id")).alias("one")
+        classes = profile.with_words().groupBy("set_key", "n_shingles").agg(one).select("one.*", "n_shingles")
+        counted = classes.select("*", text_hash).join(trusted, "text_hash", "left").fillna(0, ["unique"])
+        size = F.col("n_shingles")
+        open_sets = counted.where(Similarity(self.percent).within_reach(size - F.col("unique"), size))
         wanted = snapshot(open_sets.select("text_key", "doc_id"))
         return lookup_join(profile.texts, wanted, ["text_key", "doc_id"], "left_semi", nulls_match=True).select("text")
 

@@ -2,10 +2,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gridtarn.llm.arrays import run_sums
 from gridtarn.llm.jaccard import JaccardJoin
 from gridtarn.llm.prefix_filter import Similarity, Tile
+from gridtarn.llm.shingles import ShingleSets
+from gridtarn.llm.unique_shingles import count_unique_shingles
 from tests.llm.samples import assert_clashing_kept, documents, invented_words, with_clashing, words_of
 from tests.support import bag
 
@@ -96,6 +100,16 @@ def test_an_empty_table(spark):
     assert JaccardJoin().deduplicate(documents(spark, [])).collect() == []
 
 
+def test_unique_shingles_are_counted_across_chunks_tasks_and_buckets(spark):
+    passage = invented_words(0, 3000)
+    texts = [" ".join(passage * 30 + invented_words(n % 37 + 1, 200) + invented_words(n + 99, 50)) for n in range(40)]
+    sets = ShingleSets.of(pa.array(texts), 5)
+    tokens, holders = np.unique(sets.tokens, return_counts=True)
+    is_counted = (sets.tokens < 0) & np.isin(sets.tokens, tokens[holders == 1])
+    rows = documents(spark, enumerate([*texts, "", "a", "a"], 1)).toDF("text_hash", "text").repartition(3)
+    assert bag(count_unique_shingles(rows, 5, 10**7)) == bag(enumerate(run_sums(is_counted, sets.offsets), 1))
+
+
 def test_each_further_order_removes_candidates_but_no_link():
     draw = np.random.default_rng(0)
     sets = [np.sort(draw.choice(60, 20, replace=False)) for _ in range(80)]
