@@ -23,6 +23,7 @@ from gridtarn.functions.columns import column
 from gridtarn.llm.arrays import list_array, offsets_of, run_sums, scramble
 from gridtarn.llm.columns import text_key, text_of
 from gridtarn.llm.maxent import MaxEnt
+from gridtarn.llm.weight_updates import UPDATE, mean_update, update_rows
 from gridtarn.llm.words import Words, text_chunks
 from gridtarn.operators.joins import lookup_join
 from gridtarn.sources.scratch import Snapshot, materialize, snapshot
@@ -30,7 +31,6 @@ from gridtarn.sources.scratch import Snapshot, materialize, snapshot
 _SMOOTHING = 0.5
 _END_MARK = 0
 _WORDS_PER_FLUSH = 2_000_000
-_UPDATE_BLOCKS = 64
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,8 @@ class LanguageModel:
 
         tokens = F.col("n_tokens")
         known = F.col("n_listed") + F.coalesce("n_rare", F.lit(0))
-        count_logs = F.col("listed_logs") + F.coalesce("rare_logs", F.lit(0)) + (tokens - known) * math.log10(_SMOOTHING)
+        unknown_logs = (tokens - known) * math.log10(_SMOOTHING)
+        count_logs = F.col("listed_logs") + F.coalesce("rare_logs", F.lit(0)) + unknown_logs
         total_mass = self.train_tokens + _SMOOTHING * (self.word_counts.rows + 1)
         score = count_logs + F.col("symbol_logs")
         return rows.select(
@@ -156,8 +157,8 @@ def train_language_model(
     from the same weights, and the tasks' updates are averaged in a shuffle. The counts are exact; the weights
     depend a little on how the rows are partitioned. ``listed_words`` bounds the broadcast and changes no score.
     """
-    if classes < 2 or classes % 2 or table_bits < 6 or steps < 1 or listed_words < classes**2:
-        raise ValueError("classes must be even, table_bits at least 6, steps positive and listed_words at least classes**2")
+    if classes < 2 or classes % 2 or not 6 <= table_bits <= 30 or steps < 1:
+        raise ValueError("classes must be even, table_bits between 6 and 30, and steps positive")
     texts = documents.select(text_of(text_column).alias("text"))
     ending_count = classes**2 // 2
     word_counts = snapshot(_count_words(texts, ending_count), tokens=F.sum("count"))
@@ -173,7 +174,8 @@ def _count_words(texts: DataFrame, ending_count: int) -> DataFrame:
     def merged(parts: list[np.ndarray]) -> pa.RecordBatch:
         hashes, endings, counts = np.hstack(parts)
         words, firsts, places = np.unique(hashes, return_index=True, return_inverse=True)
-        return pa.record_batch({"word": words, "ending": endings[firsts], "count": np.bincount(places, counts).astype(np.int64)})
+        totals = np.bincount(places, counts).astype(np.int64)
+        return pa.record_batch({"word": words, "ending": endings[firsts], "count": totals})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -223,45 +225,20 @@ def _among_most_frequent(word_counts: DataFrame, limit: int) -> Column:
 
 
 def _train_step(texts: DataFrame, lexicon: Lexicon, network: MaxEnt, rate: float) -> MaxEnt:
-    """Average the tasks' updates of each row, weighted by how often they used it."""
     shared = texts.sparkSession.sparkContext.broadcast((lexicon, network))
-    size, width = network.weights.shape
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_lexicon, start = shared.value
-        own, seen = replace(start, weights=start.weights.copy()), np.zeros(size, np.int64)
+        own, seen = replace(start, weights=start.weights.copy()), np.zeros(len(start.weights), np.int64)
         for chunk in text_chunks(batches):
             tokens, symbols, _ = own_lexicon.read(chunk["text"])
             own.descend(symbols[tokens.codes], tokens.offsets, seen, rate)
         if seen.any():
-            uses = np.split(seen.astype(np.float32), _UPDATE_BLOCKS)
-            changes = np.split((own.weights - start.weights).astype(np.float16), _UPDATE_BLOCKS)
-            yield pa.record_batch(
-                {
-                    "block": np.arange(_UPDATE_BLOCKS),
-                    "uses": [block.tobytes() for block in uses],
-                    "changes": [block[used > 0].tobytes() for block, used in zip(changes, uses, strict=True)],
-                }
-            )
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for update in batch.to_pylist():
-                uses = np.frombuffer(update["uses"], np.float32)
-                total = sums.setdefault(update["block"], np.zeros((len(uses), width + 1)))
-                total[uses > 0, :-1] += np.frombuffer(update["changes"], np.float16).reshape(-1, width) * uses[uses > 0, None]
-                total[:, -1] += uses
-        for block, total in sums.items():
-            mean = (total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
-            yield pa.record_batch({"block": [block], "change": [mean.tobytes()]})
-
-    updates = texts.mapInArrow(descend, "block bigint, uses binary, changes binary")
-    weights = network.weights.copy()
-    for block, change in updates.repartition("block").mapInArrow(average, "block bigint, change binary").collect():
-        np.split(weights, _UPDATE_BLOCKS)[block] += np.frombuffer(change, np.float32).reshape(-1, width)
+            yield update_rows(own.weights - start.weights, seen)
+
+    change = mean_update(texts.mapInArrow(descend, UPDATE), network.weights.shape)
     shared.destroy()
-    return replace(network, weights=weights)
+    return replace(network, weights=network.weights + change)
 
 
 def _sum_up(texts: pa.Array, lexicon: Lexicon, network: MaxEnt) -> dict[str, np.ndarray | pa.Array]:

@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridtarn.llm.language_model import train_language_model
 from gridtarn.llm.maxent import MaxEnt
+from gridtarn.llm.weight_updates import UPDATE, mean_update, update_rows
 from tests.llm.samples import documents, invented_words, with_clashing, words_of
 
 
@@ -44,7 +46,8 @@ def test_counts_and_base_scores_equal_brute_force(spark, any_size):
     for row in found:
         tokens = [*words_of(dict(rows)[row.doc_id]), None]
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in counts for token in tokens))
-        assert row.base_score == pytest.approx(math.fsum(math.log10((counts[t] + 0.5) / mass) for t in tokens), rel=1e-10)
+        base_score = math.fsum(math.log10((counts[token] + 0.5) / mass) for token in tokens)
+        assert row.base_score == pytest.approx(base_score, rel=1e-10)
         assert -math.inf < row.score < 0
 
 
@@ -65,6 +68,16 @@ def test_untrained_weights_give_the_smoothed_counts(spark):
     assert row.score == pytest.approx(math.log10(3.5 * 1.5 * 0.5 * 1.5 / 9**4), abs=1e-5)
 
 
+def test_updates_are_averaged_by_use_over_tasks_and_teams(spark):
+    def change(batches):
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield update_rows(np.full((128, 2), number), np.append(np.full(127, number), 0))
+
+    updates = spark.range(1, 5, numPartitions=4).mapInArrow(change, UPDATE)
+    mean = mean_update(updates.withColumn("team", F.spark_partition_id() % 2), (128, 2))
+    assert mean[:127] == pytest.approx((1 + 4 + 9 + 16) / 10, rel=1e-3) and not mean[127].any()
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
