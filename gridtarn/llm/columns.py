@@ -44,7 +44,9 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """
 
     def widen(partial: Column, reach: Column) -> Column:
-        return F.transform(partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own))
+        return F.transform(
+            partial, lambda own, at: F.when(at >= reach, combine(partial[at - reach], own)).otherwise(own)
+        )
 
     def all_steps(array: Column) -> Column:
         steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int"))

@@ -112,7 +112,8 @@ class JaccardJoin:
         several = snapshot(groups.where(F.col("members") > 1))
         wordless = profile.rows.frame.where(F.col("n_shingles") == 0)
         rows = lookup_join(grouped, several, ["group"], "left").unionByName(wordless, allowMissingColumns=True)
-        return rows.withColumns({"component_id": F.coalesce("first.doc_id", "doc_id"), "first_text": F.col("first.text_key")})
+        component_id = F.coalesce("first.doc_id", "doc_id")
+        return rows.withColumns({"component_id": component_id, "first_text": F.col("first.text_key")})
 
     def _profile(self, documents: DataFrame) -> "_Profile":
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +201,8 @@ class JaccardJoin:
         crowded = lookup_join(seats.where(F.col("blocks") > 1), groups, ["set_key"], "left")
         members = crowded.select("hub", "set_key", "size", F.coalesce("group", "set_key").alias("group"))
         weights = members.groupBy("hub", "group").agg(F.sum("size").alias("weight")).groupBy("hub")
-        largest = weights.agg(F.max(F.struct("weight", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+        heaviest = F.max(F.struct("weight", "group"))["group"]
+        largest = weights.agg(heaviest.alias("largest"), F.count("*").alias("groups"))
         divided = snapshot(largest.where(F.col("groups") > 1))
         if not divided.rows:
             return groups.frame
@@ -214,8 +216,9 @@ class JaccardJoin:
         def blocks_for(chosen: Column) -> Column:
             return F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / self.block_shingles)
 
-        open_blocks, settled_blocks = blocks_for(~F.col("settled")), blocks_for(F.col("settled"))
-        layout = members.groupBy("hub").agg(open_blocks.alias("open_blocks"), (open_blocks + settled_blocks).alias("blocks"))
+        open_blocks = blocks_for(~F.col("settled"))
+        blocks = open_blocks + blocks_for(F.col("settled"))
+        layout = members.groupBy("hub").agg(open_blocks.alias("open_blocks"), blocks.alias("blocks"))
         lot = F.xxhash64("set_key")
         settled_block = F.col("open_blocks") + F.pmod(lot, F.col("blocks") - F.col("open_blocks"))
         block = F.when(F.col("settled"), settled_block).otherwise(F.pmod(lot, F.col("open_blocks")))
@@ -228,14 +231,14 @@ class JaccardJoin:
             rows = rows.sort_by("rare")
             tokens = rows["tokens"].combine_chunks()
             sizes = tokens.value_lengths().to_numpy().astype(np.int64)
-            tile = Tile(tokens.flatten().to_numpy(), sizes, rows["rare"].to_numpy(), Similarity(self.percent), self.orders)
+            rare = rows["rare"].to_numpy()
+            tile = Tile(tokens.flatten().to_numpy(), sizes, rare, Similarity(self.percent), self.orders)
             sides = np.arange(len(rows)) if rows["low"][0] == rows["high"][0] else rows["block"].to_numpy()
             groups = rows["group"].combine_chunks().dictionary_encode().indices.to_numpy()
             found = tile.spanning_links(sides, groups) if spanning else tile.all_links(sides)
             one, other, overlap = np.array(list(found), np.int64).reshape(-1, 3).T
-            keys = rows["set_key"]
-            similarity = overlap / (sizes[one] + sizes[other] - overlap)
-            return pa.table({"node": keys.take(one), "other": keys.take(other), "overlap": overlap, "similarity": similarity})
+            ends = {"node": rows["set_key"].take(one), "other": rows["set_key"].take(other)}
+            return pa.table({**ends, "overlap": overlap, "similarity": overlap / (sizes[one] + sizes[other] - overlap)})
 
         filled = seats.select("hub", "low", "high", "block", "group", "set_key").join(sets, "set_key")
         links = filled.groupBy("hub", "low", "high").applyInArrow(join, _LINK)

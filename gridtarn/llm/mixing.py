@@ -117,7 +117,8 @@ class Mixture:
 
     def _spans(self) -> DataFrame:
         """One row per document, repeat and block that it reaches into; one of nulls for a document left out."""
-        repeats = F.call_function("div", F.col("quota") - F.col("start") - 1, F.col("source_size"))
+        last_repeat = F.call_function("div", F.col("quota") - F.col("start") - 1, F.col("source_size"))
+        repeats = F.when(F.col("start") < F.col("quota"), F.sequence(F.lit(0), last_repeat))
         begin = F.col("start") + F.col("repeat") * F.col("source_size")
         end = F.least(begin + F.col("size"), F.col("quota"))
         reached = F.sequence(whole_div(begin, self.block_words), whole_div(end - 1, self.block_words))
@@ -126,7 +127,7 @@ class Mixture:
         words = F.when(F.col("slot").isNotNull(), F.least(end, block_begin + self.block_words) - first)
         return (
             self.streams.where(F.col("size") > 0)
-            .withColumn("repeat", F.explode_outer(F.when(F.col("start") < F.col("quota"), F.sequence(F.lit(0), repeats))))
+            .withColumn("repeat", F.explode_outer(repeats))
             .withColumn("block", F.explode_outer(reached))
             .join(self.schedule, ["stream", "block"], "left")
             .withColumns({"offset": first - block_begin, "first_word": first - begin, "words": words})

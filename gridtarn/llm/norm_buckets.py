@@ -84,7 +84,8 @@ def top_inner_products(
 
     shorter = sharded.frame.where(shard > 0)
     reach = snapshot(shorter.groupBy("shard").agg(F.max("norm").alias("longest")))
-    offered = lookup_join(informed.withColumn("shard", every_block((sharded.metrics["last"] or 0) + 1)), reach, ["shard"])
+    every_shard = every_block((sharded.metrics["last"] or 0) + 1)
+    offered = lookup_join(informed.withColumn("shard", every_shard), reach, ["shard"])
     routed = offered.where(F.col("norm") * F.col("longest") * (1 + _SLACK) >= F.col("floor"))
     return best_hits(first_hits.union(search(routed, shorter)), k, F.desc("score"))
 

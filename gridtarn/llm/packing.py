@@ -5,7 +5,7 @@ sequence and not by the corpus. Pieces then find their slots by their rank among
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column
-from gridtarn.llm.arrays import offsets_of, ranges
+from gridtarn.llm.arrays import offsets_of, packed, ranges
 from gridtarn.llm.columns import Carried, text_of
 from gridtarn.llm.ranks import lot_of, with_total_before
 from gridtarn.llm.tokenizing import TextEncoder, default_tokenizer_file
@@ -101,18 +101,17 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Placement
     return plan
 
 
-def pack_pieces(
-    pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, identity: Sequence[str] = ("doc_id", "piece")
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``; offsets in a sequence have no gaps.
 
-    Pieces of equal length take their slots in the order of a hash of ``identity``, so reruns agree and
+    Pieces of equal length take their slots in the order of a hash of their columns, so reruns agree and
     neighbours in a sequence are unrelated. Repeated rows get a slot each. A row whose length is null or 0 needs
     no slot and gets nulls; a negative length or one above ``capacity`` is an error.
     """
     carried = Carried(pieces)
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
-    rows = materialize(carried.beside(length=length, lot=lot_of(*map(column, identity))))
+    hashable = (column(name) for name, kind in pieces.dtypes if "map<" not in kind)
+    rows = materialize(carried.beside(length=length, lot=lot_of(*hashable)))
     # Lengths out of range are counted together, so that the histogram stays bounded until the plan refuses it.
     bounded = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.where(F.col("length") != 0).groupBy(bounded).count().collect())
@@ -132,15 +131,12 @@ def pack_pieces(
     )
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
+def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Join packed pieces into ``(sequence_id, ids, doc_ids, lengths)``; the lengths give the attention borders."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select("sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"))
-    )
+    sequences = placed.groupBy("sequence_id").agg(parts).select("sequence_id", joined, "parts.doc_id", "parts.length")
+    return sequences.toDF("sequence_id", "ids", "doc_ids", "lengths")
 
 
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -150,15 +146,12 @@ def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int
     document = np.repeat(np.arange(len(tokens)), piece_counts)
     piece = ranges(np.zeros_like(piece_counts), piece_counts)
     lengths = np.minimum(tokens[document] + 1 - piece * capacity, capacity)
-    # The pieces lie one after the other in the stream, which therefore is the binary column's buffer as it is.
-    borders = (offsets_of(lengths) * stream.itemsize).astype(np.int32)
-    ids = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(borders), pa.py_buffer(stream)])
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
-            "ids": ids,
+            "ids": packed(stream, offsets_of(lengths)),
         }
     )

@@ -49,16 +49,24 @@ class Findings:
     def spans(self) -> DataFrame:
         """The documents with ``base_spans``, the recognisers', and ``spans``, which adds the discovered ones."""
         carried = Carried(self.documents)
-        rows = lookup_join(carried.beside(text_key=text_key(self.text_column)), self.spans_by_text, ["text_key"], "left")
+        keyed = carried.beside(text_key=text_key(self.text_column))
+        rows = lookup_join(keyed, self.spans_by_text, ["text_key"], "left")
         found = {name: F.coalesce(name, F.array().cast(SPANS)) for name in ("base_spans", "spans")}
         return carried.restore(rows, **found)
 
-    def redacted(self) -> DataFrame:
-        """The documents with every span replaced by ``[KIND]``. Other texts, null included, stay as they are."""
-        carried = Carried(self.documents)
-        keyed = carried.beside(text_key=text_key(self.text_column), text=column(self.text_column))
+    def redacted(self, length_column: str | None = None) -> DataFrame:
+        """The documents with every span replaced by ``[KIND]``, and then the new length in ``length_column``.
+
+        Rows without spans, those with a null text among them, stay as they are.
+        """
+        carried, spans = Carried(self.documents), F.col("spans")
+        given = {"text": column(self.text_column), **({"length": column(length_column)} if length_column else {})}
+        keyed = carried.beside(text_key=text_key(self.text_column), **given)
         rows = lookup_join(keyed, self.spans_by_text.select("text_key", "spans"), ["text_key"], "left")
-        cleaned = carried.restore(rows, **{self.text_column: redacted(F.col("text"), F.col("spans"))})
+        changed = {self.text_column: F.col("text")}
+        if length_column:
+            changed[length_column] = F.when(spans.isNull(), F.col("length")).otherwise(F.length("text"))
+        cleaned = carried.restore(rows.withColumn("text", redacted(F.col("text"), spans)), **changed)
         return cleaned.select(*map(column, self.documents.columns))
 
 
@@ -94,7 +102,8 @@ def find_personal_data(
     graph = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     instances, patterns = _bootstrap(graph, seeds, min_confidence, max_passes)
 
-    unseen = materialize(lookup_join(mentions.where(F.col("seed_kind").isNull()), instances, ["value"]).drop("patterns"))
+    unrecognised = mentions.where(F.col("seed_kind").isNull()).drop("patterns")
+    unseen = materialize(lookup_join(unrecognised, instances, ["value"]))
     added = unseen.groupBy("text_key").agg(F.collect_list(F.struct("start", "end", "kind")).alias("added"))
     spans = scanned.join(added, "text_key", "left").select("text_key", "base_spans", _merged_spans().alias("spans"))
     discovered = unseen.select("value", "kind", "confidence").distinct()
@@ -132,7 +141,9 @@ def _mention(value: Column, end: Column, before: Column, after: Column) -> Colum
     )
 
 
-def _bootstrap(graph: DataFrame, seeds: DataFrame, min_confidence: float, max_passes: int) -> tuple[Snapshot, DataFrame]:
+def _bootstrap(
+    graph: DataFrame, seeds: DataFrame, min_confidence: float, max_passes: int
+) -> tuple[Snapshot, DataFrame]:
     """Score ``graph(value, pattern)`` from the seeds; gives the instances that have a kind, and the patterns."""
     instances = snapshot(_most_confident(seeds.withColumn("confidence", F.lit(1.0))))
     for _ in range(max_passes):

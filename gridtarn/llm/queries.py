@@ -49,8 +49,7 @@ def standard_quality_model(spark: SparkSession, documents: DataFrame, data_dir:
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece lies in the sequences of 4,096 tokens, with the CRC-32 of its ids."""
-    pieces = cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces, identity=("doc_id", "piece", "ids_crc32"))
+    return pack_pieces(cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its place in eight shards of near-equal bytes. The key is the text's hash, so copies are adjacent."""
+    """Per document: its place in eight shards of near-equal bytes, ordered by a hash that puts copies together."""
     text = text_of("text")
     records = read_input(spark, data_dir, "documents").select(
         "doc_id",

@@ -89,10 +89,10 @@ class UrlFilter:
     def _best_rules(self, hosts: pa.Array, paths: pa.Array) -> pa.StructArray:
         rows, domains = self._domains(hosts)
         listed, lengths = self.index.find(pc.binary_join_element_wise(domains, _LENGTHS.encode(), b""))
-        rows, domains = rows[listed], domains.take(listed)
+        rows, domains = rows[listed], domains.take(listed).to_pylist()
         tried = [
             (row, len(domain), domain + path[:length])
-            for row, domain, path, known in zip(rows, domains.to_pylist(), paths.take(rows).to_pylist(), lengths.to_pylist())
+            for row, domain, path, known in zip(rows, domains, paths.take(rows).to_pylist(), lengths.to_pylist())
             for length in map(int, known.split(b","))
             if length <= len(path)
         ]
@@ -106,7 +106,7 @@ class UrlFilter:
         winners = np.full(len(hosts), -1)
         winners[judged] = best_first[firsts]
         picks = pa.array(winners, mask=winners < 0)
-        return pa.StructArray.from_arrays([rules.take(picks), verdicts.cast(pa.binary()).take(picks)], ["rule", "verdict"])
+        return pa.StructArray.from_arrays([rules, verdicts.cast(pa.binary())], ["rule", "verdict"]).take(picks)
 
     def _domains(self, hosts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each host's last label, last two and so on, as far as any rule goes, with the rows they come from."""

@@ -14,7 +14,8 @@ from gridtarn.llm.tokenizing import TextEncoder, _Memo, default_tokenizer_file
 from tests.llm.samples import assert_clashing_kept, documents, prose, with_clashing
 from tests.support import bag, frame
 
-FRAGMENTS = [*"aBsÉßÿÞ×İΣ1'.!-_@ \t\n\xa0\x1c\x85\u0301\u030a😀語", "the", "'ll", "W", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aBsÉßÿÞ×İΣ1'.!-_@ \t\n\xa0\x1c\x85\u0301\u030a😀語", "the", "'ll", "W"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,8 @@ def test_a_full_memo_and_a_vocabulary_that_keeps_spaces(tokenizer, encoder, monk
     for text in (prose(1, 200), prose(1, 300)):
         assert encoder.encode(pa.array([text]))[0].as_py() == tokenizer.encode(text).ids
     spaced = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
-    assert TextEncoder(spaced).encode(pa.array(["A  b\n"]))[0].as_py() == Tokenizer.from_str(spaced).encode("A  b\n").ids
+    expected = Tokenizer.from_str(spaced).encode("A  b\n").ids
+    assert TextEncoder(spaced).encode(pa.array(["A  b\n"])).to_pylist() == [expected]
 
 
 @given(st.lists(st.integers(1, 30), max_size=80))
@@ -68,7 +70,8 @@ def test_sequences_give_back_every_document(spark, tokenizer, any_size):
     rows = [(n, prose(n, n % 40)) for n in range(120)] + [(200 + n, "the same") for n in range(80)]
     rows += [(300, None), (301, "a " * 63), (302, "a " * 64), (303, prose(3, 30_000)), (None, "x"), (5, prose(5, 5))]
     packed = pack_pieces(cut_pieces(with_clashing(documents(spark, rows), "length"), capacity=64), capacity=64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     found = [
         (row.doc_id, row.piece, row.start, sequences[row.sequence_id][row.offset : row.offset + row.length])
         for row in packed.collect()

@@ -39,7 +39,8 @@ def marked(findings):
 
 def test_recognised_spans_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    bits = [*"a_@@..+- (é😀\n", "1", "25", "256", "0000", "4111111111111111", "1.2.3", "x@y.z", "+12 345", "00000000000001"]
+    bits = [*"a_@@..+- (é😀\n", "1", "25", "256", "0000"]
+    bits += ["4111111111111111", "1.2.3", "x@y.z", "+12 345", "00000000000001"]
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 40))) for _ in range(4000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "+378282246310005", "4111111111111111@x.y", "+1 2345678"]
     found = documents(spark, enumerate(texts)).select(recognised_spans(F.col("text"))).collect()
@@ -51,9 +52,11 @@ def test_recognised_spans_equal_those_of_the_plain_patterns(spark):
 def test_patterns_induced_by_seeds_discover_unseen_identifiers_pass_by_pass(spark):
     local = [f"555-01{number:02}" for number in range(24)]
     texts = [f"{prose(n, 5)} Ring me at +1 202 555 0{100 + n} {prose(n + 1, 5)}" for n in range(120)]
-    texts += [f"Ring me at {number}, {prose(n, 4)} Desk line: {number} {prose(n + 50, 3)}" for n, number in enumerate(local)]
+    for n, number in enumerate(local):
+        texts.append(f"Ring me at {number}, {prose(n, 4)} Desk line: {number} {prose(n + 50, 3)}")
     texts += [f"{prose(n, 3)} Invoice {700000 + n} {prose(n + 9, 3)}" for n in range(30)]
-    rows = [*enumerate(texts), (900, "Desk line: 77 88 99."), (901, "😀 (555-0100) and 555-0101"), (902, "Invoice 123456")]
+    rows = [*enumerate(texts), (900, "Desk line: 77 88 99."), (901, "😀 (555-0100) and 555-0101")]
+    rows.append((902, "Invoice 123456"))
 
     findings = find_personal_data(documents(spark, rows))
     found = marked(findings)
@@ -76,8 +79,8 @@ def test_known_values_seed_new_kinds_and_copies_add_no_evidence(spark, as_if_lar
 
 
 def test_redaction_keeps_all_rows_and_columns(spark):
-    rows = [(1, None), (2, ""), (3, "\ufeff😀 kim@example.com\ufeff, 10.0.0.1"), (4, "+378282246310005 é"), (5, "In 2024.")]
-    rows += [(None, "10.0.0.1")] * 2
+    rows = [(1, None), (2, ""), (3, "\ufeff😀 kim@example.com\ufeff, 10.0.0.1"), (4, "+378282246310005 é")]
+    rows += [(5, "In 2024."), (None, "10.0.0.1"), (None, "10.0.0.1")]
     given = with_clashing(documents(spark, rows), "spans", "text_key")
     cleaned = find_personal_data(given).redacted()
     expected = [(1, None), (2, ""), (3, "\ufeff😀 [EMAIL]\ufeff, [IP]"), (4, "[PHONE] é"), (5, "In 2024.")]

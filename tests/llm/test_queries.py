@@ -24,7 +24,9 @@ def fold_of(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_components, queries.highest_inner_products, queries.url_verdicts])
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_components, queries.highest_inner_products, queries.url_verdicts]
+)
 def test_results_match_their_sql(spark, sample_extract, query):
     assert_matches_its_sql(spark, query, sample_extract)
 
@@ -43,7 +45,8 @@ def test_personal_data_spans(spark, sample_extract, texts):
 def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sample_extract, texts):
     found = queries.language_model_scores(spark, sample_extract).collect()
     tokens = sum(len(words_of(text)) + 1 for number, text in texts.items() if fold_of(number) != 1)
-    assert bag((row.doc_id, row.held_out, row.train_tokens) for row in found) == bag((n, fold_of(n) == 1, tokens) for n in texts)
+    expected = [(number, fold_of(number) == 1, tokens) for number in texts]
+    assert bag((row.doc_id, row.held_out, row.train_tokens) for row in found) == bag(expected)
     held_out = [row for row in found if row.held_out]
     assert sum(row.score for row in held_out) > 0.97 * sum(row.base_score for row in held_out)
 
@@ -51,7 +54,9 @@ def test_the_language_model_beats_word_counts_on_held_out_documents(spark, sampl
 def test_packed_pieces(spark, sample_extract, texts):
     encoded = Tokenizer.from_file(default_tokenizer_file()).encode_batch(list(texts.values()), add_special_tokens=False)
     streams = {number: np.array([*found.ids, 1], "<u4") for number, found in zip(texts, encoded)}
-    expected = [(n, at, zlib.crc32(ids[at : at + 4096])) for n, ids in streams.items() for at in range(0, len(ids), 4096)]
+    expected = [
+        (n, at, zlib.crc32(ids[at : at + 4096])) for n, ids in streams.items() for at in range(0, len(ids), 4096)
+    ]
     found = queries.packed_pieces(spark, sample_extract).collect()
     assert bag((row.doc_id, row.start, row.ids_crc32) for row in found) == bag(expected)
     assert len({row.sequence_id for row in found}) <= sum(map(len, streams.values())) / 4096 * 1.01 + 1

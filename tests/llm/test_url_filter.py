@@ -43,7 +43,8 @@ def test_a_list_in_several_segments_equals_brute_force(spark):
     draw = random.Random(0)
 
     def place():
-        return ".".join(draw.choices(["a", "b", "ab", "c"], k=draw.randint(1, 4))), "/" + "".join(draw.choices("xé/", k=draw.randint(0, 4)))
+        host = ".".join(draw.choices(["a", "b", "ab", "c"], k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("xé/", k=draw.randint(0, 4)))
 
     rules = {place(): draw.choice(["allow", "block"]) for _ in range(300)}
     places, expected = [place() for _ in range(1000)], []

@@ -51,7 +51,8 @@ def test_inner_products_of_odd_rows(spark):
     rows = table(spark, [*ODD, (5, [2.0, 1.0]), (5, [2.0, 1.0]), (6, [-3.0]), (7, [0.0, 0.0])])
     expected = [(5, 1, 7, 0), (5, 2, 6, -6), (6, 1, 7, 0), (6, 2, 5, -6), (7, 1, 5, 0), (7, 2, 6, 0)]
     assert bag(top_inner_products(rows, rows, 5, shard_rows=1)) == bag(expected)
-    assert not bag(top_inner_products(rows, table(spark, []), 5)) and not bag(top_inner_products(table(spark, []), rows, 5))
+    assert not bag(top_inner_products(rows, table(spark, []), 5))
+    assert not bag(top_inner_products(table(spark, []), rows, 5))
 
 
 @pytest.mark.parametrize("shape", ["uniform", "clusters"])
@@ -79,7 +80,8 @@ def test_shards_are_merged_and_copies_go_to_the_smaller_ids(spark, tmp_path):
     found = search_index(index, queries, 10, query_rows=30).collect()
     expected = brute_force(vectors, range(0, 1500, 20), 10, distances, 1)
     assert len(found) == len(expected) and len({row[:3] for row in found} & {row[:3] for row in expected}) >= 740
-    assert all(row.score == pytest.approx(np.linalg.norm(vectors[row.query_id] - vectors[row.vec_id]), rel=1e-14) for row in found)
+    exact = [np.linalg.norm(vectors[row.query_id] - vectors[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, rel=1e-14)
 
 
 def test_neighbours_of_odd_rows(spark):
