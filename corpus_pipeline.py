@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the columns that they were given. ``sf_dir`` is the data folder, which holds ``documents`` and ``labels``.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from gridtarn.llm.pii import find_personal_data
 from gridtarn.llm.quality import keep_good
 from gridtarn.llm.queries import packing_manifest, standard_quality_model
 from gridtarn.sources.inputs import read_input
-from gridtarn.sources.scratch import materialize
+from gridtarn.sources.scratch import snapshot
+
+log = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers by the names of their kinds, and keep ``n_chars`` true. No row goes; null stays null."""
-    cleaned = find_personal_data(docs).redacted()
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return find_personal_data(docs).redacted("n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each result lies as Parquet in the shared folder until the next is written."""
+    docs, previous = read_input(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        result = snapshot(stage(spark, docs, sf_dir))
+        log.info("the stage %s gave %s rows", name, result.rows)
+        if previous:
+            previous.discard()
+        docs, previous = result.frame, result
     return docs
