@@ -11,7 +11,8 @@ from gridtarn.functions.columns import column, floor_div
 from gridtarn.sources.scratch import Snapshot, snapshot
 
 BROADCAST_LIMIT_SETTING = "spark.gridtarn.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# The hash table that Spark builds takes up to four times the measured size.
+DEFAULT_BROADCAST_LIMIT = 24 * 1024 * 1024
 
 # Hot keys are looked for in a sample. One that the sample misses, or that is not among the thousand most
 # frequent, is too small to unbalance the join. Either way it is joined exactly, only without a salt.
