@@ -91,7 +91,7 @@ def detect_site_outages(
 
 def _with_announced(hours: DataFrame, outages: DataFrame) -> DataFrame:
     start, end = plausible_span("starts_at", "ends_at")
-    periods = outages.select("site", start.alias("since"), end.alias("until"), F.col("ends_at").isNotNull().alias("ended"))
+    periods = outages.select("site", start, end, F.col("ends_at").isNotNull()).toDF("site", "since", "until", "ended")
     span = F.col("hour") * _HOUR_MICROS, (F.col("hour") + 1) * _HOUR_MICROS
     pairs = overlap_join(hours.select("site", "hour"), periods, "site", span, ("since", "until"), 7 * 24 * _HOUR_MICROS)
     covered = pairs.groupBy("site", "hour").agg(F.bool_or("ended").alias("ended"))

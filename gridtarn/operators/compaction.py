@@ -62,9 +62,9 @@ def _in_new_files(table: Table, partitions: Sequence[Row], file_bytes: int) -> D
     places = _file_places(table, folders)
     expected = _expected_bytes(table, places, [p.folder for p in partitions if p.bytes > file_bytes])
     counts = [math.ceil(expected.get(folder, 1) / file_bytes) for folder in folders]
-    plan = zip(folders, counts, accumulate(counts, initial=0))
-    planned = places.frame.join(metadata_frame(table.spark, plan, "_folder string, _files int, _first_task int"), "_folder")
-    rows = _numbered(table, folders, places.viewed_as(planned.drop("_bytes_before")))
+    tasks = zip(folders, counts, accumulate(counts, initial=0))
+    plan = metadata_frame(table.spark, tasks, "_folder string, _files int, _first_task int")
+    rows = _numbered(table, folders, places.viewed_as(places.frame.join(plan, "_folder").drop("_bytes_before")))
     task = F.col("_first_task") + F.call_function("div", F.col("_row") * F.col("_files"), F.col("_folder_rows"))
     dealt = _dealt(table, rows.withColumn("_task", task.cast("int")), sum(counts))
     return dealt.select(*map(column, table.layout().schema.names))
@@ -95,7 +95,8 @@ def _expected_bytes(table: Table, places: Snapshot, folders: Sequence[str]) -> M
     files = [file for (file,) in leading.select("_file").collect()] if folders else []
     if not files:
         return {}
-    rows = _numbered(table, files, places).where(F.col("_bytes_before") + F.col("_index") * F.col("_row_bytes") < _TRIAL_BYTES)
+    bytes_before_row = F.col("_bytes_before") + F.col("_index") * F.col("_row_bytes")
+    rows = _numbered(table, files, places).where(bytes_before_row < _TRIAL_BYTES)
     task = F.array_position(F.lit(list(folders)), F.col("_folder")).cast("int") - 1
     trial = _dealt(table, rows.withColumn("_task", task), len(folders))
     with snapshot(trial.select(*map(column, table.layout().schema.names), "_folder", "_folder_rows")) as written:

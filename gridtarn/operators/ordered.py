@@ -58,7 +58,8 @@ class OrderedRows:
         across, within, totals = self._across_slices(), self._within_slice(), totals or {}
         sums = {name: F.col(f"_sum_{name}") for name in values}
         before = {name: F.sum(own).over(across) - own for name, own in sums.items()}
-        elsewhere = {total: F.sum(sums[of]).over(Window.partitionBy(self.key)) - sums[of] for total, of in totals.items()}
+        whole_key = Window.partitionBy(self.key)
+        elsewhere = {total: F.sum(sums[of]).over(whole_key) - sums[of] for total, of in totals.items()}
         outside = {f"_outside_{name}": amount for name, amount in (before | elsewhere).items()}
         summary = self._border_summary(*(F.sum(value).alias(f"_sum_{name}") for name, value in values.items()))
         carried = summary.withColumns(outside).select(_SLICE, self.key, *outside)

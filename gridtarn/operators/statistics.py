@@ -71,7 +71,8 @@ def estimated_statistics(table: Table) -> DataFrame:
         F.hll_union_agg("sketch").alias("sketch"),
     )
     partial = stack(_table_sketches(table)).groupBy("column_name", sketch_group()).agg(*merged)
-    totals = partial.groupBy("column_name").agg(*merged).withColumn("distinct_estimate", F.hll_sketch_estimate("sketch"))
+    united = partial.groupBy("column_name").agg(*merged)
+    totals = united.withColumn("distinct_estimate", F.hll_sketch_estimate("sketch"))
     names = metadata_frame(table.spark, zip(table.layout().schema.names), "column_name string")
     counts = ["row_count", "null_count", "distinct_estimate"]
     return names.join(totals.drop("sketch"), "column_name", "left").fillna(0, counts)
@@ -120,7 +121,8 @@ def _table_sketches(table: Table) -> tuple[DataFrame, DataFrame]:
         raise table.unfinished_error()
     if not table.keeps_statistics():
         return metadata_frame(table.spark, [], SKETCH_COLUMNS), file_sketches(table.read(), levels)
-    stored = table.spark.read.schema(SKETCH_COLUMNS).parquet(without_globs(join(table.folder.location(), FILE_STATISTICS)))
+    folder = join(table.folder.location(), FILE_STATISTICS)
+    stored = table.spark.read.schema(SKETCH_COLUMNS).parquet(without_globs(folder))
     files = table.files()
     unmeasured = [row.file for row in files.join(stored, files.columns, "left_anti").collect()]
     computed = file_sketches(table.read_files(unmeasured), levels) if unmeasured else stored.limit(0)

@@ -58,10 +58,11 @@ def _load(traces: DataFrame, reports: Table, summary: Table, change_id: str) ->
         month = F.concat_ws("-", *MONTH_KEYS)
         their_months = month.isin([name for (name,) in cells.frame.select(month).distinct().collect()])
         entering, ids = _with_day(winners.frame.drop("outranked")), winners.select("trace_id")
+        days = cells.select(*_CELL)
         # The affected days are summed again. Subtracting would leave the rounding of a huge value behind.
-        affected = lookup_join(reports.read().where(their_months), cells.select(*_CELL), _CELL, "left_semi", nulls_match=True)
+        affected = lookup_join(reports.read().where(their_months), days, _CELL, "left_semi", nulls_match=True)
         sums = _summed(lookup_join(affected, ids, ["trace_id"], "left_anti").unionByName(entering))
-        replace_keys(summary, cells.select(*_CELL), sums, within=their_months, change_id=change_id)
+        replace_keys(summary, days, sums, within=their_months, change_id=change_id)
         replace_keys(reports, ids, entering, within=their_months, in_key_order=True, change_id=change_id)
 
 

@@ -23,7 +23,11 @@ DEFAULT_ROW_LIMIT = 10
 
 
 def export_rows(
-    rows: DataFrame, path: str, limit: int = DEFAULT_ROW_LIMIT, order: Sequence[str] = (), null_marker: str | None = None
+    rows: DataFrame,
+    path: str,
+    limit: int = DEFAULT_ROW_LIMIT,
+    order: Sequence[str] = (),
+    null_marker: str | None = None,
 ) -> DataFrame:
     """Export ``limit`` rows, or all of them if it is 0, and give the export as read back from its files.
 

@@ -78,8 +78,9 @@ def _contents(table: Table) -> Mapping[str, Content]:
     """By partition folder."""
     layout = table.layout()
     folder = directory_of(last_segments("file_path", len(layout.partition_by) + 1))
-    months = [(column(key) if key in layout.partition_by else F.lit(None)).try_cast("int").alias(key) for key in MONTH_KEYS]
-    checksum = F.sum(F.xxhash64(row_digest(layout.schema)).cast("decimal(20,0)"))
-    files = table.read().groupBy("_metadata.file_path", *months).agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+    keys = {key: column(key) if key in layout.partition_by else F.lit(None) for key in MONTH_KEYS}
+    months = (value.try_cast("int").alias(key) for key, value in keys.items())
+    checksum = F.sum(F.xxhash64(row_digest(layout.schema)).cast("decimal(20,0)")).alias("checksum")
+    files = table.read().groupBy("_metadata.file_path", *months).agg(F.count("*").alias("rows"), checksum)
     partitions = files.groupBy(folder, *MONTH_KEYS).agg(F.sum("rows"), F.sum("checksum"))
     return {name: Content(*content) for name, *content in partitions.collect()}

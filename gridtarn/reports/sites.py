@@ -32,7 +32,8 @@ def site_availability(spark: SparkSession, data_dir: str, probe: str = PROBE_EXE
     end = F.least("next.at", F.col("at") + DAY_MS)
     # A step of nothing at the start of the month in which a result ends splits it there.
     month_start = F.greatest(F.unix_date(F.trunc(epoch_date(end, "ms"), "month")).cast("bigint") * DAY_MS, "at")
-    states = held.select("site", F.when(F.col("is_up"), "up").otherwise("down").alias("line"), _steps("at", end, month_start))
+    state = F.when(F.col("is_up"), "up").otherwise("down")
+    states = held.select("site", state.alias("line"), _steps("at", end, month_start))
 
     starts, ends = (floor_div(utc_micros(name), 1_000) for name in ("starts_at", "ends_at"))
     ends = F.coalesce(ends, F.lit(2**62))
@@ -44,12 +45,12 @@ def site_availability(spark: SparkSession, data_dir: str, probe: str = PROBE_EXE
     spans = timeline.with_running_sums({line: F.col(line) for line in lines}).stored().with_next("next", "at").rows
     up, down, announced = (F.col(line) > 0 for line in lines)
     kinds = {"up_ms": up, "down_ms": down, "excused_ms": down & announced}
-    known = F.col("up_ms") + F.col("down_ms")
+    length, known = F.col("next.at") - F.col("at"), F.col("up_ms") + F.col("down_ms")
     return (
         spans.where(up | down)
         .withColumns(month_keys("at", "ms"))
         .groupBy("site", *MONTH_KEYS)
-        .agg(*(F.sum(F.when(kind, F.col("next.at") - F.col("at")).otherwise(0)).alias(name) for name, kind in kinds.items()))
+        .agg(*(F.sum(F.when(kind, length).otherwise(0)).alias(name) for name, kind in kinds.items()))
         .withColumn("availability", F.col("up_ms") / known)
         .withColumn("reliability", F.try_divide("up_ms", known - F.col("excused_ms")))
     )

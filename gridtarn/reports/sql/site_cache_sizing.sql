@@ -7,7 +7,8 @@ WITH reads AS (
     WHERE site IS NOT NULL AND file IS NOT NULL AND started BETWEEN 946684800000 AND 4102444799999
     WINDOW own AS (PARTITION BY site, file, keep_days ORDER BY started, trace_id, job_id)
 ), steps AS (
-    SELECT site, keep_days, started AS moment, 1 AS step FROM reads WHERE earlier IS NULL OR started - earlier >= keep_ms
+    SELECT site, keep_days, started AS moment, 1 AS step
+    FROM reads WHERE earlier IS NULL OR started - earlier >= keep_ms
     UNION ALL
     SELECT site, keep_days, started + keep_ms, -1 FROM reads WHERE later IS NULL OR later - started >= keep_ms
 ), peaks AS (

@@ -1,6 +1,7 @@
 WITH attempts AS (
     SELECT DISTINCT trace_id, job_id, site, host, wall_time, executable
-    FROM job_trace JOIN (SELECT job_id, min(executable) AS executable FROM mon_jdls_parsed GROUP BY job_id) USING (job_id)
+    FROM job_trace
+    JOIN (SELECT job_id, min(executable) AS executable FROM mon_jdls_parsed GROUP BY job_id) USING (job_id)
     WHERE status = 'DONE' AND site IS NOT NULL AND host IS NOT NULL AND wall_time > 0 AND executable IS NOT NULL
 ), slowdowns AS (
     SELECT site, host, wall_time / quantile_disc(wall_time, 0.5) OVER (PARTITION BY site, executable) AS slowdown

@@ -54,4 +54,5 @@ def file_sketches(rows: DataFrame, partition_levels: int) -> DataFrame:
 
     files = rows.groupBy("_metadata.file_path", F.col("_metadata.file_size").alias("size_bytes"))
     measured = files.agg(F.array(*map(sketch, rows.schema)).alias("columns"))
-    return measured.select(last_segments("file_path", partition_levels + 1).alias("file"), "size_bytes", F.inline("columns"))
+    file = last_segments("file_path", partition_levels + 1)
+    return measured.select(file.alias("file"), "size_bytes", F.inline("columns"))

@@ -266,8 +266,8 @@ class Table:
 
         A partition all of whose files are hit is named in their place, so a large change has a short list.
         """
-        file = last_segments(F.col(FILE_COLUMN)["file_path"], len(self.layout().partition_by) + 1)
-        hit = rows.select(FILE_COLUMN).distinct().select(file.alias("file"), F.col(FILE_COLUMN)["file_size"].alias("hit"))
+        file = last_segments("file_path", len(self.layout().partition_by) + 1)
+        hit = rows.select(f"{FILE_COLUMN}.*").distinct().select(file.alias("file"), F.col("file_size").alias("hit"))
         listed = self.files().unionByName(hit, allowMissingColumns=True).groupBy(directory_of("file").alias("folder"))
         is_whole = (F.count("hit") == F.count("size_bytes")) & (F.col("folder") != "")
         named = F.when(is_whole, F.array("folder")).otherwise(F.collect_list(F.when(F.col("hit") > 0, F.col("file"))))

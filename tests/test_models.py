@@ -162,7 +162,8 @@ def test_history_older_than_a_year_shapes_the_forecast(spark, tmp_path):
 def test_outages_are_recognised_without_a_look_at_later_announcements(spark, tmp_path):
     first, cutoff = datetime(2024, 1, 1), datetime(2024, 1, 21)
     # Ten hours of failures begin every hundredth hour. The last outage has no end.
-    traces = [(hour, site, "KILLED" if hour % 100 < 10 else "DONE", (JAN + hour * 3_600) * 1000) for hour in range(905) for site in "AX"]
+    statuses = enumerate("KILLED" if hour % 100 < 10 else "DONE" for hour in range(905))
+    traces = [(hour, site, status, (JAN + hour * 3_600) * 1000) for hour, status in statuses for site in "AX"]
     starts = [first + timedelta(hours=hour) for hour in range(0, 1000, 100)]
     outages = [("A", start, start + timedelta(hours=10)) for start in starts[:-1]] + [("A", starts[-1], None)]
     columns = "trace_id bigint, site string, status string, startedtimestamp bigint"
@@ -180,4 +181,5 @@ def test_outages_are_recognised_without_a_look_at_later_announcements(spark, tmp
     assert [row[:4] for row in scored] == expected
     assert all((row.outage_score > 0.5) == (row.announced is not False) for row in scored)
     assert quality(lake, "site_outages")["area_under_roc"] == pytest.approx(1)
-    assert [row.outage_score for row in detect(outages[:5], None)] == pytest.approx([row.outage_score for row in scored])
+    blind = detect(outages[:5], None)
+    assert [row.outage_score for row in blind] == pytest.approx([row.outage_score for row in scored])

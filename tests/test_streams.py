@@ -184,7 +184,12 @@ def test_turnarounds_equal_a_search_through_all_pairs(spark, table, tmp_path, de
 def searches(monkeypatch):
     """The plans by which changes look for the files to rewrite."""
     plans, files_holding = [], Table.files_holding
-    monkeypatch.setattr(Table, "files_holding", lambda table, rows: plans.append(plan_of(rows)) or files_holding(table, rows))
+
+    def watched(table, rows):
+        plans.append(plan_of(rows))
+        return files_holding(table, rows)
+
+    monkeypatch.setattr(Table, "files_holding", watched)
     return plans
 
 

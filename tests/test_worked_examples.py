@@ -48,7 +48,9 @@ def test_arrival_delays(result):
 
 
 def test_trace_corrections(result):
-    traces = rows("trace_id folder cpu_time", (1, "a", NAN), (1, "b", NAN), (2, "a", 1.0), (2, "a", None), (2, "b", 1.0))
+    traces = rows(
+        "trace_id folder cpu_time", (1, "a", NAN), (1, "b", NAN), (2, "a", 1.0), (2, "a", None), (2, "b", 1.0)
+    )
     traces += rows("trace_id site status", (3, "A", "DONE"), (3, "a", None), (4, "", "DONE"), (4, None, "KILLED"))
     assert result(audits.trace_corrections, job_trace=traces) == bag([("cpu_time", 1, 3), ("site,status", 2, 4)])
 
@@ -122,12 +124,16 @@ def test_job_overview(result):
         mon_jdls_parsed=rows("job_id executable requirements", (3, "a", {"memory_mb": 4}), (3, "B", None)),
     )
     nothing = 0, 0, 0, None
-    assert found == bag([(1, 7, 1, None, None, 3, 1, 2, 7), (2, None, 3, None, None, *nothing), (3, None, None, "B", 4, *nothing)])
+    assert found == bag(
+        [(1, 7, 1, None, None, 3, 1, 2, 7), (2, None, 3, None, None, *nothing), (3, None, None, "B", 4, *nothing)]
+    )
 
 
 def test_description_attributes(result):
     text = ' Name = "a=b" ;\r\nNAME="a=b";\nempty=;\nquote = ";\n1st = x;\nopen = x\n# c = d;\nA_1\t= " É; ";'
-    found = result(processed.description_attributes, mon_jdls_parsed=rows("job_id jdl", (1, text), (1, text), (2, None)))
+    found = result(
+        processed.description_attributes, mon_jdls_parsed=rows("job_id jdl", (1, text), (1, text), (2, None))
+    )
     assert found == bag([(1, "name", "a=b"), (1, "empty", ""), (1, "quote", '"'), (1, "a_1", " É; ")])
 
 
@@ -152,14 +158,17 @@ def test_job_version_diff(result):
         *[(5, "update", border, "NEW", 1.0), (5, "update", early, "OLD", 1.0)],
     ]
     changes = rows("change_id job_id op changed_at status cost", *((n, *change) for n, change in enumerate(history)))
-    expected = [(1, "added", None, None, "NEW"), (2, "removed", None, "OLD", None), (4, "changed", "status,cost", "OLD", "old")]
+    expected = [
+        (1, "added", None, None, "NEW"), (2, "removed", None, "OLD", None), (4, "changed", "status,cost", "OLD", "old")
+    ]
     assert result(change_feed.job_version_diff, job_changes=changes * 2) == bag(expected)
 
 
 def test_cpu_efficiency(result):
     used = ("A", 5.0), ("A", 5.0), ("A", NAN), ("A", -1.0), ("a", 30.0), (None, 0.0)
     traces = rows("site cpu_time", *used, cores=2, wall_time=5)
-    assert result(usage.cpu_efficiency_rollup, job_trace=traces, grid_sites=rows("site grid_region", ("A", "north"))) == bag(
+    register = rows("site grid_region", ("A", "north"))
+    assert result(usage.cpu_efficiency_rollup, job_trace=traces, grid_sites=register) == bag(
         [
             ("site", "north", "A", 2, 10, 20, 0.5),
             ("site", None, "a", 1, 30, 10, 3),
@@ -172,14 +181,17 @@ def test_cpu_efficiency(result):
 
 
 def test_totals_are_given_even_if_no_row_counts(result):
-    assert result(usage.cpu_efficiency_rollup, "grain row_count efficiency", job_trace=[], grid_sites=[]) == {("total", 0, None): 1}
+    found = result(usage.cpu_efficiency_rollup, "grain row_count efficiency", job_trace=[], grid_sites=[])
+    assert found == bag([("total", 0, None)])
     assert result(estimates.approx_distinct_jobs) == bag([(None, None, 0, 0, 0)])
 
 
 def test_top_owners(result):
     # Eleven owners tie, and the twelfth has two jobs. Job 99 has no owner.
     jobs = rows("job_id owner_id", *((n, n) for n in range(1, 13)), (13, 12), (13, 50), (99, None))
-    traces = rows("trace_id job_id", *((n, n) for n in (*range(1, 14), 1, 99)), cores=2, wall_time=3, finaltimestamp=START)
+    traces = rows(
+        "trace_id job_id", *((n, n) for n in (*range(1, 14), 1, 99)), cores=2, wall_time=3, finaltimestamp=START
+    )
     expected = [(2024, 1, 1, 12, 2, 12, 2 / 13)] + [(2024, 1, n + 1, n, 1, 6, 1 / 13) for n in range(1, 10)]
     assert result(usage.top_owners_by_month, job_trace=traces, job_info=jobs) == bag(expected)
 
@@ -193,10 +205,15 @@ def test_resource_request_fit(result):
 
 
 def test_queue_waits(result):
-    jobs = rows("job_id", *zip(range(13)), job_submit_timestamp=JAN) + rows("job_id job_submit_timestamp", (1, 0), (2, FEB))
+    jobs = rows("job_id", *zip(range(13)), job_submit_timestamp=JAN)
+    jobs += rows("job_id job_submit_timestamp", (1, 0), (2, FEB))
     starts = [(job, "A", START + job) for job in range(10)]
-    starts += [(1, None, START + 1), (2, "a", START + 2), (3, "B", START + 9), (10, "A", START - 1), (11, None, START + 7)]
-    found = result(reliability.queue_wait_percentiles, job_info=jobs, job_trace=rows("job_id site startedtimestamp", *starts))
+    starts += [
+        (1, None, START + 1), (2, "a", START + 2), (3, "B", START + 9), (10, "A", START - 1), (11, None, START + 7)
+    ]
+    found = result(
+        reliability.queue_wait_percentiles, job_info=jobs, job_trace=rows("job_id site startedtimestamp", *starts)
+    )
     assert found == bag([("A", 10, 4, 8, 9, 9), (None, 1, 7, 7, 7, 7)])
 
 
@@ -212,12 +229,15 @@ def test_error_signatures_and_members_that_are_no_strings(result):
     texts = [r'{"error":"disk 12 of 3\nmore"}', r'{"\u0065rror":"disk 7 of 99"}', '{"error":"Disk"}', '{"error":"cut"']
     texts += ['{"error":1e400,"queue":1e400}', '{"error":["x"],"queue":"1"}']
     traces = rows("trace_id site props", *zip(range(6), ["b", "B", None, "A", "A", "A"], texts), job_id=1)
-    assert result(reliability.error_signatures, job_trace=traces * 2) == bag([("disk # of #", 2, 1, 2, "B"), ("Disk", 1, 1, 0, None)])
+    expected = [("disk # of #", 2, 1, 2, "B"), ("Disk", 1, 1, 0, None)]
+    assert result(reliability.error_signatures, job_trace=traces * 2) == bag(expected)
     assert result(processed.flatten_trace_props, "queue_name") == {(None,): 10, ("1",): 2}
 
 
 def test_package_failure_rates(result):
-    described = rows("job_id packages", (1, ["a::1::x", "a::1::x", None]), (1, ["a::1::x", "a::"]), (2, ["a::1::x", "a"]))
+    described = rows(
+        "job_id packages", (1, ["a::1::x", "a::1::x", None]), (1, ["a::1::x", "a::"]), (2, ["a::1::x", "a"])
+    )
     traces = rows("trace_id status", (1, "DONE"), (1, "KILLED"), (2, None), (3, "DONE"), (4, "DONE"), job_id=1)
     expected = [("a", "1::x", 2, 4, 1, 0.25), ("a", "", 1, 4, 1, 0.25), ("a", None, 1, 0, 0, None)]
     assert result(reliability.package_failure_rates, job_trace=traces, mon_jdls_parsed=described) == bag(expected)
@@ -232,18 +252,25 @@ def test_site_availability(result):
         mon_jdls_parsed=rows("job_id executable", (1, sites.PROBE_EXECUTABLE)),
         site_downtimes=rows("starts_at ends_at", *outages, site="A"),
     )
-    assert found == bag([("A", 2024, 1, 2 * HOUR, 4 * HOUR, 3 * HOUR, 1 / 3, 2 / 3), ("A", 2024, 2, 0, 20 * HOUR, 20 * HOUR, 0, None)])
+    assert found == bag(
+        [("A", 2024, 1, 2 * HOUR, 4 * HOUR, 3 * HOUR, 1 / 3, 2 / 3), ("A", 2024, 2, 0, 20 * HOUR, 20 * HOUR, 0, None)]
+    )
 
 
 def test_cache_sizing(result):
     starts = (1, 1, START), (1, 1, START), (2, 1, START), (3, 1, START + DAY), (4, 2, START + 2 * DAY)
     traces = rows("trace_id job_id startedtimestamp", *starts, site="A")
-    found = result(sites.site_cache_sizing, job_trace=traces, mon_jdls_parsed=rows("job_id input_files", (1, ["x", "x", None]), (2, ["y"])))
+    described = rows("job_id input_files", (1, ["x", "x", None]), (2, ["y"]))
+    found = result(sites.site_cache_sizing, job_trace=traces, mon_jdls_parsed=described)
     assert found == bag([("A", 1, 4, 1, 0.25, 1), ("A", 7, 4, 2, 0.5, 2), ("A", 30, 4, 2, 0.5, 2)])
 
 
 def test_slow_hosts(result):
     runs = [("", 100)] * 21 + [("slow", 125)] * 20 + [("rare", 400)]
-    traces = rows("trace_id host wall_time", *((n, *run) for n, run in enumerate(runs)), job_id=1, site="A", status="DONE")
-    found = result(sites.slow_hosts, job_trace=traces + traces[-5:], mon_jdls_parsed=rows("job_id executable", (1, "a")))
+    traces = rows(
+        "trace_id host wall_time", *((n, *run) for n, run in enumerate(runs)), job_id=1, site="A", status="DONE"
+    )
+    found = result(
+        sites.slow_hosts, job_trace=traces + traces[-5:], mon_jdls_parsed=rows("job_id executable", (1, "a"))
+    )
     assert found == bag([("A", "", 21, 1, False), ("A", "slow", 20, 1.25, True), ("A", "rare", 1, 4, False)])
