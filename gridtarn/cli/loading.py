@@ -24,7 +24,7 @@ def add_commands(commands: Commands) -> None:
     migration.add_argument("--by", choices=["position", "name"], default="position", help="how to match columns")
     migration.add_argument("--new-schema", action="store_true", help="replace a table that has other columns")
     migration.add_argument("--no-shuffle", dest="gather", action="store_false", help="for dumps in time order")
-    migration.add_argument("--no-statistics", dest="statistics", action="store_false", help="saves a pass over the rows")
+    migration.add_argument("--no-statistics", dest="statistics", action="store_false", help="saves one more read")
     _with_dataset(commands.add("scan", _scan))
 
     refresh = commands.add("refresh", _refresh)

@@ -36,7 +36,7 @@ def test_looking_at_a_migrated_table(gridtarn, tmp_path):
     assert "2rows" in gridtarn("inspect ~/lake/raw/job_info")
     assert "|job_info|2|" in gridtarn(f"inventory {lake}")
     assert "|year|int|true|" in gridtarn(f"describe {lake}")
-    assert "|status|2|0|2|" in gridtarn("stats ~/lake/raw/job_info")
+    assert "|status|2|0|NULL|NULL|2|" in gridtarn("stats ~/lake/raw/job_info")
     assert "|DONE|FAILED|" in gridtarn("stats ~/lake/raw/job_info --exact")
     assert "max_status" in gridtarn("files ~/lake/raw/job_info --columns status")
     statement = "'SELECT status FROM job_info WHERE job_id = :job AND status <> :other'"
