@@ -67,7 +67,7 @@ def search_index(
     queries: DataFrame,
     k: int,
     *,
-    beam: int = 128,
+    beam: int = 192,
     exclude_same_id: bool = True,
     query_rows: int = 16_384,
     id_column: str = "vec_id",

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from gridtarn.llm import queries
+from gridtarn.llm.__main__ import main
 from gridtarn.llm.tokenizing import default_tokenizer_file
 from tests.llm.samples import words_of
 from tests.llm.test_pii import PATTERNS, brute_force_spans
@@ -90,3 +91,9 @@ def test_document_shards(spark, sample_extract, texts):
     assert bag(row[:4] for row in found) == bag(expected)
     loads = [sum(row.size for row in found if row.shard == shard) for shard in range(8)]
     assert max(loads) - min(loads) < 0.1 * max(loads)
+
+
+def test_the_command_line_stores_a_result(spark, sample_extract, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "UTC")
+    main(["url_verdicts", sample_extract, str(tmp_path / "verdicts")])
+    assert bag(spark.read.parquet(str(tmp_path / "verdicts"))) == bag(queries.url_verdicts(spark, sample_extract))
