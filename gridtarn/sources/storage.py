@@ -1,7 +1,7 @@
 """Files and folders on any store that Hadoop can reach: local, HDFS or S3-compatible."""
 
 import re
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,19 +66,15 @@ class Store:
         return self._files.exists(self._path(path))
 
     def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in a folder, by name; nothing if the folder does not exist."""
-        if not self.exists(folder):
-            return []
-        listed = self._files.listStatus(self._path(folder))
-        return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in listed)
+        """What lies directly in a folder, by name; nothing if it does not exist. Files cost no call of their own."""
+        names, listed = self._list(folder)
+        described = _in_one_call(self._spark, listed) if names else []
+        is_file = ["isDirectory=false" in text and "isDirectory=true" not in text for text in described]
+        return sorted(Entry(name, not is_file[at] and listed[at].isDirectory()) for at, name in enumerate(names))
 
     def names(self, folder: str) -> set[str]:
         """The names of a folder's ``entries``, in a fixed number of calls however many there are."""
-        if not self.exists(folder):
-            return set()
-        listed = self._files.listStatus(self._path(folder))
-        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
-        return {path.rpartition("/")[2] for path in _in_one_call(self._spark, paths)}
+        return set(self._list(folder)[0])
 
     def is_folder(self, path: str) -> bool:
         return self._files.getFileStatus(self._path(path)).isDirectory()
@@ -114,13 +110,24 @@ class Store:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Write a new small file. An existing one is never replaced."""
         stream = self._files.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def _list(self, folder: str) -> tuple[list[str], Any]:
+        """The names in a folder, and in the same order the Java array of their statuses."""
+        if not self.exists(folder):
+            return [], None
+        listed = self._files.listStatus(self._path(folder))
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        return [path.rpartition("/")[2] for path in _in_one_call(self._spark, paths)], listed
+
 
 class OwnFolder(Store):
     """A folder that this process makes. It is the only kind of path that the package ever removes."""

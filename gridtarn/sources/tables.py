@@ -31,7 +31,7 @@ from gridtarn.functions.paths import directory_of, last_segments
 from gridtarn.sources import catalog
 from gridtarn.sources.catalog import TableName
 from gridtarn.sources.listing import list_files
-from gridtarn.sources.publishing import EVERYTHING, LiveFolder, Swap
+from gridtarn.sources.publishing import EVERYTHING, POINTER_SUFFIX, LiveFolder, Swap
 from gridtarn.sources.sketches import file_sketches
 from gridtarn.sources.storage import join, without_globs
 
@@ -146,9 +146,9 @@ class Table:
         return any(name in (_LAYOUT_FILE, "_delta_log") or _is_data(name) for name in names)
 
     def half_swap(self) -> Swap | None:
-        """The unfinished swap, if there is one that moves data files. Until it ends, the folder is not whole."""
+        """The unfinished swap, unless it only switches between versions. Until it ends, the folder is not whole."""
         swap = self.folder.unfinished_swap()
-        return swap if swap and swap.superseded is None else None
+        return swap if swap and not swap.superseded else None
 
     def keeps_statistics(self) -> bool:
         """Whether each write stores the statistics of its files. Once begun, that goes on by itself."""
@@ -442,4 +442,4 @@ class Table:
 
 
 def _is_data(name: str) -> bool:
-    return not name.startswith(("_", "."))
+    return not name.startswith(("_", ".")) and not name.endswith(POINTER_SUFFIX)

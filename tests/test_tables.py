@@ -11,7 +11,7 @@ from gridtarn.lake import Lake
 from gridtarn.operators.row_changes import delete_where, update_where
 from gridtarn.plans.export import export_schema
 from gridtarn.plans.inspection import count_tables
-from gridtarn.sources.named import run_sql
+from gridtarn.sources.named import read_named, run_sql
 from gridtarn.sources.storage import Store
 from gridtarn.sources.tables import Layout, Table
 from tests.support import FEB, JAN, MAR, bag, data_files, frame, write_file
@@ -194,7 +194,8 @@ def test_on_an_object_store_a_replacement_moves_no_data(spark, request, monkeypa
 
     def watched_move(store, source, target):
         assert not store.is_folder(source)
-        moved.append((source.rpartition(".")[2], table.read().first().id, spark.table(table.name.sql).first().id))
+        seen = [row.id for rows in (table.read(), read_named(spark, table.name)) for row in rows.collect()]
+        moved.append((source.rpartition(".")[2], *seen))
         move(store, source, target)
 
     monkeypatch.setattr(Store, "move", watched_move)
