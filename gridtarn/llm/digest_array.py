@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtarn.llm.arrays import offsets_of, ranges
+from gridtarn.llm.shipping import ship_package
 from gridtarn.sources.scratch import scratch_folder, snapshot
 from gridtarn.sources.storage import join
 
@@ -73,6 +74,7 @@ class DigestArray:
     def build(cls, entries: DataFrame, *, max_bytes: int = 8 * 2**30, segment_bytes: int = 2**25) -> "DigestArray":
         """From ``entries(key, value)`` with distinct keys. Each executor stores a copy, so ``max_bytes`` limits it."""
         spark = entries.sparkSession
+        ship_package(spark)
         folder = scratch_folder(spark, "digests")
 
         def to_image(group: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:

@@ -23,6 +23,7 @@ from gridtarn.llm.arrays import list_array
 from gridtarn.llm.columns import Carried, text_key, text_of
 from gridtarn.llm.prefix_filter import Similarity, Tile
 from gridtarn.llm.shingles import ShingleSets
+from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.unique_shingles import count_unique_shingles
 from gridtarn.llm.words import text_chunks
 from gridtarn.operators.graphs import connected_groups
@@ -122,6 +123,7 @@ class JaccardJoin:
                 measured = chunk.drop_columns("text").append_column("n_shingles", pa.array(sets.sizes))
                 yield measured.append_column("set_key", sets.digests())
 
+        ship_package(documents.sparkSession)
         texts = documents.select(
             column(self.id_column).cast("bigint").alias("doc_id"),
             text_key(self.text_column).alias("text_key"),

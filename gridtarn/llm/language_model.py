@@ -23,6 +23,7 @@ from gridtarn.functions.columns import column
 from gridtarn.llm.arrays import list_array, offsets_of, run_sums, scramble
 from gridtarn.llm.columns import text_key, text_of
 from gridtarn.llm.maxent import MaxEnt
+from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.weight_updates import UPDATE, mean_update, update_rows
 from gridtarn.llm.words import Words, text_chunks
 from gridtarn.operators.joins import lookup_join
@@ -159,6 +160,7 @@ def train_language_model(
     """
     if classes < 2 or classes % 2 or not 6 <= table_bits <= 30 or steps < 1:
         raise ValueError("classes must be even, table_bits between 6 and 30, and steps positive")
+    ship_package(documents.sparkSession)
     texts = documents.select(text_of(text_column).alias("text"))
     ending_count = classes**2 // 2
     word_counts = snapshot(_count_words(texts, ending_count), tokens=F.sum("count"))

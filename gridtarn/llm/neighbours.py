@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtarn.llm.arrays import list_array, offsets_of, ranges
+from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.small_world import NOBODY, SmallWorld
 from gridtarn.llm.vectors import (
     HITS,
@@ -57,6 +58,7 @@ def build_index(
         cells = {name: list_array(values, np.array([0, len(values)])) for name, values in arrays.items()}
         return pa.table({"shard": rows["shard"][:1], "degree": pa.array([degree], pa.int32()), **cells})
 
+    ship_package(items.sparkSession)
     usable = snapshot(usable_vectors(items, id_column, vector_column))
     sharded = usable.frame.withColumn("shard", block_by_id(block_count(usable, shard_rows)))
     return sharded.groupBy("shard").applyInArrow(build, _INDEX)
@@ -95,6 +97,7 @@ def search_index(
                 _keep_nearest(*found, query_ids[rows] if exclude_same_id else None, ids[rows], distances[rows])
         return hits_table(query_ids, ids, distances)
 
+    ship_package(index.sparkSession)
     asked = snapshot(usable_vectors(queries, id_column, vector_column))
     blocks, shards = block_count(asked, query_rows), (index.agg(F.max("shard")).first()[0] or 0) + 1
     tiles = asked.frame.withColumn("block", block_by_id(blocks)).withColumn("shard", every_block(shards))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.vectors import (
     HITS,
     as_matrices,
@@ -55,6 +56,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    ship_package(items.sparkSession)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, component: total + component * component))
     asked = snapshot(usable_vectors(queries, id_column, vector_column).withColumn("norm", norm))
     blocks = block_count(asked, query_rows)

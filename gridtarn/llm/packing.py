@@ -18,6 +18,7 @@ from gridtarn.functions.columns import column
 from gridtarn.llm.arrays import offsets_of, packed, ranges
 from gridtarn.llm.columns import Carried, text_of
 from gridtarn.llm.ranks import lot_of, with_total_before
+from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.tokenizing import TextEncoder, default_tokenizer_file
 from gridtarn.llm.words import CHUNK_BYTES, text_chunks
 from gridtarn.sources.frames import metadata_frame
@@ -62,6 +63,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    ship_package(documents.sparkSession)
     source = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     definition = documents.sparkSession.sparkContext.broadcast(source)
 

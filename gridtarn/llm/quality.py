@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column
 from gridtarn.llm.columns import Carried, text_of
+from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.text_statistics import STATISTICS, text_statistics
 from gridtarn.llm.words import text_chunks
 from gridtarn.operators.joins import lookup_join
@@ -90,6 +91,7 @@ def fit_quality_model(
     """
     if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
         raise ValueError("pooling and shrinkage must be between 0 and 1")
+    ship_package(documents.sparkSession)
     width = len(STATISTICS) + 1
 
     def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +121,7 @@ def score_quality(
     Every row is scored by its whole text, without a shuffle. Null is scored as the empty text. Columns of the
     same names are replaced.
     """
+    ship_package(documents.sparkSession)
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
