@@ -11,6 +11,7 @@ from gridtarn.errors import UnsafeTargetError
 from gridtarn.functions.columns import column
 from gridtarn.functions.paths import directory_of, last_segments
 from gridtarn.operators.joins import lookup_join
+from gridtarn.operators.statistics import keep_statistics
 from gridtarn.sources.frames import metadata_frame
 from gridtarn.sources.scratch import Snapshot, snapshot
 from gridtarn.sources.storage import overlap
@@ -43,7 +44,9 @@ def compact(table: Table, target: str | None = None, file_bytes: int = TARGET_FI
     if target:
         options = {"gather": False, "statistics": table.keeps_statistics()}
         return Table(table.spark, target).replace_fitted(rows, layout, **options)
-    return table.rewrite([p.folder for p in partitions], rows)
+    table.rewrite([p.folder for p in partitions], rows)
+    # The statistics of many small writes are as scattered as their files were.
+    return keep_statistics(table) if table.keeps_statistics() else table
 
 
 def _partition_sizes(table: Table) -> list[Row]:

@@ -52,10 +52,10 @@ def exact_column_statistics(rows: DataFrame) -> DataFrame:
 
 
 def keep_statistics(table: Table) -> Table:
-    """Store the statistics of the files that have none. From then on, every write stores those of its own files."""
+    """Store the statistics of just the table's present files. From then on, every write adds those of its own."""
     table.prepare_change()
-    _, measured = _table_sketches(table)
-    table.folder.publish(lambda staged: measured.write.parquet(join(staged, FILE_STATISTICS)))
+    sketches = stack(_table_sketches(table)).hint("rebalance")
+    table.folder.publish(lambda new: sketches.write.parquet(join(new, FILE_STATISTICS)), replacing=[FILE_STATISTICS])
     return table
 
 
