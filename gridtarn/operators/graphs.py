@@ -30,15 +30,16 @@ def chain_roots(links: DataFrame) -> DataFrame:
         )
     )
     # Depths have no gaps, so once a pass finishes no node, the open ones never reach a root.
-    was_open = None
-    while state.metrics["open"] not in (0, was_open):
-        was_open, previous = state.metrics["open"], state
+    was_open, latest = None, state
+    while latest.metrics["open"] not in (0, was_open):
+        was_open = latest.metrics["open"]
         targets = state.viewed_as(state.frame.toDF("up", "next_up", "next_depth", "next_done"))
-        jumped = lookup_join(state.frame.where(~F.col("done")), targets, ["up"]).select(
+        jumped = lookup_join(latest.frame.where(~F.col("done")), targets, ["up"]).select(
             "node", "next_up", F.col("depth") + F.col("next_depth"), "next_done"
         )
-        state = _chain_state(state.frame.where("done").union(jumped).hint("rebalance"))
-        previous.discard()
+        # Finished nodes stay where an earlier pass stored them.
+        latest = _chain_state(jumped.toDF(*state.frame.columns))
+        state = state.viewed_as(state.frame.where("done")).union(latest)
 
     answers = state.frame.select(
         F.col("node").alias("parent"), F.col("up").alias("root"), (F.col("depth") + 1).alias("depth"), "done"
@@ -64,10 +65,11 @@ def subtree_totals(links: DataFrame) -> DataFrame:
     # The nodes that something is handed to become fewer with each pass, until only those on cycles are left.
     # By then ``low``, the least node between a node and its ``up``, must have settled, as it names the cycle.
     was_reached = None
-    finished = []
+    finished, passes = [], [state]
     is_active = F.col("reached") | F.col("up").isNotNull()
     while True:
         state = snapshot(_hand_upwards(state), reached=F.count_if("reached"), unsettled=F.count_if("unsettled"))
+        passes.append(state)
         if state.metrics["reached"] in (0, was_reached) and not state.metrics["unsettled"]:
             break
         was_reached = state.metrics["reached"]
@@ -77,15 +79,14 @@ def subtree_totals(links: DataFrame) -> DataFrame:
     totals = stack([*finished, state.frame.where(~F.col("reached"))]).select("node", "size", "total")
     if state.metrics["reached"]:
         totals = totals.union(_cycle_totals(state, start))
-    return (
-        totals.where(F.col("size") > 1)
-        .join(start.select("node", "weight"), "node")
-        .select(
-            "node",
-            (F.col("size") - 1).cast("bigint").alias("descendants"),
-            "weight",
-            F.col("total").cast("bigint").alias("total_weight"),
-        )
+    totals = materialize(totals.where(F.col("size") > 1))
+    for stored in passes:
+        stored.discard()
+    return totals.join(start.select("node", "weight"), "node").select(
+        "node",
+        (F.col("size") - 1).cast("bigint").alias("descendants"),
+        "weight",
+        F.col("total").cast("bigint").alias("total_weight"),
     )
 
 

@@ -42,6 +42,11 @@ class Snapshot:
         """The same measurements for a derived frame that has no more rows and is no wider."""
         return replace(self, frame=frame)
 
+    def union(self, other: "Snapshot") -> "Snapshot":
+        """The rows and the size of both, without storing them again."""
+        sizes = {name: size + other.column_bytes[name] for name, size in self.column_bytes.items()}
+        return replace(self, frame=self.frame.union(other.frame), rows=self.rows + other.rows, column_bytes=sizes)
+
     def discard(self) -> None:
         """Free the storage early. No frame that reads the snapshot may be used afterwards."""
         self.folder.remove()
