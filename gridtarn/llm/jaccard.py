@@ -33,6 +33,9 @@ from gridtarn.sources.scratch import Snapshot, materialize, snapshot
 # A shingle in fewer sets than this is ordered by its hash alone, so the table of frequencies stays small.
 _COMMON_FROM = 8
 
+# A task's work can grow with the square of its sets, so a block holds about this many at most, however small.
+_BLOCK_SETS = 2048
+
 _LINK = "node binary, other binary, overlap bigint, similarity double"
 
 
@@ -216,7 +219,8 @@ class JaccardJoin:
         """Give each member a ``block`` of its neighbourhood. The first ``open_blocks`` hold those not ``settled``."""
 
         def blocks_for(chosen: Column) -> Column:
-            return F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / self.block_shingles)
+            by_size = F.sum(F.when(chosen, F.col("size"))) / self.block_shingles
+            return F.ceil(F.greatest(by_size, F.count_if(chosen) / _BLOCK_SETS))
 
         open_blocks = blocks_for(~F.col("settled"))
         blocks = open_blocks + blocks_for(F.col("settled"))
