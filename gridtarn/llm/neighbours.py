@@ -60,7 +60,9 @@ def build_index(
 
     ship_package(items.sparkSession)
     usable = snapshot(usable_vectors(items, id_column, vector_column))
-    sharded = usable.frame.withColumn("shard", block_by_id(block_count(usable, shard_rows)))
+    shards = block_count(usable, shard_rows)
+    # A shard is little data and much work, so Spark must not merge several into one task.
+    sharded = usable.frame.withColumn("shard", block_by_id(shards)).repartitionById(shards, "shard")
     return sharded.groupBy("shard").applyInArrow(build, _INDEX)
 
 

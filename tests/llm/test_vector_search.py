@@ -75,6 +75,7 @@ def test_shards_are_merged_and_copies_go_to_the_smaller_ids(spark, tmp_path):
     vectors[1::3] = vectors[1]
     build_index(table(spark, enumerate(vectors)), shard_rows=400).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
+    assert len(index.inputFiles()) == index.count() == 4
     assert sorted(number for row in index.collect() for ids in row.ids for number in ids) == list(range(1500))
     queries = table(spark, [(number, vectors[number]) for number in range(0, 1500, 20)])
     found = search_index(index, queries, 10, query_rows=30).collect()
