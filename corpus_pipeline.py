@@ -7,7 +7,6 @@ the columns that they were given. ``sf_dir`` is the data folder, which holds ``d
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridtarn.llm.jaccard import JaccardJoin
 from gridtarn.llm.mixing import mix_sources
