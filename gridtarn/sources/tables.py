@@ -6,12 +6,10 @@ rule by which ``year`` and ``month`` are derived.
 """
 
 import json
-import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +28,17 @@ from gridtarn.functions.epochs import MONTH_KEYS, MonthRule
 from gridtarn.functions.paths import directory_of, last_segments
 from gridtarn.sources import catalog
 from gridtarn.sources.catalog import TableName
+from gridtarn.sources.entries import moved_partitions, note_name, noted_names
 from gridtarn.sources.listing import list_files
 from gridtarn.sources.publishing import EVERYTHING, POINTER_SUFFIX, LiveFolder, Swap
 from gridtarn.sources.sketches import file_sketches
 from gridtarn.sources.storage import join, without_globs
 
-log = logging.getLogger(__name__)
-
 FORMATS = ("parquet", "delta")
 FILE_COLUMN = "_file"
 FILE_STATISTICS = "_statistics/files"
 
 _LAYOUT_FILE = "_layout.json"
-_NAMES_FOLDER = "_names"
 
 # The types into which a value can be put without loss, besides its own.
 _WIDER_TYPES = {
@@ -228,13 +224,7 @@ class Table:
         self.folder.publish(lambda staged: self._write_layout(layout, staged))
         return self.register()
 
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        order_by: str | None = None,
-        change_id: str | None = None,
-    ) -> "Table":
+    def append(self, rows: DataFrame, *, order_by: str | None = None, change_id: str | None = None) -> "Table":
         """Add rows, matched to the table's columns by name. No existing data file is rewritten."""
         layout = self.layout()
         rows = layout.gather(layout.fit(rows), order_by)
@@ -314,49 +304,21 @@ class Table:
 
     def _update_entries(self, swap: Swap | None, current: Iterable[TableName] = ()) -> "Table":
         """Declare all names afresh, except that those which were ``current`` before ``swap`` just follow it."""
-        noted = self._noted_names()
+        noted = noted_names(self.folder)
         names = {name for name in noted if catalog.path_of(self.spark, name) == self.path}
         following = {name for name in names.intersection(current) if swap and catalog.location_of(self.spark, name)}
-        if following:
-            location, depth = self.folder.location(), len(self.layout().partition_by)
-            added = self._partitions_below(location, swap.incoming, depth)
-            dropped = self._partitions_below(self.folder.retired(swap.run), swap.outgoing, depth) - added
-            for name in following:
-                catalog.change_partitions(self.spark, name, location, sorted(added), sorted(dropped))
-        names |= {self.name} - {None}
+        for name in following:
+            added, dropped = moved_partitions(self.folder, swap, len(self.layout().partition_by))
+            catalog.change_partitions(self.spark, name, self.folder.location(), added, dropped)
+        if self.name:
+            names.add(self.name)
         for name in names - following:
             self.declare(name)
-        if self.name and self.name not in noted:
-            self._note_name(self.name)
+        for name in names - noted:
+            note_name(self.folder, name)
         self._current_names = names
         return self
 
-    def _partitions_below(self, root: str, paths: Iterable[str], depth: int) -> set[str]:
-        """The partitions that were moved as a whole with some paths."""
-        found = set()
-        for path in paths:
-            levels = path.split("/")
-            if "=" not in levels[-1]:
-                continue
-            if len(levels) == depth:
-                found.add(path)
-            elif len(levels) < depth:
-                inner = (join(path, name) for name in self.folder.store.names(join(root, path)))
-                found |= self._partitions_below(root, inner, depth)
-        return found
-
-    def _noted_names(self) -> set[TableName]:
-        notes = self.folder.store.names(join(self.folder.history, _NAMES_FOLDER))
-        return {TableName(*map(unquote, note.split(","))) for note in notes}
-
-    def _note_name(self, name: TableName) -> None:
-        """Leave the name in the history, for writers that know the table by its path only."""
-        note = ",".join(quote(part, safe="") for part in name)
-        try:
-            self.folder.store.create_text(join(self.folder.history, _NAMES_FOLDER, note), "")
-        except JOB_FAILURES as error:
-            log.warning("register %s again after each change: %s", name.sql, describe_failure(error))
-
     def _publish(
         self,
         rows: DataFrame,
