@@ -50,6 +50,7 @@ def add_commands(commands: Commands) -> None:
     mirror = commands.add("mirror", _mirror)
     mirror.add_argument("lake", help="the lake's root")
     mirror.add_argument("copy", help="the root of the copy, on any store")
+    mirror.add_argument("--recheck", action="store_true", help="also read the files that earlier runs have compared")
 
     stale = commands.add("stale", _stale)
     stale.add_argument("lake", help="the lake's root")
@@ -105,7 +106,7 @@ def _files(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _mirror(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a verified copy of a lake's tables, rewriting only the partitions that differ."""
-    return mirror_lake(spark, options.lake, options.copy)
+    return mirror_lake(spark, options.lake, options.copy, recheck=options.recheck)
 
 
 def _stale(spark: SparkSession, options: Namespace) -> DataFrame:

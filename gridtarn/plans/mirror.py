@@ -1,9 +1,11 @@
 """Keeping a verified copy of a lake's tables in a second store."""
 
-from collections.abc import Mapping
+import json
+import time
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtarn.errors import CopyMismatchError, UnsafeTargetError
@@ -13,7 +15,7 @@ from gridtarn.functions.paths import directory_of, last_segments
 from gridtarn.lake import Lake
 from gridtarn.parallel import for_each
 from gridtarn.sources.frames import metadata_frame
-from gridtarn.sources.storage import overlap
+from gridtarn.sources.storage import join, overlap
 from gridtarn.sources.tables import Table
 
 _REPORT_COLUMNS = "table_name string, year int, month int, action string, rows_before bigint, rows_after bigint"
@@ -28,7 +30,7 @@ class Content(NamedTuple):
     checksum: int
 
 
-def mirror_lake(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
+def mirror_lake(spark: SparkSession, source_root: str, target_root: str, *, recheck: bool = False) -> DataFrame:
     """Make the second lake's tables equal to the first's, and report what was done with each partition.
 
     The roots may be on different stores. Tables that only the second lake has are left alone.
@@ -37,27 +39,30 @@ def mirror_lake(spark: SparkSession, source_root: str, target_root: str) -> Data
         raise UnsafeTargetError(f"the mirror {target_root} overlaps the lake {source_root}")
     mirror = Lake(spark, target_root, schema=None)
     tables = Lake(spark, source_root, schema=None).tables()
-    reports = for_each(spark, lambda table: mirror_table(table, mirror.table(*table.path.split("/")[-2:])), tables)
+    pairs = [(table, mirror.table(*table.path.split("/")[-2:])) for table in tables]
+    reports = for_each(spark, lambda pair: mirror_table(*pair, recheck=recheck), pairs)
     return metadata_frame(spark, (record for report in reports for record in report), _REPORT_COLUMNS)
 
 
-def mirror_table(source: Table, copy: Table) -> list[tuple]:
+def mirror_table(source: Table, copy: Table, *, recheck: bool = False) -> list[tuple]:
     """Copy the partitions whose rows differ and remove those that are gone, as one change of the copy.
 
-    Both sides are read for their checksums, which also finds a copy that was changed or a source that was only
-    compacted. What is written is read back and compared before it is swapped in. The source is never changed.
+    Partitions are compared by checksums of their rows, so one that was only compacted is not copied again. The
+    checksums are remembered with the copy, and a partition is read only if the names or sizes of its files are
+    new, or with ``recheck``. What is written is read back before it is swapped in. The source is never changed.
     """
     if source.half_swap():
         raise source.unfinished_error()
     copy.prepare_change()
     layout = source.layout()
-    wanted, held = _contents(source), _contents(copy) if copy.exists() else {}
+    checksums = _Checksums(copy, recheck)
+    wanted, held = checksums.of(source), checksums.of(copy) if copy.exists() else {}
     is_alike = copy.exists() and copy.layout() == layout
     changed = {folder: content for folder, content in wanted.items() if not is_alike or held.get(folder) != content}
     outdated = [folder for folder, content in held.items() if wanted.get(folder) != content]
 
     def verify(written: Table) -> None:
-        if _contents(written) != changed:
+        if checksums.of(written) != changed:
             raise CopyMismatchError(f"the copy of {source.path} does not have its rows")
 
     rows = source.read_files(sorted(changed))
@@ -65,6 +70,7 @@ def mirror_table(source: Table, copy: Table) -> list[tuple]:
         copy.replace_fitted(rows, layout, gather=False, new_schema=True, before_swap=verify)
     elif changed or outdated:
         copy.rewrite(outdated, rows, before_swap=verify)
+    checksums.save()
 
     records = []
     for folder, content in (held | wanted).items():
@@ -74,13 +80,43 @@ def mirror_table(source: Table, copy: Table) -> list[tuple]:
     return records
 
 
-def _contents(table: Table) -> Mapping[str, Content]:
-    """By partition folder."""
+class _Checksums:
+    """The contents of partitions by a fingerprint of their files, kept from run to run in a copy's history."""
+
+    def __init__(self, copy: Table, forget: bool):
+        self._store, self._folder = copy.folder.store, join(copy.folder.history, "_checksums")
+        saved = [name for name in self._store.names(self._folder) if name.endswith(".json")]
+        remembered = json.loads(self._store.read_text(join(self._folder, max(saved)))) if saved and not forget else {}
+        self._remembered = {fingerprint: Content(*content) for fingerprint, content in remembered.items()}
+        self._seen: dict[str, Content] = {}
+
+    def of(self, table: Table) -> dict[str, Content]:
+        """By the folder of each partition that has rows."""
+        partitions = table.files().groupBy(directory_of("file")).agg(_hash_sum("file", "size_bytes").cast("string"))
+        fingerprints = dict(partitions.collect())
+        contents = {folder: self._remembered[own] for folder, own in fingerprints.items() if own in self._remembered}
+        if unknown := sorted(fingerprints.keys() - contents.keys()):
+            contents |= _read_contents(table, unknown)
+        self._seen |= {fingerprints[folder]: content for folder, content in contents.items()}
+        return contents
+
+    def save(self) -> None:
+        if self._seen != self._remembered:
+            draft = join(self._folder, f"{time.time_ns():020}")
+            self._store.create_text(draft, json.dumps(self._seen))
+            self._store.move(draft, f"{draft}.json")
+
+
+def _hash_sum(*values: str | Column) -> Column:
+    return F.sum(F.xxhash64(*values).cast("decimal(20,0)"))
+
+
+def _read_contents(table: Table, folders: Sequence[str]) -> dict[str, Content]:
     layout = table.layout()
     folder = directory_of(last_segments("file_path", len(layout.partition_by) + 1))
     keys = {key: column(key) if key in layout.partition_by else F.lit(None) for key in MONTH_KEYS}
     months = (value.try_cast("int").alias(key) for key, value in keys.items())
-    checksum = F.sum(F.xxhash64(row_digest(layout.schema)).cast("decimal(20,0)")).alias("checksum")
-    files = table.read().groupBy("_metadata.file_path", *months).agg(F.count("*").alias("rows"), checksum)
+    measures = F.count("*").alias("rows"), _hash_sum(row_digest(layout.schema)).alias("checksum")
+    files = table.read_files(folders).groupBy("_metadata.file_path", *months).agg(*measures)
     partitions = files.groupBy(folder, *MONTH_KEYS).agg(F.sum("rows"), F.sum("checksum"))
-    return {name: Content(*content) for name, *content in partitions.collect()}
+    return {name: Content(*content, int(checksum)) for name, *content, checksum in partitions.collect()}
