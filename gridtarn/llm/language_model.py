@@ -31,6 +31,7 @@ from gridtarn.sources.scratch import Snapshot, materialize, snapshot
 
 _SMOOTHING = 0.5
 _END_MARK = 0
+_ENDINGS = 512
 _WORDS_PER_FLUSH = 2_000_000
 
 
@@ -144,8 +145,9 @@ class LanguageModel:
 def train_language_model(
     documents: DataFrame,
     *,
-    classes: int = 32,
-    table_bits: int = 16,
+    classes: int = 8,
+    depth: int = 4,
+    table_bits: int = 18,
     steps: int = 3,
     learning_rate: float = 0.1,
     listed_words: int = 2**20,
@@ -153,19 +155,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all words of all rows, then learn from every token once. Without rows, all endings are equally likely.
 
-    There are ``classes`` classes of as many symbols, and ``2**table_bits`` rows of weights. The texts are dealt
+    A symbol is reached by ``depth`` choices among ``classes``, with ``2**table_bits`` rows of weights. Texts are dealt
     into ``steps`` parts by their hashes. In each step every task descends the gradient on its texts of that part,
     from the same weights, and the tasks' updates are averaged in a shuffle. The counts are exact; the weights
     depend a little on how the rows are partitioned. ``listed_words`` bounds the broadcast and changes no score.
     """
-    if classes < 2 or classes % 2 or not 6 <= table_bits <= 30 or steps < 1:
-        raise ValueError("classes must be even, table_bits between 6 and 30, and steps positive")
+    if classes < 2 or classes % 2 or not 6 <= table_bits <= 30 or min(depth, steps) < 1:
+        raise ValueError("classes must be even, table_bits between 6 and 30, and depth and steps positive")
     ship_package(documents.sparkSession)
     texts = documents.select(text_of(text_column).alias("text"))
-    ending_count = classes**2 // 2
+    ending_count = min(classes**depth // 2, _ENDINGS)
     word_counts = snapshot(_count_words(texts, ending_count), tokens=F.sum("count"))
-    lexicon = _choose_lexicon(word_counts, classes**2, ending_count, listed_words)
-    network = MaxEnt.untrained(lexicon.masses.reshape(classes, classes), table_bits)
+    lexicon = _choose_lexicon(word_counts, classes**depth, ending_count, listed_words)
+    network = MaxEnt.untrained(lexicon.masses.reshape((classes,) * depth), table_bits)
     for step in range(steps):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
         network = _train_step(part, lexicon, network, learning_rate)

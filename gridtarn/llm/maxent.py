@@ -1,9 +1,9 @@
 """A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
-The probability of a symbol is that of its class times that of the symbol within the class (Goodman 2001). Each
-feature of the history is hashed to one row of a table, which holds its weights for all classes, and together
-with the class to another row, which holds its weights for the class's members (Mikolov et al. 2011). A token
-thus touches a few short rows, and the table's size does not depend on the corpus.
+The probability of a symbol is that of its class times that of the symbol within the class (Goodman 2001), and
+classes may have subclasses in the same way. For each of these choices, a feature of the history is hashed
+together with the class chosen so far to one row of a table, which holds its weights for the alternatives
+(Mikolov et al. 2011). A token thus touches a few short rows, and the table's size does not depend on the corpus.
 """
 
 from dataclasses import dataclass
@@ -15,13 +15,13 @@ from gridtarn.llm.arrays import ranges
 # The features, as distances back from the predicted symbol: bigram, trigram and two skip-grams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-_BATCH = 2048
+_BATCH = 8192
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
 class Level:
-    """One of the two choices for a run of tokens: the table row of each feature, the bias row and the outcome."""
+    """One of the choices for a run of tokens: the table row of each feature, the bias row and the outcome."""
 
     rows: np.ndarray
     bias_rows: np.ndarray
@@ -33,21 +33,23 @@ class Level:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Symbol ``s`` is member ``s % width`` of class ``s // width``.
+    """The digits of a symbol in base ``width`` are its class, any subclasses, and its place in the last of them.
 
     The biases are the logarithms of the symbols' shares, so that the weights learn only what the history adds.
-    Their last row is that of the classes.
+    Row 0 is that of the first choice, and after outcome ``o`` in row ``r`` comes row ``r * width + 1 + o``.
     """
 
     weights: np.ndarray
     biases: np.ndarray
+    depth: int
 
     @classmethod
     def untrained(cls, masses: np.ndarray, table_bits: int) -> "MaxEnt":
-        """The model that ignores the history, from a positive mass for each class (row) and member (column)."""
-        shares = np.vstack([masses, masses.sum(axis=1)])
+        """The model that ignores the history, from a positive mass for each symbol, with one axis per choice."""
+        width = len(masses)
+        shares = np.vstack([masses.reshape(width**chosen, width, -1).sum(axis=2) for chosen in range(masses.ndim)])
         biases = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(np.zeros((2**table_bits, len(masses)), np.float32), biases)
+        return cls(np.zeros((2**table_bits, width), np.float32), biases, masses.ndim)
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's probability. ``offsets`` are the borders of the texts."""
@@ -56,7 +58,8 @@ class MaxEnt:
             for start in range(0, len(symbols), _BATCH):
                 batch = level[start : start + _BATCH]
                 odds, totals = self._odds(batch)
-                logs[start : start + _BATCH] += np.log(odds[np.arange(len(odds)), batch.outcomes] / totals)
+                chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + batch.outcomes)
+                logs[start : start + _BATCH] += np.log(chosen / totals)
         return logs
 
     def descend(self, symbols: np.ndarray, offsets: np.ndarray, seen: np.ndarray, rate: float) -> None:
@@ -72,20 +75,20 @@ class MaxEnt:
         uses = sum(np.bincount(level.rows.ravel(), minlength=len(seen)) for level in levels)
         seen += uses
         steps = (1 / (np.sqrt(seen + 100) / (10 * rate) + len(TEMPLATES) * uses / (2 * batches))).astype(np.float32)
-        # Adding two weights at a time, as one complex number, halves the cost of the scattered updates.
+        # Adding two weights at a time, as one complex number, halves the cost of the scattered updates. With the
+        # tokens along the last axis, numpy's inner loops run over a batch and not over a short row.
         pairs = self.weights.view(np.complex64)
-        within_row = np.tile(np.arange(pairs.shape[1]), _BATCH)
+        within_row = np.arange(pairs.shape[1])[:, None]
         for start in range(0, len(symbols), _BATCH):
             for level in levels:
                 batch = level[start : start + _BATCH]
-                gradient, totals = self._odds(batch)
-                gradient *= -1 / totals[:, None]
-                gradient[np.arange(len(gradient)), batch.outcomes] += 1
-                for rows in batch.rows:
-                    cells = np.repeat(rows * pairs.shape[1], pairs.shape[1])
-                    cells += within_row[: len(cells)]
-                    change = np.einsum("ij,i->ij", gradient, steps.take(rows))
-                    np.add.at(pairs.ravel(), cells, change.view(np.complex64).ravel())
+                surplus, totals = self._odds(batch)
+                surplus.ravel()[np.arange(0, surplus.size, surplus.shape[1]) + batch.outcomes] -= totals
+                by_pair = surplus.view(np.complex64).T.copy().view(np.float32)
+                for rows in batch.rows.astype(np.intp):
+                    change = by_pair * np.repeat(steps.take(rows) / -totals, 2)
+                    cells = rows * pairs.shape[1] + within_row
+                    np.add.at(pairs.ravel(), cells.ravel(), change.view(np.complex64).ravel())
 
     def _odds(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
         logits = self.biases.take(level.bias_rows, axis=0)
@@ -94,7 +97,7 @@ class MaxEnt:
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def _levels(self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray | slice) -> tuple[Level, Level]:
+    def _levels(self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray | slice) -> list[Level]:
         size, width = self.weights.shape
         history = {back: _earlier(symbols, offsets, back)[order] for back in set(sum(TEMPLATES, ()))}
         features = np.empty((len(TEMPLATES), len(symbols)), np.uint32)
@@ -102,12 +105,12 @@ class MaxEnt:
             features[number] = _stir(np.array([number + 1], np.uint32))
             for back in template:
                 features[number] = _stir(features[number] + history[back])
-        classes, members = np.divmod(symbols[order], width)
-        in_class = _stir(features + classes.astype(np.uint32))
-        return (
-            Level((features & size - 1).astype(np.intp), np.full(len(symbols), width), classes),
-            Level((in_class & size - 1).astype(np.intp), classes, members),
-        )
+        digits = np.indices((width,) * self.depth, np.uint32).reshape(self.depth, -1)
+        levels, bias_rows = [], np.zeros(len(symbols), np.uint32)
+        for outcomes in digits.take(symbols[order], axis=1):
+            levels.append(Level(_stir(features + bias_rows) & size - 1, bias_rows, outcomes))
+            bias_rows = bias_rows * width + 1 + outcomes
+        return levels
 
 
 def _earlier(symbols: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:

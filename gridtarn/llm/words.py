@@ -8,11 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gridtarn.llm.arrays import offsets_of, slices_by_weight
+from gridtarn.llm.arrays import offsets_of, scramble, slices_by_weight
 
 # A task works on this much text at a time, whatever the size of the batches that Spark sends.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes of their non-null column ``text``. A longer text is a chunk of its own."""
@@ -51,6 +53,17 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
     def vocabulary_hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of each distinct word, which is the same in every batch."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        """An unsigned 64-bit hash of each distinct word, which is the same in every batch.
+
+        Most words fit into two 64-bit numbers, which numpy mixes. Only longer ones are hashed one by one.
+        """
+        lengths = pc.binary_length(self.vocabulary).to_numpy()
+        starts = offsets_of(lengths)
+        spelled = np.frombuffer(self.vocabulary.buffers()[2] or b"", np.uint8, starts[-1])
+        windows = np.ndarray(starts[-1] + 9, "<u8", np.append(spelled, np.zeros(16, np.uint8)), strides=1)
+        hashes = scramble(lengths.astype(np.uint64))
+        for skipped in (0, 8):
+            hashes = scramble(hashes ^ windows[starts[:-1] + skipped] & _FIRST_BYTES[np.clip(lengths - skipped, 0, 8)])
+        longer = self.vocabulary.filter(lengths > 16).cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes[lengths > 16] = np.fromiter(map(xxhash.xxh3_64_intdigest, longer), np.uint64, len(longer))
+        return hashes

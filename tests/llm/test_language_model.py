@@ -37,7 +37,7 @@ def test_counts_and_base_scores_equal_brute_force(spark, any_size):
     training = [(n, " ".join(invented_words(n % 9, 60) + invented_words(n, 30))) for n in range(40)]
     training += [(50, None), (51, "É é THE the"), (51, "É é THE the")]
     rows = [*training, (60, ""), (None, "unseen the"), (61, " ".join(invented_words(3, 400_000)))]
-    model = train_language_model(with_clashing(documents(spark, training), "word", "count"), classes=4, listed_words=16)
+    model = train_language_model(with_clashing(documents(spark, training), "word", "count"), depth=1, listed_words=16)
     found = model.score(with_clashing(documents(spark, rows), "score", "text_key")).collect()
 
     counts = Counter(token for _, text in training for token in [*words_of(text), None])
@@ -63,7 +63,7 @@ def test_held_out_text_is_likelier_than_by_counts_and_than_when_shuffled(spark):
 
 def test_untrained_weights_give_the_smoothed_counts(spark):
     # Six tokens of four kinds, and one unknown word for each of the two endings.
-    model = train_language_model(documents(spark, [(1, "a a a b c")]), classes=2, steps=1, learning_rate=1e-12)
+    model = train_language_model(documents(spark, [(1, "a a a b c")]), classes=2, depth=2, learning_rate=1e-12)
     (row,) = model.score(documents(spark, [(1, "a c z")])).collect()
     assert row.score == pytest.approx(math.log10(3.5 * 1.5 * 0.5 * 1.5 / 9**4), abs=1e-5)
 

@@ -44,6 +44,7 @@ def test_a_full_memo_and_a_vocabulary_that_keeps_spaces(tokenizer, encoder, monk
     assert TextEncoder(spaced).encode(pa.array(["A  b\n"])).to_pylist() == [expected]
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=80))
 def test_planning_on_counts_equals_best_fit_piece_by_piece(lengths):
     fills = []

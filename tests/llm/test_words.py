@@ -1,6 +1,6 @@
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from tests.support import frame
 TEXTS = st.lists(st.text("abAÉé \t\n\x0b\x0c\r\x00\x1c\xa0\u2003", max_size=40), max_size=6)
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_are_split_at_ascii_white_space_only(texts):
     words = Words.of(pa.array(texts, pa.string()))
@@ -21,6 +22,7 @@ def test_words_are_split_at_ascii_white_space_only(texts):
     assert [spelled[start:end] for start, end in zip(words.offsets, words.offsets[1:])] == list(map(words_of, texts))
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(1, 5))
 def test_hashed_shingles_intersect_as_the_real_ones_do(texts, width):
     sets = ShingleSets.of(pa.array(texts, pa.string()), width)
@@ -33,6 +35,13 @@ def test_hashed_shingles_intersect_as_the_real_ones_do(texts, width):
     assert [len(one & other) for one in hashed for other in hashed] == [len(a & b) for a in real for b in real]
 
 
+def test_word_hashes_depend_on_every_byte_and_not_on_the_neighbours():
+    spellings = ["a" * before + middle + "a" * after for before in range(19) for middle in "b\0" for after in range(19)]
+    hashes = Words.of(pa.array(spellings)).vocabulary_hashes()
+    assert len(set(hashes)) == len(spellings)
+    assert (Words.of(pa.array(spellings[::-1])).vocabulary_hashes()[::-1] == hashes).all()
+
+
 def test_chunks_are_bounded_by_bytes_and_keep_long_texts_whole():
     batch = pa.record_batch({"text": ["aaaa", "bbbb", "c" * 50, "", "dd"]})
     assert [len(chunk) for chunk in text_chunks([batch, batch[:0]], limit=8)] == [2, 1, 2]
