@@ -58,6 +58,12 @@ def can_broadcast(spark: SparkSession, lookup: Snapshot) -> bool:
     return lookup.size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def hot_hashes(rows: DataFrame, row_hash: Column) -> list[int]:
+    """The values of ``row_hash``, a thousand at most, that a sample shows to have about a thousand rows or more."""
+    sampled = rows.select(row_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0).groupBy("hash").count()
+    return [row.hash for row in sampled.where(F.col("count") >= 10).orderBy(F.desc("count")).take(_SALTED_KEYS)]
+
+
 def overlap_join(
     rows: DataFrame,
     periods: DataFrame,
@@ -112,9 +118,7 @@ def in_buckets(spans: DataFrame, start: Column, end: Column, width: int) -> Data
 def _salted(rows: DataFrame, right: DataFrame, sought: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     row_hash = F.xxhash64(*map(column, sought))
     right_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[key].dataType) for key, name in sought.items()))
-    sampled = rows.select(row_hash.alias("hash")).sample(_SAMPLED_SHARE, seed=0).groupBy("hash").count()
-    frequent = sampled.where(F.col("count") >= 10).orderBy(F.desc("count")).take(_SALTED_KEYS)
-    hot = [row.hash for row in frequent]
+    hot = hot_hashes(rows, row_hash)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The task's number spreads even identical rows, and unlike a random number it is the same on a retry.
     salt = F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
