@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column, row_digest, whole_div
 from gridtarn.llm.columns import Carried, word_count
-from gridtarn.llm.ranks import lot_of, with_total_before
+from gridtarn.llm.ranks import lot_of, stored_with_origin, with_total_before
 from gridtarn.operators.joins import in_buckets
 from gridtarn.sources.frames import metadata_frame
-from gridtarn.sources.scratch import materialize
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -163,7 +162,7 @@ def mix_sources(
         source=column(source_column).cast("string"),
         size=word_count(text_column),
     )
-    rows = materialize(keyed.select("row_key", "doc_id", "source", "size"))
+    rows = stored_with_origin(keyed.select("row_key", "doc_id", "source", "size"))
     sizes = _source_sizes(rows)
     chosen = weights(list(sizes)) if callable(weights) else weights
     budget = budget_share * sum(sizes.values())

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from gridtarn.functions.columns import column
 from gridtarn.llm.arrays import offsets_of, packed, ranges
 from gridtarn.llm.columns import Carried, text_of
-from gridtarn.llm.ranks import lot_of, with_total_before
+from gridtarn.llm.ranks import lot_of, stored_with_origin, with_total_before
 from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.tokenizing import TextEncoder, default_tokenizer_file
 from gridtarn.llm.words import CHUNK_BYTES, text_chunks
 from gridtarn.sources.frames import metadata_frame
-from gridtarn.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
 
@@ -113,7 +112,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFr
     carried = Carried(pieces)
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
     hashable = (column(name) for name, kind in pieces.dtypes if "map<" not in kind)
-    rows = materialize(carried.beside(length=length, lot=lot_of(*hashable)))
+    rows = stored_with_origin(carried.beside(length=length, lot=lot_of(*hashable)))
     # Lengths out of range are counted together, so that the histogram stays bounded until the plan refuses it.
     bounded = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.where(F.col("length") != 0).groupBy(bounded).count().collect())

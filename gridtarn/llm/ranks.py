@@ -6,15 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import whole_div
+from gridtarn.operators.joins import hot_hashes
+from gridtarn.sources.scratch import materialize
 
 LOTS = 2**62
 
+_ORIGIN = "_origin"
+
 
 def lot_of(*values: str | Column) -> Column:
     """A number below ``LOTS`` that depends only on the values. Ordering by it shuffles rows repeatably."""
     return F.shiftrightunsigned(F.xxhash64(*values), 2)
 
 
+def stored_with_origin(rows: DataFrame) -> DataFrame:
+    """Store rows with the task that each came from, by which ``with_total_before`` can part identical ones."""
+    return materialize(rows.withColumn(_ORIGIN, F.spark_partition_id()))
+
+
 def with_total_before(
     rows: DataFrame, name: str, value: Column, key: str, order: Sequence[str], order_limit: int = LOTS
 ) -> DataFrame:
@@ -23,12 +32,26 @@ def with_total_before(
     The first column of ``order`` must be spread evenly from 0 up to ``order_limit``. Its range is cut into one
     lane per shuffle partition, which needs no sampling. The window runs within a key's lane, and the totals of
     the lanes before are joined to it, so the rows are shuffled once. They are read twice and should be stored.
+
+    If they were ``stored_with_origin``, a value that very many of them share gets a lane for each origin.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laned = rows.withColumn("_lane", whole_div(order[0], order_limit // lanes + 1))
+    laned = rows.withColumn("_lane", lane_of(rows, order[0], order_limit)).drop(_ORIGIN)
     earlier_lanes = F.sum("_total").over(Window.partitionBy(key).orderBy("_lane")) - F.col("_total")
     totals = laned.groupBy(key, "_lane").agg(F.sum(value).alias("_total"))
     starts = totals.select(key, "_lane", earlier_lanes.alias("_lane_start"))
     within = Window.partitionBy(key, "_lane").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = laned.withColumn(name, F.sum(value).over(within) - value).join(starts, [key, "_lane"])
     return placed.withColumn(name, F.col(name) + F.col("_lane_start")).drop("_lane", "_lane_start")
+
+
+def lane_of(rows: DataFrame, order: str, order_limit: int = LOTS) -> Column:
+    """Cuts rows into lanes of similar size, which sort as the column ``order`` does."""
+    lanes, place = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(order)
+    even = whole_div(place, order_limit // lanes + 1)
+    crowded = hot_hashes(rows, place) if _ORIGIN in rows.columns else []
+    if not crowded:
+        return even
+    passed = F.size(F.filter(F.lit(crowded), lambda value: value < place))
+    # Null sorts first, so the rows just below a crowded value come before all its lanes.
+    origin = F.when(place.isin(crowded), F.col(_ORIGIN))
+    return F.struct((even + passed).alias("stretch"), origin.alias("origin"))
