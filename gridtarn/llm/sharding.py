@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column
 from gridtarn.llm.columns import Carried
-from gridtarn.llm.ranks import LOTS, lot_of
+from gridtarn.llm.ranks import LOTS, lot_of, with_total_before
 from gridtarn.sources.frames import metadata_frame
 from gridtarn.sources.scratch import materialize, snapshot
 
@@ -39,9 +39,10 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the gapless place in the shard in the order of ``key``, nulls first.
 
     The shards are ranges of the key with near-equal sums of ``size``. Equal keys stay together unless that would
-    upset the balance; then they are parted by a hash of ``identity``. Repeated rows get a slot each, and a size
-    that is null or below 1 counts as 1. With few rows, shards may be empty. The result depends on the rows, not
-    on their order. The splitters are planned centrally: one per ``range_bytes``, and at least 128 per shard.
+    upset the balance; then they are parted by a hash of ``identity``, and if that repeats too, by numbering the
+    copies. Repeated rows get a slot each, and a size that is null or below 1 counts as 1. With few rows, shards
+    may be empty. The result depends on the rows and not on their order, unless different ones share both key and
+    identity. The splitters are planned centrally: one per ``range_bytes``, and at least 128 per shard.
     """
     if shards < 1 or range_bytes < 1:
         raise ValueError("shards and range_bytes must be at least 1")
@@ -52,7 +53,12 @@ def assign_shards(
     )
     with snapshot(rows.select("point", "size"), total=F.sum("size")) as points:
         total = points.metrics["total"] or 0
-        splitters, ranges = _split(points.frame, total, max(1, min(range_bytes, total // (shards * _RANGES_PER_SHARD))))
+        target = max(1, min(range_bytes, total // (shards * _RANGES_PER_SHARD)))
+        splitters, ranges = _split(points.frame, total, target)
+    crowded = [found.range for found in ranges if found.bytes - found.largest > 2 * target]
+    if crowded:
+        rows = _with_copies_apart(_with_range(rows, splitters), crowded)
+        splitters, ranges = _split(materialize(rows.select("point", "size")), total, target)
 
     plan = metadata_frame(records.sparkSession, _deal(ranges, shards), "range int, shard int, first_slot bigint")
     place = F.row_number().over(Window.partitionBy("range").orderBy("point", "size")) - 1
@@ -84,6 +90,16 @@ def _split(points: DataFrame, total: int, target: int) -> tuple[DataFrame, list[
     return splitters, ranges
 
 
+def _with_copies_apart(rows: DataFrame, crowded: Sequence[int]) -> DataFrame:
+    """In some ranges, number the rows that share a point and give each a tie-breaker of its own."""
+    is_crowded = F.col("range").isin(crowded)
+    # The lots depend on the partitioning. Storing them fixes the numbers for all later reads and retries.
+    copies = materialize(rows.where(is_crowded).withColumn("lot", lot_of(F.monotonically_increasing_id())))
+    numbered = with_total_before(copies, "copy", F.lit(1), "point", ["lot"])
+    apart = numbered.withColumn("point", F.col("point").withField("tie", F.xxhash64("point.tie", "copy")))
+    return rows.where(~is_crowded).union(materialize(apart.select(*rows.columns))).drop("range")
+
+
 def _quantiles(sample: DataFrame, target: int) -> DataFrame:
     """The points that start a new ``target`` of weight. Only within a heavier key is the tie-breaker used."""
     in_order = Window.partitionBy("range").orderBy("point")
@@ -99,6 +115,7 @@ def _quantiles(sample: DataFrame, target: int) -> DataFrame:
 def _weigh(points: DataFrame) -> list[Row]:
     measured = points.groupBy("range").agg(
         F.sum("size").alias("bytes"),
+        F.max("size").alias("largest"),
         F.count("*").alias("rows"),
         (F.min("point") < F.max("point")).alias("divisible"),
         F.xxhash64(F.min("point")["key"]).alias("first_key"),

@@ -46,6 +46,14 @@ def test_a_key_with_half_of_all_rows_is_subdivided(spark, as_if_large):
     assert loads_of(found) == pytest.approx([25_000] * 8, rel=0.03)
 
 
+def test_one_row_repeated_as_half_of_the_table_is_subdivided(spark, as_if_large):
+    rows = [(None, "hot", 10) if n % 2 else (n, f"{chr(97 + n % 26)}{n}", 10) for n in range(8_000)]
+    found = assigned(spark, rows).collect()
+    assert bag(row[:3] for row in found) == bag(rows)
+    assert_ordered_and_gapless(found)
+    assert loads_of(found) == pytest.approx([10_000] * 8, rel=0.03)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (None, "a", 0), (2, "b", 10**12), (3, "c", 5), (3, "c", 5), (4, "", -1)]
     given = with_clashing(frame(spark, COLUMNS, rows), "point", "range", "shard")
