@@ -62,8 +62,11 @@ def _is_due(partition: Row, file_bytes: int) -> bool:
 def _in_new_files(table: Table, partitions: Sequence[Row], file_bytes: int) -> DataFrame:
     """The partitions' rows with one task for each file to write."""
     folders = [p.folder for p in partitions]
+    large = [p.folder for p in partitions if p.bytes > file_bytes]
+    if not large:
+        return _in_one_file_each(table, folders)
     places = _file_places(table, folders)
-    expected = _expected_bytes(table, places, [p.folder for p in partitions if p.bytes > file_bytes])
+    expected = _expected_bytes(table, places, large)
     counts = [math.ceil(expected.get(folder, 1) / file_bytes) for folder in folders]
     tasks = zip(folders, counts, accumulate(counts, initial=0))
     plan = metadata_frame(table.spark, tasks, "_folder string, _files int, _first_task int")
@@ -73,6 +76,15 @@ def _in_new_files(table: Table, partitions: Sequence[Row], file_bytes: int) -> D
     return dealt.select(*map(column, table.layout().schema.names))
 
 
+def _in_one_file_each(table: Table, folders: Sequence[str]) -> DataFrame:
+    """Partitions that all fit a file are not cut, so their rows need not be counted first."""
+    layout = table.layout()
+    keys = list(map(column, layout.partition_by))
+    order = {"_name": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
+    rows = table.read_files(folders).withColumns(order).repartition(len(folders), *keys)
+    return rows.sortWithinPartitions(*keys, *order).select(*map(column, layout.schema.names))
+
+
 def _file_places(table: Table, folders: Sequence[str]) -> Snapshot:
     """For each file, its partition's rows, and the rows and bytes that come before it there. It reads footers."""
     file = last_segments("_uri", len(table.layout().partition_by) + 1)

@@ -75,6 +75,20 @@ def test_compaction_of_an_unpartitioned_table(spark, tmp_path, count):
     assert len(data_files(tmp_path / "plain")) == 1
 
 
+def test_compaction_keeps_the_order_of_each_files_rows(spark, tmp_path):
+    rows = frame(spark, "id bigint, at bigint", [(n * 37 % 200, JAN) for n in range(200)])
+    table = Table(spark, str(tmp_path / "jobs")).create_if_missing(rows, MONTHS)
+    table.append(rows.where("id < 100")).append(rows.where("id >= 100"))
+
+    def stored_ids():
+        files = sorted(data_files(tmp_path / "jobs"))
+        return [pq.ParquetFile(tmp_path / "jobs" / file).read()["id"].to_pylist() for file in files]
+
+    first, second = stored_ids()
+    compact(table)
+    assert stored_ids() == [first + second]
+
+
 def test_compaction_of_a_table_without_files(spark, tmp_path):
     table = Table(spark, str(tmp_path / "jobs")).create_if_missing(frame(spark, "id bigint, at bigint", []), MONTHS)
     assert compact(table, str(tmp_path / "compacted")).read().columns == ["id", "at", "year", "month"]
