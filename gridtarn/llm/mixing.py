@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column, row_digest, whole_div
-from gridtarn.llm.columns import Carried, word_count
+from gridtarn.llm.columns import WORD, Carried, text_of, word_count
 from gridtarn.llm.ranks import lot_of, stored_with_origin, with_total_before
-from gridtarn.operators.joins import in_buckets
+from gridtarn.operators.joins import in_buckets, lookup_join
 from gridtarn.sources.frames import metadata_frame
+from gridtarn.sources.scratch import Snapshot, snapshot
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -104,15 +105,39 @@ class Mixture:
         """The input rows, once for each time the mix takes them; ``slot_column`` adds the slot to order them by.
 
         Texts stay whole: the one document at which a source reaches its target counts if at least half of it fits.
+        Only the slots need a shuffle of the texts. How often a row is taken follows from where in its stream the
+        scheduled blocks end, which is one row per source.
         """
-        takes = (
-            self._spans()
-            .groupBy("row_key", "size", "start", "repeat")
-            .agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
-            .where(2 * F.col("words") >= F.col("size"))
-        )
-        rows = self.keyed.drop("size").dropDuplicates(["row_key"]).join(takes, "row_key")
-        return self.carried.restore(rows, **({slot_column: F.col("slot")} if slot_column else {}))
+        takes = self._turns().where("is_taken").select("row_key", "slot")
+        if slot_column:
+            rows = self.keyed.dropDuplicates(["row_key"]).join(takes, "row_key")
+            return self.carried.restore(rows, **{slot_column: F.col("slot")})
+
+        ends = self._stream_ends()
+        rows = lookup_join(self.keyed.where("has_words"), ends, ["source"], nulls_match=True)
+        is_past_end = F.struct("lot", "row_key") > F.struct("end.lot", "end.row_key")
+        is_parted = F.col("end.is_parted") & (F.col("row_key") == F.col("end.row_key"))
+        times = F.when(~is_parted, F.col("end.passes") - is_past_end.cast("int")).cast("int")
+        mixed = self.carried.restore(rows.withColumn("turn", F.explode(F.array_repeat(F.lit(0), times))))
+        if not ends.metrics["parted"]:
+            return mixed
+        # A stream that ends among identical rows takes only some of them, so one stands in for all.
+        parted = ends.viewed_as(ends.frame.where("end.is_parted").select("end.row_key"))
+        stand_ins = snapshot(lookup_join(self.keyed, parted, ["row_key"], "left_semi").dropDuplicates(["row_key"]))
+        return mixed.union(self.carried.restore(lookup_join(takes, stand_ins, ["row_key"])))
+
+    def _turns(self) -> DataFrame:
+        """One row per document and repeat, with its first ``slot`` and whether it ``is_taken`` whole."""
+        turns = self._spans().groupBy("source", "lot", "row_key", "size", "start", "repeat")
+        return turns.agg((2 * F.sum("words") >= F.col("size")).alias("is_taken"), F.min("slot").alias("slot"))
+
+    def _stream_ends(self) -> Snapshot:
+        """Per source the ``end``: how many passes begin, the last row taken, and if some of its copies are not."""
+        copies, times = F.count_if(F.coalesce("repeat", F.lit(0)) == 0), F.count_if("is_taken")
+        outcome = F.ceil(times / copies).alias("passes"), (times % copies > 0).alias("is_parted")
+        rows = self._turns().groupBy("source", "lot", "row_key").agg(*outcome)
+        ends = rows.groupBy("source").agg(F.max(F.struct("passes", "lot", "row_key", "is_parted")).alias("end"))
+        return snapshot(ends, parted=F.count_if("end.is_parted"))
 
     def _spans(self) -> DataFrame:
         """One row per document, repeat and block that it reaches into; one of nulls for a document left out."""
@@ -161,8 +186,9 @@ def mix_sources(
         doc_id=column(id_column),
         source=column(source_column).cast("string"),
         size=word_count(text_column),
-    )
-    rows = stored_with_origin(keyed.select("row_key", "doc_id", "source", "size"))
+        has_words=text_of(text_column).rlike(WORD),
+    ).withColumn("lot", lot_of(F.lit(seed), "row_key"))
+    rows = stored_with_origin(keyed.select("lot", "row_key", "doc_id", "source", "size"))
     sizes = _source_sizes(rows)
     chosen = weights(list(sizes)) if callable(weights) else weights
     budget = budget_share * sum(sizes.values())
@@ -176,8 +202,7 @@ def mix_sources(
         "stream int, name string, source_size bigint, target double, quota bigint, low bigint, high bigint",
     )
 
-    shuffled = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
-    shuffled = shuffled.withColumn("lot", lot_of(F.lit(seed), "row_key")).drop("name", "low", "high")
+    shuffled = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name", "low", "high")
     streams = with_total_before(shuffled, "start", F.col("size"), "stream", ["lot", "row_key"])
     return Mixture(carried, keyed, streams, _schedule(sources, borders[-1]), block_words)
 
