@@ -25,6 +25,8 @@ _INSTANCE = (
     rf"(?:(?:\+|\((?=[0-9]{{1,5}}\)))?[0-9](?:[\x20().-]{{0,2}}[0-9]){{5,40}}+(?![._%+@-]*+[A-Za-z0-9])"
     rf"|(?=[A-Za-z._%+-]*+[0-9@]){_TOKEN_PART}{{5,}}[A-Za-z0-9])"
 )
+# A text without any of these characters has no identifier.
+_IDENTIFIER_MARK = "[0-9@]"
 _CONTEXT_WORD = r"[\p{L}\p{N}]+"
 _CONTEXT_REACH = 48
 
@@ -38,21 +40,21 @@ class Findings:
 
     ``patterns(pattern, kind, confidence, instances)`` are the trusted patterns, in which ``_`` marks the
     identifier. ``discovered(value, kind, confidence)`` are the values that only they, or ``known``, identify.
+
+    Only the spans of discovered values are looked up. The recognisers' are computed where the texts lie, so
+    however many there are, they cause no shuffle.
     """
 
     documents: DataFrame
     text_column: str
-    spans_by_text: Snapshot
+    added_by_text: Snapshot
     patterns: DataFrame
     discovered: DataFrame
 
     def spans(self) -> DataFrame:
         """The documents with ``base_spans``, the recognisers', and ``spans``, which adds the discovered ones."""
         carried = Carried(self.documents)
-        keyed = carried.beside(text_key=text_key(self.text_column))
-        rows = lookup_join(keyed, self.spans_by_text, ["text_key"], "left")
-        found = {name: F.coalesce(name, F.array().cast(SPANS)) for name in ("base_spans", "spans")}
-        return carried.restore(rows, **found)
+        return carried.restore(self._with_spans(carried), base_spans=F.col("base_spans"), spans=F.col("spans"))
 
     def redacted(self, length_column: str | None = None) -> DataFrame:
         """The documents with every span replaced by ``[KIND]``, and then the new length in ``length_column``.
@@ -61,14 +63,19 @@ class Findings:
         """
         carried, spans = Carried(self.documents), F.col("spans")
         given = {"text": column(self.text_column), **({"length": column(length_column)} if length_column else {})}
-        keyed = carried.beside(text_key=text_key(self.text_column), **given)
-        rows = lookup_join(keyed, self.spans_by_text.select("text_key", "spans"), ["text_key"], "left")
+        rows = self._with_spans(carried, **given)
         changed = {self.text_column: F.col("text")}
         if length_column:
-            changed[length_column] = F.when(spans.isNull(), F.col("length")).otherwise(F.length("text"))
+            changed[length_column] = F.when(F.size(spans) > 0, F.length("text")).otherwise(F.col("length"))
         cleaned = carried.restore(rows.withColumn("text", redacted(F.col("text"), spans)), **changed)
         return cleaned.select(*map(column, self.documents.columns))
 
+    def _with_spans(self, carried: Carried, **working: Column) -> DataFrame:
+        text = text_of(self.text_column)
+        base_spans = F.when(text.rlike(_IDENTIFIER_MARK), recognised_spans(text)).otherwise(F.array().cast(SPANS))
+        keyed = carried.beside(text_key=text_key(text), base_spans=base_spans, **working)
+        return lookup_join(keyed, self.added_by_text, ["text_key"], "left").withColumn("spans", _merged_spans())
+
 
 def find_personal_data(
     documents: DataFrame,
@@ -87,15 +94,9 @@ def find_personal_data(
     if not 0 < min_confidence < 1 or max_passes < 1:
         raise ValueError("the confidence must lie between 0 and 1, and there must be at least one pass")
     text = F.col("text")
-    texts = documents.select(text_of(text_column).alias("text")).where(text.rlike("[0-9@]"))
-    scanned = materialize(
-        texts.select(
-            text_key(text).alias("text_key"),
-            recognised_spans(text).alias("base_spans"),
-            matches(text, _INSTANCE, _mention).alias("mentions"),
-        ).dropDuplicates(["text_key"])
-    )
-    mentions = scanned.select("text_key", F.inline("mentions"))
+    texts = documents.select(text_of(text_column).alias("text")).where(text.rlike(_IDENTIFIER_MARK))
+    scanned = texts.select(text_key(text).alias("text_key"), matches(text, _INSTANCE, _mention).alias("mentions"))
+    mentions = materialize(scanned.dropDuplicates(["text_key"])).select("text_key", F.inline("mentions"))
     seeds = mentions.where(F.col("seed_kind").isNotNull()).select("value", F.col("seed_kind").alias("kind"))
     if known is not None:
         seeds = seeds.union(known.select("value", "kind").dropna())
@@ -105,9 +106,8 @@ def find_personal_data(
     unrecognised = mentions.where(F.col("seed_kind").isNull()).drop("patterns")
     unseen = materialize(lookup_join(unrecognised, instances, ["value"]))
     added = unseen.groupBy("text_key").agg(F.collect_list(F.struct("start", "end", "kind")).alias("added"))
-    spans = scanned.join(added, "text_key", "left").select("text_key", "base_spans", _merged_spans().alias("spans"))
     discovered = unseen.select("value", "kind", "confidence").distinct()
-    return Findings(documents, text_column, snapshot(spans.where(F.size("spans") > 0)), patterns, discovered)
+    return Findings(documents, text_column, snapshot(added), patterns, discovered)
 
 
 def _mention(value: Column, end: Column, before: Column, after: Column) -> Column:

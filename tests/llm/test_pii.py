@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.llm.identifiers import recognised_spans
 from gridtarn.llm.pii import find_personal_data
+from gridtarn.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.samples import assert_clashing_kept, documents, prose, with_clashing
 from tests.support import bag, frame, plan_of
 
@@ -99,3 +100,11 @@ def test_very_long_texts_take_neither_quadratic_time_nor_a_deep_stack(spark):
 
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).spans().collect() == []
+
+
+def test_recognised_identifiers_are_redacted_without_shuffling_texts(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    cleaned = find_personal_data(documents(spark, [(n, f"From 10.0.0.{n}") for n in range(200)])).redacted()
+    assert "hashpartitioning" not in plan_of(cleaned)
+    assert bag(cleaned.select("text")) == {("From [IP]",): 200}
