@@ -2,7 +2,7 @@
 
 Each class is a Gaussian over the transformed statistics. Its covariance is shrunk toward the pooled one and
 toward a diagonal (Friedman 1989), so that a statistic which is nearly constant in one class cannot decide alone.
-Training reduces all labelled rows to their sums and products, so it needs one pass and no sample.
+Training reduces the labelled rows to their sums and products, so it needs one pass.
 """
 
 from collections.abc import Iterator
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column
 from gridtarn.llm.columns import Carried, text_of
+from gridtarn.llm.ranks import LOTS, lot_of
 from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.text_statistics import STATISTICS, text_statistics
 from gridtarn.llm.words import text_chunks
 from gridtarn.operators.joins import lookup_join
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import Snapshot, snapshot
 
 KEEP_THRESHOLD = 0.3
 
@@ -79,18 +80,24 @@ def fit_quality_model(
     *,
     pooling: float = 0.5,
     shrinkage: float = 0.02,
+    max_labels: int | None = 1_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
 ) -> QualityModel:
-    """Learn from every document that has a label of 0 or 1. Only texts are inputs of the model.
+    """Learn from the documents that have a label of 0 or 1. Only texts are inputs of the model.
 
     ``pooling`` moves each class's covariance toward the pooled one, and ``shrinkage`` toward the overall
     variances. Labels that are null or have a null id are ignored, a repeated label counts once, and a document
     with both labels counts in both classes. If a class has no example, every text gets the smoothed prior.
+
+    Of more than ``max_labels`` labels, about that many are drawn by a hash of their ids. By default they then fit
+    a broadcast, so no text is shuffled. With None all are used, and joined to the texts in a shuffle if need be.
     """
     if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
         raise ValueError("pooling and shrinkage must be between 0 and 1")
+    if max_labels is not None and max_labels < 1:
+        raise ValueError("max_labels must be at least 1, or None")
     ship_package(documents.sparkSession)
     width = len(STATISTICS) + 1
 
@@ -106,7 +113,7 @@ def fit_quality_model(
     known = labels.select(column(id_column).alias("doc_id"), column(label_column).try_cast("int").alias("label"))
     texts = documents.select(column(id_column).alias("doc_id"), text_of(text_column).alias("text"))
     moments = np.zeros((2, width, width))
-    with snapshot(known.where(F.col("label").isin(0, 1)).distinct()) as usable:
+    with _drawn(known.where(F.col("label").isin(0, 1)).distinct(), max_labels) as usable:
         partial = lookup_join(texts, usable, ["doc_id"]).mapInArrow(sum_moments, "cell bigint, value double")
         for cell, value in partial.groupBy("cell").sum("value").collect():
             moments.flat[cell] = value
@@ -142,6 +149,14 @@ def keep_good(
     return carried.restore(scored.where(F.col("predicted") == 1))
 
 
+def _drawn(labels: DataFrame, max_labels: int | None) -> Snapshot:
+    stored = snapshot(labels)
+    if max_labels is None or stored.rows <= max_labels:
+        return stored
+    with stored:
+        return snapshot(stored.frame.where(lot_of("doc_id") < LOTS * max_labels // stored.rows))
+
+
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count = max(moments[0, 0], 1)
     mean = moments[0, 1:] / count

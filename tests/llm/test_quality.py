@@ -51,6 +51,15 @@ def test_fitting_equals_the_moments_of_the_usable_labels(spark, as_if_large):
     assert fitted.log_prior_odds == pytest.approx(np.log(38 / 14))
 
 
+def test_surplus_labels_are_drawn_by_id_whatever_their_order(spark):
+    rows, labels = documents(spark, corpus(range(400))), [(seed, 1) for seed in range(400)]
+    one, other = (fit_quality_model(rows, frame(spark, LABELS, own), max_labels=100) for own in (labels, labels[::-1]))
+    assert 75 < np.exp(one.log_prior_odds) - 1 < 125
+    assert one.good.mean == pytest.approx(other.good.mean)
+    with pytest.raises(ValueError, match="max_labels"):
+        fit_quality_model(rows, frame(spark, LABELS, labels), max_labels=0)
+
+
 def test_held_out_documents_are_told_apart(spark, model):
     kept = keep_good(with_clashing(documents(spark, corpus(range(200, 400))), "score", "predicted"), model)
     assert sorted(row.doc_id for row in kept.collect()) == [seed for seed in range(200, 400) if seed % 4]
