@@ -72,15 +72,18 @@ class JaccardJoin:
         components = self._components(self._profile(documents))
         is_first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_text"))
         grouped = components.where(F.col("members") > 1).groupBy("text_key")
-        verdicts = snapshot(grouped.agg(F.count_if(is_first).alias("firsts"), F.min("component_id").alias("kept_id")))
+        per_text = grouped.agg(F.count_if(is_first).alias("firsts"), F.min("component_id").alias("kept_id"))
+        verdicts = snapshot(per_text, ties=F.count_if(F.col("firsts") > 1))
 
         carried = Carried(documents)
         keyed = carried.beside(text_key=text_key(self.text_column), doc_id=column(self.id_column).cast("bigint"))
         judged = lookup_join(keyed, verdicts, ["text_key"], "left")
         is_kept = F.col("doc_id").eqNullSafe(F.col("kept_id"))
         kept = carried.restore(judged.where(F.col("firsts").isNull() | (is_kept & (F.col("firsts") == 1))))
-        # Only rows that agree in both id and text need a shuffle to choose among them.
-        with_ties = verdicts.viewed_as(verdicts.frame.where(F.col("firsts") > 1))
+        if not verdicts.metrics["ties"]:
+            return kept
+        # Only rows that agree in both id and text need a second pass to choose among them.
+        with_ties = snapshot(verdicts.frame.where(F.col("firsts") > 1))
         tied = carried.restore(lookup_join(keyed, with_ties, ["text_key"]).where(is_kept))
         chosen = F.min_by(F.struct("*"), row_digest(documents.schema)).alias("row")
         return kept.union(tied.groupBy(text_key(self.text_column)).agg(chosen).select("row.*"))
