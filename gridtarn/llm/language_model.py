@@ -1,30 +1,32 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. The
-``MaxEnt`` model predicts symbols: a frequent word is a symbol of its own, and the other words share one by their
-ending, within which each has its share of the counts, smoothed by a half. So every word of the corpus has its
-own probability, and each ending keeps one share for unknown words.
-
-The counts of all words stay in a table. Only a bounded number of frequent ones is broadcast; the others are
-joined. Words are told apart by 64-bit hashes.
+Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. Features
+are hashed from the words themselves, and predict every training word by a path of choices of its own. The path
+first leads to a symbol: a very frequent word, or an ending. Below an ending it goes on to one of the listed words or
+to the rest, and below the rest to one of the rare words or to the ending's one unknown word. Before training, the
+choices give each word its share of the counts, smoothed by a half.
+
+The counts of all words stay in a table. Only a bounded list of frequent ones is broadcast; tokens of the rare ones
+are joined to their leaves, with their features. Words are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column
-from gridtarn.llm.arrays import list_array, offsets_of, run_sums, scramble
-from gridtarn.llm.columns import text_key, text_of
-from gridtarn.llm.maxent import MaxEnt
+from gridtarn.llm.arrays import list_array, offsets_of, packed, run_sums, scramble, unpack
+from gridtarn.llm.columns import text_of
+from gridtarn.llm.maxent import TEMPLATES, MaxEnt, history_features
 from gridtarn.llm.shipping import ship_package
 from gridtarn.llm.weight_updates import UPDATE, mean_update, update_rows
+from gridtarn.llm.word_trees import WordTrees
 from gridtarn.llm.words import Words, text_chunks
 from gridtarn.operators.joins import lookup_join
 from gridtarn.sources.scratch import Snapshot, materialize, snapshot
@@ -33,6 +35,8 @@ _SMOOTHING = 0.5
 _END_MARK = 0
 _ENDINGS = 512
 _WORDS_PER_FLUSH = 2_000_000
+_TOKENS_PER_CHUNK = 200_000
+_RARE_TOKENS = "unlisted array<struct<word: bigint, ending: bigint, features: binary>>"
 
 
 @dataclass(frozen=True)
@@ -58,29 +62,63 @@ class Tokens:
             words.offsets + np.arange(len(words.offsets)),
         )
 
+    def features(self) -> tuple[np.ndarray, np.ndarray]:
+        """The earlier words' features; and those with the last word's ending, which tells even if it is unknown."""
+        words = history_features(self.hashes[self.codes], self.offsets)
+        return words, np.vstack([words, history_features(self.endings[self.codes], self.offsets, ((1,),))])
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent words by hash, with their counts and symbols (-1 if they have none of their own)."""
+    """The listed words by hash, with their counts, symbols and leaves (-1 if the symbol is their own)."""
 
     hashes: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
+    leaves: np.ndarray
     ending_symbols: np.ndarray
     masses: np.ndarray
+    trees: WordTrees
 
-    def read(self, texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
-        """The texts' tokens, and for each distinct word its symbol and its count, or 0 if it is not listed."""
+    def read(self, texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' tokens, and for each distinct word its symbol, its leaf and its count (0 if it is not listed)."""
         tokens = Tokens.of(texts, len(self.ending_symbols))
-        symbols, counts = self.ending_symbols[tokens.endings], np.zeros(len(tokens.hashes), np.int64)
+        symbols, leaves = self.ending_symbols[tokens.endings], self.trees.rest_leaves[tokens.endings]
+        counts = np.zeros(len(tokens.hashes), np.int64)
         if len(self.hashes):
             order = np.argsort(tokens.hashes)
             places = np.searchsorted(self.hashes[:-1], tokens.hashes[order])
             is_listed = self.hashes[places] == tokens.hashes[order]
             listed, places = order[is_listed], places[is_listed]
             counts[listed] = self.counts[places]
-            symbols[listed] = np.where(self.symbols[places] < 0, symbols[listed], self.symbols[places])
-        return tokens, symbols, counts
+            symbols[listed], leaves[listed] = self.symbols[places], self.leaves[places]
+        return tokens, symbols, leaves, counts
+
+
+@dataclass(frozen=True)
+class RareWords:
+    """The training words that are not listed, as ``leaves(word, count, leaf)``, and the choices among them."""
+
+    leaves: Snapshot
+    trees: WordTrees
+    network: MaxEnt
+
+    def sums(self, scored: DataFrame) -> Snapshot:
+        """Per ``row``, how many unlisted tokens were seen in training, their log counts' sum, and all choices' logs."""
+        shared = scored.sparkSession.sparkContext.broadcast((self.trees, self.network))
+
+        def score_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trees, network = shared.value
+            for chunk in _token_chunks(batches):
+                leaves = chunk["leaf"].fill_null(-1).to_numpy()
+                leaves = np.where(leaves < 0, trees.rest_leaves[chunk["ending"].to_numpy()], leaves)
+                logs = network.leaf_log_probabilities(trees, leaves, _features_of(chunk)) / np.log(10)
+                yield from chunk.select(["row", "count"]).append_column("logs", pa.array(logs)).to_batches()
+
+        tokens = lookup_join(scored.select("row", F.inline("unlisted")), self.leaves, ["word"], "left").drop("word")
+        found = tokens.mapInArrow(score_tokens, "row bigint, count bigint, logs double").groupBy("row")
+        count_logs = F.sum(F.log10(F.col("count") + _SMOOTHING)).alias("rare_logs")
+        return snapshot(found.agg(F.count("count").alias("n_rare"), count_logs, F.sum("logs").alias("rare_score")))
 
 
 @dataclass(frozen=True)
@@ -90,6 +128,7 @@ class LanguageModel:
     word_counts: Snapshot
     lexicon: Lexicon
     network: MaxEnt
+    rare_words: RareWords
 
     @property
     def train_tokens(self) -> int:
@@ -107,23 +146,19 @@ class LanguageModel:
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
                 sums = _sum_up(chunk["text"], *shared.value)
-                yield pa.record_batch({"doc_id": chunk["doc_id"], "text_key": chunk["text_key"], **sums})
+                yield pa.record_batch({"doc_id": chunk["doc_id"], **sums})
 
-        texts = documents.select(
-            column(id_column).cast("bigint").alias("doc_id"),
-            text_key(text_column).alias("text_key"),
-            text_of(text_column).alias("text"),
-        )
-        sums = "n_tokens bigint, n_listed bigint, listed_logs double, symbol_logs double, unlisted array<bigint>"
-        scored = materialize(texts.mapInArrow(score_texts, f"doc_id bigint, text_key binary, {sums}"))
-        rows = lookup_join(scored.drop("unlisted"), self._rare_words(scored), ["text_key"], "left")
+        texts = documents.select(column(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
+        sums = f"doc_id bigint, n_tokens bigint, n_listed bigint, listed_logs double, score double, {_RARE_TOKENS}"
+        scored = materialize(texts.mapInArrow(score_texts, sums).withColumn("row", F.monotonically_increasing_id()))
+        rows = lookup_join(scored.drop("unlisted"), self.rare_words.sums(scored), ["row"], "left")
 
         tokens = F.col("n_tokens")
         known = F.col("n_listed") + F.coalesce("n_rare", F.lit(0))
         unknown_logs = (tokens - known) * math.log10(_SMOOTHING)
         count_logs = F.col("listed_logs") + F.coalesce("rare_logs", F.lit(0)) + unknown_logs
         total_mass = self.train_tokens + _SMOOTHING * (self.word_counts.rows + 1)
-        score = count_logs + F.col("symbol_logs")
+        score = F.col("score") + F.coalesce("rare_score", F.lit(0))
         return rows.select(
             "doc_id",
             tokens,
@@ -133,21 +168,13 @@ class LanguageModel:
             F.pow(10, -score / tokens).alias("perplexity"),
         )
 
-    def _rare_words(self, scored: DataFrame) -> Snapshot:
-        """Per distinct text, how many of its unlisted tokens were seen in training, and their log counts' sum."""
-        tokens = scored.select("text_key", "unlisted").dropDuplicates(["text_key"])
-        tokens = tokens.select("text_key", F.explode("unlisted").alias("word"))
-        found = lookup_join(tokens, self.word_counts.select("word", "count"), ["word"]).groupBy("text_key")
-        logs = F.sum(F.log10(F.col("count") + _SMOOTHING))
-        return snapshot(found.agg(F.count("*").alias("n_rare"), logs.alias("rare_logs")))
-
 
 def train_language_model(
     documents: DataFrame,
     *,
     classes: int = 8,
     depth: int = 4,
-    table_bits: int = 18,
+    table_bits: int = 20,
     steps: int = 3,
     learning_rate: float = 0.1,
     listed_words: int = 2**20,
@@ -155,10 +182,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all words of all rows, then learn from every token once. Without rows, all endings are equally likely.
 
-    A symbol is reached by ``depth`` choices among ``classes``, with ``2**table_bits`` rows of weights. Texts are dealt
-    into ``steps`` parts by their hashes. In each step every task descends the gradient on its texts of that part,
-    from the same weights, and the tasks' updates are averaged in a shuffle. The counts are exact; the weights
-    depend a little on how the rows are partitioned. ``listed_words`` bounds the broadcast and changes no score.
+    A symbol is reached by ``depth`` choices among ``classes``, and a word below it by as many more as the vocabulary
+    needs. Listed and rare words each have ``2**table_bits`` rows of weights. Texts are dealt into ``steps`` parts by
+    their hashes. In each step every task descends the gradient on its share of that part, from the same weights, and
+    the tasks' updates are averaged in a shuffle. The counts are exact; the weights depend a little on how the rows
+    are partitioned. ``listed_words`` bounds the broadcast, and so shapes the paths, but leaves no word without one.
     """
     if classes < 2 or classes % 2 or not 6 <= table_bits <= 30 or min(depth, steps) < 1:
         raise ValueError("classes must be even, table_bits between 6 and 30, and depth and steps positive")
@@ -166,12 +194,17 @@ def train_language_model(
     texts = documents.select(text_of(text_column).alias("text"))
     ending_count = min(classes**depth // 2, _ENDINGS)
     word_counts = snapshot(_count_words(texts, ending_count), tokens=F.sum("count"))
-    lexicon = _choose_lexicon(word_counts, classes**depth, ending_count, listed_words)
+    lexicon, unlisted = _choose_lexicon(word_counts, classes**depth, ending_count, listed_words)
     network = MaxEnt.untrained(lexicon.masses.reshape((classes,) * depth), table_bits)
+    rare_words = RareWords(*_place_rare_words(unlisted, ending_count), network)
+    # Each task sends a table of changes, so it gets a whole partition's worth of texts unless cores would idle.
+    tasks = max(texts.rdd.getNumPartitions() // steps, texts.sparkSession.sparkContext.defaultParallelism)
     for step in range(steps):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        network = _train_step(part, lexicon, network, learning_rate)
-    return LanguageModel(word_counts, lexicon, network)
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
+        network = _train_listed(part, lexicon, network, learning_rate)
+        if rare_words.leaves.rows:
+            rare_words = _train_rare(part, lexicon, rare_words, learning_rate, tasks)
+    return LanguageModel(word_counts, lexicon, network, rare_words)
 
 
 def _count_words(texts: DataFrame, ending_count: int) -> DataFrame:
@@ -196,10 +229,17 @@ def _count_words(texts: DataFrame, ending_count: int) -> DataFrame:
     return partial.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("count").alias("count"))
 
 
-def _choose_lexicon(word_counts: Snapshot, symbol_count: int, ending_count: int, listed_words: int) -> Lexicon:
-    """List the most frequent words, and number the symbols by falling mass, so that classes are frequency bands."""
-    frequent = word_counts.frame.where(_among_most_frequent(word_counts.frame, listed_words)).toArrow()
-    own = word_counts.frame.orderBy(F.desc("count"), "word").limit(symbol_count - ending_count).toArrow()
+def _choose_lexicon(
+    word_counts: Snapshot, symbol_count: int, ending_count: int, listed_words: int
+) -> tuple[Lexicon, DataFrame]:
+    """List the most frequent words, and number the symbols by falling mass, so that classes are frequency bands.
+
+    Also gives the counts of all other words.
+    """
+    is_frequent = _among_most_frequent(word_counts.frame, listed_words)
+    most_frequent = word_counts.frame.orderBy(F.desc("count"), "word").limit(symbol_count - ending_count)
+    frequent, own = word_counts.frame.where(is_frequent).toArrow(), most_frequent.toArrow()
+    unlisted = word_counts.frame.where(~is_frequent).join(F.broadcast(most_frequent), "word", "left_anti")
     listed = pa.concat_tables([own, frequent])
     hashes, firsts = np.unique(listed["word"].to_numpy(), return_index=True)
 
@@ -213,8 +253,27 @@ def _choose_lexicon(word_counts: Snapshot, symbol_count: int, ending_count: int,
 
     order = np.argsort(-masses, kind="stable")
     numbers = np.argsort(order).astype(np.int32)
-    symbols = np.concatenate([numbers[ending_count : ending_count + len(own)], np.full(len(frequent), -1, np.int32)])
-    return Lexicon(hashes, listed["count"].to_numpy()[firsts], symbols[firsts], numbers[:ending_count], masses[order])
+    endings, counts = listed["ending"].to_numpy()[firsts], listed["count"].to_numpy()[firsts]
+    below = firsts >= len(own)
+    symbols, leaves = numbers[np.where(below, endings, ending_count + firsts)], np.full(len(hashes), -1, np.int32)
+    endings, word_masses = endings[below], counts[below] + _SMOOTHING
+    rest_masses = masses[:ending_count] - np.bincount(endings, word_masses, ending_count)
+    trees, leaves[below] = WordTrees.of(endings, word_masses, np.ones_like(endings), rest_masses)
+    return Lexicon(hashes, counts, symbols, leaves, numbers[:ending_count], masses[order], trees), unlisted
+
+
+def _place_rare_words(word_counts: DataFrame, ending_count: int) -> tuple[Snapshot, WordTrees]:
+    """Give each word a leaf, by ending, falling count and hash. Only the lengths of the runs are collected."""
+    # Most words occur once or twice, so their runs are numbered in lanes, by the first bits of their hashes.
+    words = word_counts.withColumn("lane", F.when(F.col("count") <= 2, F.shiftright("word", 58)).otherwise(0))
+    run = ["ending", "count", "lane"]
+    runs = words.groupBy(run).agg(F.count("*").alias("words")).toArrow().sort_by("lane")
+    endings, counts, lengths = (runs[name].to_numpy() for name in ("ending", "count", "words"))
+    trees, firsts = WordTrees.of(endings, counts + _SMOOTHING, lengths, np.full(ending_count, _SMOOTHING))
+    starts = words.sparkSession.createDataFrame(runs.select(run).append_column("first", pa.array(firsts)))
+    placed = words.withColumn("place", F.row_number().over(Window.partitionBy(run).orderBy("word")) - 1)
+    leaf = (F.col("first") + F.col("place")).alias("leaf")
+    return snapshot(placed.join(F.broadcast(starts), run).select("word", "count", leaf)), trees
 
 
 def _among_most_frequent(word_counts: DataFrame, limit: int) -> Column:
@@ -228,35 +287,96 @@ def _among_most_frequent(word_counts: DataFrame, limit: int) -> Column:
     return F.lit(True)
 
 
-def _train_step(texts: DataFrame, lexicon: Lexicon, network: MaxEnt, rate: float) -> MaxEnt:
-    shared = texts.sparkSession.sparkContext.broadcast((lexicon, network))
+def _train_listed(texts: DataFrame, lexicon: Lexicon, network: MaxEnt, rate: float) -> MaxEnt:
+    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+
+    def learn(batches: Iterator[pa.RecordBatch], own: MaxEnt, seen: np.ndarray) -> None:
+        for chunk in text_chunks(batches):
+            tokens, symbols, leaves, _ = shared.value.read(chunk["text"])
+            word_features, features = tokens.features()
+            own.descend(symbols[tokens.codes], tokens.offsets, seen, rate, features)
+            own.descend_to_leaves(shared.value.trees, leaves[tokens.codes], word_features, seen, rate)
+
+    network = _train_step(texts, network, learn)
+    shared.destroy()
+    return network
+
+
+def _train_rare(texts: DataFrame, lexicon: Lexicon, rare_words: RareWords, rate: float, tasks: int) -> RareWords:
+    shared, trees = texts.sparkSession.sparkContext.broadcast(lexicon), rare_words.trees
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            tokens, _, _, counts = shared.value.read(chunk["text"])
+            features = history_features(tokens.hashes[tokens.codes], tokens.offsets)
+            yield pa.record_batch({"unlisted": _rare_tokens(tokens, counts, features)})
+
+    def learn(batches: Iterator[pa.RecordBatch], own: MaxEnt, seen: np.ndarray) -> None:
+        for chunk in _token_chunks(batches):
+            own.descend_to_leaves(trees, chunk["leaf"].to_numpy(), _features_of(chunk), seen, rate)
+
+    picked = texts.mapInArrow(pick, _RARE_TOKENS).select(F.inline("unlisted")).drop("ending")
+    with snapshot(picked) as tokens:
+        placed = lookup_join(tokens.frame, rare_words.leaves.select("word", "leaf"), ["word"]).drop("word")
+        network = _train_step(placed.coalesce(tasks), rare_words.network, learn)
+    shared.destroy()
+    return replace(rare_words, network=network)
+
+
+def _train_step(
+    rows: DataFrame, network: MaxEnt, learn: Callable[[Iterator[pa.RecordBatch], MaxEnt, np.ndarray], None]
+) -> MaxEnt:
+    shared = rows.sparkSession.sparkContext.broadcast(network)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_lexicon, start = shared.value
+        start = shared.value
         own, seen = replace(start, weights=start.weights.copy()), np.zeros(len(start.weights), np.int64)
-        for chunk in text_chunks(batches):
-            tokens, symbols, _ = own_lexicon.read(chunk["text"])
-            own.descend(symbols[tokens.codes], tokens.offsets, seen, rate)
+        learn(batches, own, seen)
         if seen.any():
             yield update_rows(own.weights - start.weights, seen)
 
-    change = mean_update(texts.mapInArrow(descend, UPDATE), network.weights.shape)
+    change = mean_update(rows.mapInArrow(descend, UPDATE), network.weights.shape)
     shared.destroy()
     return replace(network, weights=network.weights + change)
 
 
 def _sum_up(texts: pa.Array, lexicon: Lexicon, network: MaxEnt) -> dict[str, np.ndarray | pa.Array]:
-    """What can be said of each text without the counts of its unlisted words, and those words."""
-    tokens, symbols, counts = lexicon.read(texts)
-    symbol_logs = network.log_probabilities(symbols[tokens.codes], tokens.offsets) / np.log(10)
-    symbol_logs -= np.log10(lexicon.masses)[symbols][tokens.codes]
+    """What can be said of each text without the counts and leaves of its unlisted words, and those words."""
+    tokens, symbols, leaves, counts = lexicon.read(texts)
+    word_features, features = tokens.features()
+    logs = network.log_probabilities(symbols[tokens.codes], tokens.offsets, features)
+    logs += network.leaf_log_probabilities(lexicon.trees, leaves[tokens.codes], word_features)
     count_logs = np.where(counts > 0, np.log10(counts + _SMOOTHING), 0)[tokens.codes]
-    is_unlisted = (counts == 0)[tokens.codes]
-    unlisted = run_sums(is_unlisted, tokens.offsets)
     return {
         "n_tokens": np.diff(tokens.offsets),
-        "n_listed": np.diff(tokens.offsets) - unlisted,
+        "n_listed": run_sums((counts > 0)[tokens.codes], tokens.offsets),
         "listed_logs": run_sums(count_logs, tokens.offsets, np.float64),
-        "symbol_logs": run_sums(symbol_logs, tokens.offsets, np.float64),
-        "unlisted": list_array(tokens.hashes[tokens.codes[is_unlisted]], offsets_of(unlisted)),
+        "score": run_sums(logs, tokens.offsets, np.float64) / np.log(10),
+        "unlisted": _rare_tokens(tokens, counts, word_features),
     }
+
+
+def _rare_tokens(tokens: Tokens, counts: np.ndarray, features: np.ndarray) -> pa.Array:
+    """Each text's unlisted tokens with their features, as ``_RARE_TOKENS``."""
+    places = np.flatnonzero((counts == 0)[tokens.codes])
+    codes, own = tokens.codes[places], features.T[places].ravel()
+    fields = [tokens.hashes[codes], tokens.endings[codes], packed(own, np.arange(0, len(own) + 1, len(features)))]
+    rare = pa.StructArray.from_arrays(fields, ["word", "ending", "features"])
+    return list_array(rare, np.searchsorted(places, tokens.offsets))
+
+
+def _features_of(tokens: pa.Table) -> np.ndarray:
+    return np.ascontiguousarray(unpack(tokens["features"], np.uint32).reshape(-1, len(TEMPLATES)).T)
+
+
+def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather batches of single tokens, so that many share the work on the trees."""
+    gathered, rows = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        rows += len(batch)
+        if rows >= _TOKENS_PER_CHUNK:
+            yield pa.Table.from_batches(gathered)
+            gathered, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(gathered)

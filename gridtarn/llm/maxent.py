@@ -4,13 +4,16 @@ The probability of a symbol is that of its class times that of the symbol within
 classes may have subclasses in the same way. For each of these choices, a feature of the history is hashed
 together with the class chosen so far to one row of a table, which holds its weights for the alternatives
 (Mikolov et al. 2011). A token thus touches a few short rows, and the table's size does not depend on the corpus.
+Below a symbol that many words share, choices of the same kind go on through ``WordTrees`` to the single word.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from gridtarn.llm.arrays import ranges
+from gridtarn.llm.arrays import ranges, scramble
+from gridtarn.llm.word_trees import WordTrees
 
 # The features, as distances back from the predicted symbol: bigram, trigram and two skip-grams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
@@ -19,16 +22,34 @@ _BATCH = 8192
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
+def history_features(
+    values: np.ndarray, offsets: np.ndarray, templates: tuple[tuple[int, ...], ...] = TEMPLATES
+) -> np.ndarray:
+    """Per template and token, a hash of the 64-bit ``values`` before it. ``offsets`` are the borders of the texts."""
+    history = {back: _earlier(values, offsets, back) for back in set(sum(templates, ()))}
+    features = np.empty((len(templates), len(values)), np.uint32)
+    for number, template in enumerate(templates):
+        feature = scramble(np.array([number + 1], np.uint64))
+        for back in template:
+            feature = scramble(feature + history[back])
+        features[number] = feature
+    return features
+
+
 @dataclass(frozen=True)
 class Level:
-    """One of the choices for a run of tokens: the table row of each feature, the bias row and the outcome."""
+    """One of the choices for a run of tokens: the table row of each feature, the row of ``biases`` and the outcome."""
 
     rows: np.ndarray
+    biases: np.ndarray
     bias_rows: np.ndarray
     outcomes: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.outcomes)
+
     def __getitem__(self, tokens: slice) -> "Level":
-        return Level(self.rows[:, tokens], self.bias_rows[tokens], self.outcomes[tokens])
+        return Level(self.rows[:, tokens], self.biases, self.bias_rows[tokens], self.outcomes[tokens])
 
 
 @dataclass(frozen=True)
@@ -51,37 +72,60 @@ class MaxEnt:
         biases = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(np.zeros((2**table_bits, width), np.float32), biases, masses.ndim)
 
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each token's probability. ``offsets`` are the borders of the texts."""
-        logs = np.zeros(len(symbols))
-        for level in self._levels(symbols, offsets, slice(None)):
-            for start in range(0, len(symbols), _BATCH):
-                batch = level[start : start + _BATCH]
-                odds, totals = self._odds(batch)
-                chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + batch.outcomes)
-                logs[start : start + _BATCH] += np.log(chosen / totals)
+    def log_probabilities(
+        self, symbols: np.ndarray, offsets: np.ndarray, features: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The natural logarithm of each symbol's probability. ``offsets`` are the borders of the texts.
+
+        Without ``features``, the history is that of the symbols themselves.
+        """
+        features = history_features(symbols, offsets) if features is None else features
+        return sum(map(self._logs, self._levels(symbols, features)))
+
+    def leaf_log_probabilities(self, trees: WordTrees, leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each leaf's probability within its group; 0 for a negative leaf."""
+        logs = np.zeros(len(leaves))
+        for tokens, level in self._leaf_levels(trees, leaves, features):
+            logs[tokens] += self._logs(level)
         return logs
 
-    def descend(self, symbols: np.ndarray, offsets: np.ndarray, seen: np.ndarray, rate: float) -> None:
+    def descend(
+        self,
+        symbols: np.ndarray,
+        offsets: np.ndarray,
+        seen: np.ndarray,
+        rate: float,
+        features: np.ndarray | None = None,
+    ) -> None:
         """Change the weights by one pass of minibatch gradient descent, and count the uses of each row in ``seen``.
 
         A row's steps shrink with the root of its uses. They are also held below the inverse of its uses in one
         batch, beyond which their sum would overshoot.
         """
-        batches = len(symbols) // _BATCH + 1
-        # Tokens at a stride come from all texts, so that no single text dominates a batch.
-        order = np.arange(batches * _BATCH).reshape(_BATCH, batches).T.ravel()
-        levels = self._levels(symbols, offsets, order[order < len(symbols)])
+        features = history_features(symbols, offsets) if features is None else features
+        order = _strided(len(symbols))
+        self._descend(self._levels(symbols[order], features.take(order, axis=1)), seen, rate)
+
+    def descend_to_leaves(
+        self, trees: WordTrees, leaves: np.ndarray, features: np.ndarray, seen: np.ndarray, rate: float
+    ) -> None:
+        """Like ``descend``, for the choices within the groups of ``trees``."""
+        order = _strided(len(leaves))
+        if levels := [level for _, level in self._leaf_levels(trees, leaves[order], features.take(order, axis=1))]:
+            self._descend(levels, seen, rate)
+
+    def _descend(self, levels: list[Level], seen: np.ndarray, rate: float) -> None:
+        batches, feature_count = len(levels[0]) // _BATCH + 1, len(levels[0].rows)
         uses = sum(np.bincount(level.rows.ravel(), minlength=len(seen)) for level in levels)
         seen += uses
-        steps = (1 / (np.sqrt(seen + 100) / (10 * rate) + len(TEMPLATES) * uses / (2 * batches))).astype(np.float32)
+        steps = (1 / (np.sqrt(seen + 100) / (10 * rate) + feature_count * uses / (2 * batches))).astype(np.float32)
         # Adding two weights at a time, as one complex number, halves the cost of the scattered updates. With the
         # tokens along the last axis, numpy's inner loops run over a batch and not over a short row.
         pairs = self.weights.view(np.complex64)
         within_row = np.arange(pairs.shape[1])[:, None]
-        for start in range(0, len(symbols), _BATCH):
+        for number in range(batches):
             for level in levels:
-                batch = level[start : start + _BATCH]
+                batch = level[number * len(level) // batches : (number + 1) * len(level) // batches]
                 surplus, totals = self._odds(batch)
                 surplus.ravel()[np.arange(0, surplus.size, surplus.shape[1]) + batch.outcomes] -= totals
                 by_pair = surplus.view(np.complex64).T.copy().view(np.float32)
@@ -90,32 +134,50 @@ class MaxEnt:
                     cells = rows * pairs.shape[1] + within_row
                     np.add.at(pairs.ravel(), cells.ravel(), change.view(np.complex64).ravel())
 
+    def _logs(self, level: Level) -> np.ndarray:
+        logs = np.empty(len(level))
+        for start in range(0, len(level), _BATCH):
+            batch = level[start : start + _BATCH]
+            odds, totals = self._odds(batch)
+            chosen = odds.take(np.arange(0, odds.size, odds.shape[1]) + batch.outcomes)
+            logs[start : start + _BATCH] = np.log(chosen / totals)
+        return logs
+
     def _odds(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.biases.take(level.bias_rows, axis=0)
+        logits = level.biases.take(level.bias_rows, axis=0)
         for rows in level.rows:
             logits += self.weights.take(rows, axis=0)
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def _levels(self, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray | slice) -> list[Level]:
+    def _levels(self, symbols: np.ndarray, features: np.ndarray) -> list[Level]:
         size, width = self.weights.shape
-        history = {back: _earlier(symbols, offsets, back)[order] for back in set(sum(TEMPLATES, ()))}
-        features = np.empty((len(TEMPLATES), len(symbols)), np.uint32)
-        for number, template in enumerate(TEMPLATES):
-            features[number] = _stir(np.array([number + 1], np.uint32))
-            for back in template:
-                features[number] = _stir(features[number] + history[back])
         digits = np.indices((width,) * self.depth, np.uint32).reshape(self.depth, -1)
         levels, bias_rows = [], np.zeros(len(symbols), np.uint32)
-        for outcomes in digits.take(symbols[order], axis=1):
-            levels.append(Level(_stir(features + bias_rows) & size - 1, bias_rows, outcomes))
+        for outcomes in digits.take(symbols, axis=1):
+            levels.append(Level(_stir(features + bias_rows) & size - 1, self.biases, bias_rows, outcomes))
             bias_rows = bias_rows * width + 1 + outcomes
         return levels
 
+    def _leaf_levels(
+        self, trees: WordTrees, leaves: np.ndarray, features: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, Level]]:
+        size, width = self.weights.shape
+        for choice in trees.choices(leaves, width):
+            rows = _stir(features.take(choice.tokens, axis=1) + choice.keys[choice.nodes]) & size - 1
+            yield choice.tokens, Level(rows, choice.biases, choice.nodes, choice.outcomes)
+
+
+def _strided(count: int) -> np.ndarray:
+    """The tokens at a stride. A batch of them comes from all texts, so that no single text dominates it."""
+    batches = count // _BATCH + 1
+    order = np.arange(batches * _BATCH).reshape(_BATCH, batches).T.ravel()
+    return order[order < count]
+
 
-def _earlier(symbols: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
-    """One more than the symbol ``back`` places earlier in the same text, or 0 where there is none."""
-    earlier = np.roll(symbols, back).astype(np.uint32) + 1
+def _earlier(values: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
+    """One more than the value ``back`` places earlier in the same text, or 0 where there is none."""
+    earlier = np.roll(values, back).astype(np.uint64) + 1
     earlier[ranges(offsets[:-1], np.minimum(np.diff(offsets), back))] = 0
     return earlier
 

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,46 @@ def test_held_out_text_is_likelier_than_by_counts_and_than_when_shuffled(spark):
     assert fluent.perplexity == pytest.approx(10 ** (-fluent.score / 501))
 
 
+@pytest.mark.parametrize("listed_words", [2**20, 0])
+def test_infrequent_words_of_one_ending_predict_and_are_predicted(spark, listed_words):
+    # Made-up words: 4,000 fillers are more frequent than the four that end alike.
+    fillers = " ".join(f"filler{n}" for n in range(4000))
+    training = [fillers] * 41 + ["walking talking", "singing ringing"] * 40
+    model = train_language_model(documents(spark, enumerate(training)).coalesce(1), listed_words=listed_words)
+    texts = ["walking talking", "singing ringing", "walking ringing", "singing talking"]
+    found = model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.base_score for row in found] == pytest.approx([found[0].base_score] * 4)
+    # Both pairs of texts have the same words in the same places, so only the history can tell them apart.
+    assert np.mean([row.score for row in found[:2]]) > np.mean([row.score for row in found[2:]]) + 0.1
+
+
+def test_the_probabilities_of_all_words_sum_to_one_after_training(spark, as_if_large):
+    texts = [" ".join(patterned(n) + invented_words(n % 7, 40)) for n in range(60)]
+    model = train_language_model(documents(spark, enumerate(texts)), depth=1, steps=1, listed_words=100)
+    lexicon, rare, network = model.lexicon, model.rare_words, model.network
+    rare_leaves = [row.leaf for row in rare.leaves.frame.collect()]
+    assert len(lexicon.hashes) + len(rare_leaves) == model.word_counts.rows
+    listed_leaves = lexicon.leaves[lexicon.leaves >= 0]
+    history = lexicon.read(pa.array(texts[:1]))[0].features()[0][:, [130]]
+    for own, trees, leaves in [(network, lexicon.trees, listed_leaves), (rare.network, rare.trees, rare_leaves)]:
+        every = np.arange(trees.starts[-1])
+        assert len(leaves) and sorted([*leaves, *trees.rest_leaves]) == list(every)
+        logs = own.leaf_log_probabilities(trees, every, history.repeat(len(every), axis=1))
+        assert np.add.reduceat(np.exp(logs), trees.starts[:-1]) == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("listed_words", [2**20, 100])
+def test_untrained_paths_of_any_length_give_the_smoothed_counts(spark, listed_words):
+    words = invented_words(1, 3000) + invented_words(2, 50) * 9
+    training = documents(spark, [(1, " ".join(words))])
+    model = train_language_model(training, depth=1, steps=1, learning_rate=1e-12, listed_words=listed_words)
+    counts, scored = Counter([*words, None]), [*words[::40], "unknown"]
+    mass = counts.total() + 0.5 * (len(counts) + 4)
+    expected = [math.log10((counts[word] + 0.5) * 1.5 / mass**2) for word in scored]
+    found = model.score(documents(spark, enumerate(scored))).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx(expected, abs=1e-5)
+
+
 def test_untrained_weights_give_the_smoothed_counts(spark):
     # Six tokens of four kinds, and one unknown word for each of the two endings.
     model = train_language_model(documents(spark, [(1, "a a a b c")]), classes=2, depth=2, learning_rate=1e-12)
