@@ -7,6 +7,8 @@ kind if most of its instances are of that kind, and a trusted pattern's other in
 which can make further patterns trusted. A discovered value is marked wherever it occurs.
 """
 
+import itertools
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ from gridtarn.llm.identifiers import RECOGNISERS, SPANS, matches, recognised_spa
 from gridtarn.operators.joins import lookup_join
 from gridtarn.sources.scratch import Snapshot, materialize, snapshot
 
+log = logging.getLogger(__name__)
+
 # What looks like an identifier: groups of digits with separators, or else one token that has a digit or an @.
 _TOKEN_PART = r"[A-Za-z0-9._%+@-]"
 _INSTANCE = (
@@ -82,16 +86,17 @@ def find_personal_data(
     known: DataFrame | None = None,
     *,
     min_confidence: float = 0.5,
-    max_passes: int = 5,
+    max_passes: int | None = None,
     text_column: str = "text",
 ) -> Findings:
     """Search every whole text. ``known(value, kind)`` adds seeds, also of kinds that have no recogniser.
 
-    The passes end when one discovers nothing new, or after ``max_passes``, which bounds how far the meaning can
-    drift from the seeds. Null and empty texts have no spans. A value counts once per pattern however often it is
-    copied, so repeated rows add no evidence. If kinds tie for a value, the last by name wins.
+    The passes go on until one discovers nothing new; ``min_confidence`` bounds how far the meaning can drift from
+    the seeds. If ``max_passes`` is given and ends a search that is still growing, a warning is logged. Null and
+    empty texts have no spans. A value counts once per pattern however often it is copied, so repeated rows add no
+    evidence. If kinds tie for a value, the last by name wins.
     """
-    if not 0 < min_confidence < 1 or max_passes < 1:
+    if not 0 < min_confidence < 1 or (max_passes is not None and max_passes < 1):
         raise ValueError("the confidence must lie between 0 and 1, and there must be at least one pass")
     text = F.col("text")
     texts = documents.select(text_of(text_column).alias("text")).where(text.rlike(_IDENTIFIER_MARK))
@@ -142,11 +147,11 @@ def _mention(value: Column, end: Column, before: Column, after: Column) -> Colum
 
 
 def _bootstrap(
-    graph: DataFrame, seeds: DataFrame, min_confidence: float, max_passes: int
+    graph: DataFrame, seeds: DataFrame, min_confidence: float, max_passes: int | None
 ) -> tuple[Snapshot, DataFrame]:
     """Score ``graph(value, pattern)`` from the seeds; gives the instances that have a kind, and the patterns."""
     instances = snapshot(_most_confident(seeds.withColumn("confidence", F.lit(1.0))))
-    for _ in range(max_passes):
+    for passes in itertools.count(1):
         trusted = snapshot(_score_patterns(graph, instances).where(F.col("confidence") >= min_confidence))
         if not trusted.rows:
             break
@@ -155,6 +160,9 @@ def _bootstrap(
             instances = snapshot(_most_confident(before.frame.union(proposed)))
         if instances.rows == before.rows:
             break
+        if passes == max_passes:
+            log.warning("the search was still growing at max_passes=%s, so personal data may be missed", passes)
+            break
     return instances, trusted.frame
 
 

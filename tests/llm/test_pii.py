@@ -71,6 +71,19 @@ def test_patterns_induced_by_seeds_discover_unseen_identifiers_pass_by_pass(spar
     assert marked(find_personal_data(documents(spark, rows), max_passes=1))[900] == []
 
 
+def test_the_search_goes_on_until_nothing_is_new_and_warns_if_it_is_cut_short(spark, caplog):
+    # A gate is trusted only once the group it shares with the gate before is known, so each pass adds one group.
+    staff, groups = [f"ZX9{n:03}" for n in range(30)], [[f"ZX{at}{n:03}" for n in range(10)] for at in range(7)]
+    texts = [f"Gate {'ABCDEF'[at]} {value}" for at in range(6) for value in staff + groups[at] + groups[at + 1]]
+    given = documents(spark, enumerate(texts))
+    known = frame(spark, "value string, kind string", [(value, "badge") for value in staff + groups[0]])
+
+    assert {row.value for row in find_personal_data(given, known).discovered.collect()} == set(staff).union(*groups)
+    assert "still growing" not in caplog.text
+    assert find_personal_data(given, known, max_passes=1).discovered.count() == 50
+    assert "still growing" in caplog.text
+
+
 def test_known_values_seed_new_kinds_and_copies_add_no_evidence(spark, as_if_large):
     rows = [(n, f"Badge number ZX{4000 + n} was issued") for n in range(12)]
     rows += [(20, "Write to kim@example.com")] * 50 + [(21, "Write to Room4711")]
