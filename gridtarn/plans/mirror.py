@@ -84,7 +84,7 @@ class _Checksums:
     """The contents of partitions by a fingerprint of their files, kept from run to run in a copy's history."""
 
     def __init__(self, copy: Table, forget: bool):
-        self._store, self._folder = copy.folder.store, join(copy.folder.history, "_checksums")
+        self._store, self._folder = copy.folder.store, join(copy.folder.history, "_contents")
         saved = [name for name in self._store.names(self._folder) if name.endswith(".json")]
         remembered = json.loads(self._store.read_text(join(self._folder, max(saved)))) if saved and not forget else {}
         self._remembered = {fingerprint: Content(*content) for fingerprint, content in remembered.items()}
