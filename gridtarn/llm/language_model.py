@@ -36,6 +36,8 @@ _END_MARK = 0
 _ENDINGS = 512
 _WORDS_PER_FLUSH = 2_000_000
 _TOKENS_PER_CHUNK = 200_000
+# With this many tokens for each row of weights, the changes that a task sends are smaller than its texts.
+_TOKENS_PER_WEIGHT_ROW = 4
 _RARE_TOKENS = "unlisted array<struct<word: bigint, ending: bigint, features: binary>>"
 
 
@@ -144,8 +146,10 @@ class LanguageModel:
         shared = documents.sparkSession.sparkContext.broadcast((self.lexicon, self.network))
 
         def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lexicon, network = shared.value
+            aligned = network.copy()
             for chunk in text_chunks(batches):
-                sums = _sum_up(chunk["text"], *shared.value)
+                sums = _sum_up(chunk["text"], lexicon, aligned)
                 yield pa.record_batch({"doc_id": chunk["doc_id"], **sums})
 
         texts = documents.select(column(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
@@ -185,8 +189,9 @@ def train_language_model(
     A symbol is reached by ``depth`` choices among ``classes``, and a word below it by as many more as the vocabulary
     needs. Listed and rare words each have ``2**table_bits`` rows of weights. Texts are dealt into ``steps`` parts by
     their hashes. In each step every task descends the gradient on its share of that part, from the same weights, and
-    the tasks' updates are averaged in a shuffle. The counts are exact; the weights depend a little on how the rows
-    are partitioned. ``listed_words`` bounds the broadcast, and so shapes the paths, but leaves no word without one.
+    the tasks' updates are averaged in a shuffle. The tasks, and so the shuffle, grow with the counted tokens. The
+    counts are exact; the weights depend a little on how the rows are partitioned. ``listed_words`` bounds the
+    broadcast, and so shapes the paths, but leaves no word without one.
     """
     if classes < 2 or classes % 2 or not 6 <= table_bits <= 30 or min(depth, steps) < 1:
         raise ValueError("classes must be even, table_bits between 6 and 30, and depth and steps positive")
@@ -198,12 +203,14 @@ def train_language_model(
     network = MaxEnt.untrained(lexicon.masses.reshape((classes,) * depth), table_bits)
     rare_words = RareWords(*_place_rare_words(unlisted, ending_count), network)
     # Each task sends a table of changes, so it gets a whole partition's worth of texts unless cores would idle.
-    tasks = max(texts.rdd.getNumPartitions() // steps, texts.sparkSession.sparkContext.defaultParallelism)
-    for step in range(steps):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        network = _train_listed(part, lexicon, network, learning_rate)
-        if rare_words.leaves.rows:
-            rare_words = _train_rare(part, lexicon, rare_words, learning_rate, tasks)
+    most_tasks = max(texts.rdd.getNumPartitions() // steps, texts.sparkSession.sparkContext.defaultParallelism)
+    tokens = word_counts.metrics["tokens"] or 0
+    tasks = _task_count(tokens / steps, network, most_tasks)
+    rare_tasks = _task_count((tokens - lexicon.counts.sum()) / steps, network, most_tasks)
+    parts = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(steps)))
+    network = _train_listed(parts, lexicon, network, learning_rate, steps, tasks)
+    if rare_words.leaves.rows:
+        rare_words = _train_rare(parts, lexicon, rare_words, learning_rate, steps, rare_tasks)
     return LanguageModel(word_counts, lexicon, network, rare_words)
 
 
@@ -287,7 +294,12 @@ def _among_most_frequent(word_counts: DataFrame, limit: int) -> Column:
     return F.lit(True)
 
 
-def _train_listed(texts: DataFrame, lexicon: Lexicon, network: MaxEnt, rate: float) -> MaxEnt:
+def _task_count(tokens: float, network: MaxEnt, limit: int) -> int:
+    """How many tasks share ``tokens``. Even a few tokens change most rows, so each task sends nearly a whole table."""
+    return min(max(math.ceil(tokens / (_TOKENS_PER_WEIGHT_ROW * len(network.weights))), 1), limit)
+
+
+def _train_listed(texts: DataFrame, lexicon: Lexicon, network: MaxEnt, rate: float, steps: int, tasks: int) -> MaxEnt:
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
     def learn(batches: Iterator[pa.RecordBatch], own: MaxEnt, seen: np.ndarray) -> None:
@@ -297,45 +309,52 @@ def _train_listed(texts: DataFrame, lexicon: Lexicon, network: MaxEnt, rate: flo
             own.descend(symbols[tokens.codes], tokens.offsets, seen, rate, features)
             own.descend_to_leaves(shared.value.trees, leaves[tokens.codes], word_features, seen, rate)
 
-    network = _train_step(texts, network, learn)
+    for step in range(steps):
+        network = _train_step(texts.where(F.col("step") == step), network, learn, tasks)
     shared.destroy()
     return network
 
 
-def _train_rare(texts: DataFrame, lexicon: Lexicon, rare_words: RareWords, rate: float, tasks: int) -> RareWords:
+def _train_rare(
+    texts: DataFrame, lexicon: Lexicon, rare_words: RareWords, rate: float, steps: int, tasks: int
+) -> RareWords:
+    """The unlisted tokens of all steps are picked in one pass over the texts, and get their leaves in one join."""
     shared, trees = texts.sparkSession.sparkContext.broadcast(lexicon), rare_words.trees
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             tokens, _, _, counts = shared.value.read(chunk["text"])
             features = history_features(tokens.hashes[tokens.codes], tokens.offsets)
-            yield pa.record_batch({"unlisted": _rare_tokens(tokens, counts, features)})
+            yield pa.record_batch({"step": chunk["step"], "unlisted": _rare_tokens(tokens, counts, features)})
 
     def learn(batches: Iterator[pa.RecordBatch], own: MaxEnt, seen: np.ndarray) -> None:
         for chunk in _token_chunks(batches):
             own.descend_to_leaves(trees, chunk["leaf"].to_numpy(), _features_of(chunk), seen, rate)
 
-    picked = texts.mapInArrow(pick, _RARE_TOKENS).select(F.inline("unlisted")).drop("ending")
+    picked = texts.mapInArrow(pick, f"step bigint, {_RARE_TOKENS}").select("step", F.inline("unlisted")).drop("ending")
     with snapshot(picked) as tokens:
-        placed = lookup_join(tokens.frame, rare_words.leaves.select("word", "leaf"), ["word"]).drop("word")
-        network = _train_step(placed.coalesce(tasks), rare_words.network, learn)
+        placed = snapshot(lookup_join(tokens.frame, rare_words.leaves.select("word", "leaf"), ["word"]).drop("word"))
     shared.destroy()
+    network = rare_words.network
+    with placed:
+        for step in range(steps):
+            network = _train_step(placed.frame.where(F.col("step") == step), network, learn, tasks)
     return replace(rare_words, network=network)
 
 
 def _train_step(
-    rows: DataFrame, network: MaxEnt, learn: Callable[[Iterator[pa.RecordBatch], MaxEnt, np.ndarray], None]
+    rows: DataFrame, network: MaxEnt, learn: Callable[[Iterator[pa.RecordBatch], MaxEnt, np.ndarray], None], tasks: int
 ) -> MaxEnt:
     shared = rows.sparkSession.sparkContext.broadcast(network)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = shared.value
-        own, seen = replace(start, weights=start.weights.copy()), np.zeros(len(start.weights), np.int64)
+        own, seen = start.copy(), np.zeros(len(start.weights), np.int64)
         learn(batches, own, seen)
         if seen.any():
-            yield update_rows(own.weights - start.weights, seen)
+            yield update_rows(np.subtract(own.weights, start.weights, out=own.weights), seen)
 
-    change = mean_update(rows.mapInArrow(descend, UPDATE), network.weights.shape)
+    change = mean_update(rows.coalesce(tasks).mapInArrow(descend, UPDATE), network.weights.shape, tasks)
     shared.destroy()
     return replace(network, weights=network.weights + change)
 

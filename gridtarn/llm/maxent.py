@@ -8,7 +8,7 @@ Below a symbol that many words share, choices of the same kind go on through ``W
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -19,6 +19,7 @@ from gridtarn.llm.word_trees import WordTrees
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH = 8192
+_CACHE_LINE_BYTES = 64
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -72,6 +73,13 @@ class MaxEnt:
         biases = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(np.zeros((2**table_bits, width), np.float32), biases, masses.ndim)
 
+    def copy(self) -> "MaxEnt":
+        """The same model with weights of its own. They start at a cache line, so that a row takes as few as it can."""
+        room = np.empty(self.weights.nbytes + _CACHE_LINE_BYTES, np.uint8)
+        weights = np.ndarray(self.weights.shape, self.weights.dtype, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+        weights[:] = self.weights
+        return replace(self, weights=weights)
+
     def log_probabilities(
         self, symbols: np.ndarray, offsets: np.ndarray, features: np.ndarray | None = None
     ) -> np.ndarray:
@@ -116,23 +124,27 @@ class MaxEnt:
 
     def _descend(self, levels: list[Level], seen: np.ndarray, rate: float) -> None:
         batches, feature_count = len(levels[0]) // _BATCH + 1, len(levels[0].rows)
-        uses = sum(np.bincount(level.rows.ravel(), minlength=len(seen)) for level in levels)
+        uses = np.zeros(len(seen), np.uint32)
+        for level in levels:
+            np.add.at(uses, level.rows.ravel(), np.uint32(1))
         seen += uses
-        steps = (1 / (np.sqrt(seen + 100) / (10 * rate) + feature_count * uses / (2 * batches))).astype(np.float32)
+        steps = np.empty(len(seen), np.float32)
+        for start in range(0, len(seen), _BATCH):
+            block = slice(start, start + _BATCH)
+            steps[block] = 1 / (np.sqrt(seen[block] + 100) / (10 * rate) + feature_count * uses[block] / (2 * batches))
         # Adding two weights at a time, as one complex number, halves the cost of the scattered updates. With the
         # tokens along the last axis, numpy's inner loops run over a batch and not over a short row.
-        pairs = self.weights.view(np.complex64)
-        within_row = np.arange(pairs.shape[1])[:, None]
+        pairs = self.weights.view(np.complex64).T
         for number in range(batches):
             for level in levels:
                 batch = level[number * len(level) // batches : (number + 1) * len(level) // batches]
                 surplus, totals = self._odds(batch)
                 surplus.ravel()[np.arange(0, surplus.size, surplus.shape[1]) + batch.outcomes] -= totals
-                by_pair = surplus.view(np.complex64).T.copy().view(np.float32)
+                by_pair = surplus.view(np.complex64).T.copy()
                 for rows in batch.rows.astype(np.intp):
-                    change = by_pair * np.repeat(steps.take(rows) / -totals, 2)
-                    cells = rows * pairs.shape[1] + within_row
-                    np.add.at(pairs.ravel(), cells.ravel(), change.view(np.complex64).ravel())
+                    factors = (steps.take(rows, mode="wrap") / -totals).astype(np.complex64)
+                    for pair, change in zip(pairs, by_pair, strict=True):
+                        np.add.at(pair, rows, change * factors)
 
     def _logs(self, level: Level) -> np.ndarray:
         logs = np.empty(len(level))
@@ -146,7 +158,7 @@ class MaxEnt:
     def _odds(self, level: Level) -> tuple[np.ndarray, np.ndarray]:
         logits = level.biases.take(level.bias_rows, axis=0)
         for rows in level.rows:
-            logits += self.weights.take(rows, axis=0)
+            logits += self.weights.take(rows, axis=0, mode="wrap")
         odds = np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 

@@ -1,4 +1,4 @@
-"""Averaging the changes that many tasks made to one table of weights, in a shuffle of two levels.
+"""Averaging the changes that many tasks made to one table of weights, in a shuffle of up to two levels.
 
 Each row's changes are weighted by how often the tasks used that row. They travel in blocks of rows, in half
 precision and without unused rows. Only the mean, which has the table's fixed size, is collected.
@@ -26,8 +26,8 @@ def update_rows(changes: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
     return _encoded((team, number, *block) for number, block in blocks)
 
 
-def mean_update(updates: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """The mean change of each weight; 0 in rows that no task used."""
+def mean_update(updates: DataFrame, shape: tuple[int, int], tasks: int | None = None) -> np.ndarray:
+    """The mean change of each weight; 0 in rows that no task used. ``tasks`` that fit one team take one shuffle."""
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, int], tuple] = {}
@@ -38,9 +38,10 @@ def mean_update(updates: DataFrame, shape: tuple[int, int]) -> np.ndarray:
         for key, (uses, total) in sums.items():
             yield _encoded([(*key, uses, total / np.maximum(uses, 1)[:, None])])
 
-    by_team = updates.repartition("team", "block").mapInArrow(average, UPDATE)
+    if tasks is None or tasks > _TEAM_SIZE:
+        updates = updates.repartition("team", "block").mapInArrow(average, UPDATE)
     mean = np.zeros(shape, np.float32)
-    for update in by_team.withColumn("team", F.lit(0)).repartition("block").mapInArrow(average, UPDATE).collect():
+    for update in updates.withColumn("team", F.lit(0)).repartition("block").mapInArrow(average, UPDATE).collect():
         np.split(mean, _BLOCKS)[update.block][:] = _decoded(update.asDict(), shape[1])[1]
     return mean
 

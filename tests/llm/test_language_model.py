@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gridtarn.llm import language_model
 from gridtarn.llm.language_model import train_language_model
 from gridtarn.llm.maxent import MaxEnt
 from gridtarn.llm.weight_updates import UPDATE, mean_update, update_rows
@@ -119,6 +120,36 @@ def test_updates_are_averaged_by_use_over_tasks_and_teams(spark):
     assert mean[:127] == pytest.approx((1 + 4 + 9 + 16) / 10, rel=1e-3) and not mean[127].any()
 
 
+def test_the_updates_of_one_team_are_averaged_in_one_shuffle(spark, configure):
+    def change(batches):
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield update_rows(np.full((128, 2), number), np.full(128, number))
+
+    configure("spark.sql.adaptive.enabled", "false")
+    mean = mean_update(spark.range(1, 5, numPartitions=4).mapInArrow(change, UPDATE), (128, 2), tasks=4)
+    assert mean == pytest.approx((1 + 4 + 9 + 16) / 10, rel=1e-3)
+    tracker = spark.sparkContext.statusTracker()
+    assert len(tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds) == 2
+
+
+def test_the_tables_of_changes_follow_the_tokens_and_not_the_partitions(spark, any_size, monkeypatch):
+    def tables_sent(rows, partitions):
+        sent = []
+
+        def counted(updates, *settings):
+            sent.append(updates.where("block = 0").count())
+            return mean_update(updates, *settings)
+
+        monkeypatch.setattr(language_model, "mean_update", counted)
+        # Of the ten tokens of a text, only its number is rare.
+        texts = spark.range(rows, numPartitions=partitions).selectExpr("concat('a b c d e f g h ', id) AS text")
+        train_language_model(texts, depth=1, table_bits=8, steps=1, listed_words=16)
+        return sent
+
+    assert tables_sent(300, 3) == tables_sent(300, 40) == [3, 1]
+    assert tables_sent(1500, 40) == [15, 2]
+
+
 def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
