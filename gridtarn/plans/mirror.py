mirror_lake_to_store: read each new row once in each store

Symptom: A mirror read every new or changed partition three times, and one appended file made it copy the whole partition again.
Evidence: On 0.08 GB the query read 22,848,426 rows in 49 Parquet scans and 134 stages; 13.3 million of them were the mirror's checksum, copy and read-back passes.
Fix: New partitions and appended files are copied alone, with their checksum taken in the copying pass. They are still read back before the swap, and rewritten partitions are still compared first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1680 -> 1441 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 4.93 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 6543 -> 5026 s, shuffle 8.33 -> 8.33 GB, spill 2.31 -> 2.31 GB, read 47.62 -> 28.34 GB, longest task 31 -> 42 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1648 -> 1405 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 4.84 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,10 +2,11 @@
 
 import json
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtarn.errors import CopyMismatchError, UnsafeTargetError
@@ -15,8 +16,9 @@ from gridtarn.functions.paths import directory_of, last_segments
 from gridtarn.lake import Lake
 from gridtarn.parallel import for_each
 from gridtarn.sources.frames import metadata_frame
+from gridtarn.sources.listing import list_files
 from gridtarn.sources.storage import join, overlap
-from gridtarn.sources.tables import Table
+from gridtarn.sources.tables import Layout, Table
 
 _REPORT_COLUMNS = "table_name string, year int, month int, action string, rows_before bigint, rows_after bigint"
 
@@ -29,6 +31,9 @@ class Content(NamedTuple):
     rows: int
     checksum: int
 
+    def plus(self, more: "Content") -> "Content":
+        return self._replace(rows=self.rows + more.rows, checksum=self.checksum + more.checksum)
+
 
 def mirror_lake(spark: SparkSession, source_root: str, target_root: str, *, recheck: bool = False) -> DataFrame:
     """Make the second lake's tables equal to the first's, and report what was done with each partition.
@@ -45,41 +50,73 @@ def mirror_lake(spark: SparkSession, source_root: str, target_root: str, *, rech
 
 
 def mirror_table(source: Table, copy: Table, *, recheck: bool = False) -> list[tuple]:
-    """Copy the partitions whose rows differ and remove those that are gone, as one change of the copy.
+    """Copy the rows that are new, replace the partitions that differ and remove those that are gone, as one change.
 
-    Partitions are compared by checksums of their rows, so one that was only compacted is not copied again. The
-    checksums are remembered with the copy, and a partition is read only if the names or sizes of its files are
-    new, or with ``recheck``. What is written is read back before it is swapped in. The source is never changed.
+    New partitions, and files added to a partition that is otherwise as it was, are read once: their checksum is
+    taken while they are copied. Other partitions are first compared by checksums of their rows, so one that was
+    only compacted is not copied again. The checksums are remembered with the copy, and a partition is read only if
+    the names or sizes of its files are new, or with ``recheck``. What is written is read back before it is swapped
+    in. The source is never changed.
     """
     if source.half_swap():
         raise source.unfinished_error()
     copy.prepare_change()
     layout = source.layout()
-    checksums = _Checksums(copy, recheck)
-    wanted, held = checksums.of(source), checksums.of(copy) if copy.exists() else {}
     is_alike = copy.exists() and copy.layout() == layout
-    changed = {folder: content for folder, content in wanted.items() if not is_alike or held.get(folder) != content}
+    checksums = _Checksums(copy, recheck)
+    in_copy = _fingerprints(copy) if copy.exists() else {}
+    held = checksums.of(copy, in_copy)
+    comparable = held if is_alike else {}
+    in_source, appended = checksums.find_appended(source, comparable)
+    unknown = checksums.unknown(in_source) - appended.keys()
+    new = {folder: [folder] for folder in unknown - comparable.keys()} | appended
+    compared = checksums.of(source, {folder: own for folder, own in in_source.items() if folder not in new})
+    changed = {folder: content for folder, content in compared.items() if comparable.get(folder) != content}
+    wanted = compared | {folder: held[folder] for folder in appended}
     outdated = [folder for folder, content in held.items() if wanted.get(folder) != content]
 
+    measured = Observation()
+    new_rows = source.read_files(sorted(path for paths in new.values() for path in paths))
+    rows = source.read_files(sorted(changed)).union(new_rows.observe(measured, *_measures(layout)))
+    if unknown:
+        # A partition that changed between listing and opening must not be remembered under its old fingerprint.
+        in_source = dict(in_source.items() & _fingerprints(source).items())
+
     def verify(written: Table) -> None:
-        if checksums.of(written) != changed:
+        in_written = _fingerprints(written)
+        found = _read_contents(written, sorted(in_written))
+        added = {folder: content for folder, content in found.items() if folder in new}
+        totals = {"rows": sum(c.rows for c in added.values()), "checksum": sum(c.checksum for c in added.values())}
+        # Totals cannot tell a partition without rows from one whose rows went to a folder of another name.
+        astray = _read_contents(source, [path for folder in new.keys() - added.keys() for path in new[folder]])
+        if found != changed | added or totals != measured.get or astray:
             raise CopyMismatchError(f"the copy of {source.path} does not have its rows")
+        if is_alike and not found and not outdated:
+            raise _NothingToSwap
+        for folder, content in found.items():
+            wanted[folder] = held[folder].plus(content) if folder in appended else content
+            in_copy[folder] = in_written[folder] + (in_copy[folder] if folder in appended else 0)
 
-    rows = source.read_files(sorted(changed))
     if not is_alike:
         copy.replace_fitted(rows, layout, gather=False, new_schema=True, before_swap=verify)
-    elif changed or outdated:
-        copy.rewrite(outdated, rows, before_swap=verify)
-    checksums.save()
+    elif new or changed or outdated:
+        with suppress(_NothingToSwap):
+            copy.rewrite(outdated, rows, before_swap=verify)
+    checksums.save({own: wanted[folder] for folder, own in (*in_source.items(), *in_copy.items()) if folder in wanted})
 
     records = []
     for folder, content in (held | wanted).items():
         before, after = (side[folder].rows if folder in side else 0 for side in (held, wanted))
-        action = "added" if not before else "removed" if not after else "updated" if folder in changed else "kept"
+        is_kept = comparable.get(folder) == content
+        action = "added" if not before else "removed" if not after else "kept" if is_kept else "updated"
         records.append((source.folder.name, content.year, content.month, action, before, after))
     return records
 
 
+class _NothingToSwap(Exception):
+    """The source's new files turned out to hold no rows, so the copy stays as it is."""
+
+
 class _Checksums:
     """The contents of partitions by a fingerprint of their files, kept from run to run in a copy's history."""
 
@@ -87,23 +124,45 @@ class _Checksums:
         self._store, self._folder = copy.folder.store, join(copy.folder.history, "_contents")
         saved = [name for name in self._store.names(self._folder) if name.endswith(".json")]
         remembered = json.loads(self._store.read_text(join(self._folder, max(saved)))) if saved and not forget else {}
-        self._remembered = {fingerprint: Content(*content) for fingerprint, content in remembered.items()}
-        self._seen: dict[str, Content] = {}
+        self._remembered = {int(fingerprint): Content(*content) for fingerprint, content in remembered.items()}
 
-    def of(self, table: Table) -> dict[str, Content]:
-        """By the folder of each partition that has rows."""
-        partitions = table.files().groupBy(directory_of("file")).agg(_hash_sum("file", "size_bytes").cast("string"))
-        fingerprints = dict(partitions.collect())
+    def of(self, table: Table, fingerprints: Mapping[str, int]) -> dict[str, Content]:
+        """By the folder of each of these partitions that has rows."""
         contents = {folder: self._remembered[own] for folder, own in fingerprints.items() if own in self._remembered}
-        if unknown := sorted(fingerprints.keys() - contents.keys()):
-            contents |= _read_contents(table, unknown)
-        self._seen |= {fingerprints[folder]: content for folder, content in contents.items()}
-        return contents
-
-    def save(self) -> None:
-        if self._seen != self._remembered:
+        return contents | _read_contents(table, sorted(self.unknown(fingerprints)))
+
+    def unknown(self, fingerprints: Mapping[str, int]) -> set[str]:
+        return {folder for folder, own in fingerprints.items() if own not in self._remembered}
+
+    def find_appended(self, table: Table, held: Mapping[str, Content]) -> tuple[dict[str, int], dict[str, list[str]]]:
+        """All partitions' fingerprints, and the newer files of those whose older files have just the ``held`` rows.
+
+        A fingerprint is a sum, so after an append the running sum over the files by age passes a remembered one.
+        Times only suggest the order. Where they mislead, no sum matches and the partition is compared as a whole.
+        """
+        file = F.substring_index("object_path", "/", -len(table.layout().partition_by) - 1)
+        partition = Window.partitionBy("folder")
+        known_at = F.when(F.col("so_far").isin(*map(str, self._remembered)), F.col("modified_at"))
+        partitions = (
+            list_files(table.spark, table.folder.location())
+            .withColumns({"file": file, "folder": directory_of(file)})
+            .withColumn("so_far", _hash_sum("file", "size_bytes").over(partition.orderBy("modified_at")).cast("string"))
+            .withColumn("is_newer", F.col("modified_at") > F.max(known_at).over(partition))
+            .groupBy("folder")
+            .agg(
+                F.max_by("so_far", "modified_at").alias("fingerprint"),
+                F.max_by("so_far", known_at).alias("older"),
+                F.collect_list(F.when(F.col("is_newer"), F.col("file"))).alias("newer"),
+            )
+            .collect()
+        )
+        grown = (row for row in partitions if row.newer and self._remembered[int(row.older)] == held.get(row.folder))
+        return {row.folder: int(row.fingerprint) for row in partitions}, {row.folder: row.newer for row in grown}
+
+    def save(self, contents: Mapping[int, Content]) -> None:
+        if contents != self._remembered:
             draft = join(self._folder, f"{time.time_ns():020}")
-            self._store.create_text(draft, json.dumps(self._seen))
+            self._store.create_text(draft, json.dumps(contents))
             self._store.move(draft, f"{draft}.json")
 
 
@@ -111,12 +170,23 @@ def _hash_sum(*values: str | Column) -> Column:
     return F.sum(F.xxhash64(*values).cast("decimal(20,0)"))
 
 
-def _read_contents(table: Table, folders: Sequence[str]) -> dict[str, Content]:
+def _fingerprints(table: Table) -> dict[str, int]:
+    """By the folder of each partition, the sum of the hashes of its files' names and sizes."""
+    partitions = table.files().groupBy(directory_of("file")).agg(_hash_sum("file", "size_bytes"))
+    return {folder: int(fingerprint) for folder, fingerprint in partitions.collect()}
+
+
+def _measures(layout: Layout) -> tuple[Column, Column]:
+    return F.count("*").alias("rows"), F.coalesce(_hash_sum(row_digest(layout.schema)), F.lit(0)).alias("checksum")
+
+
+def _read_contents(table: Table, paths: Sequence[str]) -> dict[str, Content]:
+    if not paths:
+        return {}
     layout = table.layout()
     folder = directory_of(last_segments("file_path", len(layout.partition_by) + 1))
     keys = {key: column(key) if key in layout.partition_by else F.lit(None) for key in MONTH_KEYS}
     months = (value.try_cast("int").alias(key) for key, value in keys.items())
-    measures = F.count("*").alias("rows"), _hash_sum(row_digest(layout.schema)).alias("checksum")
-    files = table.read_files(folders).groupBy("_metadata.file_path", *months).agg(*measures)
+    files = table.read_files(paths).groupBy("_metadata.file_path", *months).agg(*_measures(layout))
     partitions = files.groupBy(folder, *MONTH_KEYS).agg(F.sum("rows"), F.sum("checksum"))
     return {name: Content(*content, int(checksum)) for name, *content, checksum in partitions.collect()}
