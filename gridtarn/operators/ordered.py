@@ -40,14 +40,21 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
-    def with_next(self, name: str, *columns: str) -> "OrderedRows":
-        """Add a struct of ``columns`` from the key's next row; it is null in the key's last row."""
-        value = F.struct(*columns)
-        heads = self._border_summary(F.min_by(value, F.struct(*self.order)).alias("_head"))
-        carried = heads.withColumn("_head", F.lead("_head").over(self._across_slices()))
-        local = self.sliced.withColumn(name, F.lead(value).over(self._within_slice()))
-        joined = self._join_by_slice(local, carried, "left")
-        return replace(self, sliced=joined.withColumn(name, F.coalesce(name, "_head")).drop("_head"))
+    def with_next(self, name: str, *columns: str, previous: str | None = None) -> "OrderedRows":
+        """Add a struct of ``columns`` from the key's next row, and from its ``previous`` one if that is named.
+
+        A struct is null where the key has no such row.
+        """
+        value, place = F.struct(*columns), F.struct(*self.order)
+        sides = [(name, F.lead, F.min_by)] + ([(previous, F.lag, F.max_by)] if previous else [])
+        ends = self._border_summary(*(end(value, place).alias(f"_end_{side}") for side, _, end in sides))
+        outside = {f"_outside_{side}": shift(f"_end_{side}").over(self._across_slices()) for side, shift, _ in sides}
+        carried = ends.withColumns(outside).select(_SLICE, self.key, *outside)
+
+        local = {side: shift(value).over(self._within_slice()) for side, shift, _ in sides}
+        whole = {side: F.coalesce(side, f"_outside_{side}") for side in local}
+        joined = self._join_by_slice(self.sliced.withColumns(local), carried, "left")
+        return replace(self, sliced=joined.withColumns(whole).drop(*outside))
 
     def with_running_sum(self, name: str, value: Column, total: str | None = None) -> "OrderedRows":
         """Add the sum of a non-null ``value`` up to and including each row, and the key's ``total`` if named."""

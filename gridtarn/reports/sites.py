@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtarn.functions.attempts import has_end, succeeded
@@ -83,37 +83,76 @@ def site_cache_sizing(spark: SparkSession, data_dir: str, keep_days: Sequence[in
     """Per site and retention: the reads of input files, those that a cache would serve, and the most files held.
 
     The reads of each file at each site are put in order once, for all retentions. Where the next read comes too
-    late, the file leaves the cache and enters it again; the peak is that of the running sum of these steps.
+    late, the file leaves the cache and enters it again; the peak is that of the running sum of these steps. They
+    are summed up within each day and then over the days, so the calendar bounds a window however busy the site.
     """
     listed = read_descriptions(spark, data_dir).select("job_id", F.explode("input_files").alias("file"))
     started = read_traces(spark, data_dir).where(F.col("site").isNotNull() & is_plausible("startedtimestamp", "ms"))
     starts = started.groupBy("job_id", "site", F.col("startedtimestamp").alias("at"))
     attempts = materialize(starts.agg(F.count_distinct("trace_id").alias("reads")))
     reads = lookup_join(attempts, snapshot(listed.dropna().distinct()), ["job_id"])
-    instants = reads.groupBy(F.struct("site", "file").alias("copy"), "at").agg(F.sum("reads").alias("reads"))
-    ordered = OrderedRows.of(instants, "copy", ["at"]).with_next("next", "at").rows
-
-    expiry = F.col("at") + F.col("keep_days").cast("bigint") * DAY_MS
-    still_held = (F.col("next.at") < expiry).eqNullSafe(True)
-    # A read holds its file until it expires or the next read takes over, whose step up cancels this step down.
-    holds = ordered.withColumn("keep_days", F.explode(F.lit(sorted(set(keep_days))))).select(
-        F.struct("copy.site", "keep_days").alias("cache"),
-        "reads",
-        (F.col("reads") - (~still_held).cast("int")).alias("hits"),
-        _steps("at", F.least("next.at", expiry)),
-    )
-    counted = (F.sum(F.when(F.col("step") > 0, F.col(name))).alias(name) for name in ("reads", "hits"))
-    steps = holds.groupBy("cache", "at").agg(F.sum("step").alias("step"), *counted)
-    return (
-        OrderedRows.of(steps, "cache", ["at"])
+    copies = reads.select(F.struct("site", "file").alias("copy"), "at", "job_id", "reads")
+    ordered = OrderedRows.of(copies, "copy", ["at", "job_id"])
+    steps = _cache_steps(ordered.with_next("next", "at", previous="previous").rows, sorted(set(keep_days)))
+    caches = (
+        OrderedRows.of(materialize(_daily_courses(steps)), "cache", ["day"])
         .with_running_sum("held", F.col("step"))
         .rows.groupBy("cache.site", "cache.keep_days")
+        .agg(F.sum("misses").alias("misses"), F.max(F.col("held") - F.col("step") + F.col("highest")).alias("peak"))
+    )
+    totals = ordered.rows.groupBy("copy.site").agg(F.sum("reads").alias("file_reads"))
+    hits = F.col("file_reads") - F.col("misses")
+    return caches.join(totals, "site").select(
+        "site",
+        "keep_days",
+        "file_reads",
+        hits.alias("hits"),
+        (hits / F.col("file_reads")).alias("hit_rate"),
+        F.col("peak").alias("peak_files"),
+    )
+
+
+def _cache_steps(reads: DataFrame, keep_days: Sequence[int]) -> DataFrame:
+    """Per site, retention and instant: a ``step`` up by the files that enter and one down by those that leave.
+
+    Files are counted per instant before rows are made for each retention. A file that stays makes no row.
+    """
+    gaps = {"entering": F.col("at") - F.col("previous.at"), "leaving": F.col("next.at") - F.col("at")}
+
+    def outlasts(gap: Column, days: int) -> Column:
+        return gap.isNull() | ((gap > 0) & (gap >= days * DAY_MS))
+
+    def turnover(days: int) -> Column:
+        counts = (F.count_if(outlasts(gap, days)).alias(name) for name, gap in gaps.items())
+        return F.struct(F.lit(days).alias("keep_days"), *counts)
+
+    expiry = F.col("read_at") + F.col("keep_days").cast("bigint") * DAY_MS
+    files = F.when(F.col("step") > 0, F.col("entering")).otherwise(F.col("leaving"))
+    return (
+        reads.where(outlasts(gaps["entering"], min(keep_days)) | outlasts(gaps["leaving"], min(keep_days)))
+        .groupBy("copy.site", F.col("at").alias("read_at"))
+        .agg(F.inline(F.array(*map(turnover, keep_days))))
+        .select("*", _steps("read_at", expiry))
+        .where(files > 0)
+        .select("site", "keep_days", "at", (F.col("step") * files).alias("step"))
+    )
+
+
+def _daily_courses(steps: DataFrame) -> DataFrame:
+    """Per cache and day: the ``misses``, the net ``step`` and the ``highest`` number of files, counted from 0."""
+    keys = "day", "site", "keep_days"
+    # Of two steps at one instant, the one down comes first: an expired file is no longer held.
+    in_day = Window.partitionBy(*keys).orderBy("at", "step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        steps.withColumn("day", floor_div("at", DAY_MS))
+        .withColumn("level", F.sum("step").over(in_day))
+        .groupBy(*keys)
         .agg(
-            F.sum("reads").alias("file_reads"),
-            F.sum("hits").alias("hits"),
-            (F.sum("hits") / F.sum("reads")).alias("hit_rate"),
-            F.max("held").alias("peak_files"),
+            F.sum(F.greatest("step", F.lit(0))).alias("misses"),
+            F.sum("step").alias("step"),
+            F.max("level").alias("highest"),
         )
+        .select(F.struct("site", "keep_days").alias("cache"), "day", "misses", "step", "highest")
     )
 
 

@@ -83,6 +83,14 @@ def test_sliced_windows_equal_plain_windows(skewed):
     assert bag(found.collect()) == bag(expected.collect())
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_both_neighbours_are_found_across_slices(skewed):
+    in_order, value = Window.partitionBy("key").orderBy("id"), F.struct("id", "value")
+    expected = skewed.withColumns({"next": F.lead(value).over(in_order), "last": F.lag(value).over(in_order)})
+    found = OrderedRows.of(skewed, "key", ["id"]).with_next("next", "id", "value", previous="last").rows
+    assert bag(found.collect()) == bag(expected.collect())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_slices_split_a_hot_key(skewed):
     assert largest_share(OrderedRows.of(skewed, "key", ["id"]).sliced, F.col("_slice")) < 0.2
