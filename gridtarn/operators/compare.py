@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtarn.functions.columns import column
 from gridtarn.operators.union import stack
-from gridtarn.sources.scratch import snapshot
+from gridtarn.sources.scratch import Snapshot, snapshot
 from gridtarn.sources.tables import Table
 
 
@@ -23,6 +23,16 @@ def bag_difference(left: DataFrame, right: DataFrame, counts: tuple[str, str] =
     return counted.where(F.col(in_left) != F.col(in_right))
 
 
+def count_and_compare(rows: DataFrame, earlier: Snapshot) -> tuple[int, bool]:
+    """The number of ``rows``, and whether they are those of ``earlier``, each as often.
+
+    Both come from one pass, as the count differs from the earlier one by just what the comparison finds.
+    """
+    differing = bag_difference(earlier.frame, rows, ("_rows_before", "_rows_after"))
+    gained, differences = differing.agg(F.sum(F.col("_rows_after") - F.col("_rows_before")), F.count("*")).first()
+    return earlier.rows + (gained or 0), differences == 0
+
+
 def partition_counts(table: Table) -> DataFrame:
     """The rows in each partition right now. The counts are stored, so they outlast a change of the table."""
     return snapshot(table.read().groupBy(*table.layout().partition_by).agg(F.count("*").alias("row_count"))).frame

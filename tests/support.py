@@ -11,6 +11,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,22 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def record_actions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[list[str]]:
+    """A list that gets the input files of each frame that is counted or collected from now on."""
+    actions, frame_class = [], type(spark.range(0))
+
+    def recorded(action: Callable[[DataFrame], Any]) -> Callable[[DataFrame], Any]:
+        def run(rows: DataFrame) -> Any:
+            actions.append(rows.inputFiles())
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect", "isEmpty"):
+        monkeypatch.setattr(frame_class, name, recorded(getattr(frame_class, name)))
+    return actions
+
+
 def run_duckdb(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
