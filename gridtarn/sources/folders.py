@@ -4,8 +4,10 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtarn.errors import JOB_FAILURES, SourceError, describe_failure
 from gridtarn.parallel import for_each
@@ -60,19 +62,18 @@ def read_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 
 def scan_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> list[FolderScan]:
-    """Open and count each folder. Counting reads only footers, and a bad folder does not stop the others."""
+    """Open each folder and count all in one job, which reads only footers. A bad folder does not stop the others."""
 
-    def scan(folder: str) -> FolderScan:
+    def opened(folder: str) -> FolderScan:
         try:
-            rows = read_folder(spark, root, folder)
-            count = rows.count()
+            return FolderScan(folder, Outcome.LOADED, rows=read_folder(spark, root, folder))
         except JOB_FAILURES as error:
             return FolderScan(folder, Outcome.ERROR, detail=describe_failure(error))
-        if count == 0:
-            return FolderScan(folder, Outcome.EMPTY, 0)
-        return FolderScan(folder, Outcome.LOADED, count, rows=rows)
 
-    return for_each(spark, scan, folders)
+    scans = for_each(spark, opened, folders)
+    readable = [scan for scan in scans if scan.rows is not None]
+    counted = {scan.folder: scan for scan in _counted(spark, readable)} if readable else {}
+    return [counted.get(scan.folder, scan) for scan in scans]
 
 
 def usable_rows(scans: Sequence[FolderScan], *, strict: bool = False) -> list[DataFrame]:
@@ -96,3 +97,18 @@ def folder_report(spark: SparkSession, scans: Sequence[FolderScan]) -> DataFrame
     return metadata_frame(
         spark, records, "position int, folder string, outcome string, row_count bigint, detail string"
     )
+
+
+def _counted(spark: SparkSession, scans: Sequence[FolderScan]) -> list[FolderScan]:
+    """Opened folders with their row counts. If counting them together fails, each is tried alone."""
+    positions = (scan.rows.select(F.lit(position).alias("position")) for position, scan in enumerate(scans))
+    try:
+        counts = dict(reduce(DataFrame.union, positions).groupBy("position").count().collect())
+    except JOB_FAILURES as error:
+        if len(scans) > 1:
+            return for_each(spark, lambda scan: _counted(spark, [scan])[0], scans)
+        return [FolderScan(scans[0].folder, Outcome.ERROR, detail=describe_failure(error))]
+    return [
+        replace(scan, row_count=counts[position]) if position in counts else FolderScan(scan.folder, Outcome.EMPTY, 0)
+        for position, scan in enumerate(scans)
+    ]

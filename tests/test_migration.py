@@ -12,9 +12,20 @@ from gridtarn.plans.audits import epoch_unit_audit, schema_drift
 from gridtarn.plans.migration import migrate, rows_moved_by_zone
 from gridtarn.plans.refresh import refresh_lake
 from gridtarn.reports.usage import cpu_efficiency_rollup, monthly_submissions
-from gridtarn.sources.folders import find_folders
+from gridtarn.sources.folders import find_folders, read_folder, scan_folders
 from gridtarn.sources.tables import Table
-from tests.support import FEB, JAN, MAR, assert_same_table, bag, data_files, frame, write_file, write_folder
+from tests.support import (
+    FEB,
+    JAN,
+    MAR,
+    assert_same_table,
+    bag,
+    data_files,
+    frame,
+    record_actions,
+    write_file,
+    write_folder,
+)
 
 MONTHS = MonthRule("at", "s")
 
@@ -101,6 +112,28 @@ def test_each_folder_is_reported_and_bad_ones_are_skipped(site):
     assert site.rows().count() == 1
 
 
+def test_all_folders_are_counted_in_one_job(spark, site, monkeypatch):
+    folders = site.add("a", [(1, JAN), (1, JAN)]), site.add("empty", []), "missing", site.add("b", [(None,)], "id int")
+    actions = record_actions(spark, monkeypatch)
+    found = [(scan.outcome, scan.row_count) for scan in scan_folders(spark, str(site.root), [*folders, "a"])]
+    assert found == [("loaded", 2), ("empty", 0), ("error", None), ("loaded", 1), ("loaded", 2)]
+    assert len(actions) == 1
+
+
+def test_a_folder_that_fails_only_when_counted_does_not_stop_the_others(site, monkeypatch):
+    def read_then_damage(spark, root, folder):
+        rows = read_folder(spark, root, folder)
+        if folder == "bad":
+            # The text is made up for the test, to damage a file that has just been opened.
+            (site.root / folder / "data" / "part-0.parquet").write_text("not Parquet")
+        return rows
+
+    monkeypatch.setattr("gridtarn.sources.folders.read_folder", read_then_damage)
+    migration = site.migrate(site.add("bad", [(1, JAN)]), site.add("good", [(2, FEB)]))
+    assert [(scan.outcome, scan.row_count) for scan in migration.scans] == [("error", None), ("loaded", 1)]
+    assert bag(site.rows()) == bag([(2, FEB, 2024, 2)])
+
+
 def test_only_parquet_files_directly_in_data_are_read(site):
     stray = frame(site.spark, "id bigint, at bigint", [(9, MAR)])
     folders = site.add("[odd] {name}*", [(1, JAN)]), site.add("flat", [(2, JAN)])
